@@ -45,3 +45,8 @@ def mean_amount(volume: Column, amount_count: Column) -> Column:
     `avg` would first cut the mean to six places, which can tip a value just below half a cent over it.
     """
     return F.try_divide(volume, amount_count).cast("decimal(15,2)")
+
+
+def log_amount() -> Column:
+    """The logarithm of a purchase's amount; null for refunds, zeros and missing amounts."""
+    return F.log(F.when(F.col(AMOUNT) > 0, F.col(AMOUNT)))

@@ -37,9 +37,9 @@ def sum_before(value: Column | str) -> WindowFunction:
     """Sum over the key's earlier rows, 0 without any."""
     return WindowFunction(
         value,
-        apply=lambda column, window: F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1)),
+        apply=lambda column, window: or_zero(F.sum(column).over(window.rowsBetween(Window.unboundedPreceding, -1))),
         summarize=lambda column, position: F.sum(column),
-        combine=lambda within, across: or_zero(within) + or_zero(across),
+        combine=lambda within, across: within + or_zero(across),
     )
 
 

@@ -20,7 +20,7 @@ from cardmart.periods import REPORT_DAY, REPORT_YEAR, Period, midnight, shift_mo
 from cardmart.plans import cleaning, flat, replay, reports, staging, star, validation
 from cardmart.plans.cleaning import Feeds
 from cardmart.sources.scratch import materialize
-from cardmart.sources.warehouse import Warehouse
+from cardmart.sources.warehouse import Warehouse, read_tables
 
 DESCRIBED_FACT_COLUMNS = (
     *[name for name in s.FACTS.columns if name != star.LOAD_TIME],
@@ -132,7 +132,12 @@ def member_activity_refresh(spark: SparkSession, data_dir: str, as_of: date = RE
 
 def star_schema_load(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The facts of a new star, with what their keys find in its dimensions."""
-    return star.described_facts(new_star(spark, data_dir, year)).select(*DESCRIBED_FACT_COLUMNS)
+    return star.described_facts(_new_star(spark, data_dir, year)).select(*DESCRIBED_FACT_COLUMNS)
+
+
+def fact_transactions(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
+    """The fact table of a new star as it is stored: keys, timestamp, amount and load time."""
+    return _new_star(spark, data_dir, year).published(s.FACTS)
 
 
 def star_schema_reload(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -148,12 +153,12 @@ def star_schema_reload(spark: SparkSession, data_dir: str, year: int = REPORT_YE
 
 def monthly_volume(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Transactions and volume per cooperative and month, from a new star."""
-    return reports.monthly_volume(new_star(spark, data_dir, year))
+    return reports.monthly_volume(_new_star(spark, data_dir, year))
 
 
 def average_ticket(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The mean amount per income band and payment mode, from a new star."""
-    return reports.average_ticket(new_star(spark, data_dir, year))
+    return reports.average_ticket(_new_star(spark, data_dir, year))
 
 
 def dim_calendar(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
@@ -194,7 +199,26 @@ def dim_city(spark: SparkSession, data_dir: str) -> DataFrame:
     return cities.withColumn("run_no", F.when(F.isnull("sk_first_run"), 2).otherwise(1))
 
 
-def new_star(spark: SparkSession, data_dir: str, year: int) -> Warehouse:
+def dim_payment_mode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payment modes that a new warehouse is seeded with, and the staged transactions under each."""
+    warehouse = Warehouse(spark, data_dir).fork([s.TRANSACTIONS])
+    warehouse.create_tables()
+    return reports.mode_totals(warehouse)
+
+
+def group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every member with the number, volume and latest time of all their staged transactions."""
+    return reports.member_totals(Warehouse(spark, data_dir))
+
+
+def principal_branch(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
+    """Each active member's most used branch in the three months before `as_of`, and their transactions there."""
+    transactions, branches = read_tables(spark, data_dir, s.TRANSACTIONS, s.BRANCHES, period=Period.months_before(as_of))
+    activity = flat.combine_with_principal_branch(flat.as_summaries(transactions), branches, [c.MEMBER])
+    return activity.select(c.MEMBER, *flat.PRINCIPAL_BRANCH, "principal_count", flat.COUNT)
+
+
+def _new_star(spark: SparkSession, data_dir: str, year: int) -> Warehouse:
     """A fork of `data_dir` with a star for `year`."""
     warehouse = Warehouse(spark, data_dir).fork(s.STAGING_TABLES)
     star.load_star(warehouse, Period.year(year), midnight(REPORT_DAY))

@@ -1,7 +1,7 @@
 """The standing reports over the stored warehouse.
 
-Each one totals the transactions by key first and joins descriptions to the totals, so a busy branch or
-member reaches the join as a handful of rows.
+Totals are taken by key first and descriptions joined afterwards, so a busy branch or member reaches the
+join as a handful of rows.
 """
 
 from __future__ import annotations
@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from cardmart import columns as c
 from cardmart import schema as s
 from cardmart.functions.measures import MONEY_TOTAL, count_and_volume, mean_amount, summed_count_and_volume
+from cardmart.operators.joins import lookup
 from cardmart.plans.flat import with_band_text
 from cardmart.sources.warehouse import Warehouse
 
@@ -80,5 +81,20 @@ def member_totals(warehouse: Warehouse) -> DataFrame:
     return members.join(totals, c.MEMBER, "left").fillna(0, c.TRANSACTION_COUNT)
 
 
+def mode_totals(warehouse: Warehouse) -> DataFrame:
+    """The payment mode dimension with the number and volume of the staged transactions in each mode."""
+    totals = warehouse.read(s.TRANSACTIONS).groupBy(c.MODE).agg(*count_and_volume())
+    modes = warehouse.read(s.DIM_MODE).join(totals, c.MODE, "left").fillna(0, c.TRANSACTION_COUNT)
+    return modes.select(*s.DIM_MODE.columns, c.TRANSACTION_COUNT, c.VOLUME)
+
+
+def described_transactions(warehouse: Warehouse) -> DataFrame:
+    """The staged transactions with the attributes of their member, band and branch."""
+    transactions = warehouse.published(s.TRANSACTIONS)
+    rows = lookup(transactions, warehouse.published(s.MEMBERS), s.MEMBERS.key, "left")
+    rows = lookup(with_band_text(rows, warehouse.read(s.BANDS)), warehouse.published(s.BRANCHES), c.BRANCH, "left", transactions)
+    return rows.select(*dict.fromkeys(transactions.columns + rows.columns))
+
+
 # The reports that a full build stores.
 REPORTS = {MONTHLY_VOLUME: monthly_volume, AVERAGE_TICKET: average_ticket}

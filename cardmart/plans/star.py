@@ -6,7 +6,7 @@ good. Facts are appended, after the dimensions that they point to have been stor
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
@@ -110,6 +110,24 @@ def load_cities(warehouse: Warehouse, transactions: DataFrame) -> None:
     insert_dimension_rows(warehouse, s.DIM_CITY, transactions.select(c.CITY).dropna().distinct())
 
 
+def master_dimension_loads(
+    warehouse: Warehouse, period: Period, run_time: datetime, locale: str = "en"
+) -> list[Callable[[], None]]:
+    """The independent loads of the dimensions that don't depend on transactions."""
+    return [
+        partial(load_calendar, warehouse, days_of(warehouse.spark, period), locale),
+        partial(load_members, warehouse, run_time),
+        partial(load_branches, warehouse, run_time),
+    ]
+
+
+def transaction_dimension_loads(
+    warehouse: Warehouse, transactions: DataFrame, run_time: datetime
+) -> list[Callable[[], None]]:
+    """The independent loads of the dimensions that are drawn from transactions, whether facts or not."""
+    return [partial(load_cards, warehouse, transactions, run_time), partial(load_cities, warehouse, transactions)]
+
+
 def resolve_keys(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
     """Swap natural keys for the stored surrogate keys. Rows that find none, except for the city, are left out."""
     dated = rows = transactions.withColumn(DAY, F.to_date(c.MOMENT))
@@ -149,11 +167,8 @@ def load_star(warehouse: Warehouse, period: Period, run_time: datetime, locale:
     with scratch_scope(spark):
         run_together(
             spark,
-            partial(load_calendar, warehouse, days_of(spark, period), locale),
-            partial(load_members, warehouse, run_time),
-            partial(load_branches, warehouse, run_time),
-            partial(load_cards, warehouse, pending, run_time),
-            partial(load_cities, warehouse, pending),
+            *master_dimension_loads(warehouse, period, run_time, locale),
+            *transaction_dimension_loads(warehouse, pending, run_time),
         )
         if last_id is not None:
             earlier = staged.where(F.col(c.TRANSACTION_ID) <= last_id)

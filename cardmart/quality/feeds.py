@@ -89,6 +89,12 @@ def unparsed_shapes(raw: Feeds) -> DataFrame:
     )
 
 
+def value_mapping(raw: DataFrame, column: str) -> DataFrame:
+    """Every distinct raw value of a feed column, what cleaning makes of it and how often it occurs."""
+    values = raw.groupBy(column).agg(F.count("*").alias("row_count"))
+    return values.select(F.col(column).alias("raw_value"), cleaned(column).alias("cleaned_value"), "row_count")
+
+
 def delivery_delays(transactions: DataFrame) -> DataFrame:
     """Per delivery and month of the cleaned transactions, how many days late they came.
 

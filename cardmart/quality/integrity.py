@@ -15,6 +15,7 @@ from cardmart.operators.constraints import column_rules, orphans, repeated_keys
 from cardmart.operators.joins import lookup
 from cardmart.periods import Period
 from cardmart.schema import WAREHOUSE_TABLES, Table
+from cardmart.sources.scratch import materialize
 from cardmart.sources.warehouse import Warehouse
 
 
@@ -42,6 +43,13 @@ def fact_outcomes(transactions: DataFrame, members: DataFrame, branches: DataFra
     return rows.groupBy(c.COOPERATIVE, month_of(c.MOMENT).alias(c.MONTH), outcome.alias("outcome")).agg(*count_and_volume())
 
 
+def daily_coverage(transactions: DataFrame) -> DataFrame:
+    """Every day from the first to the last transaction with its totals. A count of 0 points to a lost file."""
+    active = materialize(transactions.groupBy(F.to_date(c.MOMENT).alias("day")).agg(*count_and_volume()))
+    days = active.agg(F.sequence(F.min("day"), F.max("day")).alias("days")).select(F.explode("days").alias("day"))
+    return days.join(active, "day", "left").fillna(0, c.TRANSACTION_COUNT)
+
+
 def _checks(warehouse: Warehouse, table: Table) -> Iterator[DataFrame]:
     rows = warehouse.read(table)
 

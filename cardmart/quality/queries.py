@@ -101,6 +101,11 @@ def staging_integrity(spark: SparkSession, data_dir: str) -> DataFrame:
     return integrity.constraint_report(Warehouse(spark, data_dir), s.STAGING_TABLES)
 
 
+def date_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The staged transactions per day, including the days in between that have none."""
+    return integrity.daily_coverage(Warehouse(spark, data_dir).read(s.TRANSACTIONS))
+
+
 def lost_accent_repair(spark: SparkSession, data_dir: str) -> DataFrame:
     """Proposed spellings for member names whose accents were lost."""
     return accents.repaired_names(Warehouse(spark, data_dir).read(s.MEMBERS))

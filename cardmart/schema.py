@@ -245,7 +245,9 @@ def _quarantine(name: str, *fields: Field) -> Table:
 
 # What loads set aside.
 QUARANTINE_ID = "id_rejeicao"
-REJECTED_LINES = _quarantine("rej_linhas", Field("feed", "string"), Field(c.FILE, "string"), Field("line", "string"))
+REJECTED_LINES = Table(
+    "rej_linhas", (_delivery, Field("feed", "string"), Field(c.FILE, "string"), Field("line", "string")), by_delivery=True
+)
 REJECTED_BANDS = _quarantine("rej_faixas_renda", *optional(_band, _band_text))
 REJECTED_BRANCHES = _quarantine("rej_agencias", *optional(*BRANCH_FIELDS), _line)
 REJECTED_MEMBERS = _quarantine("rej_associados", *optional(*MEMBER_FIELDS), _line)

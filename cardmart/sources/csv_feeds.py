@@ -30,8 +30,8 @@ logger = logging.getLogger(__name__)
 
 # A file's delimiter is the one that its header has most often; a tie goes to the earlier one.
 DELIMITERS = (";", ",", "\t", "|")
-# Added to every line as one more field, to see where the line's own fields end. No text contains it.
-END_MARK = "￿"
+# Added to every line as one more field, to see where the line's own fields end. It is a noncharacter.
+END_MARK = chr(0xFDD0)
 
 
 @dataclass(frozen=True)

@@ -14,16 +14,16 @@ Before its first `full` load, a table also has the rows that it started with: th
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.columns import DELIVERY, MODE, MODES
-from cardmart.functions.calendar import month_of
+from cardmart.functions.calendar import month_index, month_of
 from cardmart.periods import Period, shift_month
 from cardmart.schema import DIM_MODE, LOAD_RECORDS, WAREHOUSE_TABLES, Table
 from cardmart.sources.files import Files, escape_glob
@@ -111,12 +111,15 @@ class Warehouse:
 
     def read(self, table: Table, period: Period | None = None) -> DataFrame:
         """The table's rows as of now. With `period`, only those in it; other months' files stay closed."""
-        parts = self._parts(table, period)
-        if not parts:
-            self._require_declared(table)
-            return empty(self.spark, table)
-        rows = reduce(DataFrame.union, parts)
-        return rows.where(period.covers(table.by_month_of)) if period else rows
+        if period is None:
+            return self._read(table)
+        months = f"{MONTH_PARTITION} BETWEEN DATE '{shift_month(period.start, 0)}' AND DATE '{period.last_day}'"
+        return self._read(table, F.expr(months)).where(period.covers(table.by_month_of))
+
+    def read_months(self, table: Table, months: Sequence[int]) -> DataFrame:
+        """The table's rows in scattered months, given by their `month_index`."""
+        wanted = self._read(table, month_index(MONTH_PARTITION).isin(list(months)))
+        return wanted.where(month_index(table.by_month_of).isin(list(months)))
 
     def published(self, table: Table) -> DataFrame:
         """The table without its lineage columns."""
@@ -183,27 +186,26 @@ class Warehouse:
         if not self._files.find(self.root, "*/{_schema,_origin}"):
             raise FileNotFoundError(f"{self.root} is no warehouse and has no {table.name}.parquet")
 
-    def _parts(self, table: Table, period: Period | None) -> list[DataFrame]:
+    def _read(self, table: Table, partitions: Column | None = None) -> DataFrame:
         loads = self._current(table)
-        parts = [self._read_loads(table, loads, period)] if loads else []
-        if loads and loads[0].kind == FULL:
-            return parts
-        if origin := self._origin(table):
-            return [origin.read(table, period), *parts]
-        if self._files.exists(self.plain_path(table)):
-            plain = self.spark.read.schema(table.ddl).parquet(escape_glob(self.plain_path(table)))
-            return [plain.selectExpr(*table.stored_columns), *parts]
-        return parts
-
-    def _read_loads(self, table: Table, loads: list[_Load], period: Period | None) -> DataFrame:
+        parts = [self._read_loads(table, loads, partitions)] if loads else []
+        if not loads or loads[0].kind != FULL:
+            if origin := self._origin(table):
+                parts.append(origin._read(table, partitions))
+            elif self._files.exists(self.plain_path(table)):
+                plain = self.spark.read.schema(table.ddl).parquet(escape_glob(self.plain_path(table)))
+                parts.append(plain.selectExpr(*table.stored_columns))
+        if not parts:
+            self._require_declared(table)
+            return empty(self.spark, table)
+        return reduce(DataFrame.union, parts)
+
+    def _read_loads(self, table: Table, loads: list[_Load], partitions: Column | None) -> DataFrame:
         folder = self._folder(table)
         ddl = f"{table.ddl}, {MONTH_PARTITION} date" if table.by_month_of else table.ddl
         paths = [escape_glob(f"{folder}/{load.folder}") for load in loads]
         rows = self.spark.read.schema(ddl).option("basePath", folder).parquet(*paths)
-        if period:
-            month = F.col(MONTH_PARTITION)
-            rows = rows.where((month >= shift_month(period.start, 0)) & (month < period.end))
-        return rows.selectExpr(*table.stored_columns)
+        return (rows if partitions is None else rows.where(partitions)).selectExpr(*table.stored_columns)
 
     def _write(self, table: Table, rows: DataFrame, kind: str, label: str) -> None:
         if label and label in self.labels(table):
