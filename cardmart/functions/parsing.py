@@ -23,7 +23,7 @@ TIME_OF_DAY = r"((?:[01]?\d|2[0-3]):[0-5]?\d:[0-5]?\d)"
 
 def whole_number(text: Column) -> Column:
     """A 64-bit integer from any notation of a whole number: '007', ' 3.0', '1e3', but not '1.5'."""
-    exact = text.try_cast("decimal(38,18)")
+    exact = text.try_cast("decimal(38,19)")
     return (
         F.when(text.rlike(PLAIN_INTEGER), text.try_cast("bigint"))
         .when(~text.rlike(NUMBER) | text.rlike(TOO_PRECISE), None)

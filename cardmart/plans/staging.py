@@ -92,6 +92,13 @@ def extract_feeds(spark: SparkSession, paths: FeedPaths) -> dict[str, Extract]:
     return dict(zip(s.FEEDS, run_together(spark, *reads)))
 
 
+def delivery_date(spark: SparkSession, paths: FeedPaths) -> date:
+    """The day on which the newest file was written. Unlike today's date, it is the same for a repeated run."""
+    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
+    files = reader.load([paths.members, paths.branches, paths.transactions])
+    return files.agg(F.max(F.to_date("modificationTime"))).first()[0] or date.today()
+
+
 def load_csv_delivery(
     warehouse: Warehouse, paths: FeedPaths, delivery: date, quarantine: bool = False
 ) -> list[LedgerEntry]:

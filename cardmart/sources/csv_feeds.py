@@ -129,10 +129,10 @@ def _parse(
 def _lines(spark: SparkSession, files: list[str], options: dict[str, str], csv_format: CsvFormat) -> DataFrame:
     """The text of every record in `line`, with the file, split and position that it was read at."""
     if csv_format.multiline:
-        # No record fits a schema without data columns, so the parser hands back the text of each one.
-        reader = spark.read.options(**options, multiLine=True, columnNameOfCorruptRecord="value")
-        records = reader.csv(files, schema="value string", encoding=csv_format.encoding)
-        text = F.col("value")
+        # Asked for a single field, the parser hands back the whole text of every record that has more.
+        reader = spark.read.options(**options, multiLine=True, columnNameOfCorruptRecord="record")
+        records = reader.csv(files, schema="field string, record string", encoding=csv_format.encoding)
+        text = F.coalesce("record", F.expr("""concat('"', replace(field, '"', '""'), '"')"""), F.lit(""))
     else:
         records = spark.read.text(files)
         text = F.decode(F.col("value").cast("binary"), csv_format.encoding)

@@ -1,12 +1,14 @@
 from __future__ import annotations
 
 import os
+from contextlib import contextmanager
 from pathlib import Path
 
 import pytest
 
 from cardmart.operators import skew
 from cardmart.session import build_session
+from cardmart.sources.warehouse import Warehouse
 from tests import awkward
 from tests.support import session_settings
 
@@ -58,3 +60,27 @@ def daylight_saving(spark):
     """A session time zone in which 2025-03-09 02:30 doesn't exist and 2025-11-02 01:30 happens twice."""
     with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
         yield
+
+
+@pytest.fixture
+def stop_at():
+    """A block in which the job dies while writing a table: its files are there, but the write isn't complete."""
+
+    @contextmanager
+    def block(doomed):
+        write = Warehouse._write
+
+        def dying_write(warehouse, table, *arguments):
+            markers = Path(warehouse.root, table.name).glob
+            before = set(markers("*/_SUCCESS"))
+            write(warehouse, table, *arguments)
+            if table == doomed:
+                for marker in set(markers("*/_SUCCESS")) - before:
+                    marker.unlink()
+                raise RuntimeError("stopped for the test")
+
+        with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
+            patch.setattr(Warehouse, "_write", dying_write)
+            yield
+
+    return block
