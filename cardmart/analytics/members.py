@@ -42,7 +42,12 @@ def activity_snapshots(
     summaries = flat.as_summaries(transactions.where(activity_behind(snapshots, months).covers(c.MOMENT)))
     monthly = summaries.groupBy(c.MEMBER, *c.BRANCH, month_of(c.LAST_MOMENT).alias(c.MONTH)).agg(*flat.combined())
     seen_from = F.array([F.add_months(c.MONTH, later) for later in range(1, months + 1)])
-    contributions = monthly.withColumn(AS_OF, F.explode(seen_from)).where(F.array_contains(snapshots.months(), F.col(AS_OF)))
+    # Partitioned by member before the rows multiply, the aggregations that follow need no shuffle of their own.
+    contributions = (
+        monthly.repartition(c.MEMBER)
+        .withColumn(AS_OF, F.explode(seen_from))
+        .where(F.array_contains(snapshots.months(), F.col(AS_OF)))
+    )
     activity = flat.combine_with_principal_branch(contributions, branches, ACTIVITY_HISTORY.key)
     grid = members.select(F.explode(snapshots.months()).alias(AS_OF), c.MEMBER)
     return grid.join(activity, list(ACTIVITY_HISTORY.key), "left").select(

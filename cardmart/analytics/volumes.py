@@ -19,38 +19,41 @@ from cardmart.functions.measures import (
 from cardmart.operators.dedup import top_per_key
 from cardmart.operators.joins import lookup
 from cardmart.operators.percentiles import exact_percentiles
-from cardmart.plans.star import newest_accounts
+from cardmart.plans.dimensions import newest_accounts
 from cardmart.sources.scratch import materialize
 
 MODE_VOLUMES = {"volume_credito": c.CREDIT, "volume_debito": c.DEBIT}
+MONTHS_PER_LEVEL = {"year": 12, "semester": 6, "quarter": 3, "month": 1}
 
 
 def volume_rollup(facts: DataFrame, year: int) -> DataFrame:
     """Count, volume and distinct members of one year's facts, at every level of branch and calendar.
 
-    Facts are first reduced to one row per member, branch and month, and only those rows are multiplied for
-    the twelve level pairs.
+    A member's active months in each unit are one set of bits. Members with the same bits are counted
+    together, and only those few counts are multiplied for the months, quarters, semesters and year.
     """
-    monthly = facts.groupBy(c.MEMBER, *c.BRANCH, calendar.month_of(c.MOMENT).alias(c.MONTH)).agg(*count_and_volume())
-    periods = {"month": F.month(c.MONTH), "quarter": F.quarter(c.MONTH), "semester": calendar.semester(c.MONTH)}
-    levels = [[*unit, *period] for unit in (c.BRANCH, [c.COOPERATIVE], []) for period in (*zip(periods), [])]
-    totals = (
-        monthly.withColumns(periods)
-        .groupingSets(levels, *c.BRANCH, *periods)
-        .agg(*summed_count_and_volume(), F.count_distinct(c.MEMBER).alias("member_count"))
+    units = (c.BRANCH, [c.COOPERATIVE], [])
+    details = (
+        facts.withColumn("month_bit", F.expr(f"shiftleft(1, month({c.MOMENT}) - 1)"))
+        .groupingSets([[*unit, by] for unit in units for by in (c.MEMBER, "month_bit")], *c.BRANCH, c.MEMBER, "month_bit")
+        .agg(*count_and_volume(), F.bit_or("month_bit").alias("months"))
     )
-    org_level = (
-        F.when(F.isnotnull(c.BRANCH_NUMBER), "branch").when(F.isnotnull(c.COOPERATIVE), "cooperative").otherwise("all")
+    # The rows per member give the distinct counts, and the rows per month the totals.
+    patterns = details.groupBy(*c.BRANCH, "months").agg(
+        F.count(c.MEMBER).alias("member_count"),
+        *[F.sum(F.when(F.isnull(c.MEMBER), F.col(name))).alias(name) for name in (c.TRANSACTION_COUNT, c.VOLUME)],
     )
-    time_level = F.coalesce(*[F.when(F.isnotnull(name), name) for name in periods], F.lit("year"))
-    return totals.select(
-        org_level.alias("org_level"),
-        *c.BRANCH,
-        time_level.alias("time_level"),
-        F.coalesce(*periods, F.lit(year)).alias("period_no"),
-        c.TRANSACTION_COUNT,
-        c.VOLUME,
-        "member_count",
+    periods = [
+        f"('{level}', {year if length == 12 else first // length + 1}, {(2**length - 1) << first})"
+        for level, length in MONTHS_PER_LEVEL.items()
+        for first in range(0, 12, length)
+    ]
+    org_level = F.when(F.isnull(c.COOPERATIVE), "all").when(F.isnull(c.BRANCH_NUMBER), "cooperative").otherwise("branch")
+    return (
+        patterns.selectExpr("*", f"inline(array({', '.join(periods)})) AS (time_level, period_no, period_months)")
+        .where("months & period_months != 0")
+        .groupBy(org_level.alias("org_level"), *c.BRANCH, "time_level", "period_no")
+        .agg(*summed_count_and_volume(), F.sum("member_count").alias("member_count"))
     )
 
 
@@ -119,16 +122,17 @@ def account_monthly_volume(facts: DataFrame, transactions: DataFrame) -> DataFra
 
     That is how the card dimension sees it. `moved_count` shows how many facts a reissue has carried over.
     """
-    accounts = newest_accounts(transactions).select(c.CARD, F.col(c.ACCOUNT).alias("newest_account"))
-    rows = lookup(facts, accounts, [c.CARD], probe=transactions)
-    moved = F.col(c.ACCOUNT) != F.col("newest_account")
     month = F.month(c.MOMENT).cast("smallint").alias("num_mes")
-    return rows.groupBy(F.col("newest_account").alias(c.ACCOUNT), month).agg(
-        F.count("*").alias(c.TRANSACTION_COUNT),
+    uses = facts.groupBy(c.CARD, c.MEMBER, F.col(c.ACCOUNT).alias("own_account"), month).agg(
+        F.count("*").alias("count"), *[total(amount_in(mode)).alias(name) for name, mode in MODE_VOLUMES.items()]
+    )
+    rows = lookup(uses, newest_accounts(transactions).select(c.CARD, c.ACCOUNT), [c.CARD], probe=transactions)
+    return rows.groupBy(c.ACCOUNT, "num_mes").agg(
+        F.sum("count").alias(c.TRANSACTION_COUNT),
         F.count_distinct(c.CARD).alias("card_count"),
         F.count_distinct(c.MEMBER).alias("member_count"),
-        *[or_zero(total(amount_in(mode))).alias(name) for name, mode in MODE_VOLUMES.items()],
-        F.count_if(moved).alias("moved_count"),
+        *[or_zero(total(name)).alias(name) for name in MODE_VOLUMES],
+        F.expr(f"sum(IF(own_account != {c.ACCOUNT}, count, 0))").alias("moved_count"),
     )
 
 

@@ -29,14 +29,15 @@ Options = argparse.Namespace
 
 TABLES = {table.name: table for table in s.WAREHOUSE_TABLES}
 REPORTS = {table.name: report for table, report in reports.REPORTS.items()}
+# Each streaming job, and the options that it takes.
 STREAMS = {
-    "transactions": lambda warehouse, arrivals, _: loads.stage_transactions(warehouse, arrivals),
-    "members": lambda warehouse, arrivals, _: loads.upsert_members(warehouse, arrivals),
-    "facts": lambda warehouse, arrivals, options: loads.load_facts(warehouse, arrivals, _calendar(options)),
-    "activity": lambda warehouse, arrivals, options: summaries.track_member_activity(warehouse, arrivals, options.as_of),
-    "volume": lambda warehouse, arrivals, options: summaries.track_monthly_volume(warehouse, arrivals, _calendar(options)),
-    "accounts": lambda warehouse, arrivals, _: summaries.track_card_accounts(warehouse, arrivals),
-    "bursts": lambda warehouse, arrivals, _: bursts.detect_bursts(warehouse, arrivals),
+    "transactions": (loads.stage_transactions, ()),
+    "members": (loads.upsert_members, ()),
+    "facts": (loads.load_facts, ("period", "locale")),
+    "activity": (summaries.track_member_activity, ("as_of",)),
+    "volume": (summaries.track_monthly_volume, ("period",)),
+    "accounts": (summaries.track_card_accounts, ()),
+    "bursts": (bursts.detect_bursts, ()),
 }
 
 
@@ -109,6 +110,8 @@ def run_check(warehouse: Warehouse, _: Options) -> None:
 def run_export(warehouse: Warehouse, options: Options) -> None:
     """Insert new rows into the database that the DB_ environment variables name."""
     database = Database.from_environment()
+    if database is None:
+        raise ValueError("set DB_URL, or DB_HOST and DB_NAME")
     for name in options.tables:
         export_table(warehouse.read(TABLES[name]), TABLES[name], database)
 
@@ -116,7 +119,9 @@ def run_export(warehouse: Warehouse, options: Options) -> None:
 def run_stream(warehouse: Warehouse, options: Options) -> None:
     """Keep a table current from arriving Parquet files."""
     arrivals = Arrivals(options.arrivals, options.files_per_batch, options.interval)
-    STREAMS[options.job](warehouse, arrivals, options).awaitTermination()
+    job, wanted = STREAMS[options.job]
+    available = {"period": _calendar(options), "locale": options.locale, "as_of": options.as_of}
+    job(warehouse, arrivals, **{name: available[name] for name in wanted}).awaitTermination()
 
 
 def run_sql(warehouse: Warehouse, options: Options) -> None:

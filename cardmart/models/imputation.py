@@ -43,7 +43,11 @@ def impute_payment_modes(transactions: DataFrame, learn_before: date) -> DataFra
         return F.log(credit / debit)
 
     cards, members = run_together(rows.sparkSession, partial(habits, c.CARD), partial(habits, c.MEMBER))
-    described = lookup(lookup(rows, members, [c.MEMBER]), cards, [c.CARD], probe=rows)
+
+    def with_habits(condition: str) -> DataFrame:
+        chosen = rows.where(condition)
+        return lookup(lookup(chosen, members, [c.MEMBER]), cards, [c.CARD], probe=chosen)
+
     features = {
         "card_odds": credit_odds(c.CARD),
         "member_odds": credit_odds(c.MEMBER),
@@ -52,9 +56,9 @@ def impute_payment_modes(transactions: DataFrame, learn_before: date) -> DataFra
         "no_amount": F.isnull("size").cast("int"),
         "weekend": is_weekend(c.MOMENT).cast("int"),
     }
-    probability = fit_probability(described.where("subset = 'train'"), features, has_mode(c.CREDIT))
+    probability = fit_probability(with_habits("subset = 'train'"), features, has_mode(c.CREDIT))
     return (
-        described.where("subset != 'train'")
+        with_habits("subset != 'train'")
         .select(c.TRANSACTION_ID, "subset", c.MODE, probability.alias("credit_probability"))
         .withColumn("predicted_mode", F.when(F.col("credit_probability") >= 0.5, c.CREDIT).otherwise(c.DEBIT))
     )

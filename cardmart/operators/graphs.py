@@ -1,13 +1,16 @@
-"""Graph algorithms over edge tables. Each iteration is stored, so a lost executor costs at most one."""
+"""Graph algorithms over edge tables. Progress is stored as they go, so a lost executor costs little."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.operators.joins import lookup
+from cardmart.operators.joins import lookup, salted_join
+from cardmart.operators.skew import hot_key_test
 from cardmart.sources.scratch import materialize
 
+ITERATIONS_PER_JOB = 5
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """For every `node` on the undirected edges (`a`, `b`), a `component` label shared with those it reaches.
@@ -35,19 +38,41 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
 
     Scores start equal and add up to 1. A node without outgoing edges spreads its score over all nodes.
     """
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    links = materialize(lookup(edges, outflow, ["source"]).selectExpr("source", "target", "weight / outflow AS share"))
+    nodes = materialize(nodes)
     node_count = max(nodes.count(), 1)
+    links = _links_with_base(nodes, edges, damping, node_count)
+    is_hot = hot_key_test(links, ["source"])
+
+    values = links.where("source.node IS NULL AND target.node IS NULL").select("source", F.lit(1 / node_count).alias("value"))
+    for done in range(1, iterations + 1):
+        flows = salted_join(links, values, ["source"], "inner", is_hot)
+        values = flows.groupBy(F.expr("target AS source")).agg(F.expr("sum(value * share) AS value"))
+        if done % ITERATIONS_PER_JOB == 0 or done == iterations:
+            values = materialize(values)
+
+    base = sum(row.value for row in values.where("source.node IS NULL").collect())
+    scores = nodes.join(values.select("source.node", "value"), "node", "left")
+    return scores.select(*nodes.columns, (F.coalesce("value", F.lit(0.0)) + base).alias("score"))
 
-    # A score is what the node received over its edges plus a base that all nodes have in common.
-    received, base = links.selectExpr("source", "0D AS received").limit(0), 1 / node_count
-    for _ in range(iterations):
-        sent = (F.coalesce("received", F.lit(0.0)) + base) * F.col("share") * damping
-        flows = lookup(links, received, ["source"], "left")
-        received = materialize(flows.groupBy(F.col("target").alias("source")).agg(F.sum(sent).alias("received")))
-        base = (1 - (received.agg(F.sum("received")).first()[0] or 0)) / node_count
-    scores = nodes.join(received.withColumnRenamed("source", "node"), "node", "left")
-    return scores.select(*nodes.columns, (F.coalesce("received", F.lit(0.0)) + base).alias("score"))
+
+def _links_with_base(nodes: DataFrame, edges: DataFrame, damping: float, node_count: int) -> DataFrame:
+    """The `share` of each `source`'s score that goes to each `target` in one iteration.
+
+    A score is what the node got over its edges, plus a base that all nodes have in common. The base is kept
+    as one more node, the null one: every node pays into it what it doesn't pass along, and since every node
+    holds it, it sends what all of them would send together. An iteration is then one join and one sum.
+    """
+    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
+    passed = lookup(edges, outflow, ["source"]).select("source", "target", F.expr("weight / outflow") * damping)
+    spread = F.when(F.isnull("outflow"), 1.0).otherwise(1 - damping) / node_count
+    paid = nodes.selectExpr("node AS source").join(outflow, "source", "left").select("source", F.lit(None), spread)
+    return materialize(
+        passed.union(paid)
+        .toDF("source", "target", "share")
+        .withColumn("source", F.expr("explode(array(source, NULL))"))
+        .groupBy(F.expr("struct(source AS node) AS source"), F.expr("struct(target AS node) AS target"))
+        .agg(F.sum("share").alias("share"))
+    )
 
 
 def _simplified(edges: DataFrame) -> DataFrame:

@@ -21,13 +21,16 @@ def lookup(
 
     Hot keys are looked for in `probe`, if given: something cheaper to scan than `rows` with the same keys.
     """
-    keys = list(keys)
     if how in ("left_semi", "left_anti"):
-        table = table.select(keys)
+        table = table.select(*keys)
     is_hot = None if fits_broadcast(table) else hot_key_test(rows if probe is None else probe, keys)
-    if is_hot is None:
-        return rows.join(table, keys, how)
+    return salted_join(rows, table, keys, how, is_hot)
+
 
+def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, is_hot: Column | None) -> DataFrame:
+    """The join of `lookup`, for callers that already know the hot keys of `rows`."""
+    if is_hot is None:
+        return rows.join(table, list(keys), how)
     spark = rows.sparkSession
     ways = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
     salts = F.when(is_hot, ways).otherwise(1)

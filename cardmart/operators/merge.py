@@ -14,19 +14,24 @@ def upsert(
     keys: Sequence[str],
     update: Sequence[str],
     newest_by: Sequence[str] = (),
+    changes_only: bool = False,
 ) -> DataFrame:
     """The stored rows with unknown keys inserted and the `update` columns of known keys overwritten.
 
     A null overwrites like any other value, and no row is deleted. Columns that `incoming` lacks are null in
     inserted rows. With `newest_by`, a stored row that sorts higher on those columns is left as it is.
+    With `changes_only`, just the inserted rows and those that end up different are returned.
     """
     old = stored.withColumn("_present", F.lit(True)).alias("old")
     new = incoming.withColumn("_present", F.lit(True)).alias("new")
+
+    def compared(columns: Sequence[str], operator: str) -> str:
+        new_values, old_values = (", ".join(f"{side}.{name}" for name in columns) for side in ("new", "old"))
+        return f"struct({new_values}) {operator} struct({old_values})"
+
     inserted = "old._present IS NULL"
-    overwritten = "new._present IS NOT NULL"
-    if newest_by:
-        old_version, new_version = (", ".join(f"{side}.{name}" for name in newest_by) for side in ("old", "new"))
-        overwritten += f" AND struct({new_version}) >= struct({old_version})"
+    overwritten = "new._present IS NOT NULL" + (f" AND {compared(newest_by, '>=')}" if newest_by else "")
+    update = [name for name in update if name not in keys]
 
     def merged(name: str) -> str:
         if name in keys:
@@ -35,7 +40,10 @@ def upsert(
             return f"old.{name}"
         return f"IF({overwritten if name in update else inserted}, new.{name}, old.{name}) AS {name}"
 
-    return old.join(new, list(keys), "full").selectExpr(*map(merged, stored.columns))
+    pairs = old.join(new, list(keys), "right" if changes_only else "full")
+    if changes_only:
+        pairs = pairs.where(f"{inserted} OR {overwritten} AND {compared(update, '!=')}" if update else inserted)
+    return pairs.selectExpr(*map(merged, stored.columns))
 
 
 def unseen(stored: DataFrame, incoming: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from datetime import date
 from functools import cache, partial, reduce
 
 from pyspark.sql import Column, DataFrame
@@ -72,6 +73,11 @@ class Feeds:
     def where(self, condition: Column) -> Feeds:
         return Feeds.named({name: rows.where(condition) for name, rows in self.items()})
 
+    def deliveries(self) -> list[date]:
+        """The dates of the deliveries in order. There is at most one per calendar day."""
+        days = self.report(lambda _, rows: rows.select(c.DELIVERY)).select(c.DELIVERY).distinct()
+        return sorted(day for (day,) in days.collect())
+
     def report(self, build: Callable[[Table, DataFrame], DataFrame]) -> DataFrame:
         """The union of one report per feed, told apart by the column `feed`."""
         reports = [build(FEEDS[name], rows).withColumn("feed", F.lit(name)) for name, rows in self.items()]

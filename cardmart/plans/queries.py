@@ -17,14 +17,14 @@ from pyspark.sql import functions as F
 from cardmart import columns as c
 from cardmart import schema as s
 from cardmart.periods import REPORT_DAY, REPORT_YEAR, Period, midnight, shift_month
-from cardmart.plans import cleaning, flat, replay, reports, staging, star, validation
+from cardmart.plans import cleaning, dimensions, flat, replay, reports, staging, star, validation
 from cardmart.plans.cleaning import Feeds
 from cardmart.sources.scratch import materialize
 from cardmart.sources.warehouse import Warehouse, read_tables
 
 DESCRIBED_FACT_COLUMNS = (
-    *[name for name in s.FACTS.columns if name != star.LOAD_TIME],
-    *(star.DAY, c.MEMBER, c.BAND_TEXT, *c.BRANCH, c.BRANCH_NAME, c.CARD, c.ACCOUNT, c.MODE, c.CITY),
+    *[name for name in s.FACTS.columns if name != c.LOAD_TIME],
+    *(c.DAY, c.MEMBER, c.BAND_TEXT, *c.BRANCH, c.BRANCH_NAME, c.CARD, c.ACCOUNT, c.MODE, c.CITY),
 )
 
 
@@ -75,8 +75,9 @@ def load_members(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transactions that the deliveries add to staging, with their new ids."""
     warehouse, deliver = _rehearsal(spark, data_dir)
+    last_id = warehouse.last_number(s.TRANSACTIONS)
     deliver()
-    appended = warehouse.read(s.TRANSACTIONS).where(F.isnotnull(c.DELIVERY))
+    appended = warehouse.read(s.TRANSACTIONS).where(F.col(c.TRANSACTION_ID) > last_id)
     return appended.select(c.TRANSACTION_ID, c.DELIVERY, *c.TRANSACTION_VALUES)
 
 
@@ -102,7 +103,7 @@ def staging_load_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     stored = Warehouse(spark, data_dir)
     warehouse, raw = stored.fork(s.STAGING_TABLES), Feeds.raw(stored)
-    last_day = raw.report(lambda _, rows: rows.select(c.DELIVERY)).agg(F.max(c.DELIVERY)).first()[0]
+    last_day = max(raw.deliveries(), default=None)
     last = raw.where(F.col(c.DELIVERY) == last_day)
 
     staging.load_deliveries(warehouse, raw.where(F.col(c.DELIVERY) != last_day), quarantine=True)
@@ -164,27 +165,27 @@ def average_ticket(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR)
 def dim_calendar(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The calendar of `year`, extended by a second run to every year with staged transactions."""
     warehouse = Warehouse(spark, data_dir).fork([s.TRANSACTIONS])
-    star.load_calendar(warehouse, star.days_of(spark, Period.year(year)))
+    dimensions.load_calendar(warehouse, dimensions.days_of(spark, Period.year(year)))
     first = warehouse.read(s.DIM_CALENDAR)
-    star.load_calendar(warehouse, star.days_of_active_years(warehouse.read(s.TRANSACTIONS)))
+    dimensions.load_calendar(warehouse, dimensions.days_of_active_years(warehouse.read(s.TRANSACTIONS)))
     return _with_first_keys(warehouse, s.DIM_CALENDAR, first)
 
 
 def dim_member(spark: SparkSession, data_dir: str) -> DataFrame:
     """The member dimension, loaded before and after the deliveries."""
-    return _two_runs(*_rehearsal(spark, data_dir, s.RAW_MEMBERS), s.DIM_MEMBER, star.load_members)
+    return _two_runs(*_rehearsal(spark, data_dir, s.RAW_MEMBERS), s.DIM_MEMBER, dimensions.load_members)
 
 
 def dim_branch(spark: SparkSession, data_dir: str) -> DataFrame:
     """The branch dimension, loaded before and after the deliveries."""
-    return _two_runs(*_rehearsal(spark, data_dir, s.RAW_BRANCHES), s.DIM_BRANCH, star.load_branches)
+    return _two_runs(*_rehearsal(spark, data_dir, s.RAW_BRANCHES), s.DIM_BRANCH, dimensions.load_branches)
 
 
 def dim_card(spark: SparkSession, data_dir: str) -> DataFrame:
     """The card dimension, loaded before and after the deliveries."""
 
     def load(warehouse: Warehouse, run_time: datetime) -> None:
-        star.load_cards(warehouse, _not_yet_in(warehouse, s.DIM_CARD), run_time)
+        dimensions.load_cards(warehouse, _not_yet_in(warehouse, s.DIM_CARD), run_time)
 
     return _two_runs(*_rehearsal(spark, data_dir), s.DIM_CARD, load)
 
@@ -193,7 +194,7 @@ def dim_city(spark: SparkSession, data_dir: str) -> DataFrame:
     """The city dimension, loaded before and after the deliveries. `run_no` is the run that inserted a city."""
 
     def load(warehouse: Warehouse, _: datetime) -> None:
-        star.load_cities(warehouse, _not_yet_in(warehouse, s.DIM_CITY))
+        dimensions.load_cities(warehouse, _not_yet_in(warehouse, s.DIM_CITY))
 
     cities = _two_runs(*_rehearsal(spark, data_dir), s.DIM_CITY, load)
     return cities.withColumn("run_no", F.when(F.isnull("sk_first_run"), 2).otherwise(1))

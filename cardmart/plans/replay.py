@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardmart import columns as c
 from cardmart import schema as s
-from cardmart.operators.keys import highest, numbered
+from cardmart.operators.keys import numbered
 from cardmart.operators.merge import unseen
 from cardmart.plans.cleaning import clean_values
 from cardmart.plans.validation import with_parent_dates
@@ -35,15 +35,15 @@ def releasable(warehouse: Warehouse) -> DataFrame:
 
 def replay_quarantine(warehouse: Warehouse) -> None:
     """Stage every quarantined transaction that has become loadable, each of them once."""
-    release_no = highest(warehouse.read(s.RELEASED_TRANSACTIONS), "release_no") + 1
+    release_no = warehouse.last_number(s.RELEASED_TRANSACTIONS, "release_no") + 1
     release = releasable(warehouse).withColumn("release_no", F.lit(release_no))
     warehouse.append(s.RELEASED_TRANSACTIONS, release)
 
     released = warehouse.read(s.RELEASED_TRANSACTIONS)
     staged = warehouse.labels(s.TRANSACTIONS)
-    for number in range(1, highest(released, "release_no") + 1):
+    for number in range(1, warehouse.last_number(s.RELEASED_TRANSACTIONS, "release_no") + 1):
         if (label := f"release-{number}") not in staged:
             with scratch_scope(warehouse.spark):
-                last_id = highest(warehouse.read(s.TRANSACTIONS), c.TRANSACTION_ID)
+                last_id = warehouse.last_number(s.TRANSACTIONS)
                 rows = numbered(released.where(F.col("release_no") == number), c.TRANSACTION_ID, after=last_id)
                 warehouse.append(s.TRANSACTIONS, rows, label)

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from cardmart import columns as c
 from cardmart import schema as s
-from cardmart.operators.keys import highest, numbered
+from cardmart.operators.keys import numbered
 from cardmart.operators.merge import upsert
 from cardmart.plans import validation
 from cardmart.plans.cleaning import Feeds
@@ -207,7 +207,8 @@ def quarantine_transactions(warehouse: Warehouse, judged: DataFrame, label: str
 
 
 def _append_with_ids(warehouse: Warehouse, table: s.Table, id_column: str, rows: DataFrame, label: str) -> None:
-    rows = in_even_files(rows.withColumn(id_column, F.col(ROW_NUMBER) + highest(warehouse.read(table), id_column)), table)
+    new_id = F.col(ROW_NUMBER) + warehouse.last_number(table, id_column)
+    rows = in_even_files(rows.withColumn(id_column, new_id), table)
     if label:
         warehouse.append(table, rows, label)
     else:

@@ -1,205 +1,109 @@
-"""The star schema: six dimensions and one fact per valid card transaction.
-
-Dimensions keep only the current attributes (type 1), and a row keeps its surrogate key and load time for
-good. Facts are appended, after the dimensions that they point to have been stored.
-"""
+"""The star schema: one fact per valid card transaction, appended after the dimensions that it points to."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from cardmart import columns as c
 from cardmart import schema as s
-from cardmart.functions import calendar
-from cardmart.operators.dedup import last_per_key
+from cardmart.functions.calendar import month_index
 from cardmart.operators.joins import lookup
-from cardmart.operators.keys import highest, numbered
-from cardmart.operators.merge import unseen, upsert
 from cardmart.periods import Period
-from cardmart.plans.flat import with_band_text
+from cardmart.plans import dimensions
 from cardmart.session import run_together
 from cardmart.sources.scratch import materialize, scratch_scope
 from cardmart.sources.warehouse import Warehouse, in_even_files
 
-DAY = "dat_completa"
-LOAD_TIME = "dat_carga"
-
 # Small dimensions first, so that rows are fewer and narrower by the time they have to be shuffled.
 JOIN_ORDER = (s.DIM_MODE, s.DIM_CALENDAR, s.DIM_BRANCH, s.DIM_CITY, s.DIM_MEMBER, s.DIM_CARD)
 # A staged row can be left out for want of a row in one of these, and qualify in a later load.
 GATING_DIMENSIONS = (s.DIM_CALENDAR, s.DIM_BRANCH, s.DIM_MEMBER)
 
 
-def days_of(spark: SparkSession, period: Period) -> DataFrame:
-    return spark.range(1, numPartitions=1).select(F.explode(period.days()).alias(DAY))
-
-
-def days_of_active_years(transactions: DataFrame) -> DataFrame:
-    """Every day of each calendar year that has a transaction."""
-    years = transactions.select(F.year(c.MOMENT).alias("year")).distinct()
-    return years.selectExpr(f"explode(sequence(make_date(year, 1, 1), make_date(year, 12, 31))) AS {DAY}")
-
-
-def calendar_rows(days: DataFrame, locale: str = "en") -> DataFrame:
-    """The calendar attributes of each `dat_completa`. The week is the ISO week, next to the calendar year."""
-    parts = {
-        "num_ano": F.year,
-        "num_semestre": calendar.semester,
-        "num_trimestre": F.quarter,
-        "num_mes": F.month,
-        "num_semana_ano": F.weekofyear,
-        "num_dia_mes": F.dayofmonth,
-        "num_dia_semana": calendar.iso_weekday,
-    }
-    return days.withColumns(
-        {
-            **{name: part(DAY).cast("smallint") for name, part in parts.items()},
-            "des_mes": calendar.month_name(DAY, locale),
-            "des_dia_semana": calendar.weekday_name(DAY, locale),
-            "flg_fim_semana": calendar.is_weekend(DAY),
-        }
-    )
-
-
-def newest_accounts(transactions: DataFrame) -> DataFrame:
-    """Each card with the account and time of its latest transaction; a tie goes to the highest account."""
-    uses = transactions.select(c.CARD, c.ACCOUNT, F.col(c.MOMENT).alias(c.LAST_MOMENT))
-    return last_per_key(uses, [c.CARD], [c.LAST_MOMENT, c.ACCOUNT])
-
-
-def insert_dimension_rows(warehouse: Warehouse, table: s.Table, rows: DataFrame) -> None:
-    """Append the rows with an unseen natural key; stored rows are not touched."""
-    warehouse.append(table, _keyed_newcomers(warehouse.read(table), rows, table))
-
-
-def merge_dimension_rows(
-    warehouse: Warehouse, table: s.Table, rows: DataFrame, run_time: datetime, newest_by: Sequence[str] = ()
-) -> None:
-    """Insert the rows with an unseen natural key and overwrite the attributes of the others."""
-    stored = warehouse.read(table)
-    inserted = _keyed_newcomers(stored, rows, table).withColumn(LOAD_TIME, calendar.wall_clock(run_time))
-    updated = upsert(stored, rows, table.key, rows.columns, newest_by).dropna(subset=[table.surrogate])
-    warehouse.replace(table, updated.unionByName(inserted))
-
-
-def load_calendar(warehouse: Warehouse, days: DataFrame, locale: str = "en") -> None:
-    insert_dimension_rows(warehouse, s.DIM_CALENDAR, calendar_rows(days, locale))
-
-
-def load_members(warehouse: Warehouse, run_time: datetime) -> None:
-    members = with_band_text(warehouse.read(s.MEMBERS).select(s.MEMBERS.columns), warehouse.read(s.BANDS))
-    merge_dimension_rows(warehouse, s.DIM_MEMBER, members, run_time)
-
-
-def load_branches(warehouse: Warehouse, run_time: datetime) -> None:
-    merge_dimension_rows(warehouse, s.DIM_BRANCH, warehouse.read(s.BRANCHES).select(s.BRANCHES.columns), run_time)
-
-
-def load_cards(warehouse: Warehouse, transactions: DataFrame, run_time: datetime) -> None:
-    """Merge in the cards of `transactions`, which may be any part of staging, seen before or not."""
-    cards = materialize(newest_accounts(transactions))
-    merge_dimension_rows(warehouse, s.DIM_CARD, cards, run_time, newest_by=[c.LAST_MOMENT, c.ACCOUNT])
-
-
-def load_cities(warehouse: Warehouse, transactions: DataFrame) -> None:
-    insert_dimension_rows(warehouse, s.DIM_CITY, transactions.select(c.CITY).dropna().distinct())
-
-
-def master_dimension_loads(
-    warehouse: Warehouse, period: Period, run_time: datetime, locale: str = "en"
-) -> list[Callable[[], None]]:
-    """The independent loads of the dimensions that don't depend on transactions."""
-    return [
-        partial(load_calendar, warehouse, days_of(warehouse.spark, period), locale),
-        partial(load_members, warehouse, run_time),
-        partial(load_branches, warehouse, run_time),
-    ]
-
-
-def transaction_dimension_loads(
-    warehouse: Warehouse, transactions: DataFrame, run_time: datetime
-) -> list[Callable[[], None]]:
-    """The independent loads of the dimensions that are drawn from transactions, whether facts or not."""
-    return [partial(load_cards, warehouse, transactions, run_time), partial(load_cities, warehouse, transactions)]
-
-
-def resolve_keys(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
-    """Swap natural keys for the stored surrogate keys. Rows that find none, except for the city, are left out."""
-    dated = rows = transactions.withColumn(DAY, F.to_date(c.MOMENT))
-    for table in JOIN_ORDER:
-        keys = warehouse.read(table).select(*table.key, table.surrogate)
-        how = "inner" if s.FACTS.field(table.surrogate).required else "left"
-        rows = lookup(rows, keys, table.key, how, probe=dated).drop(*table.key)
-    return rows.withColumnRenamed(c.MOMENT, "dat_hora_transacao")
-
-
-def append_facts(warehouse: Warehouse, transactions: DataFrame, run_time: datetime, label: str = "") -> None:
-    """Append one fact for each of `transactions` that finds its dimension rows."""
-    resolved = in_even_files(resolve_keys(warehouse, transactions), s.FACTS)
-    first_key = highest(warehouse.read(s.FACTS), s.FACTS.surrogate) + 1
-    # Keys are drawn after the last shuffle, so that a retried task can't hand out another task's. They have
-    # gaps, which saves writing the facts twice.
-    facts = resolved.withColumns(
-        {s.FACTS.surrogate: F.monotonically_increasing_id() + first_key, LOAD_TIME: calendar.wall_clock(run_time)}
-    )
-    warehouse.append(s.FACTS, facts, label)
-
-
 def load_star(warehouse: Warehouse, period: Period, run_time: datetime, locale: str = "en") -> None:
     """Build the star from staging, or bring it up to date, with a calendar that includes `period`.
 
     Staged ids and dimension keys only grow, so the highest ones among the stored facts tell what is new, and
     only new rows are shuffled. As the facts are written last and at once, a run that stops can be repeated.
     """
-    spark = warehouse.spark
-    staged = warehouse.read(s.TRANSACTIONS)
+    pending = warehouse.read(s.TRANSACTIONS)
     warehouse.create_tables()
-    marked = [c.TRANSACTION_ID, *[table.surrogate for table in GATING_DIMENSIONS]]
-    marks = warehouse.read(s.FACTS).agg(*[F.max(name).alias(name) for name in marked]).first().asDict()
-    last_id = marks[c.TRANSACTION_ID]
-    pending = staged if last_id is None else staged.where(F.col(c.TRANSACTION_ID) > last_id)
+    marks = _high_water_marks(warehouse)
+    if marks:
+        pending = pending.where(F.col(c.TRANSACTION_ID) > marks[c.TRANSACTION_ID])
 
-    with scratch_scope(spark):
+    with scratch_scope(warehouse.spark):
         run_together(
-            spark,
-            *master_dimension_loads(warehouse, period, run_time, locale),
-            *transaction_dimension_loads(warehouse, pending, run_time),
+            warehouse.spark,
+            *dimensions.transaction_loads(warehouse, pending, run_time),
+            *dimensions.master_loads(warehouse, period, run_time, locale),
         )
-        if last_id is not None:
-            earlier = staged.where(F.col(c.TRANSACTION_ID) <= last_id)
-            pending = pending.unionByName(_admitted_since(warehouse, earlier, marks))
+        if marks:
+            pending = pending.unionByName(_admitted_since(warehouse, marks))
         append_facts(warehouse, pending, run_time)
 
 
+def append_facts(warehouse: Warehouse, transactions: DataFrame, run_time: datetime, label: str = "") -> None:
+    """Append one fact for each of `transactions` that finds its dimension rows."""
+    facts = in_even_files(resolve_keys(warehouse, transactions), s.FACTS)
+    # Keys are drawn after the last shuffle, so that a retried task can't hand out another task's. They have
+    # gaps, which saves writing the facts twice.
+    key = F.monotonically_increasing_id() + (warehouse.last_number(s.FACTS) + 1)
+    warehouse.append(s.FACTS, dimensions.stamped(facts.withColumn(s.FACTS.surrogate, key), run_time), label)
+
+
+def resolve_keys(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
+    """Add the stored surrogate keys. Rows that find none, except for the city, are left out."""
+    dated = rows = transactions.withColumn(c.DAY, F.to_date(c.MOMENT))
+    for table in JOIN_ORDER:
+        keys = warehouse.read(table).selectExpr(*table.key, table.surrogate)
+        how = "inner" if s.FACTS.field(table.surrogate).required else "left"
+        rows = lookup(rows, keys, table.key, how, probe=dated)
+    return rows.withColumnRenamed(c.MOMENT, "dat_hora_transacao")
+
+
 def described_facts(warehouse: Warehouse) -> DataFrame:
     """The facts with the natural keys of their dimensions, their band text, branch name and card account."""
     extras = {s.DIM_MEMBER: [c.BAND_TEXT], s.DIM_BRANCH: [c.BRANCH_NAME], s.DIM_CARD: [c.ACCOUNT]}
     facts = rows = warehouse.read(s.FACTS)
-    for table in JOIN_ORDER:
-        dimension = warehouse.read(table).select(table.surrogate, *table.key, *extras.get(table, []))
+    # Here the joins widen the rows, so those that may need a shuffle come first.
+    for table in reversed(JOIN_ORDER):
+        dimension = warehouse.read(table).selectExpr(table.surrogate, *table.key, *extras.get(table, []))
         rows = lookup(rows, dimension, [table.surrogate], "left", probe=facts)
     return rows
 
 
-def _keyed_newcomers(stored: DataFrame, rows: DataFrame, table: s.Table) -> DataFrame:
-    """The unseen rows with the next surrogate keys, in natural-key order so that builds are repeatable."""
-    return numbered(unseen(stored, rows, table.key), table.surrogate, highest(stored, table.surrogate), table.key)
+def _high_water_marks(warehouse: Warehouse) -> dict[str, int]:
+    """The highest staged id and gating keys among the stored facts; empty if there are no facts."""
+    if warehouse.is_new(s.FACTS):
+        return {}
+    names = [c.TRANSACTION_ID, *[table.surrogate for table in GATING_DIMENSIONS]]
+    marks = warehouse.read(s.FACTS).agg(*map(F.max, names)).first()
+    return {name: mark for name, mark in zip(names, marks) if mark is not None}
 
 
-def _admitted_since(warehouse: Warehouse, earlier: DataFrame, marks: dict[str, int]) -> DataFrame:
-    """The earlier staged rows whose day, branch or member is newer than that of every stored fact."""
+def _admitted_since(warehouse: Warehouse, marks: dict[str, int]) -> DataFrame:
+    """The earlier staged rows whose day, branch or member is newer than that of every stored fact.
+
+    A row that came with a delivery was validated, so it can only have lacked its day, and only the months with
+    new days are read. Rows from elsewhere may have lacked a member or branch too.
+    """
 
     def newcomers(table: s.Table) -> DataFrame:
-        keys = warehouse.read(table).select(*table.key, table.surrogate)
-        return materialize(keys.where(F.col(table.surrogate) > marks[table.surrogate]))
+        keys = warehouse.read(table).selectExpr(*table.key, table.surrogate)
+        return materialize(keys.where(f"{table.surrogate} > {marks[table.surrogate]}"))
+
+    days, *_ = additions = run_together(warehouse.spark, *[partial(newcomers, table) for table in GATING_DIMENSIONS])
+    months = [month for (month,) in days.select(month_index(c.DAY)).distinct().collect()]
+    delivered = warehouse.read_months(s.TRANSACTIONS, months).where(F.isnotnull(c.DELIVERY))
+    adopted = warehouse.read(s.TRANSACTIONS).where(F.isnull(c.DELIVERY))
+    earlier = delivered.union(adopted).where(F.col(c.TRANSACTION_ID) <= marks[c.TRANSACTION_ID])
 
-    additions = run_together(warehouse.spark, *[partial(newcomers, table) for table in GATING_DIMENSIONS])
-    dated = rows = earlier.withColumn(DAY, F.to_date(c.MOMENT))
+    dated = rows = earlier.withColumn(c.DAY, F.to_date(c.MOMENT))
     for table, added in zip(GATING_DIMENSIONS, additions):
         rows = lookup(rows, added, table.key, "left", probe=dated)
     return rows.dropna("all", subset=[table.surrogate for table in GATING_DIMENSIONS]).select(earlier.columns)

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart import columns as c
@@ -32,10 +35,11 @@ def member_changes(stored: DataFrame, accepted: DataFrame) -> DataFrame:
     )
 
 
-def repeated_transactions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+def repeated_transactions(stored: DataFrame, delivered: DataFrame, deliveries: Sequence[date]) -> DataFrame:
     """Transactions whose nine values occur more than once among the stored and the cleaned delivered rows.
 
     Transactions have no key, so a repeat may be a double delivery or a second purchase. Nothing is removed.
+    `deliveries` lists the dates that occur in `delivered`.
     """
     pool = stored.select(*c.TRANSACTION_VALUES, c.TRANSACTION_ID).unionByName(
         delivered.select(*c.TRANSACTION_VALUES, c.DELIVERY), allowMissingColumns=True
@@ -43,8 +47,7 @@ def repeated_transactions(stored: DataFrame, delivered: DataFrame) -> DataFrame:
     counts = pool.groupBy(*c.TRANSACTION_VALUES).agg(
         F.count(c.TRANSACTION_ID).alias("stored_count"),
         F.count(c.DELIVERY).alias("feed_count"),
-        # At most one entry per delivery date, and one shuffle less than a distinct count.
-        F.size(F.collect_set(c.DELIVERY)).cast("bigint").alias("delivery_count"),
+        _distinct_deliveries(deliveries).alias("delivery_count"),
         F.min(c.TRANSACTION_ID).alias("first_id"),
     )
     return counts.where("stored_count + feed_count > 1")
@@ -73,3 +76,12 @@ def restated_months(
     )
     change = F.expr("volume_after - volume_before").cast(MONEY_TOTAL)
     return months.where("count_after > count_before").withColumn("volume_change", change)
+
+
+def _distinct_deliveries(deliveries: Sequence[date]) -> Column:
+    """Counts with one bit per delivery. `count_distinct` would shuffle the nearly unique rows a second time."""
+    count = F.lit(0).cast("bigint")
+    for first in range(0, len(deliveries), 64):
+        bits = [f"WHEN DATE '{day}' THEN shiftleft(1L, {bit})" for bit, day in enumerate(deliveries[first : first + 64])]
+        count += F.expr(f"bit_count(bit_or(CASE {c.DELIVERY} {' '.join(bits)} ELSE 0 END))")
+    return count

@@ -29,8 +29,8 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
 
 
 def is_local(spark: SparkSession) -> bool:
-    """Whether all of the session's tasks run on this machine."""
-    return spark.sparkContext.master.startswith("local")
+    """Whether all of the session's tasks run inside its own process."""
+    return spark.sparkContext.master.partition("[")[0] == "local"
 
 
 def run_together(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:

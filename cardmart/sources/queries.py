@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart.schema import TRANSACTIONS
-from cardmart.session import is_local
 from cardmart.sources.database import Database, embedded_database, export_table, import_table
 from cardmart.sources.scratch import materialize
 from cardmart.sources.warehouse import Warehouse
@@ -16,12 +15,12 @@ def database_export(
 ) -> DataFrame:
     """Export the staged transactions to the table `name`, and return what that table then holds.
 
-    Without `database`, a cluster uses the one that the environment names. A single machine uses an embedded
-    one that is gone afterwards, so that a trial run can't write to a real database by accident.
+    Without `database`, the one that the environment names is used. If it names none either, the export is
+    tried on an embedded database, which only works on a single machine and is gone afterwards.
     """
-    if database is None and is_local(spark):
+    database = database or Database.from_environment()
+    if database is None:
         with embedded_database(spark) as embedded:
             return materialize(database_export(spark, data_dir, embedded, name))
-    database = database or Database.from_environment()
     export_table(Warehouse(spark, data_dir).read(TRANSACTIONS), TRANSACTIONS, database, name)
     return import_table(spark, TRANSACTIONS, database, name)

@@ -14,9 +14,9 @@ Before its first `full` load, a table also has the rows that it started with: th
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -24,8 +24,10 @@ from pyspark.sql import functions as F
 
 from cardmart.columns import DELIVERY, MODE, MODES
 from cardmart.functions.calendar import month_index, month_of
+from cardmart.operators.keys import highest
 from cardmart.periods import Period, shift_month
 from cardmart.schema import DIM_MODE, LOAD_RECORDS, WAREHOUSE_TABLES, Table
+from cardmart.session import run_together
 from cardmart.sources.files import Files, escape_glob
 from cardmart.sources.scratch import scratch_path
 
@@ -88,9 +90,8 @@ class Warehouse:
     def declare(self, *tables: Table) -> None:
         """Create the tables that are absent, without rows. Existing ones stay as they are."""
         declared = self._files.find(self.root, "*/_schema")
-        for table in tables:
-            if f"{table.name}/_schema" not in declared:
-                self._files.create(f"{self._folder(table)}/_schema", table.ddl)
+        absent = [table for table in tables if f"{table.name}/_schema" not in declared]
+        self._create_files({f"{self._folder(table)}/_schema": table.ddl for table in absent})
 
     def create_tables(self) -> None:
         """Declare the twelve warehouse tables and seed the payment modes, whatever the data holds."""
@@ -105,8 +106,7 @@ class Warehouse:
         It lies in scratch space unless `root` is given. This warehouse must not change while it is in use.
         """
         fork = Warehouse(self.spark, root) if root else Warehouse.temporary(self.spark)
-        for table in tables:
-            self._files.create(f"{fork._folder(table)}/_origin", self.root)
+        self._create_files({f"{fork._folder(table)}/_origin": self.root for table in tables})
         return fork
 
     def read(self, table: Table, period: Period | None = None) -> DataFrame:
@@ -137,6 +137,18 @@ class Warehouse:
         """Whether nothing was ever stored in the table. This looks at folders only."""
         return not (self._completed(table) or self._origin(table) or self._files.exists(self.plain_path(table)))
 
+    def last_number(self, table: Table, column: str | None = None) -> int:
+        """The highest value of a column that grows with every load, by default the surrogate key; at least 0.
+
+        Only the newest load is read, unless it is empty, so the cost doesn't grow with the table.
+        """
+        column, loads, newest = column or table.surrogate, self._current(table), 1
+        while loads:
+            if number := highest(self._read_loads(table, loads[-newest:], None), column):
+                return number
+            loads, newest = loads[:-newest], newest * 8
+        return 0 if self.is_new(table) else highest(self.read(table), column)
+
     def labels(self, table: Table) -> set[str]:
         """The labels of the table's completed writes."""
         return {load.label for load in self._completed(table)}
@@ -166,6 +178,9 @@ class Warehouse:
     def _folder(self, table: Table) -> str:
         return f"{self.root}/{table.name}"
 
+    def _create_files(self, contents: Mapping[str, str]) -> None:
+        run_together(self.spark, *[partial(self._files.create, path, line) for path, line in contents.items()])
+
     def _started(self, table: Table) -> list[_Load]:
         return sorted(map(_Load.of, self._files.find(self._folder(table), "load=*")))
 

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cardmart import schema as s
 from cardmart.periods import Period
-from cardmart.plans import staging, star
+from cardmart.plans import dimensions, staging, star
 from cardmart.plans.cleaning import Feeds
 from cardmart.plans.validation import judge_transactions
 from cardmart.session import run_together
@@ -43,7 +43,7 @@ def upsert_members(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
     return arrivals.start(arrivals.read(warehouse.spark, s.RAW_MEMBERS), warehouse, "upsert_members", handle)
 
 
-def load_facts(warehouse: Warehouse, arrivals: Arrivals, period: Period) -> StreamingQuery:
+def load_facts(warehouse: Warehouse, arrivals: Arrivals, period: Period, locale: str = "en") -> StreamingQuery:
     """Append a fact for each arriving staged transaction, after storing its card and city.
 
     The calendar for `period`, the members and the branches are loaded from staging when the job starts.
@@ -51,9 +51,9 @@ def load_facts(warehouse: Warehouse, arrivals: Arrivals, period: Period) -> Stre
 
     def handle(batch: Batch) -> None:
         run_time = datetime.now()
-        run_together(warehouse.spark, *star.transaction_dimension_loads(warehouse, batch.rows, run_time))
+        run_together(warehouse.spark, *dimensions.transaction_loads(warehouse, batch.rows, run_time))
         star.append_facts(warehouse, batch.rows, run_time, batch.label)
 
     warehouse.create_tables()
-    run_together(warehouse.spark, *star.master_dimension_loads(warehouse, period, datetime.now()))
+    run_together(warehouse.spark, *dimensions.master_loads(warehouse, period, datetime.now(), locale))
     return arrivals.start(arrivals.read(warehouse.spark, s.TRANSACTIONS), warehouse, "load_facts", handle)

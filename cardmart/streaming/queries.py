@@ -43,7 +43,7 @@ def stream_fact_load(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR
     warehouse, arrivals = _set_up(spark, data_dir, s.TRANSACTIONS, s.MEMBERS, s.BRANCHES, s.BANDS)
     loads.load_facts(warehouse, arrivals, Period.year(year)).awaitTermination()
     fact = (c.TRANSACTION_ID, "sk_cartao", "sk_localidade", "dat_hora_transacao", c.AMOUNT)
-    return star.described_facts(warehouse).select(*fact, star.DAY, c.MEMBER, *c.BRANCH, c.CARD, c.MODE, c.CITY)
+    return star.described_facts(warehouse).select(*fact, c.DAY, c.MEMBER, *c.BRANCH, c.CARD, c.MODE, c.CITY)
 
 
 def stream_member_activity(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:

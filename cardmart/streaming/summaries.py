@@ -23,7 +23,7 @@ from cardmart.operators.dedup import last_per_key
 from cardmart.periods import Period
 from cardmart.plans import flat
 from cardmart.plans.reports import MONTHLY_VOLUME
-from cardmart.plans.star import newest_accounts
+from cardmart.plans.dimensions import newest_accounts
 from cardmart.sources.warehouse import Warehouse
 from cardmart.streaming.arrivals import Arrivals, Batch
 

@@ -30,6 +30,12 @@ def spark(tmp_path_factory):
     return session
 
 
+@pytest.fixture(autouse=True)
+def no_real_database(monkeypatch):
+    for name in ("DB_URL", "DB_HOST"):
+        monkeypatch.delenv(name, raising=False)
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

@@ -18,7 +18,7 @@ from cardmart.functions.measures import mean_amount
 from cardmart.functions.text import MISSING_MARKERS
 from cardmart.periods import Period
 from cardmart.plans.cleaning import PARSERS, TIDIERS, clean_values
-from cardmart.plans.star import calendar_rows, days_of
+from cardmart.plans.dimensions import calendar_rows, days_of
 from tests.support import session_settings, tuples
 
 CASES = {
