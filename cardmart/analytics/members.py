@@ -73,7 +73,8 @@ def status_transitions(transactions: DataFrame, members: DataFrame, snapshots: P
         return F.when(active == months, "frequent").when(active > 0, "occasional").otherwise("inactive")
 
     month_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit_of(c.MOMENT))
-    activity = transactions.where(history.covers(c.MOMENT)).groupBy(c.MEMBER).agg(F.bit_or(month_bit).alias("active_months"))
+    relevant = transactions.where(history.covers(c.MOMENT))
+    activity = relevant.groupBy(c.MEMBER).agg(F.bit_or(month_bit).alias("active_months"))
     patterns = members.select(c.MEMBER).join(activity, c.MEMBER, "left").groupBy("active_months").count()
     moves = (
         patterns.withColumn(AS_OF, F.explode(snapshots.months()))
@@ -105,7 +106,8 @@ def principal_branch_moves(
     side = F.when(Period.months_before(as_of, months).covers(c.LAST_MOMENT), "new").otherwise("old")
     principals = flat.combine_with_principal_branch(summaries.withColumn("side", side), branches, [c.MEMBER, "side"])
     parts = {"cooperativa": "cod_cooperativa_principal", "agencia": "cod_agencia_principal", "count": "principal_count"}
-    both = principals.groupBy(c.MEMBER).pivot("side", ["old", "new"]).agg(*[F.max(parts[name]).alias(name) for name in parts])
+    sides = principals.groupBy(c.MEMBER).pivot("side", ["old", "new"])
+    both = sides.agg(*[F.max(column).alias(name) for name, column in parts.items()])
     moved = both.where("old_cooperativa != new_cooperativa OR old_agencia != new_agencia")
     return moved.join(members.select(c.MEMBER), c.MEMBER)
 

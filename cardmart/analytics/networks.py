@@ -32,7 +32,9 @@ def linked_members(transactions: DataFrame) -> DataFrame:
         .withColumn("component", F.coalesce("component", c.MEMBER))
     )
     groups = members.groupBy("component").agg(
-        F.min(c.MEMBER).alias("group_id"), F.count("*").alias("group_size"), or_zero(total(c.VOLUME)).alias("group_volume")
+        F.min(c.MEMBER).alias("group_id"),
+        F.count("*").alias("group_size"),
+        or_zero(total(c.VOLUME)).alias("group_volume"),
     )
     return lookup(members, groups, ["component"]).select(c.MEMBER, "group_id", "group_size", "group_volume")
 
@@ -50,5 +52,5 @@ def city_hubs(transactions: DataFrame, iterations: int = 20) -> DataFrame:
     ends = steps.withColumn("moves", F.expr("IF(source != target, weight, 0)")).selectExpr(
         "stack(2, target, moves, 0L, source, 0L, moves) AS (node, moves_in, moves_out)"
     )
-    cities = ends.dropna().groupBy("node").agg(F.sum("moves_in").alias("moves_in"), F.sum("moves_out").alias("moves_out"))
+    cities = ends.dropna().groupBy("node").agg(*[F.sum(name).alias(name) for name in ("moves_in", "moves_out")])
     return page_rank(cities, steps.where("source != target"), iterations).withColumnRenamed("node", c.CITY)

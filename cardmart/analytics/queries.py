@@ -114,6 +114,11 @@ def unusual_amounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return sequences.unusual_amounts(_transactions(spark, data_dir))
 
 
+def refund_matching(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each refund with the purchase that it most likely reverses, or the finding that there is none."""
+    return sequences.matched_refunds(_transactions(spark, data_dir))
+
+
 def approx_active_members(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated distinct members per branch, for each month and each three months."""
     return estimates.active_members(_transactions(spark, data_dir))

@@ -12,7 +12,7 @@ from cardmart import columns as c
 from cardmart.functions.measures import MONEY_TOTAL, amount_in
 from cardmart.operators.joins import lookup
 from cardmart.operators.percentiles import exact_percentiles
-from cardmart.operators.slices import following, over_slices, previous, sum_before, sum_overall
+from cardmart.operators.slices import following, latest_before, over_slices, previous, sum_before, sum_overall
 from cardmart.sources.scratch import materialize
 
 
@@ -36,9 +36,8 @@ def rolling_spend(transactions: DataFrame, days: int = 90) -> DataFrame:
         f"vlr_debito_{days}d": sum_before(amount_in(c.DEBIT)),
     }
     running = over_slices(events, [c.MEMBER], ["at", "phase", c.TRANSACTION_ID], **{count: sum_before("sign")}, **sums)
-    return running.where("sign = 0").select(
-        c.TRANSACTION_ID, c.MEMBER, F.col("at").alias(c.MOMENT), count, *[F.col(name).cast(MONEY_TOTAL) for name in sums]
-    )
+    totals = [F.col(name).cast(MONEY_TOTAL) for name in sums]
+    return running.where("sign = 0").select(c.TRANSACTION_ID, c.MEMBER, F.col("at").alias(c.MOMENT), count, *totals)
 
 
 def card_account_spells(transactions: DataFrame) -> DataFrame:
@@ -82,3 +81,33 @@ def unusual_amounts(transactions: DataFrame, factor: int = 20, min_count: int =
     suspects = materialize(habits.where(f"value_count >= {min_count} AND largest > {factor} * median_amount"))
     flagged = lookup(purchases, suspects, [c.MEMBER]).where(f"{c.AMOUNT} > {factor} * median_amount")
     return flagged.select(*purchases.columns, "median_amount", F.col("value_count").alias("amount_count"))
+
+
+def matched_refunds(transactions: DataFrame) -> DataFrame:
+    """Each refund with the latest purchase of the same amount on the same card, up to the refund's own time.
+
+    The feed doesn't say what a negative amount reverses. `status` is 'no_purchase' without a candidate,
+    'over_refunded' if there were already as many refunds of that amount as purchases, and else 'matched'.
+    """
+    rows = transactions.where(F.col(c.AMOUNT) != 0).selectExpr(
+        c.TRANSACTION_ID, c.CARD, c.MOMENT, f"abs({c.AMOUNT}) AS size", f"{c.AMOUNT} < 0 AS is_refund"
+    )
+    keys = [c.CARD, "size"]
+    refunded = materialize(rows.where("is_refund").select(keys).distinct())
+    traced = over_slices(
+        materialize(lookup(rows, refunded, keys, "left_semi")),
+        keys,
+        [c.MOMENT, "is_refund", c.TRANSACTION_ID],
+        purchase=latest_before(F.when(~F.col("is_refund"), F.struct(c.TRANSACTION_ID, c.MOMENT))),
+        open_purchases=sum_before(F.expr("IF(is_refund, -1, 1)")),
+    )
+    status = F.when(F.isnull("purchase"), "no_purchase").when(F.col("open_purchases") > 0, "matched")
+    return traced.where("is_refund").select(
+        c.TRANSACTION_ID,
+        c.CARD,
+        c.MOMENT,
+        F.negative("size").alias(c.AMOUNT),
+        F.col("purchase")[c.TRANSACTION_ID].alias("purchase_id"),
+        F.col("purchase")[c.MOMENT].alias("purchased_at"),
+        status.otherwise("over_refunded").alias("status"),
+    )

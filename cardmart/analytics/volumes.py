@@ -32,10 +32,10 @@ def volume_rollup(facts: DataFrame, year: int) -> DataFrame:
     A member's active months in each unit are one set of bits. Members with the same bits are counted
     together, and only those few counts are multiplied for the months, quarters, semesters and year.
     """
-    units = (c.BRANCH, [c.COOPERATIVE], [])
+    groupings = [[*unit, by] for unit in (c.BRANCH, [c.COOPERATIVE], []) for by in (c.MEMBER, "month_bit")]
     details = (
         facts.withColumn("month_bit", F.expr(f"shiftleft(1, month({c.MOMENT}) - 1)"))
-        .groupingSets([[*unit, by] for unit in units for by in (c.MEMBER, "month_bit")], *c.BRANCH, c.MEMBER, "month_bit")
+        .groupingSets(groupings, *c.BRANCH, c.MEMBER, "month_bit")
         .agg(*count_and_volume(), F.bit_or("month_bit").alias("months"))
     )
     # The rows per member give the distinct counts, and the rows per month the totals.
@@ -48,7 +48,9 @@ def volume_rollup(facts: DataFrame, year: int) -> DataFrame:
         for level, length in MONTHS_PER_LEVEL.items()
         for first in range(0, 12, length)
     ]
-    org_level = F.when(F.isnull(c.COOPERATIVE), "all").when(F.isnull(c.BRANCH_NUMBER), "cooperative").otherwise("branch")
+    org_level = (
+        F.when(F.isnull(c.COOPERATIVE), "all").when(F.isnull(c.BRANCH_NUMBER), "cooperative").otherwise("branch")
+    )
     return (
         patterns.selectExpr("*", f"inline(array({', '.join(periods)})) AS (time_level, period_no, period_months)")
         .where("months & period_months != 0")
@@ -105,9 +107,8 @@ def city_volume(facts: DataFrame) -> DataFrame:
 
 def top_members_per_branch(facts: DataFrame, members: DataFrame, count: int = 10) -> DataFrame:
     """Each branch's members with the highest volume, next to the volume of the whole branch."""
-    totals = materialize(
-        facts.groupBy(*c.BRANCH, c.MEMBER).agg(F.count("*").alias(c.TRANSACTION_COUNT), or_zero(total()).alias(c.VOLUME))
-    )
+    per_member = facts.groupBy(*c.BRANCH, c.MEMBER).agg(*count_and_volume())
+    totals = materialize(per_member.withColumn(c.VOLUME, or_zero(c.VOLUME)))
     leaders = top_per_key(totals, c.BRANCH, [F.desc(c.VOLUME), c.MEMBER], count)
     branch_volumes = totals.groupBy(*c.BRANCH).agg(total(c.VOLUME).alias("branch_volume"))
     return (

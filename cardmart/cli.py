@@ -27,7 +27,7 @@ logger = logging.getLogger("cardmart")
 
 Options = argparse.Namespace
 
-TABLES = {table.name: table for table in s.WAREHOUSE_TABLES}
+TABLES = {table.name: table for table in (*s.WAREHOUSE_TABLES, *s.LOAD_RECORDS, bursts.CARD_SLOTS, bursts.CARD_BURSTS)}
 REPORTS = {table.name: report for table, report in reports.REPORTS.items()}
 # Each streaming job, and the options that it takes.
 STREAMS = {
@@ -107,6 +107,13 @@ def run_check(warehouse: Warehouse, _: Options) -> None:
         raise staging.ConstraintViolation("; ".join("{} ({}) {}: {} rows".format(*finding) for finding in broken))
 
 
+def run_compact(warehouse: Warehouse, options: Options) -> None:
+    """Rewrite tables as one load each, and print the folders that are no longer needed."""
+    for name in options.tables:
+        warehouse.compact(TABLES[name])
+        print(*warehouse.unused_folders(TABLES[name]), sep="\n")
+
+
 def run_export(warehouse: Warehouse, options: Options) -> None:
     """Insert new rows into the database that the DB_ environment variables name."""
     database = Database.from_environment()
@@ -169,7 +176,9 @@ def _parser() -> argparse.ArgumentParser:
     feeds.add_argument("--multiline", action="store_true", help="allow line breaks in quoted fields")
     as_of.add_argument("--as-of", type=day, default=date.today(), help="count activity up to this day's month")
     clock.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="stamp for written rows")
-    calendar.add_argument("--calendar", type=day, nargs=2, default=(year.start, year.last_day), metavar=("FIRST", "LAST"))
+    calendar.add_argument(
+        "--calendar", type=day, nargs=2, default=(year.start, year.last_day), metavar=("FIRST_DAY", "LAST_DAY")
+    )
     calendar.add_argument("--locale", choices=MONTH_NAMES, default="en", help="language of month and weekday names")
     output.add_argument("--output", metavar="PATH", help="write the whole result to this new Parquet folder")
     output.add_argument("--rows", type=int, default=100, help="rows to show when there is no --output")
@@ -191,7 +200,9 @@ def _parser() -> argparse.ArgumentParser:
     command("report", run_report, output).add_argument("name", choices=REPORTS)
     command("replay", run_replay)
     command("check", run_check)
-    command("export", run_export).add_argument("tables", nargs="+", choices=TABLES, metavar="TABLE")
+    command("compact", run_compact).add_argument("tables", nargs="+", choices=TABLES, metavar="TABLE")
+    keyed_tables = [name for name, table in TABLES.items() if table.primary_key]
+    command("export", run_export).add_argument("tables", nargs="+", choices=keyed_tables, metavar="TABLE")
     stream = command("stream", run_stream, as_of, calendar)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--arrivals", required=True, metavar="PATH", help="folder in which the files arrive")

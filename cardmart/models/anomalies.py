@@ -38,10 +38,10 @@ def score_transactions(transactions: DataFrame, members: DataFrame) -> DataFrame
         partial(_habits, rows, members),
         lambda: materialize(rows.groupBy(c.MEMBER, c.CITY).agg(F.count("*").alias("city_count"))),
     )
-    described = lookup(lookup(rows, habits, [c.MEMBER]), cities, [c.MEMBER, c.CITY], "left", probe=rows)
+    described = lookup(lookup(rows, cities, [c.MEMBER, c.CITY], "left"), habits, [c.MEMBER], probe=rows)
 
     others = F.col("own.rows") - 1
-    peer_share = (F.col("peers.day_parts")[F.col("day_part")]) / F.col("peers.rows")
+    peer_share = F.col("peers.day_parts")[F.col("day_part")] / F.col("peers.rows")
     hour_share = (F.col("own.day_parts")[F.col("day_part")] - 1 + PEER_WEIGHT * peer_share) / (others + PEER_WEIGHT)
     surprises = {
         "amount_score": _deviation("size") ** 2 / 2,
@@ -50,11 +50,11 @@ def score_transactions(transactions: DataFrame, members: DataFrame) -> DataFrame
         # Only coming sooner than usual is suspicious.
         "pace_score": F.least(_deviation("pause"), F.lit(0.0)) ** 2 / 2,
     }
-    scored = described.select(
-        c.TRANSACTION_ID, c.MEMBER, c.MOMENT, c.AMOUNT, *[or_zero(value).alias(name) for name, value in surprises.items()]
+    scores = [or_zero(value).alias(name) for name, value in surprises.items()]
+    reasons = [F.expr(f"struct({name} AS score, '{name.removesuffix('_score')}' AS name)") for name in SCORES]
+    return described.select(c.TRANSACTION_ID, c.MEMBER, c.MOMENT, c.AMOUNT, *scores).withColumns(
+        {"anomaly_score": F.expr(" + ".join(SCORES)), "main_reason": F.greatest(*reasons)["name"]}
     )
-    reasons = [F.struct(F.col(name).alias("score"), F.lit(name.removesuffix("_score")).alias("name")) for name in SCORES]
-    return scored.withColumns({"anomaly_score": F.expr(" + ".join(SCORES)), "main_reason": F.greatest(*reasons)["name"]})
 
 
 def _observations(transactions: DataFrame) -> DataFrame:
@@ -75,12 +75,16 @@ def _habits(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Per member, the same sums over their `own` transactions and over those of their band's `peers`."""
     terms = {"rows": "1", "located": f"int({c.CITY} IS NOT NULL)"}
     for name in ("size", "pause"):
-        terms |= {f"{name}_count": f"int({name} IS NOT NULL)", f"{name}_sum": name, f"{name}_squares": f"{name} * {name}"}
+        terms[f"{name}_count"] = f"int({name} IS NOT NULL)"
+        terms[f"{name}_sum"] = name
+        terms[f"{name}_squares"] = f"{name} * {name}"
     parts = {f"part_{part}": f"int(day_part = {part})" for part in range(DAY_PARTS)}
     packed = f"struct({', '.join(terms)}, array({', '.join(parts)}) AS day_parts)"
 
     sums = rows.groupBy(c.MEMBER).agg(*[F.expr(f"sum({term}) AS {name}") for name, term in (terms | parts).items()])
-    own = materialize(sums.join(members.select(c.MEMBER, c.BAND), c.MEMBER, "left").withColumn("peer_group", F.xxhash64(c.BAND)))
+    banded = sums.join(members.select(c.MEMBER, c.BAND), c.MEMBER, "left")
+    # In a struct, a null band joins like any other.
+    own = materialize(banded.withColumn("peer_group", F.struct(c.BAND)))
     peers = own.groupBy("peer_group").agg(*[F.sum(name).alias(name) for name in terms | parts])
     peers = materialize(peers.selectExpr("peer_group", f"{packed} AS peers"))
     return materialize(lookup(own.selectExpr(c.MEMBER, "peer_group", f"{packed} AS own"), peers, ["peer_group"]))

@@ -72,17 +72,20 @@ def impute_income_bands(transactions: DataFrame, members: DataFrame, test_joined
     are held out as `subset` 'test'.
     """
     spending = transactions.groupBy(c.MEMBER).agg(
-        F.count(log_amount()).alias("purchases"), F.avg(log_amount()).alias("level"), F.var_samp(log_amount()).alias("noise")
+        F.count(log_amount()).alias("purchases"),
+        F.avg(log_amount()).alias("level"),
+        F.var_samp(log_amount()).alias("noise"),
     )
     subset = F.when(F.isnull(c.BAND), "unknown").when(F.col(c.JOIN_DATE) >= test_joined_from, "test").otherwise("train")
     cases = materialize(members.select(c.MEMBER, subset.alias("subset"), c.BAND).join(spending, c.MEMBER))
 
     # What members of a band differ by is the spread of their means, less the part that chance explains.
-    between = "greatest(var_pop(level) - coalesce(avg(noise) * avg(try_divide(1, purchases)), 0), 0)"
+    between = F.expr("greatest(var_pop(level) - coalesce(avg(noise) * avg(try_divide(1, purchases)), 0), 0)")
+    spread = (between * F.count("level") + PRIOR_MEMBERS * PRIOR_VARIANCE) / (F.count("level") + PRIOR_MEMBERS)
     bands = cases.where("subset = 'train'").groupBy(c.BAND).agg(
         F.count("*").alias("members"),
         F.avg("level").alias("mean"),
-        F.expr(f"({between} * count(level) + {PRIOR_MEMBERS * PRIOR_VARIANCE}) / (count(level) + {PRIOR_MEMBERS})").alias("spread"),
+        spread.alias("spread"),
         F.coalesce(F.avg("noise"), F.lit(PRIOR_VARIANCE)).alias("noise"),
     )
     # The model is one entry per band code, and those are 16-bit.
@@ -91,8 +94,8 @@ def impute_income_bands(transactions: DataFrame, members: DataFrame, test_joined
     def rating(band: Column) -> Column:
         variance = band["spread"] + F.try_divide(band["noise"], F.col("purchases"))
         misfit = (F.log(variance) + (F.col("level") - band["mean"]) ** 2 / variance) / 2
-        cost = F.when(F.isnull("level"), 0.0).otherwise(F.coalesce(misfit, F.lit(float("inf")))) - F.log(band["members"])
-        return F.struct(cost.alias("cost"), band[c.BAND].alias(c.BAND))
+        evidence = F.when(F.isnull("level"), 0.0).otherwise(F.coalesce(misfit, F.lit(float("inf"))))
+        return F.struct((evidence - F.log(band["members"])).alias("cost"), band[c.BAND].alias(c.BAND))
 
     best = F.array_min(F.transform("model", rating))[c.BAND]
     return cases.withColumn("model", model).select(c.MEMBER, "subset", c.BAND, best.alias("predicted_band"))

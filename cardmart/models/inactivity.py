@@ -40,7 +40,8 @@ def predict_inactivity(transactions: DataFrame, members: DataFrame, as_of: date)
         "newcomer": F.coalesce(F.datediff("cutoff", c.JOIN_DATE) < 365, F.lit(False)).cast("int"),
     }
     probability = fit_probability(cases.where(F.col("cutoff") < cutoff), features, F.col("became_inactive"))
-    return cases.where(F.col("cutoff") == cutoff).select(c.MEMBER, COUNT, "became_inactive", probability.alias("probability"))
+    current = cases.where(F.col("cutoff") == cutoff)
+    return current.select(c.MEMBER, COUNT, "became_inactive", probability.alias("probability"))
 
 
 def _cases(transactions: DataFrame, cutoffs: list[date]) -> DataFrame:

@@ -29,7 +29,8 @@ def spending_features(transactions: DataFrame, period: Period) -> DataFrame:
 def segment_members(transactions: DataFrame, period: Period, segments: int = 5, seed: int = 1) -> DataFrame:
     """The members' features and their k-means `segment`, with each feature scaled to unit variance."""
     members = materialize(spending_features(transactions, period))
-    spreads = members.agg(*[F.expr(f"struct(avg({x}), stddev_pop({x}), min({x}) < max({x}))") for x in FEATURES]).first()
+    statistics = [F.struct(F.avg(name), F.stddev_pop(name), F.min(name) < F.max(name)) for name in FEATURES]
+    spreads = members.agg(*statistics).first()
     scaled = [(F.col(name) - mean) / deviation for name, (mean, deviation, varies) in zip(FEATURES, spreads) if varies]
     if not scaled:
         return members.withColumn("segment", F.lit(0))

@@ -43,7 +43,8 @@ def page_rank(nodes: DataFrame, edges: DataFrame, iterations: int, damping: floa
     links = _links_with_base(nodes, edges, damping, node_count)
     is_hot = hot_key_test(links, ["source"])
 
-    values = links.where("source.node IS NULL AND target.node IS NULL").select("source", F.lit(1 / node_count).alias("value"))
+    base_node = links.where("source.node IS NULL AND target.node IS NULL").select("source")
+    values = base_node.withColumn("value", F.lit(1 / node_count))
     for done in range(1, iterations + 1):
         flows = salted_join(links, values, ["source"], "inner", is_hot)
         values = flows.groupBy(F.expr("target AS source")).agg(F.expr("sum(value * share) AS value"))

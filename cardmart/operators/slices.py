@@ -59,6 +59,17 @@ def previous(value: Column | str) -> WindowFunction:
     return WindowFunction(value, lambda column, window: F.lag(column).over(window), F.max_by, F.coalesce)
 
 
+def latest_before(value: Column | str) -> WindowFunction:
+    """The last value that isn't null among the key's earlier rows: an as-of join within one table."""
+    earlier = (Window.unboundedPreceding, -1)
+    return WindowFunction(
+        value,
+        apply=lambda column, window: F.last(column, ignorenulls=True).over(window.rowsBetween(*earlier)),
+        summarize=lambda column, position: F.max_by(column, F.when(F.isnotnull(column), position)),
+        combine=F.coalesce,
+    )
+
+
 def following(value: Column | str) -> WindowFunction:
     """The value in the key's next row. `value` must not be null."""
     return WindowFunction(value, lambda column, window: F.lead(column).over(window), F.min_by, F.coalesce)

@@ -214,7 +214,8 @@ def group_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def principal_branch(spark: SparkSession, data_dir: str, as_of: date = REPORT_DAY) -> DataFrame:
     """Each active member's most used branch in the three months before `as_of`, and their transactions there."""
-    transactions, branches = read_tables(spark, data_dir, s.TRANSACTIONS, s.BRANCHES, period=Period.months_before(as_of))
+    period = Period.months_before(as_of)
+    transactions, branches = read_tables(spark, data_dir, s.TRANSACTIONS, s.BRANCHES, period=period)
     activity = flat.combine_with_principal_branch(flat.as_summaries(transactions), branches, [c.MEMBER])
     return activity.select(c.MEMBER, *flat.PRINCIPAL_BRANCH, "principal_count", flat.COUNT)
 

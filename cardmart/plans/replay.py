@@ -16,7 +16,7 @@ from cardmart.operators.merge import unseen
 from cardmart.plans.cleaning import clean_values
 from cardmart.plans.validation import with_parent_dates
 from cardmart.sources.scratch import scratch_scope
-from cardmart.sources.warehouse import Warehouse
+from cardmart.sources.warehouse import Step, Warehouse, in_even_files
 
 CURABLE_REASONS = ("unknown_member", "unknown_branch", "unknown_member,unknown_branch")
 
@@ -40,10 +40,9 @@ def replay_quarantine(warehouse: Warehouse) -> None:
     warehouse.append(s.RELEASED_TRANSACTIONS, release)
 
     released = warehouse.read(s.RELEASED_TRANSACTIONS)
-    staged = warehouse.labels(s.TRANSACTIONS)
-    for number in range(1, warehouse.last_number(s.RELEASED_TRANSACTIONS, "release_no") + 1):
-        if (label := f"release-{number}") not in staged:
-            with scratch_scope(warehouse.spark):
-                last_id = warehouse.last_number(s.TRANSACTIONS)
-                rows = numbered(released.where(F.col("release_no") == number), c.TRANSACTION_ID, after=last_id)
-                warehouse.append(s.TRANSACTIONS, rows, label)
+    last_staged = max(warehouse.last_step(s.TRANSACTIONS, "release"), 0)
+    for number in range(last_staged + 1, warehouse.last_number(s.RELEASED_TRANSACTIONS, "release_no") + 1):
+        with scratch_scope(warehouse.spark):
+            last_id = warehouse.last_number(s.TRANSACTIONS)
+            rows = numbered(released.where(F.col("release_no") == number), c.TRANSACTION_ID, after=last_id)
+            warehouse.append(s.TRANSACTIONS, in_even_files(rows, s.TRANSACTIONS), Step("release", number))

@@ -32,7 +32,13 @@ MONTHLY_VOLUME = s.Table(
 )
 AVERAGE_TICKET = s.Table(
     "average_ticket",
-    (s.DIM_MEMBER.field(c.BAND_TEXT), s.DIM_MODE.field(c.MODE), _count, s.Field("ticket_medio", "decimal(15,2)"), _volume),
+    (
+        s.DIM_MEMBER.field(c.BAND_TEXT),
+        s.DIM_MODE.field(c.MODE),
+        _count,
+        s.Field("ticket_medio", "decimal(15,2)"),
+        _volume,
+    ),
 )
 
 
@@ -92,7 +98,8 @@ def described_transactions(warehouse: Warehouse) -> DataFrame:
     """The staged transactions with the attributes of their member, band and branch."""
     transactions = warehouse.published(s.TRANSACTIONS)
     rows = lookup(transactions, warehouse.published(s.MEMBERS), s.MEMBERS.key, "left")
-    rows = lookup(with_band_text(rows, warehouse.read(s.BANDS)), warehouse.published(s.BRANCHES), c.BRANCH, "left", transactions)
+    rows = with_band_text(rows, warehouse.read(s.BANDS))
+    rows = lookup(rows, warehouse.published(s.BRANCHES), c.BRANCH, "left", probe=transactions)
     return rows.select(*dict.fromkeys(transactions.columns + rows.columns))
 
 

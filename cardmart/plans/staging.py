@@ -29,7 +29,7 @@ from cardmart.plans.validation import ACCEPTED, REFUSED, Parents
 from cardmart.session import run_together
 from cardmart.sources.csv_feeds import CsvFormat, Extract, read_feed
 from cardmart.sources.scratch import scratch_scope
-from cardmart.sources.warehouse import Warehouse, in_even_files
+from cardmart.sources.warehouse import Step, Warehouse, in_even_files
 
 logger = logging.getLogger(__name__)
 
@@ -104,19 +104,24 @@ def load_csv_delivery(
 ) -> list[LedgerEntry]:
     """Load the CSV files of one delivery. Malformed lines count as violations, like rejected rows."""
     with scratch_scope(warehouse.spark):
-        extracts = extract_feeds(warehouse.spark, paths).values()
-        malformed = sum(extract.set_aside_count for extract in extracts)
+        extracts = extract_feeds(warehouse.spark, paths)
+        malformed = sum(extract.set_aside_count for extract in extracts.values())
         if malformed and not quarantine:
             raise ConstraintViolation(f"{malformed} line(s) have surplus fields or an open quote")
-        day = F.lit(delivery)
-        raw = Feeds(*[extract.rows.drop(c.FILE).withColumn(c.DELIVERY, day) for extract in extracts])
-        entries = load_deliveries(warehouse, raw, quarantine)
+        raw = [extract.rows.drop(c.FILE).withColumn(c.DELIVERY, F.lit(delivery)) for extract in extracts.values()]
+        entries = load_deliveries(warehouse, Feeds(*raw), quarantine)
         if malformed:
-            lines = Feeds(*[extract.set_aside for extract in extracts])
-            _append_new_deliveries(warehouse, s.REJECTED_LINES, lines.report(lambda _, rows: rows.withColumn(c.DELIVERY, day)))
+            keep_malformed_lines(warehouse, extracts, delivery)
         return entries
 
 
+def keep_malformed_lines(warehouse: Warehouse, extracts: dict[str, Extract], delivery: date) -> None:
+    """Store the lines that couldn't be split into fields in `rej_linhas`."""
+    set_aside = Feeds.named({name: extract.set_aside for name, extract in extracts.items()})
+    lines = set_aside.report(lambda _, rows: rows.withColumn(c.DELIVERY, F.lit(delivery)))
+    _append_new_deliveries(warehouse, s.REJECTED_LINES, lines)
+
+
 def load_deliveries(warehouse: Warehouse, raw: Feeds, quarantine: bool = False) -> list[LedgerEntry]:
     """Load any number of raw deliveries, as if one by one in date order, and return their ledger entries.
 
@@ -140,7 +145,9 @@ def prepare_load(warehouse: Warehouse, raw: Feeds) -> PreparedLoad:
     """Judge the deliveries that aren't in the ledger, and log what was found."""
     fingerprints = _unloaded(warehouse, raw)
     days = {name: [day for day, feed in fingerprints if feed == name] for name in s.FEEDS}
-    pending = Feeds.named({name: rows.where(F.col(c.DELIVERY).isin(days[name])) for name, rows in raw.items() if days[name]})
+    pending = Feeds.named(
+        {name: rows.where(F.col(c.DELIVERY).isin(days[name])) for name, rows in raw.items() if days[name]}
+    )
 
     parents = validation.judge_parents(warehouse, pending)
     transactions = None
@@ -187,30 +194,30 @@ def with_row_numbers(judged: DataFrame) -> DataFrame:
     return numbered(judged, ROW_NUMBER)
 
 
-def store_transactions(warehouse: Warehouse, judged: DataFrame, label: str = "") -> None:
+def store_transactions(warehouse: Warehouse, judged: DataFrame, step: Step | None = None) -> None:
     """Append the accepted ones of numbered transactions under new ids, and quarantine the others.
 
     Deliveries that a table already has are left out of it, unless the rows are only a part of their
-    deliveries, which a `label` then identifies.
+    deliveries, which a `step` then identifies.
     """
     run_together(
         warehouse.spark,
-        partial(_append_with_ids, warehouse, s.TRANSACTIONS, c.TRANSACTION_ID, judged.where(ACCEPTED), label),
-        partial(quarantine_transactions, warehouse, judged, label),
+        partial(_append_with_ids, warehouse, s.TRANSACTIONS, c.TRANSACTION_ID, judged.where(ACCEPTED), step),
+        partial(quarantine_transactions, warehouse, judged, step),
     )
 
 
-def quarantine_transactions(warehouse: Warehouse, judged: DataFrame, label: str = "") -> None:
+def quarantine_transactions(warehouse: Warehouse, judged: DataFrame, step: Step | None = None) -> None:
     """Keep the original text and the reasons of the refused ones of numbered transactions."""
     refused = judged.where(REFUSED).select(ROW_NUMBER, c.DELIVERY, "raw.*", c.REASONS)
-    _append_with_ids(warehouse, s.REJECTED_TRANSACTIONS, s.QUARANTINE_ID, refused, label)
+    _append_with_ids(warehouse, s.REJECTED_TRANSACTIONS, s.QUARANTINE_ID, refused, step)
 
 
-def _append_with_ids(warehouse: Warehouse, table: s.Table, id_column: str, rows: DataFrame, label: str) -> None:
+def _append_with_ids(warehouse: Warehouse, table: s.Table, id_column: str, rows: DataFrame, step: Step | None) -> None:
     new_id = F.col(ROW_NUMBER) + warehouse.last_number(table, id_column)
     rows = in_even_files(rows.withColumn(id_column, new_id), table)
-    if label:
-        warehouse.append(table, rows, label)
+    if step:
+        warehouse.append(table, rows, step)
     else:
         _append_new_deliveries(warehouse, table, rows)
 
@@ -253,7 +260,8 @@ def _account_for(feed: str, judged: DataFrame, fingerprints: dict[tuple[date, st
 
 
 def _require_no_rejects(load: PreparedLoad) -> None:
-    rejected = [f"{entry.rows_rejected} in {entry.feed} of {entry.dat_lote}" for entry in load.entries if entry.rows_rejected]
+    faulty = [entry for entry in load.entries if entry.rows_rejected]
+    rejected = [f"{entry.rows_rejected} in {entry.feed} of {entry.dat_lote}" for entry in faulty]
     if s.BANDS in load.parents and (bands := load.parents[s.BANDS].where(REFUSED).count()):
         rejected.append(f"{bands} in the income bands")
     if rejected:

@@ -16,7 +16,7 @@ from cardmart.periods import Period
 from cardmart.plans import dimensions
 from cardmart.session import run_together
 from cardmart.sources.scratch import materialize, scratch_scope
-from cardmart.sources.warehouse import Warehouse, in_even_files
+from cardmart.sources.warehouse import Step, Warehouse, in_even_files
 
 # Small dimensions first, so that rows are fewer and narrower by the time they have to be shuffled.
 JOIN_ORDER = (s.DIM_MODE, s.DIM_CALENDAR, s.DIM_BRANCH, s.DIM_CITY, s.DIM_MEMBER, s.DIM_CARD)
@@ -47,13 +47,13 @@ def load_star(warehouse: Warehouse, period: Period, run_time: datetime, locale:
         append_facts(warehouse, pending, run_time)
 
 
-def append_facts(warehouse: Warehouse, transactions: DataFrame, run_time: datetime, label: str = "") -> None:
+def append_facts(warehouse: Warehouse, transactions: DataFrame, run_time: datetime, step: Step | None = None) -> None:
     """Append one fact for each of `transactions` that finds its dimension rows."""
     facts = in_even_files(resolve_keys(warehouse, transactions), s.FACTS)
     # Keys are drawn after the last shuffle, so that a retried task can't hand out another task's. They have
     # gaps, which saves writing the facts twice.
     key = F.monotonically_increasing_id() + (warehouse.last_number(s.FACTS) + 1)
-    warehouse.append(s.FACTS, dimensions.stamped(facts.withColumn(s.FACTS.surrogate, key), run_time), label)
+    warehouse.append(s.FACTS, dimensions.stamped(facts.withColumn(s.FACTS.surrogate, key), run_time), step)
 
 
 def resolve_keys(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:

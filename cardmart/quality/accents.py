@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from cardmart import columns as c
 from cardmart.operators.joins import lookup
+from cardmart.sources.scratch import materialize
 
 NON_ASCII = r"[^\x00-\x7F]"
 
@@ -14,7 +15,8 @@ NON_ASCII = r"[^\x00-\x7F]"
 def intact_spellings(members: DataFrame) -> DataFrame:
     """For each damaged form in `word`, the most frequent intact `spelling` that it could have come from."""
     words = members.select(F.explode(F.split(c.MEMBER_NAME, " ")).alias("spelling"))
-    counts = words.where(F.col("spelling").rlike(NON_ASCII) & ~F.col("spelling").contains("?")).groupBy("spelling").count()
+    accented = words.where(F.col("spelling").rlike(NON_ASCII) & ~F.col("spelling").contains("?"))
+    counts = accented.groupBy("spelling").count()
     return counts.groupBy(F.regexp_replace("spelling", NON_ASCII, "?").alias("word")).agg(
         F.min_by("spelling", F.struct(-F.col("count"), "spelling")).alias("spelling")
     )
@@ -27,7 +29,7 @@ def repaired_names(members: DataFrame) -> DataFrame:
     """
     damaged = members.where(F.col(c.MEMBER_NAME).contains("?"))
     words = damaged.select(c.MEMBER, F.posexplode(F.split(c.MEMBER_NAME, " ")).alias("position", "word"))
-    matched = lookup(words, intact_spellings(members), ["word"], "left")
+    matched = lookup(words, materialize(intact_spellings(members)), ["word"], "left")
     word = F.struct("position", "word", F.coalesce("spelling", "word").alias("repaired"))
     names = matched.groupBy(c.MEMBER).agg(
         F.sort_array(F.collect_list(word)).alias("words"),

@@ -16,6 +16,13 @@ from cardmart.operators.joins import lookup
 from cardmart.periods import Period
 
 LOGGED_ATTRIBUTES = {"name": c.MEMBER_NAME, "join_date": c.JOIN_DATE, "band": c.BAND}
+# The buckets that deliveries are compared in. Amounts go by their sign and number of whole digits.
+TRAITS = {
+    "amount": f"translate(string(bigint({c.AMOUNT})), '012345678', '999999999')",
+    "mode": f"CASE WHEN {c.MODE} IN {c.MODES} THEN {c.MODE} END",
+    "hour": f"hour({c.MOMENT})",
+    "weekday": f"weekday({c.MOMENT}) + 1",
+}
 
 
 def member_changes(stored: DataFrame, accepted: DataFrame) -> DataFrame:
@@ -78,10 +85,38 @@ def restated_months(
     return months.where("count_after > count_before").withColumn("volume_change", change)
 
 
+def distribution_drift(stored: DataFrame, delivered: DataFrame) -> DataFrame:
+    """How far each delivery's cleaned transactions are from the stored ones in every entry of `TRAITS`.
+
+    `drift` is the share of the delivery's rows that would have to be in another bucket for the two to agree,
+    from 0 to 1. It catches what no constraint does, such as a changed decimal separator or a shifted clock.
+    `grown_bucket` is the bucket whose share has grown most.
+    """
+    traits = [F.expr(f"coalesce(string({bucket}), 'null')").alias(name) for name, bucket in TRAITS.items()]
+    pool = delivered.select(c.DELIVERY, *traits).unionByName(stored.select(traits), allowMissingColumns=True)
+    counts = pool.unpivot(c.DELIVERY, list(TRAITS), "trait", "bucket").groupBy(c.DELIVERY, "trait", "bucket").count()
+
+    # There are a few dozen buckets per delivery and trait.
+    share = F.col("count") / F.sum("count").over(Window.partitionBy(c.DELIVERY, "trait"))
+    usual = or_zero(F.expr(f"max(IF({c.DELIVERY} IS NULL, share, NULL))").over(Window.partitionBy("trait", "bucket")))
+    return (
+        counts.withColumn("share", share)
+        .withColumn("excess", F.col("share") - usual)
+        .where(F.isnotnull(c.DELIVERY))
+        .groupBy(c.DELIVERY, "trait")
+        .agg(
+            F.sum("count").alias("row_count"),
+            F.expr("sum(greatest(excess, 0))").alias("drift"),
+            F.expr("min_by(bucket, struct(-excess, bucket))").alias("grown_bucket"),
+        )
+    )
+
+
 def _distinct_deliveries(deliveries: Sequence[date]) -> Column:
     """Counts with one bit per delivery. `count_distinct` would shuffle the nearly unique rows a second time."""
     count = F.lit(0).cast("bigint")
     for first in range(0, len(deliveries), 64):
-        bits = [f"WHEN DATE '{day}' THEN shiftleft(1L, {bit})" for bit, day in enumerate(deliveries[first : first + 64])]
+        days = deliveries[first : first + 64]
+        bits = [f"WHEN DATE '{day}' THEN shiftleft(1L, {bit})" for bit, day in enumerate(days)]
         count += F.expr(f"bit_count(bit_or(CASE {c.DELIVERY} {' '.join(bits)} ELSE 0 END))")
     return count

@@ -69,8 +69,9 @@ def column_violations(feed: s.Table, rows: DataFrame) -> DataFrame:
 
 def column_violation_counts(cleaned_feeds: Feeds) -> DataFrame:
     """How many rows of each delivery and feed break each column constraint."""
-    found = cleaned_feeds.report(lambda feed, rows: column_violations(feed, rows).select(c.DELIVERY, "column_name", "rule_name"))
-    return found.groupBy(c.DELIVERY, "feed", "column_name", "rule_name").agg(F.count("*").alias("row_count"))
+    rule = ("column_name", "rule_name")
+    found = cleaned_feeds.report(lambda feed, rows: column_violations(feed, rows).select(c.DELIVERY, *rule))
+    return found.groupBy(c.DELIVERY, "feed", *rule).agg(F.count("*").alias("row_count"))
 
 
 def unparsed_shapes(raw: Feeds) -> DataFrame:

@@ -40,7 +40,8 @@ def fact_outcomes(transactions: DataFrame, members: DataFrame, branches: DataFra
         .when(F.isnull("has_branch"), "unknown_branch")
         .otherwise("in_fact")
     )
-    return rows.groupBy(c.COOPERATIVE, month_of(c.MOMENT).alias(c.MONTH), outcome.alias("outcome")).agg(*count_and_volume())
+    groups = rows.groupBy(c.COOPERATIVE, month_of(c.MOMENT).alias(c.MONTH), outcome.alias("outcome"))
+    return groups.agg(*count_and_volume())
 
 
 def daily_coverage(transactions: DataFrame) -> DataFrame:
@@ -57,8 +58,9 @@ def _checks(warehouse: Warehouse, table: Table) -> Iterator[DataFrame]:
         names = [F.lit(",".join(columns)).alias("column_names"), F.lit(rule).alias("rule_name")]
         return offenders.agg(*names, or_zero(F.sum("row_count")).alias("row_count"))
 
-    counts = [F.struct(F.lit(rule.column), F.lit(rule.name), F.count_if(rule.broken)) for rule in column_rules(table.fields)]
-    yield rows.agg(F.array(counts).alias("rules")).select(F.inline("rules")).toDF("column_names", "rule_name", "row_count")
+    rules = column_rules(table.fields)
+    counts = F.array([F.struct(F.lit(rule.column), F.lit(rule.name), F.count_if(rule.broken)) for rule in rules])
+    yield rows.agg(counts.alias("rules")).selectExpr("inline(rules) AS (column_names, rule_name, row_count)")
     for key in dict.fromkeys(filter(None, (table.primary_key, table.key))):
         yield summary(repeated_keys(rows, key), key, "unique")
     for parent in table.parents:

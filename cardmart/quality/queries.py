@@ -70,6 +70,12 @@ def repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return changes.repeated_transactions(stored, delivered, Feeds(transactions=raw).deliveries())
 
 
+def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each delivery differs from the stored transactions in amounts, modes, hours and weekdays."""
+    stored, raw = read_tables(spark, data_dir, s.TRANSACTIONS, s.RAW_TRANSACTIONS)
+    return changes.distribution_drift(stored, clean_values(raw))
+
+
 def monthly_volume_restatement(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """How the deliveries change the monthly volumes already reported for each cooperative."""
     stored, period = Warehouse(spark, data_dir), Period.year(year)

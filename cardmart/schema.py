@@ -100,7 +100,7 @@ _amount = Field(c.AMOUNT, "decimal(15,2)")
 _mode = Field(c.MODE, "string", required=True, max_length=10, allowed=c.MODES)
 _city = _text(c.CITY, 100)
 _last_moment = Field(c.LAST_MOMENT, "timestamp_ntz")
-_load_time = Field("dat_carga", "timestamp_ntz")
+_load_time = Field(c.LOAD_TIME, "timestamp_ntz")
 _line = Field(c.LINE, "bigint")
 _delivery = Field(c.DELIVERY, "date")
 _delivery_span = (Field(c.FIRST_DELIVERY, "date"), Field(c.LAST_DELIVERY, "date"))
@@ -178,7 +178,7 @@ DIM_CALENDAR = Table(
     "dim_tempo",
     (
         _integer("sk_tempo"),
-        Field("dat_completa", "date", required=True),
+        Field(c.DAY, "date", required=True),
         _calendar_part("num_ano"),
         _calendar_part("num_semestre"),
         _calendar_part("num_trimestre"),
@@ -190,7 +190,7 @@ DIM_CALENDAR = Table(
         _text("des_dia_semana", 15),
         Field("flg_fim_semana", "boolean", required=True),
     ),
-    key=("dat_completa",),
+    key=(c.DAY,),
     surrogate="sk_tempo",
 )
 DIM_MEMBER = Table(
@@ -246,7 +246,9 @@ def _quarantine(name: str, *fields: Field) -> Table:
 # What loads set aside.
 QUARANTINE_ID = "id_rejeicao"
 REJECTED_LINES = Table(
-    "rej_linhas", (_delivery, Field("feed", "string"), Field(c.FILE, "string"), Field("line", "string")), by_delivery=True
+    "rej_linhas",
+    (_delivery, Field("feed", "string"), Field(c.FILE, "string"), Field("line", "string")),
+    by_delivery=True,
 )
 REJECTED_BANDS = _quarantine("rej_faixas_renda", *optional(_band, _band_text))
 REJECTED_BRANCHES = _quarantine("rej_agencias", *optional(*BRANCH_FIELDS), _line)

@@ -35,19 +35,26 @@ MONTH_PARTITION = "dat_mes"
 FULL, ADD = "full", "add"
 
 
+class Step(NamedTuple):
+    """One of a job's numbered writes. A table takes each number once, and only after the lower ones."""
+
+    job: str
+    number: int
+
+
 class _Load(NamedTuple):
     number: int
     kind: str
-    label: str = ""
+    step: Step | None = None
 
     @classmethod
     def of(cls, path: str) -> _Load:
-        number, *rest = path.split("/")[0].removeprefix("load=").split("-", 2)
-        return cls(int(number), *rest)
+        number, kind, *step = path.split("/")[0].removeprefix("load=").split("-")
+        return cls(int(number), kind, Step(step[0], int(step[1])) if step else None)
 
     @property
     def folder(self) -> str:
-        return "-".join(filter(None, (f"load={self.number:06d}", self.kind, self.label)))
+        return "-".join(map(str, (f"load={self.number:06d}", self.kind, *(self.step or ()))))
 
 
 def conform(rows: DataFrame, table: Table) -> DataFrame:
@@ -59,7 +66,7 @@ def conform(rows: DataFrame, table: Table) -> DataFrame:
 
 
 def in_even_files(rows: DataFrame, table: Table) -> DataFrame:
-    """Shuffle rows for a partitioned table so that each partition gets few files, and a large one many tasks."""
+    """Shuffle rows so that each of the table's partitions gets few files, and a large one many tasks."""
     if table.by_month_of:
         rows = rows.withColumn(MONTH_PARTITION, month_of(table.by_month_of))
     return rows.hint("rebalance", *_partition_columns(table))
@@ -125,13 +132,17 @@ class Warehouse:
         """The table without its lineage columns."""
         return self.read(table).selectExpr(*table.columns)
 
-    def append(self, table: Table, rows: DataFrame, label: str = "") -> None:
-        """Add rows. Nothing happens if a write with this `label` has been completed before."""
-        self._write(table, rows, ADD, label)
+    def append(self, table: Table, rows: DataFrame, step: Step | None = None) -> None:
+        """Add rows. Nothing happens if the table has had this `step` before."""
+        self._write(table, rows, ADD, step)
 
-    def replace(self, table: Table, rows: DataFrame, label: str = "") -> None:
+    def replace(self, table: Table, rows: DataFrame, step: Step | None = None) -> None:
         """Make `rows` the table's contents; they may be computed from the table itself."""
-        self._write(table, rows, FULL, label)
+        self._write(table, rows, FULL, step)
+
+    def compact(self, table: Table) -> None:
+        """Rewrite a table that has had many small appends as one load."""
+        self.replace(table, in_even_files(self.read(table), table))
 
     def is_new(self, table: Table) -> bool:
         """Whether nothing was ever stored in the table. This looks at folders only."""
@@ -149,9 +160,10 @@ class Warehouse:
             loads, newest = loads[:-newest], newest * 8
         return 0 if self.is_new(table) else highest(self.read(table), column)
 
-    def labels(self, table: Table) -> set[str]:
-        """The labels of the table's completed writes."""
-        return {load.label for load in self._completed(table)}
+    def last_step(self, table: Table, job: str) -> int:
+        """The number of the job's last completed write to the table, or -1."""
+        steps = [load.step for load in self._completed(table) if load.step]
+        return max((step.number for step in steps if step.job == job), default=-1)
 
     def deliveries(self, table: Table) -> set[date]:
         """The deliveries that have rows in a table partitioned by delivery. This looks at folders only."""
@@ -162,9 +174,13 @@ class Warehouse:
         return days | origin.deliveries(table) if origin else days
 
     def unused_folders(self, table: Table) -> list[str]:
-        """Replaced and abandoned loads, for a retention policy to remove while no job is running."""
-        current = self._current(table)
-        return [f"{self._folder(table)}/{load.folder}" for load in self._started(table) if load not in current]
+        """Replaced and abandoned loads, for a retention policy to remove while no job is running.
+
+        Each job's last step isn't among them, since it is how the job knows where it was.
+        """
+        last_steps = {load.step.job: load for load in self._completed(table) if load.step}
+        needed = {*self._current(table), *last_steps.values()}
+        return [f"{self._folder(table)}/{load.folder}" for load in self._started(table) if load not in needed]
 
     def register_views(self) -> None:
         """Make every table available to `spark.sql` under its own name."""
@@ -222,15 +238,15 @@ class Warehouse:
         rows = self.spark.read.schema(ddl).option("basePath", folder).parquet(*paths)
         return (rows if partitions is None else rows.where(partitions)).selectExpr(*table.stored_columns)
 
-    def _write(self, table: Table, rows: DataFrame, kind: str, label: str) -> None:
-        if label and label in self.labels(table):
+    def _write(self, table: Table, rows: DataFrame, kind: str, step: Step | None) -> None:
+        if step and step.number <= self.last_step(table, step.job):
             return
         rows = conform(rows, table)
         if table.by_month_of:
             rows = rows.withColumn(MONTH_PARTITION, month_of(table.by_month_of))
-        number = max((load.number for load in self._started(table)), default=0) + 1
+        load = _Load(max((load.number for load in self._started(table)), default=0) + 1, kind, step)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(_partition_columns(table)).parquet(f"{self._folder(table)}/{_Load(number, kind, label).folder}")
+        writer.partitionBy(_partition_columns(table)).parquet(f"{self._folder(table)}/{load.folder}")
 
 
 def read_tables(spark: SparkSession, root: str, *tables: Table, period: Period | None = None) -> list[DataFrame]:

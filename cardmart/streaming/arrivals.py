@@ -1,7 +1,7 @@
 """Reading arriving files as a stream, and the exactly-once handling that all streaming jobs share.
 
-Spark may hand a micro-batch to a job again after a stop. Each batch therefore gets a label that the
-warehouse writes only once per table. The checkpoint lies inside the warehouse, since batch numbers only
+Spark may hand a micro-batch to a job again after a stop. Each batch is therefore written as a numbered
+step, which a table takes only once. The checkpoint lies inside the warehouse, since batch numbers only
 mean something together with the tables that they were written to.
 """
 
@@ -16,14 +16,13 @@ from pyspark.sql.streaming import StreamingQuery
 from cardmart.schema import Table
 from cardmart.sources.files import Files, escape_glob
 from cardmart.sources.scratch import scratch_scope
-from cardmart.sources.warehouse import Warehouse
+from cardmart.sources.warehouse import Step, Warehouse
 
 
 @dataclass(frozen=True)
 class Batch:
     rows: DataFrame
-    number: int
-    label: str
+    step: Step
 
 
 @dataclass(frozen=True)
@@ -54,7 +53,7 @@ class Arrivals:
 
         def run(batch: DataFrame, number: int) -> None:
             with scratch_scope(warehouse.spark):
-                handle(Batch(batch, number, f"{job}-{number}"))
+                handle(Batch(batch, Step(job, number)))
 
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
         writer = rows.writeStream.outputMode(mode).option("checkpointLocation", f"{warehouse.root}/_streams/{job}")

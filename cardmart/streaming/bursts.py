@@ -55,13 +55,12 @@ def current_bursts(warehouse: Warehouse) -> DataFrame:
 
 def _absorb(warehouse: Warehouse, batch: Batch) -> None:
     slot = F.floor(epoch_seconds(c.MOMENT) / GAP_SECONDS).cast("bigint").alias("slot")
-    new = materialize(
-        batch.rows.groupBy(c.CARD, slot).agg(F.min(c.MOMENT).alias(START), F.max(c.MOMENT).alias(END), *count_and_volume())
-    )
+    span = [F.min(c.MOMENT).alias(START), F.max(c.MOMENT).alias(END)]
+    new = materialize(batch.rows.groupBy(c.CARD, slot).agg(*span, *count_and_volume()))
     known = _uncovered(warehouse.read(CARD_BURSTS).join(new.select(c.CARD).distinct(), c.CARD, "left_semi"))
     # Bursts go first: they have to be computed from the slots as they were before this batch.
-    warehouse.append(CARD_BURSTS, _grown_bursts(known, _slots_near(warehouse, new), new), batch.label)
-    warehouse.append(CARD_SLOTS, in_even_files(new, CARD_SLOTS), batch.label)
+    warehouse.append(CARD_BURSTS, _grown_bursts(known, _slots_near(warehouse, new), new), batch.step)
+    warehouse.append(CARD_SLOTS, in_even_files(new, CARD_SLOTS), batch.step)
 
 
 def _slots_near(warehouse: Warehouse, new: DataFrame) -> DataFrame:
@@ -92,7 +91,12 @@ def _grown_bursts(known: DataFrame, near: DataFrame, new: DataFrame) -> DataFram
         .withColumn("continues", continues)
         .withColumn("run", F.expr("count_if(continues IS NOT TRUE)").over(in_order))
         .groupBy(c.CARD, "run")
-        .agg(F.min(START).alias(START), F.max(END).alias(END), *summed_count_and_volume(), F.expr("any(kind = 'new') AS grew"))
+        .agg(
+            F.min(START).alias(START),
+            F.max(END).alias(END),
+            *summed_count_and_volume(),
+            F.expr("any(kind = 'new')").alias("grew"),
+        )
         .where(f"grew AND {c.TRANSACTION_COUNT} >= {MIN_TRANSACTIONS}")
     )
 

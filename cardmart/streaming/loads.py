@@ -24,7 +24,7 @@ def stage_transactions(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQue
 
     def handle(batch: Batch) -> None:
         judged = judge_transactions(warehouse, batch.rows, parents={})
-        staging.store_transactions(warehouse, staging.with_row_numbers(judged), batch.label)
+        staging.store_transactions(warehouse, staging.with_row_numbers(judged), batch.step)
 
     warehouse.declare(s.TRANSACTIONS)
     return arrivals.start(arrivals.read(warehouse.spark, s.RAW_TRANSACTIONS), warehouse, "stage_transactions", handle)
@@ -52,7 +52,7 @@ def load_facts(warehouse: Warehouse, arrivals: Arrivals, period: Period, locale:
     def handle(batch: Batch) -> None:
         run_time = datetime.now()
         run_together(warehouse.spark, *dimensions.transaction_loads(warehouse, batch.rows, run_time))
-        star.append_facts(warehouse, batch.rows, run_time, batch.label)
+        star.append_facts(warehouse, batch.rows, run_time, batch.step)
 
     warehouse.create_tables()
     run_together(warehouse.spark, *dimensions.master_loads(warehouse, period, datetime.now(), locale))

@@ -74,11 +74,12 @@ def track_monthly_volume(warehouse: Warehouse, arrivals: Arrivals, period: Perio
             .drop(c.MONTH)
         )
         report = warehouse.read(MONTHLY_VOLUME).unionByName(added).groupBy(*MONTHLY_VOLUME.key)
-        warehouse.replace(MONTHLY_VOLUME, report.agg(*summed_count_and_volume()), batch.label)
+        warehouse.replace(MONTHLY_VOLUME, report.agg(*summed_count_and_volume()), batch.step)
 
     warehouse.declare(MONTHLY_VOLUME)
     rows = arrivals.read(warehouse.spark, s.TRANSACTIONS).where(could_be_fact(period))
-    return arrivals.start(rows.select(c.MEMBER, *c.BRANCH, c.MOMENT, c.MODE, c.AMOUNT), warehouse, MONTHLY_VOLUME.name, handle)
+    needed = rows.select(c.MEMBER, *c.BRANCH, c.MOMENT, c.MODE, c.AMOUNT)
+    return arrivals.start(needed, warehouse, MONTHLY_VOLUME.name, handle)
 
 
 def _track(warehouse: Warehouse, arrivals: Arrivals, table: s.Table, summary: DataFrame) -> StreamingQuery:
@@ -88,8 +89,8 @@ def _track(warehouse: Warehouse, arrivals: Arrivals, table: s.Table, summary: Da
 
 def _store_versions(warehouse: Warehouse, table: s.Table, batch: Batch) -> None:
     """A repeated batch stores the same versions again, which readers can't tell from storing them once."""
-    changed = batch.rows.withColumn(VERSION.name, F.lit(batch.number))
-    if (batch.number + 1) % COMPACTION_INTERVAL:
+    changed = batch.rows.withColumn(VERSION.name, F.lit(batch.step.number))
+    if (batch.step.number + 1) % COMPACTION_INTERVAL:
         warehouse.append(table, changed)
     else:
         warehouse.replace(table, last_per_key(warehouse.read(table).unionByName(changed), table.key, [VERSION.name]))

@@ -17,12 +17,14 @@ from tests.support import write_dataset
 
 NBSP = "\N{NO-BREAK SPACE}"
 DELIVERIES = [date(2025, 11, 3), date(2025, 12, 2), date(2026, 1, 2)]
-STORED_IDS = [f"m{number}" for number in range(24)] + ["", "M1", "é", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}", "x" * 70]
+ODD_IDS = ["", "M1", "é", "\N{GRINNING FACE}", "\N{FULLWIDTH TILDE}", "x" * 70]
+STORED_IDS = [f"m{number}" for number in range(24)] + ODD_IDS
 LATER_IDS = [f"n{number}" for number in range(8)]
 STORED_BRANCHES = [("0001", 1), ("0001", 2), ("0002", 1), ("0002", 70000), ("-005", 1), ("12345", 1), ("0009", 9)]
 LATER_BRANCHES = [("0001", 3), ("0003", 1)]
 NAMES = ["JOÃO DA LUZ", "JO?O  DA LUZ ", "JOÉO", "JOÃO", "CONCEIÇÃO", "CONCEI??O JO?O", "?", "Z? Z?", "", "ANA", "é"]
 CITIES = ["SÃO PAULO", "S?O PAULO", "CANOAS", "canoas ", "GRAMADO", "", None, "C" * 120]
+AMOUNTS = [None, "0", "-7.35", "-100", "0.01", "9999999999999.99", "100", "100.01", *["5"] * 9, "12.34"]
 EDGES = [
     "2024-12-31 23:59:59.999999", "2025-01-01", "2025-03-09 02:30", "2025-03-09 03:00", "2025-06-30 23:59:59",
     "2025-07-01", "2025-07-03", "2025-09-30 23:59:59", "2025-10-01", "2025-11-02 01:30", "2025-12-30",
@@ -34,7 +36,9 @@ def write_tables(folder: Path, seed: int = 7) -> str:
     rng = random.Random(seed)
     tables = {
         s.BANDS: [(1, "BAIXA"), (2, "MÉDIA"), (3, "MÉDIA"), (70000, "X" * 60), (9, "SEM USO")],
-        s.BRANCHES: [(code, rng.choice(["COOP A", "COOP Á"]), number, f"AG {number}") for code, number in STORED_BRANCHES],
+        s.BRANCHES: [
+            (code, rng.choice(["COOP A", "COOP Á"]), number, f"AG {number}") for code, number in STORED_BRANCHES
+        ],
         s.MEMBERS: [
             (member, rng.choice(NAMES), rng.choice([None, date(1900, 1, 1), date(2020, 5, 1), date(2024, 2, 29)]),
              rng.choice([None, 1, 2, 3, 4, 70000]))
@@ -59,7 +63,7 @@ def _stored_transactions(rng: random.Random) -> list[tuple]:
         moment = rng.choice([anytime, anytime, crowded, datetime.fromisoformat(rng.choice(EDGES))])
         if member in ("m22", "m23"):
             moment = datetime(2025, rng.choice([2, 3, 5, 8]), 10)
-        amount = rng.choice([None, "0", "-7.35", "0.01", "9999999999999.99", "100", "100.01", *["5"] * 9, "12.34"])
+        amount = rng.choice(AMOUNTS)
         rows.append(
             (member, *rng.choice(STORED_BRANCHES[:-1] * 2 + LATER_BRANCHES), rng.choice([11, 12, 13, 2**40]),
              2**53 + rng.randrange(6), moment, amount and Decimal(amount),
@@ -96,7 +100,7 @@ def _raw_branch(rng: random.Random) -> tuple:
 
 
 def _raw_transaction(rng: random.Random) -> tuple:
-    times = ["9/3/2025 2:30:00", "30/09/2025 23:59:59", "01/10/2025 00:00:00", "15/11/2025 8:5:3", "31/12/2025 23:59:59"]
+    times = ["9/3/2025 2:30:00", "30/09/2025 23:59:59", "1/10/2025 00:00:00", "15/11/2025 8:5:3", "31/12/2025 23:59:59"]
     return (
         _raw_id(rng),
         _mostly(rng, ["1", "0001", "2", "3"], ["-5", "12345"]),

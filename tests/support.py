@@ -31,10 +31,10 @@ ARROW_TYPES = {
 _ids = count(1)
 
 
-def purchase(member="m1", at="2025-11-10 12:00", amount="10.00", *, card=1, account=1, mode="CREDITO", city="A", branch=1):
+def purchase(member="m1", at="2025-11-10 12:00", amount="10", *, card=1, account=1, mode="CREDITO", city="A") -> tuple:
     """A staged transaction with a fresh id."""
     money = None if amount is None else Decimal(amount)
-    return (next(_ids), member, "0001", branch, account, card, datetime.fromisoformat(str(at)), money, mode, city)
+    return (next(_ids), member, "0001", 1, account, card, datetime.fromisoformat(str(at)), money, mode, city)
 
 
 def arrow_table(table: s.Table, rows: Sequence[tuple]) -> pa.Table:

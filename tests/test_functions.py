@@ -88,9 +88,10 @@ def test_numbers_agree_with_exact_arithmetic(spark):
     assert cleaned(spark, c.AMOUNT, texts) == {text: as_amount(text) for text in texts}
 
 
-@pytest.mark.parametrize(("volume", "count", "mean"), [("100", 20001, 0), ("10.01", 2, D("5.01")), ("-10.01", 2, D("-5.01"))])
+@pytest.mark.parametrize("volume, count, mean", [("100", 20001, "0"), ("10.01", 2, "5.01"), ("-10.01", 2, "-5.01")])
 def test_the_mean_is_taken_to_the_cent_in_one_step(spark, volume, count, mean):
-    assert spark.range(1).select(mean_amount(F.lit(volume).cast("decimal(25,2)"), F.col("id") + count)).first()[0] == mean
+    result = mean_amount(F.lit(volume).cast("decimal(25,2)"), F.col("id"))
+    assert tuples(spark.range(count, count + 1).select(result)) == [(D(mean),)]
 
 
 def test_calendar_uses_iso_weeks_next_to_the_calendar_year(spark):

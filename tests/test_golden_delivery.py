@@ -215,7 +215,8 @@ def test_quarantined_rows_are_released_once_their_member_arrives(warehouse, tmp_
     assert "'rows_rejected': 3" in caplog.text and "nulls {'num_plastico': 1}" in caplog.text
     assert tuples(warehouse.read(s.REJECTED_LINES).select("feed", "line")) == [("transacoes", "a;" * 12)]
 
-    staging.load_csv_delivery(warehouse, golden.later_delivery(tmp_path / "late", members="e5;Eva;;;"), date(2026, 1, 17))
+    paths = golden.later_delivery(tmp_path / "late", members="e5;Eva;;;")
+    staging.load_csv_delivery(warehouse, paths, date(2026, 1, 17))
     with stop_at(s.TRANSACTIONS):
         replay.replay_quarantine(warehouse)
     for _ in range(2):

@@ -30,6 +30,10 @@ def area_under_curve(scores: pd.Series, positive: pd.Series) -> float:
     return (scores.rank()[positive].sum() - hits * (hits + 1) / 2) / (hits * misses)
 
 
+def assert_matches_sql(result: pd.DataFrame, data_dir: str, statement: str) -> None:
+    assert_same_rows(result.itertuples(index=False), duck(data_dir).sql(statement).fetchall())
+
+
 def assert_same_scores(first, second) -> None:
     before, after = ({row[:-1]: row[-1] for row in tuples(rows)} for rows in (first, second))
     assert before and np.isfinite(list(before.values())).all() and after == pytest.approx(before, abs=1e-9)
@@ -39,10 +43,11 @@ def test_segments_are_compact(spark, sample_dir):
     result = pandas(queries.member_segments(spark, sample_dir))
     features = """
         SELECT num_cpf_cnpj, ln(1 + count(*)), ln(1 + coalesce(sum(vlr_transacao) FILTER (vlr_transacao > 0), 0)),
-            count(*) FILTER (nom_modalidade = 'CREDITO') / count(*), count(*) FILTER (isodow(dat_transacao) > 5) / count(*)
+            count(*) FILTER (nom_modalidade = 'CREDITO') / count(*),
+            count(*) FILTER (isodow(dat_transacao) > 5) / count(*)
         FROM stg_transacoes WHERE dat_transacao >= '2025-10-01' AND dat_transacao < '2026-01-01' GROUP BY 1
     """
-    assert_same_rows(result.drop(columns="segment").itertuples(index=False), duck(sample_dir).sql(features).fetchall())
+    assert_matches_sql(result.drop(columns="segment"), sample_dir, features)
 
     points = result[list(segments.FEATURES)]
     points = (points - points.mean()) / points.std(ddof=0)
@@ -64,9 +69,10 @@ def test_inactivity_is_predicted(spark, sample_dir):
     result = pandas(queries.inactivity_prediction(spark, sample_dir))
     outcomes = """
         SELECT num_cpf_cnpj, count(*) FILTER (quarter(dat_transacao) = 3) AS n, max(quarter(dat_transacao)) = 3
-        FROM stg_transacoes JOIN stg_associados USING (num_cpf_cnpj) WHERE year(dat_transacao) = 2025 GROUP BY 1 HAVING n > 0
+        FROM stg_transacoes JOIN stg_associados USING (num_cpf_cnpj)
+        WHERE year(dat_transacao) = 2025 GROUP BY 1 HAVING n > 0
     """
-    assert_same_rows(result.drop(columns="probability").itertuples(index=False), duck(sample_dir).sql(outcomes).fetchall())
+    assert_matches_sql(result.drop(columns="probability"), sample_dir, outcomes)
     assert result.probability.between(0, 1).all()
     assert area_under_curve(result.probability, result.became_inactive) >= 0.65
 
@@ -84,7 +90,7 @@ def test_payment_modes_are_predicted(spark, sample_dir):
         SELECT id_transacao, if(nom_modalidade IN ('CREDITO', 'DEBITO'), 'test', 'unknown') AS subset, nom_modalidade
         FROM stg_transacoes WHERE subset = 'unknown' OR dat_transacao >= '2025-12-01'
     """
-    assert_same_rows(result.iloc[:, :3].itertuples(index=False), duck(sample_dir).sql(subsets).fetchall())
+    assert_matches_sql(result.iloc[:, :3], sample_dir, subsets)
     assert result.credit_probability.between(0, 1).all()
     assert ((result.predicted_mode == "CREDITO") == (result.credit_probability >= 0.5)).all()
     held_out = result[result.subset == "test"]
@@ -93,7 +99,8 @@ def test_payment_modes_are_predicted(spark, sample_dir):
 
 def test_payment_modes_ignore_held_out_labels(tables):
     swap = "CASE nom_modalidade WHEN 'CREDITO' THEN 'DEBITO' WHEN 'DEBITO' THEN 'CREDITO' ELSE nom_modalidade END"
-    swapped = tables[0].withColumn("nom_modalidade", F.expr(f"IF(dat_transacao >= '2025-12-01', {swap}, nom_modalidade)"))
+    mode = F.expr(f"IF(dat_transacao >= '2025-12-01', {swap}, nom_modalidade)")
+    swapped = tables[0].withColumn("nom_modalidade", mode)
     runs = [imputation.impute_payment_modes(rows, date(2025, 12, 1)) for rows in (tables[0], swapped)]
     assert_same_scores(*[run.select("id_transacao", "credit_probability") for run in runs])
 
@@ -116,7 +123,8 @@ def test_income_bands_beat_the_most_common_one(spark, sample_dir):
 
 def test_income_bands_ignore_held_out_codes(tables):
     transactions, members = tables
-    changed = members.withColumn("cod_faixa_renda", F.expr("cod_faixa_renda + IF(dat_associacao >= '2023-01-01', 50, 0)"))
+    band = F.expr("cod_faixa_renda + IF(dat_associacao >= '2023-01-01', 50, 0)")
+    changed = members.withColumn("cod_faixa_renda", band)
     runs = [imputation.impute_income_bands(transactions, rows, date(2023, 1, 1)) for rows in (members, changed)]
     assert_same_scores(*[run.drop("cod_faixa_renda") for run in runs])
 
@@ -131,11 +139,12 @@ def test_income_bands_without_any_amount(spark, band):
 def test_the_forecast_beats_the_yearly_mean(spark, sample_dir):
     result = pandas(queries.volume_forecast(spark, sample_dir))
     counts = """
-        SELECT cod_cooperativa, DATE '2025-11-03' + n::INT AS day, count(*) FILTER (dat_transacao::DATE = DATE '2025-11-03' + n::INT),
+        SELECT cod_cooperativa, DATE '2025-11-03' + n::INT AS day,
+            count(*) FILTER (dat_transacao::DATE = DATE '2025-11-03' + n::INT),
             count(*) FILTER (dat_transacao::DATE BETWEEN '2025-01-01' AND '2025-11-02') / 306
         FROM stg_transacoes, range(28) AS days(n) GROUP BY 1, 2 HAVING min(dat_transacao) < '2025-11-03'
     """
-    assert_same_rows(result.drop(columns="forecast_count").itertuples(index=False), duck(sample_dir).sql(counts).fetchall())
+    assert_matches_sql(result.drop(columns="forecast_count"), sample_dir, counts)
     errors = [((result[name] - result.actual_count) ** 2).sum() for name in ("forecast_count", "baseline_count")]
     assert (result.forecast_count >= 0).all() and errors[0] <= 0.8 * errors[1]
 

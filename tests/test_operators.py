@@ -14,7 +14,7 @@ from cardmart.operators.joins import lookup
 from cardmart.operators.keys import highest, numbered
 from cardmart.operators.merge import unseen, upsert
 from cardmart.operators.percentiles import exact_percentiles
-from cardmart.operators.slices import following, over_slices, previous, sum_before, sum_overall
+from cardmart.operators.slices import following, latest_before, over_slices, previous, sum_before, sum_overall
 from tests.support import assert_same_rows, plan_of, tuples
 
 
@@ -61,9 +61,13 @@ def test_sliced_windows_equal_plain_ones(spark, any_size, skewed):
     for group in by_key(skewed):
         values = [None, *[value for _, _, value in group], None]
         for place, row in enumerate(group, 1):
-            wanted.append((*row, sum(values[1:place]), sum(values[1:-1]), values[place - 1], values[place + 1]))
+            last_zero = max((position for _, position, value in group[: place - 1] if value == 0), default=None)
+            sums = (sum(values[1:place]), sum(values[1:-1]))
+            wanted.append((*row, *sums, values[place - 1], values[place + 1], last_zero))
     functions = {"a": sum_before("value"), "b": sum_overall("value"), "c": previous("value"), "d": following("value")}
-    assert_same_rows(over_slices(table(spark, "key position value", skewed), ["key"], ["position"], **functions), wanted)
+    functions["e"] = latest_before(F.expr("IF(value = 0, position, NULL)"))
+    rows = table(spark, "key position value", skewed)
+    assert_same_rows(over_slices(rows, ["key"], ["position"], **functions), wanted)
 
 
 def test_a_sliced_window_spreads_one_key(spark, as_if_large):
@@ -92,7 +96,8 @@ def test_numbering_starts_at_one_above_nothing_or_negative_keys(spark):
 
 
 def test_one_row_per_key(spark):
-    rows = table(spark, "key rank text", [(1, None, "a"), (1, 2, None), (None, None, "b"), (None, 1, "c"), (2, None, "d")])
+    candidates = [(1, None, "a"), (1, 2, None), (None, None, "b"), (None, 1, "c"), (2, None, "d")]
+    rows = table(spark, "key rank text", candidates)
     assert_same_rows(first_per_key(rows, ["key"], ["rank"]), [(1, None, "a"), (None, None, "b"), (2, None, "d")])
     assert_same_rows(last_per_key(rows, ["key"], ["rank"]), [(1, 2, None), (None, 1, "c"), (2, None, "d")])
 
@@ -106,7 +111,11 @@ def test_top_rows_are_chosen_before_the_shuffle(spark):
 def test_upsert_overwrites_listed_columns_even_with_null(spark):
     stored = table(spark, "key name kept extra", [(1, "a", "x", 1), (2, "b", None, 2)])
     incoming = table(spark, "key name kept", [(2, None, "new"), (3, "c", "z")])
-    assert_same_rows(upsert(stored, incoming, ["key"], ["name"]), [(1, "a", "x", 1), (2, None, None, 2), (3, "c", "z", None)])
+    changes = [(2, None, None, 2), (3, "c", "z", None)]
+    merged = upsert(stored, incoming, ["key"], ["name"])
+    assert_same_rows(merged, [(1, "a", "x", 1), *changes])
+    assert_same_rows(upsert(stored, incoming, ["key"], ["name"], changes_only=True), changes)
+    assert_same_rows(upsert(merged, incoming, ["key"], ["name"], changes_only=True), [])
     assert_same_rows(upsert(stored, incoming.limit(0), ["key"], ["name"]), stored)
     assert_same_rows(unseen(stored, incoming, ["key"]), [(3, "c", "z")])
 

@@ -56,7 +56,8 @@ def dealt(data_dir: str, table: s.Table, count: int) -> list[pa.Table]:
 
 
 def brute_force_bursts(transactions: pa.Table) -> list[tuple]:
-    rows = sorted(tuples(transactions.select(["num_plastico", "dat_transacao", "vlr_transacao"])), key=lambda row: row[:2])
+    rows = tuples(transactions.select(["num_plastico", "dat_transacao", "vlr_transacao"]))
+    rows.sort(key=lambda row: row[:2])
     found = []
     for card, uses in groupby(rows, key=lambda row: row[0]):
         runs: list[list[tuple]] = []
@@ -103,8 +104,9 @@ def test_member_activity_across_a_compaction(warehouse, awkward_dir, feed, monke
 
 
 def test_card_accounts(warehouse, awkward_dir, feed):
-    feed(summaries.track_card_accounts, dealt(awkward_dir, s.TRANSACTIONS, 3), summaries.CARD_ACCOUNTS)
-    assert_same_rows(summaries.current_rows(warehouse, summaries.CARD_ACCOUNTS), expected(awkward_dir, "newest_accounts"))
+    table = summaries.CARD_ACCOUNTS
+    feed(summaries.track_card_accounts, dealt(awkward_dir, s.TRANSACTIONS, 3), table)
+    assert_same_rows(summaries.current_rows(warehouse, table), expected(awkward_dir, "newest_accounts"))
 
 
 def test_monthly_volume(warehouse, awkward_dir, feed):

@@ -15,7 +15,7 @@ from cardmart.periods import Period
 from cardmart.plans import flat, staging, star
 from cardmart.plans.cleaning import Feeds
 from cardmart.sources import scratch
-from cardmart.sources.warehouse import Warehouse
+from cardmart.sources.warehouse import Step, Warehouse
 from tests.awkward import DELIVERIES
 from tests.support import assert_same_rows, expected, frame, plan_of, purchase, tuples, write_dataset
 
@@ -40,19 +40,31 @@ def test_a_wrong_path_is_not_an_empty_warehouse(spark, tmp_path):
         Warehouse(spark, str(tmp_path)).read(s.MEMBERS)
 
 
-def test_appends_replacements_labels_and_unfinished_writes(spark, warehouse, stop_at):
+def test_appends_replacements_steps_and_unfinished_writes(spark, warehouse, stop_at):
     first, second = frame(spark, s.BANDS, [(1, "A")]), frame(spark, s.BANDS, [(2, "B")])
-    warehouse.append(s.BANDS, first, "batch-1")
+    warehouse.append(s.BANDS, first, Step("batch", 1))
     warehouse.replace(s.BANDS, second)
-    warehouse.append(s.BANDS, first, "batch-1")
+    warehouse.append(s.BANDS, first, Step("batch", 1))
     with stop_at(s.BANDS):
-        warehouse.replace(s.BANDS, first, "batch-2")
-    warehouse.append(s.BANDS, second, "batch-2")
+        warehouse.replace(s.BANDS, first, Step("batch", 2))
+    warehouse.append(s.BANDS, second, Step("batch", 2))
     assert tuples(warehouse.published(s.BANDS)) == [(2, "B")] * 2
     unused = [Path(folder).name for folder in warehouse.unused_folders(s.BANDS)]
     assert unused == ["load=000001-add-batch-1", "load=000003-full-batch-2"]
 
 
+def test_compaction_keeps_rows_deliveries_and_each_jobs_place(spark, warehouse):
+    for number, day in enumerate(DELIVERIES):
+        rows = frame(spark, s.TRANSACTIONS, [purchase()]).withColumn("dat_lote", F.lit(day))
+        warehouse.append(s.TRANSACTIONS, rows, Step("job", number))
+    before = tuples(warehouse.read(s.TRANSACTIONS))
+    warehouse.compact(s.TRANSACTIONS)
+    assert_same_rows(warehouse.read(s.TRANSACTIONS), before)
+    assert warehouse.deliveries(s.TRANSACTIONS) == set(DELIVERIES)
+    assert warehouse.last_number(s.TRANSACTIONS) == max(before)[0]
+    assert [folder[-5:] for folder in warehouse.unused_folders(s.TRANSACTIONS)] == ["job-0", "job-1"]
+
+
 def test_a_period_prunes_months_also_through_a_fork(spark, warehouse):
     times = ["2025-09-30 23:59:59", "2025-10-01", "2025-10-15", "2025-11-01"]
     warehouse.append(s.TRANSACTIONS, frame(spark, s.TRANSACTIONS, [purchase(at=time) for time in times]))
@@ -92,7 +104,7 @@ def test_a_backlog_survives_a_stop_at_every_stage(spark, awkward_dir, tmp_path,
     }
     for statement, rows in results.items():
         assert_same_rows(rows, expected(awkward_dir, statement))
-    rejected_members = sum(entry.rows_rejected for entry in results["load_audit"].where("feed = 'associados'").collect())
+    [(rejected_members,)] = tuples(results["load_audit"].where("feed = 'associados'").agg(F.sum("rows_rejected")))
     assert warehouse.read(s.REJECTED_MEMBERS).count() == rejected_members > 0
     ids = tuples(warehouse.read(s.TRANSACTIONS).select("id_transacao"))
     assert len(ids) == len(set(ids))
@@ -100,7 +112,8 @@ def test_a_backlog_survives_a_stop_at_every_stage(spark, awkward_dir, tmp_path,
 
 def test_an_older_delivery_does_not_overwrite_a_newer_one(spark, warehouse):
     for name, day in (("new", date(2026, 1, 2)), ("old", date(2026, 1, 1))):
-        staging.load_deliveries(warehouse, Feeds(branches=frame(spark, s.RAW_BRANCHES, [("1", "c", "1", name, 1, day)])))
+        branches = frame(spark, s.RAW_BRANCHES, [("1", "c", "1", name, 1, day)])
+        staging.load_deliveries(warehouse, Feeds(branches=branches))
     assert tuples(warehouse.published(s.BRANCHES)) == [("0001", "C", 1, "NEW")]
 
 
@@ -124,4 +137,4 @@ def test_a_stopped_star_load_is_finished_by_the_next(spark, tmp_path, stop_at):
         star.load_star(warehouse, Period.year(2025), datetime(2026, 1, 2))
     star.load_star(warehouse, Period.year(2025), datetime(2026, 1, 3))
     assert_same_rows(warehouse.read(s.FACTS).select("id_transacao"), [row[:1] for row in old[:2] + new])
-    assert_same_rows(warehouse.read(s.DIM_CARD).select("sk_cartao", "num_plastico", "cod_conta"), [(1, 1, 1), (2, 2, 1)])
+    assert_same_rows(warehouse.published(s.DIM_CARD).drop("dat_carga"), [(1, 1, 1), (2, 2, 1)])
