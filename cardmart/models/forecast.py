@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 
 from cardmart import columns as c
 from cardmart.functions.calendar import wall_clock
-from cardmart.functions.measures import or_zero
 from cardmart.sources.scratch import materialize
 
 RHYTHM_DAYS = 26 * 7
@@ -24,6 +23,8 @@ LEVEL_DAYS = 8 * 7
 MONTH_PARTS = (1, 5, 11, 21)
 # A cooperative's own weekday factor is half trusted once it rests on this many transactions.
 WEEKDAY_PRIOR = 500
+# A day is learned from as at most this many times a busy one, so that a repeated file doesn't set the level.
+SPIKE_FACTOR = 2
 
 
 def forecast_daily_counts(transactions: DataFrame, start: date, days: int = 28) -> DataFrame:
@@ -34,10 +35,12 @@ def forecast_daily_counts(transactions: DataFrame, start: date, days: int = 28)
     """
     day = F.datediff(F.to_date(c.MOMENT), F.lit(start)).alias("day")
     known = transactions.where(F.col(c.MOMENT) < wall_clock(start + timedelta(days)))
-    daily = materialize(known.groupBy(c.COOPERATIVE, day).count())
+    busy_day = F.expr("percentile(IF(day < 0, actual, NULL), 0.9)").over(Window.partitionBy(c.COOPERATIVE))
+    daily = known.groupBy(c.COOPERATIVE, day).agg(F.count("*").alias("actual"))
+    daily = materialize(daily.withColumn("count", F.least("actual", SPIKE_FACTOR * busy_day)))
 
     year_days = (start - timedelta(1)).timetuple().tm_yday
-    baseline = F.expr(f"sum(IF(day >= -{year_days}, count, 0)) / {year_days}").alias("baseline_count")
+    baseline = F.expr(f"sum(IF(day >= -{year_days}, actual, 0)) / {year_days}").alias("baseline_count")
     rhythm = ", ".join(f"{day}, {value!r}D" for day, value in _common_rhythm(daily, start, days).items())
     grid = (
         daily.where("day < 0")
@@ -45,7 +48,7 @@ def forecast_daily_counts(transactions: DataFrame, start: date, days: int = 28)
         .agg(baseline)
         .selectExpr("*", f"explode(map({rhythm})) AS (day, rhythm)")
         .join(daily, [c.COOPERATIVE, "day"], "left")
-        .withColumn("count", or_zero("count"))
+        .fillna(0, ["actual", "count"])
     )
 
     def past(column: str, day_count: int, *by: str) -> Column:
@@ -62,7 +65,7 @@ def forecast_daily_counts(transactions: DataFrame, start: date, days: int = 28)
         .select(
             c.COOPERATIVE,
             F.date_add(F.lit(start), "day").alias("forecast_date"),
-            F.col("count").alias("actual_count"),
+            F.col("actual").alias("actual_count"),
             "baseline_count",
             "forecast_count",
         )

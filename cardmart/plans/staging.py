@@ -15,7 +15,6 @@ from functools import partial
 from itertools import chain
 from typing import NamedTuple
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -88,7 +87,10 @@ class PreparedLoad:
 def extract_feeds(spark: SparkSession, paths: FeedPaths) -> dict[str, Extract]:
     """Read the three feeds, under their names."""
     located = zip((paths.members, paths.branches, paths.transactions), s.FEEDS.values())
-    reads = [partial(read_feed, spark, path, table.columns, paths.csv_format) for path, table in located]
+    reads = [
+        partial(read_feed, spark, path, table.columns, paths.csv_format, ordered=c.LINE in table.stored_columns)
+        for path, table in located
+    ]
     return dict(zip(s.FEEDS, run_together(spark, *reads)))
 
 
@@ -136,8 +138,7 @@ def load_deliveries(warehouse: Warehouse, raw: Feeds, quarantine: bool = False)
         if load.transactions is not None:
             store_transactions(warehouse, load.transactions)
         if load.entries:
-            entries = pa.Table.from_pylist([entry._asdict() for entry in load.entries])
-            warehouse.append(s.LEDGER, warehouse.spark.createDataFrame(entries).coalesce(1))
+            warehouse.record(s.LEDGER, [entry._asdict() for entry in load.entries])
         return load.entries
 
 

@@ -12,6 +12,7 @@ from cardmart import columns as c
 from cardmart import schema as s
 from cardmart.functions.calendar import month_index
 from cardmart.operators.joins import lookup
+from cardmart.operators.keys import highest
 from cardmart.periods import Period
 from cardmart.plans import dimensions
 from cardmart.session import run_together
@@ -22,32 +23,38 @@ from cardmart.sources.warehouse import Step, Warehouse, in_even_files
 JOIN_ORDER = (s.DIM_MODE, s.DIM_CALENDAR, s.DIM_BRANCH, s.DIM_CITY, s.DIM_MEMBER, s.DIM_CARD)
 # A staged row can be left out for want of a row in one of these, and qualify in a later load.
 GATING_DIMENSIONS = (s.DIM_CALENDAR, s.DIM_BRANCH, s.DIM_MEMBER)
+JOB = "star"
 
 
 def load_star(warehouse: Warehouse, period: Period, run_time: datetime, locale: str = "en") -> None:
     """Build the star from staging, or bring it up to date, with a calendar that includes `period`.
 
-    Staged ids and dimension keys only grow, so the highest ones among the stored facts tell what is new, and
-    only new rows are shuffled. As the facts are written last and at once, a run that stops can be repeated.
+    Staged ids and dimension keys only grow, so each run notes the highest ones that it covers and the next
+    run reads only what lies beyond them. The note counts once the run's facts are stored, which happens last
+    and at once; so a run that stops can simply be repeated.
     """
-    pending = warehouse.read(s.TRANSACTIONS)
+    spark, pending = warehouse.spark, warehouse.read(s.TRANSACTIONS)
     warehouse.create_tables()
-    marks = _high_water_marks(warehouse)
-    if marks:
-        pending = pending.where(F.col(c.TRANSACTION_ID) > marks[c.TRANSACTION_ID])
-
-    with scratch_scope(warehouse.spark):
-        run_together(
-            warehouse.spark,
-            *dimensions.transaction_loads(warehouse, pending, run_time),
-            *dimensions.master_loads(warehouse, period, run_time, locale),
-        )
-        if marks:
-            pending = pending.unionByName(_admitted_since(warehouse, marks))
-        append_facts(warehouse, pending, run_time)
-
-
-def append_facts(warehouse: Warehouse, transactions: DataFrame, run_time: datetime, step: Step | None = None) -> None:
+    if covered := _last_run(warehouse):
+        pending = pending.where(F.col(c.TRANSACTION_ID) > covered[c.TRANSACTION_ID])
+    run_no = covered.get("run_no", 0) + 1
+
+    def load_master_data() -> dict[str, int]:
+        loads = dimensions.master_loads(warehouse, period, run_time, locale)
+        last_id, *_ = run_together(spark, partial(highest, pending, c.TRANSACTION_ID), *loads)
+        keys = run_together(spark, *[partial(warehouse.last_number, table) for table in GATING_DIMENSIONS])
+        run = dict(zip(s.STAR_RUNS.columns, (run_no, max(last_id, covered.get(c.TRANSACTION_ID, 0)), *keys)))
+        warehouse.record(s.STAR_RUNS, [run])
+        return run
+
+    with scratch_scope(spark):
+        *_, run = run_together(spark, *dimensions.transaction_loads(warehouse, pending, run_time), load_master_data)
+        if covered and any(run[table.surrogate] > covered[table.surrogate] for table in GATING_DIMENSIONS):
+            pending = pending.unionByName(_admitted_since(warehouse, covered))
+        append_facts(warehouse, pending, run_time, Step(JOB, run_no))
+
+
+def append_facts(warehouse: Warehouse, transactions: DataFrame, run_time: datetime, step: Step) -> None:
     """Append one fact for each of `transactions` that finds its dimension rows."""
     facts = in_even_files(resolve_keys(warehouse, transactions), s.FACTS)
     # Keys are drawn after the last shuffle, so that a retried task can't hand out another task's. They have
@@ -77,17 +84,19 @@ def described_facts(warehouse: Warehouse) -> DataFrame:
     return rows
 
 
-def _high_water_marks(warehouse: Warehouse) -> dict[str, int]:
-    """The highest staged id and gating keys among the stored facts; empty if there are no facts."""
-    if warehouse.is_new(s.FACTS):
+def _last_run(warehouse: Warehouse) -> dict[str, int]:
+    """What the last run that stored its facts covered; empty before the first."""
+    run_no = warehouse.last_step(s.FACTS, JOB)
+    if run_no < 0:
+        if warehouse.last_number(s.FACTS):
+            raise RuntimeError(f"{s.FACTS.name} has facts from another job, which a batch load would double")
         return {}
-    names = [c.TRANSACTION_ID, *[table.surrogate for table in GATING_DIMENSIONS]]
-    marks = warehouse.read(s.FACTS).agg(*map(F.max, names)).first()
-    return {name: mark for name, mark in zip(names, marks) if mark is not None}
+    # A run may have been attempted several times. It was the last attempt that succeeded, and that covers most.
+    return max(warehouse.read(s.STAR_RUNS).where(F.col("run_no") == run_no).collect()).asDict()
 
 
-def _admitted_since(warehouse: Warehouse, marks: dict[str, int]) -> DataFrame:
-    """The earlier staged rows whose day, branch or member is newer than that of every stored fact.
+def _admitted_since(warehouse: Warehouse, covered: dict[str, int]) -> DataFrame:
+    """The rows that earlier runs saw, but whose day, branch or member has only now entered its dimension.
 
     A row that came with a delivery was validated, so it can only have lacked its day, and only the months with
     new days are read. Rows from elsewhere may have lacked a member or branch too.
@@ -95,13 +104,13 @@ def _admitted_since(warehouse: Warehouse, marks: dict[str, int]) -> DataFrame:
 
     def newcomers(table: s.Table) -> DataFrame:
         keys = warehouse.read(table).selectExpr(*table.key, table.surrogate)
-        return materialize(keys.where(f"{table.surrogate} > {marks[table.surrogate]}"))
+        return materialize(keys.where(f"{table.surrogate} > {covered[table.surrogate]}"))
 
     days, *_ = additions = run_together(warehouse.spark, *[partial(newcomers, table) for table in GATING_DIMENSIONS])
     months = [month for (month,) in days.select(month_index(c.DAY)).distinct().collect()]
     delivered = warehouse.read_months(s.TRANSACTIONS, months).where(F.isnotnull(c.DELIVERY))
     adopted = warehouse.read(s.TRANSACTIONS).where(F.isnull(c.DELIVERY))
-    earlier = delivered.union(adopted).where(F.col(c.TRANSACTION_ID) <= marks[c.TRANSACTION_ID])
+    earlier = delivered.union(adopted).where(F.col(c.TRANSACTION_ID) <= covered[c.TRANSACTION_ID])
 
     dated = rows = earlier.withColumn(c.DAY, F.to_date(c.MOMENT))
     for table, added in zip(GATING_DIMENSIONS, additions):

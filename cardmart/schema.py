@@ -271,6 +271,11 @@ LEDGER = Table(
     lineage=(Field("checksum", "decimal(38,0)"),),
 )
 
+# One row per attempt to load the star: the highest staged id and dimension keys that it covers.
+STAR_RUNS = Table(
+    "ctl_estrela", tuple(map(_integer, ("run_no", c.TRANSACTION_ID, "sk_tempo", "sk_agencia", "sk_associado")))
+)
+
 LOAD_RECORDS = (
     REJECTED_LINES,
     REJECTED_BANDS,
@@ -279,4 +284,5 @@ LOAD_RECORDS = (
     REJECTED_TRANSACTIONS,
     RELEASED_TRANSACTIONS,
     LEDGER,
+    STAR_RUNS,
 )

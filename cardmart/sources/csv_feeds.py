@@ -46,8 +46,8 @@ class CsvFormat:
 class Extract:
     """A feed as read.
 
-    `rows` has the wanted columns, the file in `nom_arquivo`, and `id_linha`, which grows by file name and
-    then by line. `set_aside` has the file and the `line` for lines with surplus fields or an open quote.
+    `rows` has the wanted columns and the file in `nom_arquivo`. `set_aside` has the file and the `line` for
+    lines with surplus fields or an open quote.
     """
 
     rows: DataFrame
@@ -55,25 +55,28 @@ class Extract:
     set_aside_count: int
 
 
-def read_feed(spark: SparkSession, path: str, columns: Sequence[str], csv_format: CsvFormat = CsvFormat()) -> Extract:
+def read_feed(
+    spark: SparkSession, path: str, columns: Sequence[str], csv_format: CsvFormat = CsvFormat(), ordered: bool = True
+) -> Extract:
     """Read the file, folder or glob at `path`; it is an error if no file is there.
 
     Empty lines are skipped and unknown columns ignored. Absent columns, the fields that a short line lacks
-    and missing markers become null. The files are parsed once, into scratch space.
+    and missing markers become null. The files are parsed once, into scratch space. If `ordered`, the rows get
+    an `id_linha` that grows by file name and then by line.
     """
     groups = _files_by_header(spark, path, csv_format.encoding)
     parsed = [_parse(spark, files, header, columns, csv_format) for header, files in groups.items()]
-    stored = materialize(reduce(DataFrame.union, parsed))
-    lines, malformed = run_together(
-        spark, partial(number_chunks, stored, [FILE, "_split"], LINE), partial(_log_files, stored)
-    )
+    lines = materialize(reduce(DataFrame.union, parsed).withColumns({name: null_if_missing(name) for name in columns}))
+    set_aside, malformed = lines.where("_kind = 'malformed'").select(FILE, "line"), _log_files(lines)
 
     # Of the lines that read like their file's header, only the first one is the header.
-    lookalikes = lines.where("_kind = 'header'")
-    headers = lookalikes.groupBy(FILE).agg(F.min(LINE).alias(LINE)).drop(FILE)
-    rows = lines.where("_kind = 'row'").unionByName(lookalikes.join(headers, LINE, "left_anti"))
-    set_aside = stored.where("_kind = 'malformed'").select(FILE, "line")
-    return Extract(rows.select(FILE, LINE, *columns), set_aside, malformed)
+    lines = lines.withColumn("_place", F.struct("_split", POSITION))
+    headers = lines.where("_kind = 'header'").groupBy(FILE).agg(F.min("_place").alias("_place"))
+    if ordered:
+        lines = number_chunks(lines, [FILE, "_split"], LINE)
+    lookalikes = lines.where("_kind = 'header'").join(headers, [FILE, "_place"], "left_anti")
+    rows = lines.where("_kind = 'row'").unionByName(lookalikes)
+    return Extract(rows.select(FILE, *([LINE] if ordered else []), *columns), set_aside, malformed)
 
 
 def _files_by_header(spark: SparkSession, path: str, encoding: str) -> dict[str, list[str]]:
@@ -119,10 +122,8 @@ def _parse(
         else f"CAST(NULL AS string) AS {name}"
         for name in columns
     ]
-    return (
-        lines.withColumns({"_kind": kind, "_width": F.lit(len(names))})
-        .selectExpr(FILE, "_split", POSITION, "_kind", "_width", "IF(_kind = 'malformed', line, NULL) AS line", *values)
-        .withColumns({name: null_if_missing(name) for name in columns})
+    return lines.withColumns({"_kind": kind, "_width": F.lit(len(names))}).selectExpr(
+        FILE, "_split", POSITION, "_kind", "_width", "IF(_kind = 'malformed', line, NULL) AS line", *values
     )
 
 

@@ -19,6 +19,7 @@ from datetime import date
 from functools import partial, reduce
 from typing import NamedTuple
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -140,6 +141,10 @@ class Warehouse:
         """Make `rows` the table's contents; they may be computed from the table itself."""
         self._write(table, rows, FULL, step)
 
+    def record(self, table: Table, entries: Sequence[Mapping[str, object]]) -> None:
+        """Append a few rows to a control table."""
+        self.append(table, self.spark.createDataFrame(pa.Table.from_pylist(list(entries))).coalesce(1))
+
     def compact(self, table: Table) -> None:
         """Rewrite a table that has had many small appends as one load."""
         self.replace(table, in_even_files(self.read(table), table))
@@ -162,8 +167,10 @@ class Warehouse:
 
     def last_step(self, table: Table, job: str) -> int:
         """The number of the job's last completed write to the table, or -1."""
-        steps = [load.step for load in self._completed(table) if load.step]
-        return max((step.number for step in steps if step.job == job), default=-1)
+        numbers = [load.step.number for load in self._completed(table) if load.step and load.step.job == job]
+        if not numbers and (origin := self._origin(table)):
+            return origin.last_step(table, job)
+        return max(numbers, default=-1)
 
     def deliveries(self, table: Table) -> set[date]:
         """The deliveries that have rows in a table partitioned by delivery. This looks at folders only."""

@@ -155,6 +155,12 @@ def test_the_forecast_ignores_the_future(tables):
     assert_same_scores(*[run.drop("actual_count") for run in runs])
 
 
+def test_a_spike_in_the_history_barely_moves_the_forecast(spark):
+    steady = [purchase(at=datetime(2025, 6, 1) + timedelta(days=day)) for day in range(155)] * 20
+    rows = frame(spark, s.TRANSACTIONS, steady + [purchase(at="2025-10-28")] * 3000)
+    assert pandas(forecast.forecast_daily_counts(rows, date(2025, 11, 3))).forecast_count.between(19, 22).all()
+
+
 def test_planted_anomalies_score_highest_for_the_right_reason(spark, as_if_large):
     noon = datetime(2025, 3, 1, 12)
     usual = [

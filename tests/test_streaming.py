@@ -94,6 +94,8 @@ def test_fact_load(warehouse, awkward_dir, feed):
     wanted = expected(awkward_dir, "described_facts")
     assert_same_rows(star.described_facts(warehouse).select(wanted.column_names), wanted)
     assert warehouse.read(s.FACTS).select("sk_transacao").distinct().count() == len(wanted)
+    with pytest.raises(RuntimeError, match="another job"):
+        star.load_star(warehouse, Period.year(2025), datetime(2026, 1, 1))
 
 
 def test_member_activity_across_a_compaction(warehouse, awkward_dir, feed, monkeypatch):
