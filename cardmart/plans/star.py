@@ -35,23 +35,25 @@ def load_star(warehouse: Warehouse, period: Period, run_time: datetime, locale:
     """
     spark, pending = warehouse.spark, warehouse.read(s.TRANSACTIONS)
     warehouse.create_tables()
-    if covered := _last_run(warehouse):
+    run_no, covered = _last_run(warehouse)
+    if covered:
         pending = pending.where(F.col(c.TRANSACTION_ID) > covered[c.TRANSACTION_ID])
-    run_no = covered.get("run_no", 0) + 1
 
     def load_master_data() -> dict[str, int]:
         loads = dimensions.master_loads(warehouse, period, run_time, locale)
         last_id, *_ = run_together(spark, partial(highest, pending, c.TRANSACTION_ID), *loads)
         keys = run_together(spark, *[partial(warehouse.last_number, table) for table in GATING_DIMENSIONS])
-        run = dict(zip(s.STAR_RUNS.columns, (run_no, max(last_id, covered.get(c.TRANSACTION_ID, 0)), *keys)))
-        warehouse.record(s.STAR_RUNS, [run])
-        return run
+        reached = {table.surrogate: key for table, key in zip(GATING_DIMENSIONS, keys)}
+        return {c.TRANSACTION_ID: max(last_id, covered.get(c.TRANSACTION_ID, 0)), **reached}
 
     with scratch_scope(spark):
-        *_, run = run_together(spark, *dimensions.transaction_loads(warehouse, pending, run_time), load_master_data)
-        if covered and any(run[table.surrogate] > covered[table.surrogate] for table in GATING_DIMENSIONS):
+        *_, reached = run_together(spark, *dimensions.transaction_loads(warehouse, pending, run_time), load_master_data)
+        if reached == covered:
+            return
+        if covered:
             pending = pending.unionByName(_admitted_since(warehouse, covered))
-        append_facts(warehouse, pending, run_time, Step(JOB, run_no))
+        warehouse.record(s.STAR_RUNS, [{"run_no": run_no + 1, **reached}])
+        append_facts(warehouse, pending, run_time, Step(JOB, run_no + 1))
 
 
 def append_facts(warehouse: Warehouse, transactions: DataFrame, run_time: datetime, step: Step) -> None:
@@ -84,15 +86,16 @@ def described_facts(warehouse: Warehouse) -> DataFrame:
     return rows
 
 
-def _last_run(warehouse: Warehouse) -> dict[str, int]:
-    """What the last run that stored its facts covered; empty before the first."""
+def _last_run(warehouse: Warehouse) -> tuple[int, dict[str, int]]:
+    """The number of the last run that stored its facts, and what it covered."""
     run_no = warehouse.last_step(s.FACTS, JOB)
     if run_no < 0:
         if warehouse.last_number(s.FACTS):
             raise RuntimeError(f"{s.FACTS.name} has facts from another job, which a batch load would double")
-        return {}
+        return 0, {}
     # A run may have been attempted several times. It was the last attempt that succeeded, and that covers most.
-    return max(warehouse.read(s.STAR_RUNS).where(F.col("run_no") == run_no).collect()).asDict()
+    attempts = warehouse.read(s.STAR_RUNS).where(F.col("run_no") == run_no).drop("run_no").collect()
+    return run_no, max(attempts).asDict()
 
 
 def _admitted_since(warehouse: Warehouse, covered: dict[str, int]) -> DataFrame:
