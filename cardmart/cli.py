@@ -49,6 +49,9 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
         options.run(Warehouse(spark, options.warehouse), options)
+    except (FileNotFoundError, staging.ConstraintViolation, staging.DeliveryConflict) as error:
+        logger.error("%s failed: %s", options.command, error)
+        return 1
     except Exception:
         logger.exception("%s failed", options.command)
         return 1

@@ -231,7 +231,8 @@ def _rehearsal(spark: SparkSession, data_dir: str, *feeds: s.Table) -> tuple[War
     """A fork of the staging tables, and the job that loads the deliveries of `feeds`, or of all, into it."""
     stored = Warehouse(spark, data_dir)
     targets = {s.RAW_MEMBERS: (s.BANDS, s.MEMBERS), s.RAW_BRANCHES: (s.BRANCHES,)}
-    warehouse = stored.fork([table for feed in feeds for table in targets[feed]] or s.STAGING_TABLES)
+    tables = [table for feed in feeds for table in targets[feed]] or s.STAGING_TABLES
+    warehouse = stored.fork(tables if stored.is_new(s.LEDGER) else [*tables, s.LEDGER])
     return warehouse, partial(staging.load_deliveries, warehouse, Feeds.raw(stored, *feeds), quarantine=True)
 
 

@@ -26,7 +26,7 @@ from cardmart.plans import validation
 from cardmart.plans.cleaning import Feeds
 from cardmart.plans.validation import ACCEPTED, REFUSED, Parents
 from cardmart.session import run_together
-from cardmart.sources.csv_feeds import CsvFormat, Extract, read_feed
+from cardmart.sources.csv_feeds import CsvFormat, Extract, last_modified, read_feed
 from cardmart.sources.scratch import scratch_scope
 from cardmart.sources.warehouse import Step, Warehouse, in_even_files
 
@@ -96,9 +96,7 @@ def extract_feeds(spark: SparkSession, paths: FeedPaths) -> dict[str, Extract]:
 
 def delivery_date(spark: SparkSession, paths: FeedPaths) -> date:
     """The day on which the newest file was written. Unlike today's date, it is the same for a repeated run."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", "true")
-    files = reader.load([paths.members, paths.branches, paths.transactions])
-    return files.agg(F.max(F.to_date("modificationTime"))).first()[0] or date.today()
+    return max(last_modified(spark, path) for path in (paths.members, paths.branches, paths.transactions))
 
 
 def load_csv_delivery(
@@ -132,6 +130,7 @@ def load_deliveries(warehouse: Warehouse, raw: Feeds, quarantine: bool = False)
     warehouse.create_tables()
     with scratch_scope(warehouse.spark):
         load = prepare_load(warehouse, raw)
+        _require_same_staged_rows(warehouse, load)
         if not quarantine:
             _require_no_rejects(load)
         store_parents(warehouse, load.parents)
@@ -160,6 +159,8 @@ def prepare_load(warehouse: Warehouse, raw: Feeds) -> PreparedLoad:
 
 
 def store_parents(warehouse: Warehouse, parents: Parents) -> None:
+    """Store the judged branches, and alongside them the bands and then the members."""
+
     def store_in_order(*tables: s.Table) -> None:
         for table in tables:
             if table in parents:
@@ -260,6 +261,16 @@ def _account_for(feed: str, judged: DataFrame, fingerprints: dict[tuple[date, st
     return entries
 
 
+def _require_same_staged_rows(warehouse: Warehouse, load: PreparedLoad) -> None:
+    """A delivery that is staged but not in the ledger is taken for a stopped run of this load; check that it is."""
+    staged_days = warehouse.deliveries(s.TRANSACTIONS)
+    for entry in load.entries:
+        if entry.feed == s.TRANSACTION_FEED and entry.dat_lote in staged_days:
+            staged = warehouse.read(s.TRANSACTIONS).where(F.col(c.DELIVERY) == entry.dat_lote).count()
+            if staged != entry.rows_loaded:
+                raise DeliveryConflict(f"{staged} transactions of {entry.dat_lote} are staged, not {entry.rows_loaded}")
+
+
 def _require_no_rejects(load: PreparedLoad) -> None:
     faulty = [entry for entry in load.entries if entry.rows_rejected]
     rejected = [f"{entry.rows_rejected} in {entry.feed} of {entry.dat_lote}" for entry in faulty]

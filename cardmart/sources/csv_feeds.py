@@ -12,10 +12,10 @@ import logging
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import date
 from functools import partial, reduce
 from urllib.parse import unquote
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,18 +79,23 @@ def read_feed(
     return Extract(rows.select(FILE, *([LINE] if ordered else []), *columns), set_aside, malformed)
 
 
+def last_modified(spark: SparkSession, path: str) -> date:
+    """The day on which the newest file at `path` was written."""
+    return _listing(spark, path).agg(F.max(F.to_date("modificationTime"))).first()[0] or date.min
+
+
+def _listing(spark: SparkSession, path: str) -> DataFrame:
+    """One row per file at `path`. No file is opened unless its `content` is asked for."""
+    if matches := [escape_glob(match) for match in Files(spark).glob(str(path))]:
+        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(matches)
+        if files.inputFiles():
+            return files
+    raise FileNotFoundError(f"no feed file at {path}")
+
+
 def _files_by_header(spark: SparkSession, path: str, encoding: str) -> dict[str, list[str]]:
     """Only the first line of each file is fetched, which is far cheaper than a scan that finds it."""
-    try:
-        uris = spark.read.option("recursiveFileLookup", "true").text(str(path)).inputFiles()
-    except AnalysisException as error:
-        if error.getCondition() != "PATH_NOT_FOUND":
-            raise
-        uris = []
-    if not uris:
-        raise FileNotFoundError(f"no feed file at {path}")
-
-    files, system = sorted(map(unquote, uris)), Files(spark)
+    files, system = sorted(map(unquote, _listing(spark, path).inputFiles())), Files(spark)
     headers = run_together(spark, *[partial(system.first_line, file, encoding) for file in files])
     groups = defaultdict(list)
     for file, header in zip(files, headers):

@@ -25,12 +25,15 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def glob(self, pattern: str) -> list[str]:
+        """The files and folders that match a pattern."""
+        system, location = self._locate(pattern)
+        return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+
     def find(self, folder: str, pattern: str) -> list[str]:
-        """The paths below `folder` that match a glob, relative to `folder`."""
-        system, location = self._locate(f"{escape_glob(folder)}/{pattern}")
+        """The paths below `folder` that match a pattern, relative to `folder`."""
         depth = pattern.count("/") + 1
-        found = [status.getPath().toString() for status in system.globStatus(location) or ()]
-        return sorted("/".join(path.split("/")[-depth:]) for path in found)
+        return ["/".join(path.split("/")[-depth:]) for path in self.glob(f"{escape_glob(folder)}/{pattern}")]
 
     def first_line(self, path: str, encoding: str = "UTF-8") -> str | None:
         """The first line that isn't empty, without reading the rest of the file."""

@@ -174,7 +174,7 @@ class Warehouse:
 
     def deliveries(self, table: Table) -> set[date]:
         """The deliveries that have rows in a table partitioned by delivery. This looks at folders only."""
-        current = self._current(table)
+        current = set(self._current(table))
         partitions = self._files.find(self._folder(table), f"load=*/{DELIVERY}=????-??-??")
         days = {date.fromisoformat(path.rpartition("=")[2]) for path in partitions if _Load.of(path) in current}
         origin = self._origin(table)

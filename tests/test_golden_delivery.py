@@ -3,16 +3,19 @@
 from __future__ import annotations
 
 import logging
+import os
 from datetime import date, datetime
 from decimal import Decimal as D
 
 import pytest
+from pyspark.sql import functions as F
 
 from cardmart import cli
 from cardmart import schema as s
 from cardmart.periods import Period
 from cardmart.plans import build, flat, replay, reports, staging, star
 from cardmart.quality.integrity import constraint_report
+from cardmart.sources.database import embedded_database, import_table
 from cardmart.sources.warehouse import Warehouse
 from tests import golden
 from tests.support import assert_same_rows, tuples
@@ -135,6 +138,28 @@ def test_sql_and_queries_run_on_the_warehouse(built, capsys):
     assert "GRAMADO" in capsys.readouterr().out
 
 
+def test_maintenance_commands_leave_the_reports_as_they_are(spark, built, warehouse, tmp_path):
+    commands = ["star", "flat", "compact fct_transacoes", f"report monthly_volume --output {tmp_path}/out"]
+    assert [cli.main([*command.split(), "--warehouse", warehouse.root]) for command in commands] == [0] * 4
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), built.read(reports.MONTHLY_VOLUME))
+
+
+def test_the_export_command_needs_a_database(spark, built, monkeypatch):
+    command = ["export", "--warehouse", built.root, "flat_associados"]
+    assert cli.main(command) == 1
+    with embedded_database(spark) as database:
+        monkeypatch.setenv("DB_URL", database.url)
+        assert cli.main(command) == 0
+        assert_same_rows(import_table(spark, s.FLAT, database), built.published(s.FLAT))
+
+
+def test_a_delivery_is_dated_by_its_newest_file(spark, tmp_path):
+    paths = golden.first_delivery(tmp_path)
+    for path, day in ((paths.members, 3), (paths.branches, 9), (paths.transactions, 5)):
+        os.utime(path, (0, datetime(2026, 1, day, 12).timestamp()))
+    assert staging.delivery_date(spark, paths) == date(2026, 1, 9)
+
+
 def test_a_missing_file_fails_the_run(tmp_path, spark):
     paths = golden.first_delivery(tmp_path)
     options = feed_options(staging.FeedPaths(paths.members, f"{tmp_path}/absent.csv", paths.transactions))
@@ -157,6 +182,13 @@ def test_other_rows_under_a_loaded_date_are_refused(warehouse, tmp_path):
         staging.load_csv_delivery(warehouse, golden.later_delivery(tmp_path, members="e5;Eva;;;"), golden.DAY)
 
 
+def test_a_partly_staged_delivery_is_not_taken_for_complete(warehouse, tmp_path):
+    warehouse.append(s.TRANSACTIONS, warehouse.read(s.TRANSACTIONS).limit(1).withColumn("dat_lote", F.lit(NEXT_DAY)))
+    paths = golden.later_delivery(tmp_path, transactions="a1;101;1;10;5001;01/10/2025 00:00:00;1;DEBITO;x\n" * 2)
+    with pytest.raises(staging.DeliveryConflict):
+        staging.load_csv_delivery(warehouse, paths, NEXT_DAY)
+
+
 @pytest.mark.parametrize(
     "lines",
     [

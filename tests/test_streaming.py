@@ -12,6 +12,7 @@ import pyarrow.compute as pc
 import pyarrow.parquet as pq
 import pytest
 
+from cardmart import cli
 from cardmart import schema as s
 from cardmart.periods import Period
 from cardmart.plans import star
@@ -136,6 +137,12 @@ def test_bursts_on_sample_data(spark, sample_dir):
     assert_same_rows(queries.stream_card_bursts(spark, sample_dir), brute_force_bursts(rows))
 
 
+def test_the_stream_command(warehouse, awkward_dir):
+    arrivals = f"{awkward_dir}/stg_transacoes.parquet"
+    assert cli.main(["stream", "volume", "--warehouse", warehouse.root, "--arrivals", arrivals]) == 0
+    assert_same_rows(warehouse.published(MONTHLY_VOLUME), expected(awkward_dir, "monthly_volume"))
+
+
 def test_a_wrong_folder_is_an_error(warehouse, tmp_path):
     with pytest.raises(FileNotFoundError):
         summaries.track_card_accounts(warehouse, Arrivals(str(tmp_path / "absent")))
