@@ -26,9 +26,9 @@ def whole_number(text: Column) -> Column:
     exact = text.try_cast("decimal(38,19)")
     return (
         F.when(text.rlike(PLAIN_INTEGER), text.try_cast("bigint"))
-        .when(~text.rlike(NUMBER) | text.rlike(TOO_PRECISE), None)
+        .when(~text.rlike(f"^(?!{TOO_PRECISE}){NUMBER}"), None)
         .when(~text.rlike(NOT_ZERO), 0)
-        .when(_size(text).between(1, 1e19) & (exact % 1 == 0), exact.try_cast("bigint"))
+        .when((_roughly(text).try_cast("bigint") != 0) & (exact % 1 == 0), exact.try_cast("bigint"))
     )
 
 
@@ -36,7 +36,7 @@ def amount(text: Column) -> Column:
     """Money from '1.234,56', to the cent, halves away from zero. Every dot separates thousands."""
     number = F.replace(F.replace(text, F.lit("."), F.lit("")), F.lit(","), F.lit("."))
     money = number.try_cast("decimal(15,2)")
-    size = _size(number)
+    size = F.abs(_roughly(number))
     return (
         F.when(number.rlike(PLAIN_DECIMAL), money)
         .when(~number.rlike(NUMBER), None)
@@ -56,9 +56,9 @@ def day_first_timestamp(text: Column) -> Column:
     return _rewritten(text, pattern, "$3-$2-$1 $4").try_cast("timestamp_ntz")
 
 
-def _size(number: Column) -> Column:
+def _roughly(number: Column) -> Column:
     """Checked before a cast to decimal, which would spell out every zero of an extreme exponent."""
-    return F.abs(number.try_cast("double"))
+    return number.try_cast("double")
 
 
 def _rewritten(text: Column, pattern: str, replacement: str) -> Column:

@@ -14,6 +14,7 @@ from cardmart.functions.calendar import month_of
 from cardmart.functions.measures import MONEY_TOTAL, or_zero, total
 from cardmart.operators.joins import lookup
 from cardmart.periods import Period
+from cardmart.plans.validation import TRANSACTION_KEYS
 
 LOGGED_ATTRIBUTES = {"name": c.MEMBER_NAME, "join_date": c.JOIN_DATE, "band": c.BAND}
 # The buckets that deliveries are compared in. Amounts go by their sign and number of whole digits.
@@ -46,7 +47,7 @@ def repeated_transactions(stored: DataFrame, delivered: DataFrame, deliveries: S
     """Transactions whose nine values occur more than once among the stored and the cleaned delivered rows.
 
     Transactions have no key, so a repeat may be a double delivery or a second purchase. Nothing is removed.
-    `deliveries` lists the dates that occur in `delivered`.
+    Delivered rows without member, branch or time don't count. `deliveries` lists the dates in `delivered`.
     """
     pool = stored.select(*c.TRANSACTION_VALUES, c.TRANSACTION_ID).unionByName(
         delivered.select(*c.TRANSACTION_VALUES, c.DELIVERY), allowMissingColumns=True
@@ -57,7 +58,9 @@ def repeated_transactions(stored: DataFrame, delivered: DataFrame, deliveries: S
         _distinct_deliveries(deliveries).alias("delivery_count"),
         F.min(c.TRANSACTION_ID).alias("first_id"),
     )
-    return counts.where("stored_count + feed_count > 1")
+    # Tested on the groups, since a filter on the delivered rows would make Spark parse their keys twice.
+    attributable = " AND ".join(f"{name} IS NOT NULL" for name in TRANSACTION_KEYS)
+    return counts.where(f"stored_count + IF({attributable}, feed_count, 0) > 1")
 
 
 def restated_months(

@@ -66,8 +66,7 @@ def member_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
 def repeated_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions that occur more than once in staging, in the deliveries or across both."""
     stored, raw = read_tables(spark, data_dir, s.TRANSACTIONS, s.RAW_TRANSACTIONS)
-    delivered = clean_values(raw).dropna(subset=validation.TRANSACTION_KEYS)
-    return changes.repeated_transactions(stored, delivered, Feeds(transactions=raw).deliveries())
+    return changes.repeated_transactions(stored, clean_values(raw), Feeds(transactions=raw).deliveries())
 
 
 def delivery_drift(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,7 +7,10 @@ import re
 import pytest
 
 from cardmart.catalog import all_queries
-from tests.support import plan_of
+from cardmart.plans.validation import REFUSED, judge_transactions
+from cardmart.schema import RAW_TRANSACTIONS
+from cardmart.sources.warehouse import Warehouse
+from tests.support import plan_of, session_settings
 
 # The JVM leaves larger methods uncompiled, which makes them many times slower.
 JIT_LIMIT = 8000
@@ -25,6 +28,15 @@ def test_cleaning_is_one_compiled_pass(spark, sample_dir, capsys):
     assert 1000 < int(method_size) < JIT_LIMIT
 
 
+def test_stages_that_clean_and_do_more_are_compiled_too(spark, sample_dir, capsys):
+    stored = Warehouse(spark, sample_dir)
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        judge_transactions(stored, stored.read(RAW_TRANSACTIONS), {}).where(REFUSED).explain("codegen")
+        all_queries()["repeated_transactions"](spark, sample_dir).explain("codegen")
+    sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
+    assert 1000 < max(map(int, sizes)) < JIT_LIMIT
+
+
 @pytest.mark.parametrize("name", ["weekday_hour_profile", "volume_rollup", "fact_reconciliation"])
 def test_salted_joins_still_prune_columns(spark, sample_dir, as_if_large, name):
     plan = plan_of(all_queries()[name](spark, sample_dir))
