@@ -42,16 +42,21 @@ def activity_snapshots(
     summaries = flat.as_summaries(transactions.where(activity_behind(snapshots, months).covers(c.MOMENT)))
     monthly = summaries.groupBy(c.MEMBER, *c.BRANCH, month_of(c.LAST_MOMENT).alias(c.MONTH)).agg(*flat.combined())
     seen_from = F.array([F.add_months(c.MONTH, later) for later in range(1, months + 1)])
-    # Partitioned by member before the rows multiply, the aggregations that follow need no shuffle of their own.
+    # Partitioned by member before the rows multiply, nothing that follows has to shuffle them again.
     contributions = (
         monthly.repartition(c.MEMBER)
         .withColumn(AS_OF, F.explode(seen_from))
         .where(F.array_contains(snapshots.months(), F.col(AS_OF)))
     )
-    activity = flat.combine_with_principal_branch(contributions, branches, ACTIVITY_HISTORY.key)
-    grid = members.select(F.explode(snapshots.months()).alias(AS_OF), c.MEMBER)
-    return grid.join(activity, list(ACTIVITY_HISTORY.key), "left").select(
-        *ACTIVITY_HISTORY.key, *flat.PRINCIPAL_BRANCH[:2], *flat.indicators(months)
+    activity = flat.combine_with_principal_branch(contributions, branches, [c.MEMBER, AS_OF])
+    snapshot = F.struct(AS_OF, F.struct(*activity.drop(c.MEMBER, AS_OF).columns))
+    histories = activity.groupBy(c.MEMBER).agg(F.map_from_entries(F.collect_list(snapshot)).alias("by_month"))
+    return (
+        members.join(histories, c.MEMBER, "left")
+        .withColumn(AS_OF, F.explode(snapshots.months()))
+        .withColumn("snapshot", F.try_element_at("by_month", AS_OF))
+        .select(*ACTIVITY_HISTORY.key, "snapshot.*")
+        .select(*ACTIVITY_HISTORY.key, *flat.PRINCIPAL_BRANCH[:2], *flat.indicators(months))
     )
 
 

@@ -6,11 +6,10 @@ from pathlib import Path
 
 import pytest
 
-from cardmart.operators import skew
 from cardmart.session import build_session
 from cardmart.sources.warehouse import Warehouse
 from tests import awkward
-from tests.support import session_settings
+from tests.support import DAYLIGHT_SAVING, large_data_paths, session_settings
 
 
 @pytest.fixture(scope="session")
@@ -28,10 +27,12 @@ def spark(tmp_path_factory):
     return session
 
 
-@pytest.fixture(autouse=True)
-def no_real_database(monkeypatch):
-    for name in ("DB_URL", "DB_HOST"):
-        monkeypatch.delenv(name, raising=False)
+@pytest.fixture(scope="session", autouse=True)
+def no_real_database():
+    with pytest.MonkeyPatch.context() as patch:
+        for name in ("DB_URL", "DB_HOST"):
+            patch.delenv(name, raising=False)
+        yield
 
 
 @pytest.fixture(scope="session")
@@ -50,19 +51,14 @@ def awkward_dir(tmp_path_factory) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Make small tables take the paths of huge ones: no broadcasts, no merged partitions, hot keys early."""
-    monkeypatch.setattr(skew, "HOT_KEY_ROWS", 12)
-    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with session_settings(spark, settings):
+def as_if_large(spark):
+    with large_data_paths(spark):
         yield
 
 
 @pytest.fixture
 def daylight_saving(spark):
-    """A session time zone in which 2025-03-09 02:30 doesn't exist and 2025-11-02 01:30 happens twice."""
-    with session_settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+    with session_settings(spark, DAYLIGHT_SAVING):
         yield
 
 

@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import io
 from collections import Counter
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 from decimal import Decimal
@@ -14,9 +15,11 @@ from pathlib import Path
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from cardmart import schema as s
+from cardmart.operators import skew
 from cardmart.plain_sql import plain_sql
 
 INPUT_TABLES = (*s.FEEDS.values(), *s.STAGING_TABLES)
@@ -27,6 +30,8 @@ ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
     "decimal(15,2)": pa.decimal128(15, 2),
 }
+# A time zone in which 2025-03-09 02:30 doesn't exist and 2025-11-02 01:30 happens twice.
+DAYLIGHT_SAVING = {"spark.sql.session.timeZone": "America/New_York"}
 
 _ids = count(1)
 
@@ -111,5 +116,25 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
             spark.conf.set(name, value)
 
 
+@contextmanager
+def large_data_paths(spark: SparkSession) -> Iterator[None]:
+    """Make small tables take the paths of huge ones: no broadcasts, no merged partitions, hot keys early."""
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with pytest.MonkeyPatch.context() as patch, session_settings(spark, settings):
+        patch.setattr(skew, "HOT_KEY_ROWS", 12)
+        patch.setattr(skew, "PROBE_FRACTION", 1.0)
+        yield
+
+
+def run_selected_queries(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
+    """Call `run` with the `name` of every selected test that uses the requesting fixture, several at a time.
+
+    On small data a query mostly waits for Spark to plan its jobs, so running them together saves minutes.
+    """
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+    with ThreadPoolExecutor(4) as pool:
+        return {name: pool.submit(run, name) for name in (test.callspec.params["name"] for test in tests)}
+
+
 def _ddl(table: s.Table) -> str:
     return table.ddl if table in s.FEEDS.values() else ", ".join(f"{f.name} {f.type}" for f in table.fields)

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 import pyarrow as pa
 import pytest
 
 from cardmart import schema as s
 from cardmart.catalog import all_queries
 from cardmart.plain_sql import statements
-from tests.support import assert_same_table, duck, expected, tuples
+from tests.support import (
+    DAYLIGHT_SAVING,
+    assert_same_table,
+    duck,
+    expected,
+    large_data_paths,
+    run_selected_queries,
+    session_settings,
+    tuples,
+)
 
 # Queries whose statement has another name.
 STATEMENTS = {
@@ -23,14 +34,25 @@ STATEMENTS = {
 STATED = [name for name in all_queries() if STATEMENTS.get(name, name) in statements()]
 
 
+@pytest.fixture(scope="module")
+def sample_checks(request, spark, sample_dir):
+    return run_selected_queries(request, partial(check, spark, sample_dir))
+
+
+@pytest.fixture(scope="module")
+def awkward_checks(request, spark, awkward_dir):
+    with large_data_paths(spark), session_settings(spark, DAYLIGHT_SAVING):
+        return run_selected_queries(request, partial(check, spark, awkward_dir))
+
+
 @pytest.mark.parametrize("name", STATED)
-def test_on_sample_data(spark, sample_dir, name):
-    assert check(spark, sample_dir, name).num_rows > 0
+def test_on_sample_data(sample_checks, name):
+    assert sample_checks[name].result().num_rows > 0
 
 
 @pytest.mark.parametrize("name", STATED)
-def test_on_awkward_data_as_if_large(spark, awkward_dir, as_if_large, daylight_saving, name):
-    assert check(spark, awkward_dir, name).num_rows > 0
+def test_on_awkward_data_as_if_large(awkward_checks, name):
+    assert awkward_checks[name].result().num_rows > 0
 
 
 def check(spark, data_dir: str, name: str) -> pa.Table:

@@ -5,17 +5,18 @@ from __future__ import annotations
 import pytest
 
 from cardmart.catalog import all_queries
-from tests.support import write_dataset
+from tests.support import run_selected_queries, write_dataset
 
 # What is there whatever the data holds.
 FIXED_ROWS = {"dim_calendar": 365, "dim_payment_mode": 2, "staging_integrity": 38}
 
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory) -> str:
-    return write_dataset(tmp_path_factory.mktemp("empty"), {})
+def results_on_nothing(request, spark, tmp_path_factory):
+    empty_dir = write_dataset(tmp_path_factory.mktemp("empty"), {})
+    return run_selected_queries(request, lambda name: all_queries()[name](spark, empty_dir).toArrow())
 
 
 @pytest.mark.parametrize("name", all_queries())
-def test_empty_tables(spark, empty_dir, name):
-    assert all_queries()[name](spark, empty_dir).toArrow().num_rows == FIXED_ROWS.get(name, 0)
+def test_empty_tables(results_on_nothing, name):
+    assert results_on_nothing[name].result().num_rows == FIXED_ROWS.get(name, 0)
