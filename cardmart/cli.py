@@ -7,6 +7,7 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame
 
@@ -39,6 +40,13 @@ STREAMS = {
     "accounts": (summaries.track_card_accounts, ()),
     "bursts": (bursts.detect_bursts, ()),
 }
+# What the summary streams keep, and how to read it without outdated versions.
+STREAMED_TABLES = {
+    summaries.MEMBER_INDICATORS: partial(summaries.current_rows, table=summaries.MEMBER_INDICATORS),
+    summaries.CARD_ACCOUNTS: partial(summaries.current_rows, table=summaries.CARD_ACCOUNTS),
+    reports.MONTHLY_VOLUME: partial(Warehouse.published, table=reports.MONTHLY_VOLUME),
+    bursts.CARD_BURSTS: bursts.current_bursts,
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
@@ -137,6 +145,9 @@ def run_stream(warehouse: Warehouse, options: Options) -> None:
 def run_sql(warehouse: Warehouse, options: Options) -> None:
     """Run a Spark SQL query over the warehouse tables."""
     warehouse.register_views()
+    for table, current in STREAMED_TABLES.items():
+        if not warehouse.is_new(table):
+            current(warehouse).createOrReplaceTempView(table.name)
     _emit(warehouse.spark.sql(options.statement), options)
 
 

@@ -91,15 +91,18 @@ def merge_dimension(
 
 
 def load_calendar(warehouse: Warehouse, days: DataFrame, locale: str = "en") -> None:
+    """Insert the `days` that the calendar lacks."""
     merge_dimension(warehouse, s.DIM_CALENDAR, calendar_rows(days, locale))
 
 
 def load_members(warehouse: Warehouse, run_time: datetime) -> None:
+    """Merge in all staged members with their band's text, so that a renamed band reaches each of them."""
     members = with_band_text(warehouse.published(s.MEMBERS), warehouse.read(s.BANDS))
     merge_dimension(warehouse, s.DIM_MEMBER, stamped(members, run_time), update=members.columns)
 
 
 def load_branches(warehouse: Warehouse, run_time: datetime) -> None:
+    """Merge in all staged branches."""
     branches = warehouse.published(s.BRANCHES)
     merge_dimension(warehouse, s.DIM_BRANCH, stamped(branches, run_time), update=branches.columns)
 
@@ -112,6 +115,7 @@ def load_cards(warehouse: Warehouse, transactions: DataFrame, run_time: datetime
 
 
 def load_cities(warehouse: Warehouse, transactions: DataFrame) -> None:
+    """Insert the unseen cities of `transactions`. The empty text is a city, but null isn't."""
     merge_dimension(warehouse, s.DIM_CITY, transactions.select(c.CITY).dropna().distinct())
 
 

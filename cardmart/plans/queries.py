@@ -54,7 +54,7 @@ def derive_income_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_income_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The income band table after all deliveries."""
     warehouse = Warehouse(spark, data_dir).fork([s.BANDS])
-    staging.store_parent(warehouse, s.BANDS, materialize(validation.judge_bands(clean_members(spark, data_dir))))
+    staging.store_parent(warehouse, s.BANDS, materialize(validation.assess_bands(clean_members(spark, data_dir))))
     return warehouse.published(s.BANDS)
 
 
@@ -237,12 +237,12 @@ def _rehearsal(spark: SparkSession, data_dir: str, *feeds: s.Table) -> tuple[War
 
 
 def _quarantined(spark: SparkSession, data_dir: str) -> tuple[Warehouse, validation.Parents]:
-    """A fork of the parent tables that holds the refused transactions, and the judged parents."""
+    """A fork of the parent tables that holds the refused transactions, and the assessed parents."""
     stored = Warehouse(spark, data_dir)
     warehouse, raw = stored.fork([s.BANDS, s.BRANCHES, s.MEMBERS]), Feeds.raw(stored)
-    parents = validation.judge_parents(warehouse, raw)
-    judged = validation.judge_transactions(warehouse, raw.transactions, parents)
-    staging.quarantine_transactions(warehouse, staging.with_row_numbers(judged.where(validation.REFUSED)))
+    parents = validation.assess_parents(warehouse, raw)
+    assessed = validation.assess_transactions(warehouse, raw.transactions, parents)
+    staging.quarantine_transactions(warehouse, staging.with_row_numbers(assessed.where(validation.REFUSED)))
     return warehouse, parents
 
 

@@ -1 +1 @@
-SELECT dat_lote, raw.* EXCLUDE (dat_lote), reasons FROM judged_transactions WHERE reasons <> ''
+SELECT dat_lote, raw.* EXCLUDE (dat_lote), reasons FROM assessed_transactions WHERE reasons <> ''

@@ -1,6 +1,6 @@
 """Loading deliveries into the staging tables.
 
-A load judges everything before it writes anything. It then stores parents before children, and enters the
+A load assesses everything before it writes anything. It then stores parents before children, and enters the
 delivery in the ledger last. Every step can be repeated without effect, so a load that stopped is finished
 by submitting it again, and a delivery in the ledger is skipped.
 """
@@ -61,6 +61,10 @@ class Fingerprint(NamedTuple):
     checksum: Decimal
 
 
+# By delivery date and feed name.
+Fingerprints = dict[tuple[date, str], Fingerprint]
+
+
 class LedgerEntry(NamedTuple):
     """What became of the rows of one feed of one delivery."""
 
@@ -77,7 +81,7 @@ class LedgerEntry(NamedTuple):
 
 @dataclass(frozen=True)
 class PreparedLoad:
-    """Deliveries that are judged but not yet written."""
+    """Deliveries that are assessed but not yet written."""
 
     parents: Parents
     transactions: DataFrame | None
@@ -142,24 +146,24 @@ def load_deliveries(warehouse: Warehouse, raw: Feeds, quarantine: bool = False)
 
 
 def prepare_load(warehouse: Warehouse, raw: Feeds) -> PreparedLoad:
-    """Judge the deliveries that aren't in the ledger, and log what was found."""
+    """Assess the deliveries that aren't in the ledger, and log what was found."""
     fingerprints = _unloaded(warehouse, raw)
     days = {name: [day for day, feed in fingerprints if feed == name] for name in s.FEEDS}
     pending = Feeds.named(
         {name: rows.where(F.col(c.DELIVERY).isin(days[name])) for name, rows in raw.items() if days[name]}
     )
 
-    parents = validation.judge_parents(warehouse, pending)
+    parents = validation.assess_parents(warehouse, pending)
     transactions = None
     if pending.transactions is not None:
-        transactions = with_row_numbers(validation.judge_transactions(warehouse, pending.transactions, parents))
-    judged = Feeds(parents.get(s.MEMBERS), parents.get(s.BRANCHES), transactions)
-    entries = run_together(warehouse.spark, *[partial(_account_for, *feed, fingerprints) for feed in judged.items()])
+        transactions = with_row_numbers(validation.assess_transactions(warehouse, pending.transactions, parents))
+    assessed = Feeds(parents.get(s.MEMBERS), parents.get(s.BRANCHES), transactions)
+    entries = run_together(warehouse.spark, *[partial(_account_for, *feed, fingerprints) for feed in assessed.items()])
     return PreparedLoad(parents, transactions, sorted(chain.from_iterable(entries)))
 
 
 def store_parents(warehouse: Warehouse, parents: Parents) -> None:
-    """Store the judged branches, and alongside them the bands and then the members."""
+    """Store the assessed branches, and alongside them the bands and then the members."""
 
     def store_in_order(*tables: s.Table) -> None:
         for table in tables:
@@ -169,7 +173,7 @@ def store_parents(warehouse: Warehouse, parents: Parents) -> None:
     run_together(warehouse.spark, partial(store_in_order, s.BANDS, s.MEMBERS), partial(store_in_order, s.BRANCHES))
 
 
-def store_parent(warehouse: Warehouse, table: s.Table, judged: DataFrame) -> None:
+def store_parent(warehouse: Warehouse, table: s.Table, assessed: DataFrame) -> None:
     """Upsert the accepted bands, branches or members, and quarantine the others.
 
     The latest delivery wins, also against a stored row. Within a delivery only a band can occur twice, and
@@ -178,7 +182,7 @@ def store_parent(warehouse: Warehouse, table: s.Table, judged: DataFrame) -> Non
     attributes = [name for name in table.columns if name not in table.key]
     newest = F.max(F.struct(F.col(c.DELIVERY).alias(c.LAST_DELIVERY), *attributes))
     incoming = (
-        judged.where(ACCEPTED)
+        assessed.where(ACCEPTED)
         .groupBy(*table.key)
         .agg(F.min(c.DELIVERY).alias(c.FIRST_DELIVERY), newest.alias("newest"))
         .select(*table.key, c.FIRST_DELIVERY, "newest.*")
@@ -187,16 +191,16 @@ def store_parent(warehouse: Warehouse, table: s.Table, judged: DataFrame) -> Non
     run_together(
         warehouse.spark,
         partial(warehouse.replace, table, merged),
-        partial(_append_new_deliveries, warehouse, QUARANTINES[table], judged.where(REFUSED)),
+        partial(_append_new_deliveries, warehouse, QUARANTINES[table], assessed.where(REFUSED)),
     )
 
 
-def with_row_numbers(judged: DataFrame) -> DataFrame:
-    """Materialize judged transactions and number them; their ids are derived from that number."""
-    return numbered(judged, ROW_NUMBER)
+def with_row_numbers(assessed: DataFrame) -> DataFrame:
+    """Materialize assessed transactions and number them; their ids are derived from that number."""
+    return numbered(assessed, ROW_NUMBER)
 
 
-def store_transactions(warehouse: Warehouse, judged: DataFrame, step: Step | None = None) -> None:
+def store_transactions(warehouse: Warehouse, assessed: DataFrame, step: Step | None = None) -> None:
     """Append the accepted ones of numbered transactions under new ids, and quarantine the others.
 
     Deliveries that a table already has are left out of it, unless the rows are only a part of their
@@ -204,14 +208,14 @@ def store_transactions(warehouse: Warehouse, judged: DataFrame, step: Step | Non
     """
     run_together(
         warehouse.spark,
-        partial(_append_with_ids, warehouse, s.TRANSACTIONS, c.TRANSACTION_ID, judged.where(ACCEPTED), step),
-        partial(quarantine_transactions, warehouse, judged, step),
+        partial(_append_with_ids, warehouse, s.TRANSACTIONS, c.TRANSACTION_ID, assessed.where(ACCEPTED), step),
+        partial(quarantine_transactions, warehouse, assessed, step),
     )
 
 
-def quarantine_transactions(warehouse: Warehouse, judged: DataFrame, step: Step | None = None) -> None:
+def quarantine_transactions(warehouse: Warehouse, assessed: DataFrame, step: Step | None = None) -> None:
     """Keep the original text and the reasons of the refused ones of numbered transactions."""
-    refused = judged.where(REFUSED).select(ROW_NUMBER, c.DELIVERY, "raw.*", c.REASONS)
+    refused = assessed.where(REFUSED).select(ROW_NUMBER, c.DELIVERY, "raw.*", c.REASONS)
     _append_with_ids(warehouse, s.REJECTED_TRANSACTIONS, s.QUARANTINE_ID, refused, step)
 
 
@@ -228,14 +232,14 @@ def _append_new_deliveries(warehouse: Warehouse, table: s.Table, rows: DataFrame
     warehouse.append(table, rows.where(~F.col(c.DELIVERY).isin(warehouse.deliveries(table))))
 
 
-def _unloaded(warehouse: Warehouse, raw: Feeds) -> dict[tuple[date, str], Fingerprint]:
+def _unloaded(warehouse: Warehouse, raw: Feeds) -> Fingerprints:
     """The submitted deliveries and feeds that the ledger lacks. There are at most three per calendar day."""
 
     def fingerprint(feed: s.Table, rows: DataFrame) -> DataFrame:
         row_hash = f"CAST(xxhash64({', '.join(feed.columns)}) AS decimal(28,0))"
         return rows.groupBy(c.DELIVERY).agg(F.expr("count(*) AS rows_read"), F.expr(f"sum({row_hash}) AS checksum"))
 
-    def collected(rows: DataFrame) -> dict[tuple[date, str], Fingerprint]:
+    def collected(rows: DataFrame) -> Fingerprints:
         return {(row[c.DELIVERY], row.feed): Fingerprint(row.rows_read, row.checksum) for row in rows.collect()}
 
     submitted, loaded = collected(raw.report(fingerprint)), collected(warehouse.read(s.LEDGER))
@@ -246,15 +250,15 @@ def _unloaded(warehouse: Warehouse, raw: Feeds) -> dict[tuple[date, str], Finger
     return submitted
 
 
-def _account_for(feed: str, judged: DataFrame, fingerprints: dict[tuple[date, str], Fingerprint]) -> list[LedgerEntry]:
+def _account_for(feed: str, assessed: DataFrame, fingerprints: Fingerprints) -> list[LedgerEntry]:
     """Count and log the outcomes and the nulls of one feed, per delivery."""
     table = s.FEEDS[feed]
     nulls = F.expr(f"struct({', '.join(f'count_if({name} IS NULL) AS {name}' for name in table.columns)})")
-    summaries = judged.groupBy(c.DELIVERY).agg(F.count("*"), F.struct(validation.outcome_counts(table)), nulls)
+    summaries = assessed.groupBy(c.DELIVERY).agg(F.count("*"), F.struct(validation.outcome_counts(table)), nulls)
     entries = []
-    for day, judged_count, outcomes, null_counts in sorted(summaries.collect()):
+    for day, assessed_count, outcomes, null_counts in sorted(summaries.collect()):
         rows_read, checksum = fingerprints[day, feed]
-        counts = {"rows_read": rows_read, "duplicates_removed": rows_read - judged_count, **outcomes.asDict()}
+        counts = {"rows_read": rows_read, "duplicates_removed": rows_read - assessed_count, **outcomes.asDict()}
         found = {name: count for name, count in null_counts.asDict().items() if count}
         logger.info("%s %s: %s, nulls %s", day, feed, counts, found)
         entries.append(LedgerEntry(day, feed, checksum=checksum, **counts))

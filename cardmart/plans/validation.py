@@ -1,9 +1,9 @@
 """Deciding which delivered rows may enter staging, without writing to it.
 
-Each `judge_` function adds `reasons`: the row's faults, separated by commas, and empty for a good row.
+Each `assess_` function adds `reasons`: the row's faults, separated by commas, and empty for a good row.
 
 A row may only refer to a parent that was known by its own delivery. Parents therefore carry the first
-delivery that brought them, and a backlog of deliveries is judged in one pass with the same outcome as one
+delivery that brought them, and a backlog of deliveries is assessed in one pass with the same outcome as one
 delivery after another.
 """
 
@@ -33,7 +33,7 @@ DROPPED = f"startswith({c.REASONS}, '{NULL_KEY}')"
 
 SINCE = "known_since"
 
-# The judged rows of bands, branches and members, under the tables that they are meant for.
+# The assessed rows of bands, branches and members, under the tables that they are meant for.
 Parents = Mapping[Table, DataFrame]
 
 
@@ -47,34 +47,36 @@ def known_keys(warehouse: Warehouse, table: Table, parents: Parents) -> DataFram
     return stored.union(accepted).groupBy(*table.key).agg(F.min(SINCE).alias(SINCE))
 
 
-def judge_bands(members: DataFrame) -> DataFrame:
-    """The income bands of cleaned members, judged."""
+def assess_bands(members: DataFrame) -> DataFrame:
+    """The income bands of cleaned members, assessed."""
     return income_bands(members).withColumn(c.REASONS, listed_reasons(_column_faults(*BANDS.fields)))
 
 
-def judge_branches(branches: DataFrame) -> DataFrame:
+def assess_branches(branches: DataFrame) -> DataFrame:
+    """Cleaned branches need all four values, within their lengths and ranges."""
     return branches.withColumn(c.REASONS, listed_reasons(_column_faults(*BRANCHES.fields)))
 
 
-def judge_members(members: DataFrame, known_bands: DataFrame) -> DataFrame:
+def assess_members(members: DataFrame, known_bands: DataFrame) -> DataFrame:
+    """Cleaned members need an id and a name that fit, and a band that is known if they have one."""
     faults = _column_faults(MEMBERS.field(c.MEMBER), MEMBERS.field(c.MEMBER_NAME))
     reasons = listed_reasons({**faults, "unknown_band": is_orphan(BANDS, SINCE)})
     return lookup(members, known_bands, BANDS.key, "left").select(*members.columns, reasons.alias(c.REASONS))
 
 
-def judge_parents(warehouse: Warehouse, raw: Feeds) -> Parents:
-    """Clean and judge the member and branch feeds, where `raw` has them, against what `warehouse` holds."""
+def assess_parents(warehouse: Warehouse, raw: Feeds) -> Parents:
+    """Clean and assess the member and branch feeds, where `raw` has them, against what `warehouse` holds."""
     parents = {}
 
-    def judge_member_feed() -> None:
+    def assess_member_feed() -> None:
         members = materialize(clean_members(raw.members))
-        parents[BANDS] = materialize(judge_bands(members))
-        parents[MEMBERS] = materialize(judge_members(members, known_keys(warehouse, BANDS, parents)))
+        parents[BANDS] = materialize(assess_bands(members))
+        parents[MEMBERS] = materialize(assess_members(members, known_keys(warehouse, BANDS, parents)))
 
-    def judge_branch_feed() -> None:
-        parents[BRANCHES] = materialize(judge_branches(clean_branches(raw.branches)))
+    def assess_branch_feed() -> None:
+        parents[BRANCHES] = materialize(assess_branches(clean_branches(raw.branches)))
 
-    jobs = [(raw.members, judge_member_feed), (raw.branches, judge_branch_feed)]
+    jobs = [(raw.members, assess_member_feed), (raw.branches, assess_branch_feed)]
     run_together(warehouse.spark, *[job for feed, job in jobs if feed is not None])
     return parents
 
@@ -88,8 +90,8 @@ def with_parent_dates(warehouse: Warehouse, transactions: DataFrame, parents: Pa
     return rows
 
 
-def judge_transactions(warehouse: Warehouse, raw: DataFrame, parents: Parents) -> DataFrame:
-    """Clean and judge raw transactions. Refused rows keep their original text in the struct `raw`."""
+def assess_transactions(warehouse: Warehouse, raw: DataFrame, parents: Parents) -> DataFrame:
+    """Clean and assess raw transactions. Refused rows keep their original text in the struct `raw`."""
     cleaned = clean_values(raw.withColumn("raw", F.struct(*c.TRANSACTION_VALUES)))
     faults = {
         NULL_KEY: F.expr(" OR ".join(f"{name} IS NULL" for name in TRANSACTION_KEYS)),
@@ -99,8 +101,8 @@ def judge_transactions(warehouse: Warehouse, raw: DataFrame, parents: Parents) -
         "unknown_member": is_orphan(MEMBERS, "member_since"),
         "unknown_branch": is_orphan(BRANCHES, "branch_since"),
     }
-    judged = with_parent_dates(warehouse, cleaned, parents).withColumn(c.REASONS, listed_reasons(faults))
-    return judged.selectExpr(c.DELIVERY, *c.TRANSACTION_VALUES, c.REASONS, f"IF({REFUSED}, raw, NULL) AS raw")
+    assessed = with_parent_dates(warehouse, cleaned, parents).withColumn(c.REASONS, listed_reasons(faults))
+    return assessed.selectExpr(c.DELIVERY, *c.TRANSACTION_VALUES, c.REASONS, f"IF({REFUSED}, raw, NULL) AS raw")
 
 
 def is_orphan(parent: Table, since: str) -> Column:
@@ -110,7 +112,7 @@ def is_orphan(parent: Table, since: str) -> Column:
 
 
 def outcome_counts(feed: Table) -> list[Column]:
-    """Aggregates of judged rows. Transactions with an invalid mode are counted besides their outcome."""
+    """Aggregates of assessed rows. Transactions with an invalid mode are counted besides their outcome."""
     conditions = {
         "rows_dropped": DROPPED,
         "rows_rejected": f"{REFUSED} AND NOT {DROPPED}",
@@ -120,10 +122,10 @@ def outcome_counts(feed: Table) -> list[Column]:
     return [F.expr(f"count_if({condition}) AS {name}") for name, condition in conditions.items()]
 
 
-def audit(raw: Feeds, judged: Feeds) -> DataFrame:
+def audit(raw: Feeds, assessed: Feeds) -> DataFrame:
     """Per delivery and feed, what became of the rows read. Each of them is counted exactly once."""
     read = raw.report(lambda _, rows: rows.groupBy(c.DELIVERY).agg(F.count("*").alias("rows_read")))
-    outcomes = judged.report(lambda feed, rows: rows.groupBy(c.DELIVERY).agg(*outcome_counts(feed)))
+    outcomes = assessed.report(lambda feed, rows: rows.groupBy(c.DELIVERY).agg(*outcome_counts(feed)))
     duplicates = F.expr("rows_read - rows_dropped - rows_rejected - rows_loaded")
     counts = read.join(outcomes, [c.DELIVERY, "feed"]).withColumn("duplicates_removed", duplicates)
     return counts.select(c.DELIVERY, "feed", *AUDIT_COUNTS)

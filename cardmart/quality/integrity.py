@@ -24,7 +24,7 @@ def constraint_report(warehouse: Warehouse, tables: Sequence[Table] = WAREHOUSE_
     reports = [
         check.select(F.lit(table.name).alias("table_name"), "column_names", "rule_name", "row_count")
         for table in tables
-        for check in _checks(warehouse, table)
+        for check in _violation_counts(warehouse, table)
     ]
     return reduce(DataFrame.union, reports)
 
@@ -51,7 +51,7 @@ def daily_coverage(transactions: DataFrame) -> DataFrame:
     return days.join(active, "day", "left").fillna(0, c.TRANSACTION_COUNT)
 
 
-def _checks(warehouse: Warehouse, table: Table) -> Iterator[DataFrame]:
+def _violation_counts(warehouse: Warehouse, table: Table) -> Iterator[DataFrame]:
     rows = warehouse.read(table)
 
     def summary(offenders: DataFrame, columns: Sequence[str], rule: str) -> DataFrame:

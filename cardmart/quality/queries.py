@@ -24,8 +24,8 @@ def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """What a load would do with every delivered row: remove it as a duplicate, drop, reject or load it."""
     stored = Warehouse(spark, data_dir)
     raw = Feeds.raw(stored)
-    parents = validation.judge_parents(stored, raw)
-    transactions = validation.judge_transactions(stored, raw.transactions, parents)
+    parents = validation.assess_parents(stored, raw)
+    transactions = validation.assess_transactions(stored, raw.transactions, parents)
     return validation.audit(raw, Feeds(parents[s.MEMBERS], parents[s.BRANCHES], transactions))
 
 
@@ -38,7 +38,7 @@ def check_foreign_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bands, members and branches that a delivery refers to before they exist."""
     stored = Warehouse(spark, data_dir)
     raw = Feeds.raw(stored)
-    return feeds.orphan_keys(stored, validation.judge_parents(stored, raw), clean_values(raw.transactions))
+    return feeds.orphan_keys(stored, validation.assess_parents(stored, raw), clean_values(raw.transactions))
 
 
 def check_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -59,7 +59,7 @@ def late_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def member_change_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The members that each delivery inserts or changes, with their old and new values."""
     stored = Warehouse(spark, data_dir)
-    parents = validation.judge_parents(stored, Feeds.raw(stored, s.RAW_MEMBERS))
+    parents = validation.assess_parents(stored, Feeds.raw(stored, s.RAW_MEMBERS))
     return changes.member_changes(stored.read(s.MEMBERS), parents[s.MEMBERS].where(ACCEPTED))
 
 
@@ -79,8 +79,8 @@ def monthly_volume_restatement(spark: SparkSession, data_dir: str, year: int = R
     """How the deliveries change the monthly volumes already reported for each cooperative."""
     stored, period = Warehouse(spark, data_dir), Period.year(year)
     raw = Feeds.raw(stored)
-    parents = validation.judge_parents(stored, raw)
-    judged = validation.judge_transactions(stored, raw.transactions, parents)
+    parents = validation.assess_parents(stored, raw)
+    assessed = validation.assess_transactions(stored, raw.transactions, parents)
 
     def keys_after_load(table: s.Table) -> DataFrame:
         old = stored.read(table).select(*table.key, F.lit(True).alias("was_stored"))
@@ -89,7 +89,7 @@ def monthly_volume_restatement(spark: SparkSession, data_dir: str, year: int = R
 
     return changes.restated_months(
         stored.read(s.TRANSACTIONS, period),
-        materialize(judged.drop("raw")).where(ACCEPTED),
+        materialize(assessed.drop("raw")).where(ACCEPTED),
         keys_after_load(s.MEMBERS),
         keys_after_load(s.BRANCHES),
         period,

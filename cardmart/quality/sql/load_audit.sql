@@ -11,7 +11,7 @@ WITH tally AS (
         CASE WHEN reasons = '' THEN 'loaded' WHEN contains(reasons, 'null_key') THEN 'dropped' END,
         CASE WHEN nom_modalidade IS NULL THEN 'invalid' END
     ])
-    FROM judged_transactions
+    FROM assessed_transactions
 )
 SELECT dat_lote, feed,
     count(*) FILTER (step = 'read') AS rows_read,

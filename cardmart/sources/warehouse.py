@@ -34,6 +34,8 @@ from cardmart.sources.scratch import scratch_path
 
 MONTH_PARTITION = "dat_mes"
 FULL, ADD = "full", "add"
+# Adaptive execution merges a partition's writers where they have little to do, and splits them where much.
+WRITERS_PER_PARTITION = 8
 
 
 class Step(NamedTuple):
@@ -70,7 +72,8 @@ def in_even_files(rows: DataFrame, table: Table) -> DataFrame:
     """Shuffle rows so that each of the table's partitions gets few files, and a large one many tasks."""
     if table.by_month_of:
         rows = rows.withColumn(MONTH_PARTITION, month_of(table.by_month_of))
-    return rows.hint("rebalance", *_partition_columns(table))
+    spread = rows.withColumn("_writer", F.expr(f"spark_partition_id() % {WRITERS_PER_PARTITION}"))
+    return spread.hint("rebalance", *_partition_columns(table), "_writer")
 
 
 def _partition_columns(table: Table) -> list[str]:

@@ -13,7 +13,7 @@ from cardmart import schema as s
 from cardmart.periods import Period
 from cardmart.plans import dimensions, staging, star
 from cardmart.plans.cleaning import Feeds
-from cardmart.plans.validation import judge_transactions
+from cardmart.plans.validation import assess_transactions
 from cardmart.session import run_together
 from cardmart.sources.warehouse import Warehouse
 from cardmart.streaming.arrivals import Arrivals, Batch
@@ -23,8 +23,8 @@ def stage_transactions(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQue
     """Clean arriving raw transactions, stage the good ones and quarantine the others. No row is too late."""
 
     def handle(batch: Batch) -> None:
-        judged = judge_transactions(warehouse, batch.rows, parents={})
-        staging.store_transactions(warehouse, staging.with_row_numbers(judged), batch.step)
+        assessed = assess_transactions(warehouse, batch.rows, parents={})
+        staging.store_transactions(warehouse, staging.with_row_numbers(assessed), batch.step)
 
     warehouse.declare(s.TRANSACTIONS)
     return arrivals.start(arrivals.read(warehouse.spark, s.RAW_TRANSACTIONS), warehouse, "stage_transactions", handle)

@@ -7,7 +7,7 @@ import re
 import pytest
 
 from cardmart.catalog import all_queries
-from cardmart.plans.validation import REFUSED, judge_transactions
+from cardmart.plans.validation import REFUSED, assess_transactions
 from cardmart.schema import RAW_TRANSACTIONS
 from cardmart.sources.warehouse import Warehouse
 from tests.support import plan_of, session_settings
@@ -31,7 +31,7 @@ def test_cleaning_is_one_compiled_pass(spark, sample_dir, capsys):
 def test_stages_that_clean_and_do_more_are_compiled_too(spark, sample_dir, capsys):
     stored = Warehouse(spark, sample_dir)
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        judge_transactions(stored, stored.read(RAW_TRANSACTIONS), {}).where(REFUSED).explain("codegen")
+        assess_transactions(stored, stored.read(RAW_TRANSACTIONS), {}).where(REFUSED).explain("codegen")
         all_queries()["repeated_transactions"](spark, sample_dir).explain("codegen")
     sizes = re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out)
     assert 1000 < max(map(int, sizes)) < JIT_LIMIT

@@ -137,10 +137,15 @@ def test_bursts_on_sample_data(spark, sample_dir):
     assert_same_rows(queries.stream_card_bursts(spark, sample_dir), brute_force_bursts(rows))
 
 
-def test_the_stream_command(warehouse, awkward_dir):
-    arrivals = f"{awkward_dir}/stg_transacoes.parquet"
-    assert cli.main(["stream", "volume", "--warehouse", warehouse.root, "--arrivals", arrivals]) == 0
-    assert_same_rows(warehouse.published(MONTHLY_VOLUME), expected(awkward_dir, "monthly_volume"))
+@pytest.mark.parametrize(
+    "job, view, statement",
+    [("volume", "monthly_volume", "monthly_volume"), ("accounts", "ind_cartoes", "newest_accounts")],
+)
+def test_streams_from_the_command_line(spark, warehouse, awkward_dir, tmp_path, job, view, statement):
+    arrivals = ["--arrivals", f"{awkward_dir}/stg_transacoes.parquet", "--files-per-batch", "2"]
+    assert cli.main(["stream", job, "--warehouse", warehouse.root, *arrivals]) == 0
+    assert cli.main(["sql", f"SELECT * FROM {view}", "--warehouse", warehouse.root, "--output", f"{tmp_path}/out"]) == 0
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/out"), expected(awkward_dir, statement))
 
 
 def test_a_wrong_folder_is_an_error(warehouse, tmp_path):
