@@ -25,6 +25,11 @@ class Files:
         system, location = self._locate(path)
         return system.exists(location)
 
+    def qualified(self, path: str) -> str:
+        """The absolute form of a path, with the scheme of its file system."""
+        system, location = self._locate(path)
+        return system.makeQualified(location).toString()
+
     def glob(self, pattern: str) -> list[str]:
         """The files and folders that match a pattern."""
         system, location = self._locate(pattern)
@@ -45,10 +50,14 @@ class Files:
             return next(filter(None, iter(reader.readLine, None)), None)
 
     def create(self, path: str, line: str) -> None:
-        """Write a new one-line file. An existing file is an error."""
+        """Write a new one-line file."""
+        self.write(path, f"{line}\n".encode())
+
+    def write(self, path: str, content: bytes) -> None:
+        """Write a new small file. An existing file is an error."""
         system, location = self._locate(path)
         with closing(system.create(location, False)) as stream:
-            stream.write(f"{line}\n".encode())
+            stream.write(content)
 
     def temporary_folder(self, parent: str, name: str) -> TemporaryFolder:
         system, location = self._locate(f"{parent}/{name}")

@@ -39,6 +39,11 @@ def scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{_current_folder(spark)}/{purpose}-{uuid4().hex}"
 
 
+def lasting_path(spark: SparkSession, purpose: str) -> str:
+    """An unused path that lasts until the application ends, also if it is taken inside a `scratch_scope`."""
+    return f"{_application_folder(spark)}/{purpose}-{uuid4().hex}"
+
+
 @contextmanager
 def scratch_scope(spark: SparkSession) -> Iterator[None]:
     """Free the scratch space taken inside the block as soon as the block ends."""
@@ -63,8 +68,10 @@ def materialize(rows: DataFrame) -> DataFrame:
 
 
 def _current_folder(spark: SparkSession) -> str:
-    if scope := _scope.get():
-        return scope
+    return _scope.get() or _application_folder(spark)
+
+
+def _application_folder(spark: SparkSession) -> str:
     application = spark.sparkContext.applicationId
     with _lock:
         if application not in _application_folders:
