@@ -42,9 +42,9 @@ class Layout(NamedTuple):
         return planes
 
     def from_planes(self, planes: np.ndarray) -> np.ndarray:
-        """The inverse of `to_planes`, except that bit planes give zeros up to a multiple of eight ids."""
+        """The inverse of `to_planes`, except that the bit planes of a short chunk may add a few zeros."""
         if self.plane_bits == 1:
-            planes = np.packbits(np.unpackbits(planes, axis=1), axis=0, bitorder="little")
+            planes = np.packbits(np.unpackbits(planes, axis=1)[:, : self.chunk_tokens], axis=0, bitorder="little")
         ids = np.zeros(planes.shape[1], TOKEN_ID)
         for number, plane in enumerate(planes):
             ids.view(np.uint8)[number :: TOKEN_ID.itemsize] = plane
