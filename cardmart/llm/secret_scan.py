@@ -33,7 +33,7 @@ KINDS = (*FORMATS, NOVEL)
 # What comes shortly before a credential: one of these words, or the user name in a URL.
 SENSITIVE = re.compile(
     r"(?:pass(?:word|wd|phrase)?|pwd|secret|token|key|credential|auth(?:orization)?|bearer|signature|cookie)s?(?![a-z])"
-    r"|://[^\s:/@]+:(?=[^\s/@]+@)"
+    r"|://[^\s:/@]+:(?=[^\s@]{1,1024}@)"
 )
 CANDIDATE = re.compile(r"[A-Za-z0-9+/_~!#$%^*-]+(?:\.[A-Za-z0-9+/_-]+)*(?:=+(?![A-Za-z0-9=]))?")
 PLAIN_WORD = re.compile(r"[^A-Za-z0-9]*+(?:[A-Z]?[a-z]*|[A-Z]*)[^A-Za-z0-9]*")
@@ -48,12 +48,17 @@ PLACEHOLDERS = (
     "session settings storage string test this token undefined user username value variable with your 0123456789"
 )
 
+MIN_NOVELTY = 0.85
 MAX_IDENTIFIER_CHARS = 64
 MIN_CANDIDATE_CHARS = 12
 # A candidate starts within this many characters after the sensitive word.
 REACH_CHARS = 32
 CONTEXT_CHARS = 1024
-COMPRESSION_LEVEL = 13
+# A long key in a small alphabet does compress, so this many novel bytes are reported whatever the length.
+KEY_BYTES = 40
+COMPRESSION_LEVEL = 6
+# Zstandard looks for no matches in the last bytes of a block.
+_PADDING = b"\1" + bytes(32)
 
 _FINDINGS = pa.list_(
     pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32()), ("novelty", pa.float64())])
@@ -67,7 +72,7 @@ class Finding(NamedTuple):
     novelty: float
 
 
-def scan_secrets(docs: DataFrame, min_novelty: float = 0.7, dictionary_size: int = 2000) -> DataFrame:
+def scan_secrets(docs: DataFrame, min_novelty: float = MIN_NOVELTY, dictionary_size: int = 2000) -> DataFrame:
     """Each document's `findings`, and its `text` with every secret replaced by `[REDACTED]`.
 
     A finding has a `kind`, the secret's `start` and exclusive `end` in code points, and its `novelty` in
@@ -92,11 +97,12 @@ def common_identifiers(texts: DataFrame, size: int) -> list[str]:
 
 
 class Scanner:
-    def __init__(self, identifiers: list[str], min_novelty: float) -> None:
+    def __init__(self, identifiers: list[str], min_novelty: float = MIN_NOVELTY) -> None:
         # The end of a dictionary is the cheapest to refer to.
         words = " ".join([*reversed(identifiers), PLACEHOLDERS.upper(), PLACEHOLDERS.title(), PLACEHOLDERS])
         dictionary = zstandard.ZstdCompressionDict(words.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        self._compressor = zstandard.ZstdCompressor(COMPRESSION_LEVEL, dictionary, write_content_size=False)
+        parameters = zstandard.ZstdCompressionParameters.from_level(COMPRESSION_LEVEL, 2 * CONTEXT_CHARS, len(words))
+        self._compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
         self._min_novelty = min_novelty
 
     def findings(self, text: str) -> list[Finding]:
@@ -105,7 +111,8 @@ class Scanner:
         for finding in found:
             covered[finding.start : finding.end] = b"\1" * (finding.end - finding.start)
         for start, end in _candidates(text):
-            if 0 in covered[start:end] and (novelty := self.novelty(text, start, end)) >= self._min_novelty:
+            novelty = self.novelty(text, start, end) if 0 in covered[start:end] else 0
+            if novelty >= min(self._min_novelty, KEY_BYTES / (end - start)):
                 found.append(Finding(NOVEL, start, end, novelty))
         return sorted(found, key=lambda finding: (finding.start, KINDS.index(finding.kind)))
 
@@ -113,8 +120,14 @@ class Scanner:
         """The compressed bytes per character that a span adds to its surroundings, less any copies of it there."""
         candidate = text[start:end]
         around = text[max(start - CONTEXT_CHARS, 0) : end + CONTEXT_CHARS].replace(candidate, "")
-        without, including = (len(self._compressor.compress(part.encode())) for part in (around, around + candidate))
-        return (including - without) / len(candidate)
+        return (self._block_bytes(around, candidate) - self._block_bytes(around, "")) / len(candidate)
+
+    def _block_bytes(self, around: str, candidate: str) -> int:
+        """The size of a block of its own, which can refer to what came before but doesn't change how that is coded."""
+        stream = self._compressor.compressobj()
+        stream.compress(f"{around}\n".encode())
+        stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK)
+        return len(stream.compress(candidate.encode() + _PADDING) + stream.flush())
 
 
 def redacted(text: str, findings: list[Finding]) -> str:
