@@ -100,8 +100,7 @@ def fit_view(examples: pa.Table, view: str, fault: str, taught: pa.Table | None
     features = pa.chunked_array(chunks, pa.binary()).cast(pa.large_binary()).combine_chunks()
 
     held_out = np.zeros(len(real))
-    for fold in range(FOLDS):
-        tested = np.arange(fold, len(real), FOLDS)
+    for tested in np.array_split(np.random.default_rng(0).permutation(len(real)), FOLDS):
         others = np.delete(np.arange(len(labels)), tested)
         classifier = fit_classifier(Vectors.of(features.take(others)), labels[others])
         held_out[tested] = classifier.log_odds(Vectors.of(features.take(tested)))
