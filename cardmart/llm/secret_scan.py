@@ -101,7 +101,8 @@ class Scanner:
         # The end of a dictionary is the cheapest to refer to.
         words = " ".join([*reversed(identifiers), PLACEHOLDERS.upper(), PLACEHOLDERS.title(), PLACEHOLDERS])
         dictionary = zstandard.ZstdCompressionDict(words.encode(), dict_type=zstandard.DICT_TYPE_RAWCONTENT)
-        parameters = zstandard.ZstdCompressionParameters.from_level(COMPRESSION_LEVEL, 2 * CONTEXT_CHARS, len(words))
+        sizes = {"source_size": 2 * CONTEXT_CHARS, "dict_size": len(words)}
+        parameters = zstandard.ZstdCompressionParameters.from_level(COMPRESSION_LEVEL, **sizes)
         self._compressor = zstandard.ZstdCompressor(dict_data=dictionary, compression_params=parameters)
         self._min_novelty = min_novelty
 
