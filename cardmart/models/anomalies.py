@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart import columns as c
@@ -26,6 +26,8 @@ PEER_WEIGHT = 5
 # Keeps a member whose purchases are all alike from being alarmed by a few cents or seconds.
 MIN_VARIANCE = 0.05
 DAY_PARTS = 8
+# A city counts as visited this often before the member has been there.
+CITY_PRIOR = 0.5
 
 SCORES = ("amount_score", "hour_score", "city_score", "pace_score")
 
@@ -33,11 +35,7 @@ SCORES = ("amount_score", "hour_score", "city_score", "pace_score")
 def score_transactions(transactions: DataFrame, members: DataFrame) -> DataFrame:
     """Every transaction with its four surprises, their sum in `anomaly_score` and the largest as `main_reason`."""
     rows = materialize(_observations(transactions))
-    habits, cities = run_together(
-        rows.sparkSession,
-        partial(_habits, rows, members),
-        lambda: materialize(rows.groupBy(c.MEMBER, c.CITY).agg(F.count("*").alias("city_count"))),
-    )
+    habits, cities = run_together(rows.sparkSession, partial(_habits, rows, members), partial(_city_surprises, rows))
     described = lookup(lookup(rows, cities, [c.MEMBER, c.CITY], "left"), habits, [c.MEMBER], probe=rows)
 
     others = F.col("own.rows") - 1
@@ -46,7 +44,7 @@ def score_transactions(transactions: DataFrame, members: DataFrame) -> DataFrame
     surprises = {
         "amount_score": _deviation("size") ** 2 / 2,
         "hour_score": F.greatest(-F.log(hour_share * DAY_PARTS), F.lit(0.0)),
-        "city_score": F.log(F.try_divide(F.col("own.located"), F.col("city_count"))),
+        "city_score": F.greatest("city_surprise", F.lit(0.0)),
         # Only coming sooner than usual is suspicious.
         "pace_score": F.least(_deviation("pause"), F.lit(0.0)) ** 2 / 2,
     }
@@ -73,7 +71,7 @@ def _observations(transactions: DataFrame) -> DataFrame:
 
 def _habits(rows: DataFrame, members: DataFrame) -> DataFrame:
     """Per member, the same sums over their `own` transactions and over those of their band's `peers`."""
-    terms = {"rows": "1", "located": f"int({c.CITY} IS NOT NULL)"}
+    terms = {"rows": "1"}
     for name in ("size", "pause"):
         terms[f"{name}_count"] = f"int({name} IS NOT NULL)"
         terms[f"{name}_sum"] = name
@@ -90,6 +88,18 @@ def _habits(rows: DataFrame, members: DataFrame) -> DataFrame:
     return materialize(lookup(own.selectExpr(c.MEMBER, "peer_group", f"{packed} AS own"), peers, ["peer_group"]))
 
 
+def _city_surprises(rows: DataFrame) -> DataFrame:
+    """How much rarer each city is among the member's other transactions than their cities are on average.
+
+    So somebody who rotates over many cities is surprising in none of them. A member has one row per city here.
+    """
+    visits = rows.dropna(subset=[c.CITY]).groupBy(c.MEMBER, c.CITY).count()
+    count, member = F.col("count"), Window.partitionBy(c.MEMBER)
+    familiarity = F.log(count - 1 + CITY_PRIOR)
+    usual = F.sum(count * familiarity).over(member) / F.sum(count).over(member)
+    return materialize(visits.select(c.MEMBER, c.CITY, (usual - familiarity).alias("city_surprise")))
+
+
 def _deviation(name: str) -> Column:
     """A row's value in standard deviations from the mean of the member's other rows, blended with the peers."""
 

@@ -1,8 +1,11 @@
 """Each cooperative's daily number of transactions in the coming weeks.
 
 A forecast is a product of three parts. The rhythm of weekdays, paydays and growth is fitted on all
-cooperatives together, since most are too small to show it. The level is each cooperative's own over the last
-weeks. And its weekdays may depart from the common ones as far as its data supports.
+cooperatives together, since most are too small to show it. The level is each cooperative's own. And its
+weekdays may depart from the common ones as far as its data supports.
+
+Every day of the history takes part. Older days weigh less, and so does a day far above the usual, such as one
+whose file was loaded several times.
 """
 
 from __future__ import annotations
@@ -17,77 +20,80 @@ from cardmart import columns as c
 from cardmart.functions.calendar import wall_clock
 from cardmart.sources.scratch import materialize
 
-RHYTHM_DAYS = 26 * 7
-LEVEL_DAYS = 8 * 7
 # The first days of the parts of a month that get a factor of their own; wages are paid from the 5th on.
 MONTH_PARTS = (1, 5, 11, 21)
 # A cooperative's own weekday factor is half trusted once it rests on this many transactions.
 WEEKDAY_PRIOR = 500
-# A day is learned from as at most this many times a busy one, so that a repeated file doesn't set the level.
+# A day's weight falls with the square of how far it is beyond this many times a busy one.
 SPIKE_FACTOR = 2
+# Growth levels off over about this many days, so that no stray early row makes it overflow.
+GROWTH_DAYS = 365
 
 
-def forecast_daily_counts(transactions: DataFrame, start: date, days: int = 28) -> DataFrame:
+def forecast_daily_counts(
+    transactions: DataFrame, start: date, days: int = 28, rhythm_half_life: float = 91, level_half_life: float = 21
+) -> DataFrame:
     """The forecast for `days` days from `start`, learned only from the transactions before `start`.
 
-    For comparison, `actual_count` is what `transactions` hold for the day, and `baseline_count` the mean per
-    day over the last history day's calendar year so far.
+    The half-lives are the ages in days at which a day counts half. For comparison, `actual_count` is what
+    `transactions` hold for the day, and `baseline_count` the mean per day over the last history day's calendar
+    year so far.
     """
     day = F.datediff(F.to_date(c.MOMENT), F.lit(start)).alias("day")
     known = transactions.where(F.col(c.MOMENT) < wall_clock(start + timedelta(days)))
     busy_day = F.expr("percentile(IF(day < 0, actual, NULL), 0.9)").over(Window.partitionBy(c.COOPERATIVE))
     daily = known.groupBy(c.COOPERATIVE, day).agg(F.count("*").alias("actual"))
-    daily = materialize(daily.withColumn("count", F.least("actual", SPIKE_FACTOR * busy_day)))
+    daily = materialize(daily.withColumn("trust", F.least(F.lit(1), SPIKE_FACTOR * busy_day / F.col("actual")) ** 2))
 
     year_days = (start - timedelta(1)).timetuple().tm_yday
     baseline = F.expr(f"sum(IF(day >= -{year_days}, actual, 0)) / {year_days}").alias("baseline_count")
-    rhythm = ", ".join(f"{day}, {value!r}D" for day, value in _common_rhythm(daily, start, days).items())
     grid = (
         daily.where("day < 0")
         .groupBy(c.COOPERATIVE)
-        .agg(baseline)
-        .selectExpr("*", f"explode(map({rhythm})) AS (day, rhythm)")
+        .agg(baseline, F.min("day").alias("first_day"))
+        .selectExpr("*", f"explode(sequence(first_day, {days - 1})) AS day")
+        .withColumn("forecast_date", F.date_add(F.lit(start), "day"))
+        .withColumn("rhythm", _common_rhythm(daily, start, rhythm_half_life))
         .join(daily, [c.COOPERATIVE, "day"], "left")
-        .fillna(0, ["actual", "count"])
+        .fillna({"actual": 0, "trust": 1})
     )
 
-    def past(column: str, day_count: int, *by: str) -> Column:
+    def past(column: str, half_life: float, *by: str) -> Column:
         window = Window.partitionBy(c.COOPERATIVE, *map(F.expr, by))
-        return F.expr(f"sum(IF(day BETWEEN -{day_count} AND -1, {column}, 0))").over(window)
+        return F.expr(f"sum(IF(day < 0, {column} * trust * pow(2, day / {half_life}), 0))").over(window)
 
-    weekday = "pmod(day, 7)"
-    level = past("count", LEVEL_DAYS) / past("rhythm", LEVEL_DAYS)
-    expected = past("count", RHYTHM_DAYS) * past("rhythm", RHYTHM_DAYS, weekday) / past("rhythm", RHYTHM_DAYS)
-    own_weekday = (past("count", RHYTHM_DAYS, weekday) + WEEKDAY_PRIOR) / (expected + WEEKDAY_PRIOR)
+    weekday, slowly = "pmod(day, 7)", rhythm_half_life
+    level = past("actual", level_half_life) / past("rhythm", level_half_life)
+    expected = past("actual", slowly) * past("rhythm", slowly, weekday) / past("rhythm", slowly)
+    own_weekday = (past("actual", slowly, weekday) + WEEKDAY_PRIOR) / (expected + WEEKDAY_PRIOR)
     return (
         grid.withColumn("forecast_count", F.col("rhythm") * level * own_weekday)
         .where("day >= 0")
-        .select(
-            c.COOPERATIVE,
-            F.date_add(F.lit(start), "day").alias("forecast_date"),
-            F.col("actual").alias("actual_count"),
-            "baseline_count",
-            "forecast_count",
-        )
+        .selectExpr(c.COOPERATIVE, "forecast_date", "actual AS actual_count", "baseline_count", "forecast_count")
     )
 
 
-def _common_rhythm(daily: DataFrame, start: date, days: int) -> dict[int, float]:
-    """The relative activity on each past and coming day, by Poisson regression on the past days' totals."""
-    totals = dict(daily.where(f"day BETWEEN -{RHYTHM_DAYS} AND -1").groupBy("day").sum("count").collect())
-    offsets = np.arange(min(totals, default=-1), days)
+def _common_rhythm(daily: DataFrame, start: date, half_life: float) -> Column:
+    """The relative activity on a `day` and its `forecast_date`, by Poisson regression on the past days' totals."""
+    per_day = daily.where("day < 0").groupBy("day").agg(F.sum("actual"), F.expr("sum(actual * trust) / sum(actual)"))
+    totals = {day: (count, trust) for day, count, trust in per_day.collect()}
+    offsets = np.arange(min(totals, default=-1), 0)
     dates = [start + timedelta(int(offset)) for offset in offsets]
     weekdays = np.eye(7)[[day.weekday() for day in dates]]
     month_parts = np.eye(len(MONTH_PARTS))[np.digitize([day.day for day in dates], MONTH_PARTS) - 1]
-    design = np.column_stack([weekdays, month_parts, offsets / RHYTHM_DAYS])
+    design = np.column_stack([weekdays, month_parts, np.tanh(offsets / GROWTH_DAYS)])
 
-    past = design[offsets < 0]
-    counts = np.array([totals.get(offset, 0) for offset in offsets[offsets < 0]])
+    counts, trust = np.array([totals.get(offset, (0, 1)) for offset in offsets], float).T
+    importance = trust * 2 ** (offsets / half_life)
     ridge = np.eye(design.shape[1]) * 10
-    mean = max(counts.mean(), 1e-3)
+    mean = max(np.average(counts, weights=importance), 1e-3)
     fitted = (counts + mean) / 2
     for _ in range(25):
-        response = np.log(fitted / mean) + counts / fitted - 1
-        weights = np.linalg.solve(past.T * fitted @ past + ridge, past.T @ (fitted * response))
-        fitted = mean * np.exp(past @ weights)
-    return dict(zip(offsets.tolist(), np.exp(design @ weights).tolist()))
+        weighted = design.T * (importance * fitted)
+        factors = np.linalg.solve(weighted @ design + ridge, weighted @ (np.log(fitted / mean) + counts / fitted - 1))
+        fitted = mean * np.exp(design @ factors)
+
+    by_weekday, by_part, [growth] = np.split(factors, [7, -1])
+    by_day = by_part[np.digitize(range(1, 32), MONTH_PARTS) - 1]
+    calendar = F.lit(by_weekday)[F.weekday("forecast_date")] + F.lit(by_day)[F.dayofmonth("forecast_date") - 1]
+    return F.exp(calendar + float(growth) * F.tanh(F.col("day") / GROWTH_DAYS))

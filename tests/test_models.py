@@ -161,6 +161,24 @@ def test_a_spike_in_the_history_barely_moves_the_forecast(spark):
     assert pandas(forecast.forecast_daily_counts(rows, date(2025, 11, 3))).forecast_count.between(19, 22).all()
 
 
+def test_the_forecast_learns_from_old_days_too(spark):
+    days = [purchase(at=datetime(2025, 1, 1) + timedelta(days=day)) for day in range(306)]
+    plain, busier = (
+        pandas(forecast.forecast_daily_counts(frame(spark, s.TRANSACTIONS, rows), date(2025, 11, 3))).forecast_count
+        for rows in (days * 9, days * 9 + days[:25])
+    )
+    assert abs(plain.sum() - busier.sum()) > 0.01
+
+
+def test_a_city_surprises_only_by_the_members_own_standards(spark):
+    rotating = [purchase("traveler", city=f"C{number % 20}") for number in range(100)]
+    settled, away = [purchase("local") for _ in range(9)], purchase("local", city="B")
+    rows = frame(spark, s.TRANSACTIONS, [*rotating, *settled, away])
+    scores = anomalies.score_transactions(rows, frame(spark, s.MEMBERS, []))
+    by_id = dict(tuples(scores.select("id_transacao", "city_score")))
+    assert by_id.pop(away[0]) > 2.3 and max(by_id.values()) < 0.01
+
+
 def test_planted_anomalies_score_highest_for_the_right_reason(spark, as_if_large):
     noon = datetime(2025, 3, 1, 12)
     usual = [
