@@ -12,7 +12,7 @@ from cardmart import columns as c
 from cardmart.functions.measures import MONEY_TOTAL, amount_in
 from cardmart.operators.joins import lookup
 from cardmart.operators.percentiles import exact_percentiles
-from cardmart.operators.slices import following, latest_before, over_slices, previous, sum_before, sum_overall
+from cardmart.operators.slices import following, over_slices, previous, sum_before, sum_overall
 from cardmart.sources.scratch import materialize
 
 
@@ -84,30 +84,35 @@ def unusual_amounts(transactions: DataFrame, factor: int = 20, min_count: int =
 
 
 def matched_refunds(transactions: DataFrame) -> DataFrame:
-    """Each refund with the latest purchase of the same amount on the same card, up to the refund's own time.
+    """Each refund with the newest purchase of its amount on its card that no earlier refund has reversed.
 
-    The feed doesn't say what a negative amount reverses. `status` is 'no_purchase' without a candidate,
-    'over_refunded' if there were already as many refunds of that amount as purchases, and else 'matched'.
+    The feed doesn't say what a negative amount reverses. `status` is 'matched', 'over_refunded' if all such
+    purchases up to the refund's own time are taken, or 'no_purchase' if there were none.
+
+    A purchase raises the balance of its card and amount by one level, and a refund lowers it. The two cross any
+    given level in turns, so a refund belongs to the row before it on its level.
     """
     rows = transactions.where(F.col(c.AMOUNT) != 0).selectExpr(
         c.TRANSACTION_ID, c.CARD, c.MOMENT, f"abs({c.AMOUNT}) AS size", f"{c.AMOUNT} < 0 AS is_refund"
     )
-    keys = [c.CARD, "size"]
+    keys, order = [c.CARD, "size"], [c.MOMENT, "is_refund", c.TRANSACTION_ID]
     refunded = materialize(rows.where("is_refund").select(keys).distinct())
-    traced = over_slices(
+    counted = over_slices(
         materialize(lookup(rows, refunded, keys, "left_semi")),
         keys,
-        [c.MOMENT, "is_refund", c.TRANSACTION_ID],
-        purchase=latest_before(F.when(~F.col("is_refund"), F.struct(c.TRANSACTION_ID, c.MOMENT))),
-        open_purchases=sum_before(F.expr("IF(is_refund, -1, 1)")),
+        order,
+        purchases=sum_before(F.expr("int(NOT is_refund)")),
+        refunds=sum_before(F.expr("int(is_refund)")),
     )
-    status = F.when(F.isnull("purchase"), "no_purchase").when(F.col("open_purchases") > 0, "matched")
-    return traced.where("is_refund").select(
+    leveled = materialize(counted.withColumn("level", F.expr("purchases - refunds + int(NOT is_refund)")))
+    paired = over_slices(leveled, [*keys, "level"], order, purchase=previous(F.struct(c.TRANSACTION_ID, c.MOMENT)))
+    status = F.when(F.isnotnull("purchase"), "matched").when(F.col("purchases") > 0, "over_refunded")
+    return paired.where("is_refund").select(
         c.TRANSACTION_ID,
         c.CARD,
         c.MOMENT,
         F.negative("size").alias(c.AMOUNT),
         F.col("purchase")[c.TRANSACTION_ID].alias("purchase_id"),
         F.col("purchase")[c.MOMENT].alias("purchased_at"),
-        status.otherwise("over_refunded").alias("status"),
+        status.otherwise("no_purchase").alias("status"),
     )

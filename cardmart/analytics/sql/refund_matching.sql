@@ -1,14 +1,19 @@
-WITH earlier AS (
-    SELECT r.id_transacao, r.num_plastico, r.dat_transacao, r.vlr_transacao,
-        max((t.dat_transacao, t.id_transacao)) FILTER (t.vlr_transacao > 0) AS purchase,
-        count(*) FILTER (t.vlr_transacao > 0) AS purchases,
-        count(*) FILTER (t.vlr_transacao < 0 AND (t.dat_transacao, t.id_transacao) <= (r.dat_transacao, r.id_transacao)) AS refunds
-    FROM stg_transacoes r
-    JOIN stg_transacoes t
-        ON t.num_plastico = r.num_plastico AND abs(t.vlr_transacao) = -r.vlr_transacao AND t.dat_transacao <= r.dat_transacao
-    WHERE r.vlr_transacao < 0
-    GROUP BY ALL
+-- A purchase is reversed by the first refund at which, counting from the purchase on, the amounts cancel out.
+WITH events AS (
+    SELECT *, abs(vlr_transacao) AS size, row_number() OVER (ORDER BY dat_transacao, vlr_transacao < 0, id_transacao) AS n
+    FROM stg_transacoes
+    WHERE (num_plastico, -abs(vlr_transacao)) IN (SELECT (num_plastico, vlr_transacao) FROM stg_transacoes)
+), balances AS (
+    SELECT p.id_transacao AS purchase_id, p.dat_transacao AS purchased_at, e.n,
+        sum(e.vlr_transacao) OVER (PARTITION BY p.n ORDER BY e.n) AS balance
+    FROM events p JOIN events e USING (num_plastico, size)
+    WHERE p.vlr_transacao > 0 AND e.n >= p.n
+), reversals AS (
+    SELECT purchase_id, purchased_at, min(n) AS n FROM balances WHERE balance = 0 GROUP BY ALL
 )
-SELECT id_transacao, num_plastico, dat_transacao, vlr_transacao, purchase[2] AS purchase_id, purchase[1] AS purchased_at,
-    CASE WHEN purchases = 0 THEN 'no_purchase' WHEN refunds > purchases THEN 'over_refunded' ELSE 'matched' END AS status
-FROM earlier
+SELECT id_transacao, num_plastico, dat_transacao, vlr_transacao, purchase_id, purchased_at,
+    CASE WHEN purchase_id IS NOT NULL THEN 'matched'
+        WHEN n IN (SELECT n FROM balances) THEN 'over_refunded'
+        ELSE 'no_purchase' END AS status
+FROM events LEFT JOIN reversals USING (n)
+WHERE vlr_transacao < 0
