@@ -39,8 +39,9 @@ def activity_snapshots(
     transactions: DataFrame, members: DataFrame, branches: DataFrame, snapshots: Period, months: int = 3
 ) -> DataFrame:
     """The flat table's indicators for every member as of each month of `snapshots`, from a single scan."""
-    summaries = flat.as_summaries(transactions.where(activity_behind(snapshots, months).covers(c.MOMENT)))
-    monthly = summaries.groupBy(c.MEMBER, *c.BRANCH, month_of(c.LAST_MOMENT).alias(c.MONTH)).agg(*flat.combined())
+    summaries = flat.as_summaries(transactions.where(activity_behind(snapshots, months).covers(c.MOMENT)), months)
+    month = month_of(c.LAST_MOMENT).alias(c.MONTH)
+    monthly = summaries.groupBy(c.MEMBER, *c.BRANCH, month).agg(*flat.combined(summaries))
     seen_from = F.array([F.add_months(c.MONTH, later) for later in range(1, months + 1)])
     # Partitioned by member before the rows multiply, nothing that follows has to shuffle them again.
     contributions = (
@@ -66,21 +67,16 @@ def status_transitions(transactions: DataFrame, members: DataFrame, snapshots: P
     A member's whole history is one bit per month, and members with the same bits are counted together.
     """
     history = activity_behind(snapshots, months + 1)
-    if history.month_count > flat.MAX_MONTHS:
-        raise ValueError(f"transitions can look at {flat.MAX_MONTHS} months at a time")
-
-    def bit_of(moment: str) -> Column:
-        return month_index(moment) - month_index(F.lit(history.start))
+    words = flat.month_words(history.month_count)
 
     def status(months_earlier: int) -> Column:
-        window = F.call_function("shiftright", F.col("active_months"), bit_of(AS_OF) - months - months_earlier)
-        active = F.bit_count(window.bitwiseAND(2**months - 1))
+        end = month_index(AS_OF) - months_earlier
+        active = F.size(F.filter(F.sequence(end - months, end - 1), lambda month: flat.has_month(list(words), month)))
         return F.when(active == months, "frequent").when(active > 0, "occasional").otherwise("inactive")
 
-    month_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit_of(c.MOMENT))
     relevant = transactions.where(history.covers(c.MOMENT))
-    activity = relevant.groupBy(c.MEMBER).agg(F.bit_or(month_bit).alias("active_months"))
-    patterns = members.select(c.MEMBER).join(activity, c.MEMBER, "left").groupBy("active_months").count()
+    activity = relevant.groupBy(c.MEMBER).agg(*[F.bit_or(word).alias(name) for name, word in words.items()])
+    patterns = members.select(c.MEMBER).join(activity, c.MEMBER, "left").groupBy(*words).count()
     moves = (
         patterns.withColumn(AS_OF, F.explode(snapshots.months()))
         .groupBy(AS_OF, status(1).alias("from_status"), status(0).alias("to_status"))

@@ -7,6 +7,7 @@ build on that, and all of it aggregates partially before any shuffle.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from datetime import date, datetime
 
@@ -29,17 +30,31 @@ PRINCIPAL_BRANCH = ("cod_cooperativa_principal", "cod_agencia_principal", "des_a
 INDICATORS = tuple(field.name for field in s.INDICATOR_FIELDS)
 REFRESHED_COLUMNS = (*INDICATORS, "dat_geracao_flat")
 
-# Active months are bits of one bigint, which spares the extra shuffle of a distinct count.
-MAX_MONTHS = 64
+# Active months are bits of bigint words, which spares the extra shuffle of a distinct count.
+MONTH_WORD = "active_months_"
+WORD_BITS = 64
 
 
-def as_summaries(transactions: DataFrame) -> DataFrame:
-    """Each transaction as the activity summary of itself."""
-    month_bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), month_index(c.MOMENT) % MAX_MONTHS)
+def month_words(months: int) -> dict[str, Column]:
+    """A transaction's month as one set bit, in enough words to tell any `months` consecutive months apart."""
+    count = math.ceil(months / WORD_BITS)
+    word, bit = _month_place(month_index(c.MOMENT), count)
+    value = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    return {f"{MONTH_WORD}{number}": F.when(word == number, value).otherwise(0) for number in range(count)}
+
+
+def has_month(words: Sequence[str], index: Column) -> Column:
+    """Whether the month with this `month_index` is set in the words."""
+    word, bit = _month_place(index, len(words))
+    return F.bit_get(F.array(*words)[word], bit) == 1
+
+
+def as_summaries(transactions: DataFrame, months: int = 3) -> DataFrame:
+    """Each transaction as the activity summary of itself, to be combined over periods of `months` months."""
     return transactions.select(
         c.MEMBER,
         *c.BRANCH,
-        month_bit.alias("active_months"),
+        *[word.alias(name) for name, word in month_words(months).items()],
         has_mode(c.CREDIT).alias("flg_ativo_credito"),
         has_mode(c.DEBIT).alias("flg_ativo_debito"),
         F.lit(1).alias(COUNT),
@@ -50,10 +65,10 @@ def as_summaries(transactions: DataFrame) -> DataFrame:
     )
 
 
-def combined() -> list[Column]:
+def combined(summaries: DataFrame) -> list[Column]:
     """The aggregates that fold activity summaries into one."""
     return [
-        F.bit_or("active_months").alias("active_months"),
+        *[F.bit_or(name).alias(name) for name in summaries.columns if name.startswith(MONTH_WORD)],
         *[F.bool_or(name).alias(name) for name in FLAGS],
         F.sum(COUNT).alias(COUNT),
         *[total(name).alias(name) for name in SUMS],
@@ -63,10 +78,9 @@ def combined() -> list[Column]:
 
 def indicators(months: int) -> list[Column]:
     """The published indicators of a summary over `months` months. An absent summary means no activity."""
-    if not 1 <= months <= MAX_MONTHS:
-        raise ValueError(f"activity covers 1 to {MAX_MONTHS} months, got {months}")
+    active_months = sum(map(F.bit_count, month_words(months)))
     return [
-        F.bit_count("active_months").eqNullSafe(months).alias("flg_associado_frequente"),
+        active_months.eqNullSafe(months).alias("flg_associado_frequente"),
         *[F.coalesce(name, F.lit(False)).alias(name) for name in FLAGS],
         *[or_zero(name).alias(name) for name in (COUNT, *SUMS)],
         F.col(c.LAST_MOMENT),
@@ -79,11 +93,11 @@ def combine_with_principal_branch(summaries: DataFrame, branches: DataFrame, key
     That is the branch with most transactions among those in `branches`; a tie goes to the lowest codes.
     Transactions at other branches still count in the totals.
     """
-    per_branch = summaries.groupBy(*keys, *c.BRANCH).agg(*combined())
+    per_branch = summaries.groupBy(*keys, *c.BRANCH).agg(*combined(summaries))
     named = lookup(per_branch, branches.select(*c.BRANCH, c.BRANCH_NAME), c.BRANCH, "left", probe=summaries)
     branch = [F.col(name).alias(alias) for name, alias in zip((*c.BRANCH, c.BRANCH_NAME), PRINCIPAL_BRANCH)]
     candidate = F.struct(-F.col(COUNT), *branch, F.col(COUNT).alias("principal_count"))
-    folded = named.groupBy(*keys).agg(*combined(), F.min(F.when(F.isnotnull(c.BRANCH_NAME), candidate)).alias("top"))
+    folded = named.groupBy(*keys).agg(*combined(summaries), F.min(F.when(F.isnotnull(c.BRANCH_NAME), candidate)).alias("top"))
     return folded.selectExpr("* EXCEPT (top)", *[f"top.{name}" for name in (*PRINCIPAL_BRANCH, "principal_count")])
 
 
@@ -107,7 +121,7 @@ def member_activity(
     asks for a transaction in every month of the period.
     """
     recent = transactions.where(Period.months_before(as_of, months).covers(c.MOMENT))
-    activity = combine_with_principal_branch(as_summaries(recent), branches, [c.MEMBER])
+    activity = combine_with_principal_branch(as_summaries(recent, months), branches, [c.MEMBER])
     described = with_band_text(members.select(s.MEMBERS.columns), bands)
     return described.join(activity, c.MEMBER, "left").select(
         *described.columns, *PRINCIPAL_BRANCH, *indicators(months), wall_clock(run_time).alias("dat_geracao_flat")
@@ -126,3 +140,7 @@ def refresh_flat_table(
     parents = [warehouse.read(table) for table in (s.MEMBERS, s.BRANCHES, s.BANDS)]
     current = member_activity(transactions, *parents, as_of, run_time, months)
     warehouse.replace(s.FLAT, upsert(warehouse.read(s.FLAT), current, s.FLAT.key, update))
+
+
+def _month_place(index: Column, words: int) -> tuple[Column, Column]:
+    return (index / WORD_BITS).cast("int") % words, index % WORD_BITS

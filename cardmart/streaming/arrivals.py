@@ -13,12 +13,27 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from cardmart.periods import Period
 from cardmart.schema import Table
 from cardmart.sources.files import Files, escape_glob
 from cardmart.sources.scratch import scratch_scope
 from cardmart.sources.warehouse import Step, Warehouse
 
 
+class OtherPeriod(Exception):
+    """A stream was resumed for another period than the one that its state was built for."""
+
+
+def pin_period(warehouse: Warehouse, job: str, period: Period) -> None:
+    """Note the period that a job's state belongs to, or verify it if the job has run before."""
+    files, path = Files(warehouse.spark), f"{warehouse.root}/_streams/{job}.period"
+    wanted = f"{period.start} to {period.last_day}"
+    if not files.exists(path):
+        files.create(path, wanted)
+    elif (pinned := files.first_line(path)) != wanted:
+        raise OtherPeriod(f"{job} covers {pinned}; use another warehouse folder for {wanted}")
+
+
 @dataclass(frozen=True)
 class Batch:
     rows: DataFrame

@@ -22,10 +22,10 @@ from cardmart.functions.measures import count_and_volume, summed_count_and_volum
 from cardmart.operators.dedup import last_per_key
 from cardmart.periods import Period
 from cardmart.plans import flat
-from cardmart.plans.reports import MONTHLY_VOLUME
 from cardmart.plans.dimensions import newest_accounts
+from cardmart.plans.reports import MONTHLY_VOLUME
 from cardmart.sources.warehouse import Warehouse
-from cardmart.streaming.arrivals import Arrivals, Batch
+from cardmart.streaming.arrivals import Arrivals, Batch, pin_period
 
 VERSION = s.Field("batch_no", "bigint")
 # After this many micro-batches a summary table is rewritten without its outdated versions.
@@ -42,10 +42,13 @@ CARD_ACCOUNTS = s.Table(
 def track_member_activity(warehouse: Warehouse, arrivals: Arrivals, as_of: date, months: int = 3) -> StreamingQuery:
     """Keep `ind_associados` at the flat table's indicators for the `months` months before `as_of`.
 
-    The state belongs to that period; to move on to the next one, start the job in a new warehouse folder.
+    The state belongs to that period, and the job refuses to resume it for another. To move on to the next one,
+    start the job in a new warehouse folder.
     """
-    recent = arrivals.read(warehouse.spark, s.TRANSACTIONS).where(Period.months_before(as_of, months).covers(c.MOMENT))
-    activity = flat.as_summaries(recent).groupBy(c.MEMBER).agg(*flat.combined())
+    period = Period.months_before(as_of, months)
+    recent = flat.as_summaries(arrivals.read(warehouse.spark, s.TRANSACTIONS).where(period.covers(c.MOMENT)), months)
+    pin_period(warehouse, MEMBER_INDICATORS.name, period)
+    activity = recent.groupBy(c.MEMBER).agg(*flat.combined(recent))
     return _track(warehouse, arrivals, MEMBER_INDICATORS, activity.select(c.MEMBER, *flat.indicators(months)))
 
 
@@ -78,6 +81,7 @@ def track_monthly_volume(warehouse: Warehouse, arrivals: Arrivals, period: Perio
 
     warehouse.declare(MONTHLY_VOLUME)
     rows = arrivals.read(warehouse.spark, s.TRANSACTIONS).where(could_be_fact(period))
+    pin_period(warehouse, MONTHLY_VOLUME.name, period)
     needed = rows.select(c.MEMBER, *c.BRANCH, c.MOMENT, c.MODE, c.AMOUNT)
     return arrivals.start(needed, warehouse, MONTHLY_VOLUME.name, handle)
 
