@@ -34,9 +34,10 @@ def volume_rollup(facts: DataFrame, year: int) -> DataFrame:
     """
     groupings = [[*unit, by] for unit in (c.BRANCH, [c.COOPERATIVE], []) for by in (c.MEMBER, "month_bit")]
     details = (
-        facts.withColumn("month_bit", F.expr(f"shiftleft(1, month({c.MOMENT}) - 1)"))
+        facts.groupBy(*c.BRANCH, c.MEMBER, F.expr(f"shiftleft(1, month({c.MOMENT}) - 1) AS month_bit"))
+        .agg(*count_and_volume())
         .groupingSets(groupings, *c.BRANCH, c.MEMBER, "month_bit")
-        .agg(*count_and_volume(), F.bit_or("month_bit").alias("months"))
+        .agg(*summed_count_and_volume(), F.bit_or("month_bit").alias("months"))
     )
     # The rows per member give the distinct counts, and the rows per month the totals.
     patterns = details.groupBy(*c.BRANCH, "months").agg(
