@@ -3,11 +3,18 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.operators.skew import hot_key_test
+from cardmart.operators.skew import hot_key_tests
+
+
+class Lookup(NamedTuple):
+    table: DataFrame
+    keys: Sequence[str]
+    how: str = "inner"
 
 
 def lookup(
@@ -21,10 +28,17 @@ def lookup(
 
     Hot keys are looked for in `probe`, if given: something cheaper to scan than `rows` with the same keys.
     """
-    if how in ("left_semi", "left_anti"):
-        table = table.select(*keys)
-    is_hot = None if fits_broadcast(table) else hot_key_test(rows if probe is None else probe, keys)
-    return salted_join(rows, table, keys, how, is_hot)
+    return lookups(rows, [Lookup(table, keys, how)], probe)
+
+
+def lookups(rows: DataFrame, steps: Sequence[Lookup], probe: DataFrame | None = None) -> DataFrame:
+    """One `lookup` after another. The hot keys for all of them are found in one pass."""
+    tables = [table.select(*keys) if how in ("left_semi", "left_anti") else table for table, keys, how in steps]
+    shuffled = [tuple(step.keys) for step, table in zip(steps, tables) if not fits_broadcast(table)]
+    is_hot = dict(zip(shuffled, hot_key_tests(rows if probe is None else probe, shuffled)))
+    for step, table in zip(steps, tables):
+        rows = salted_join(rows, table, step.keys, step.how, is_hot.get(tuple(step.keys)))
+    return rows
 
 
 def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, is_hot: Column | None) -> DataFrame:

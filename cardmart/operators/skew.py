@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 # A key is hot from this many rows on.
 HOT_KEY_ROWS = 50_000
-# Keys beyond the busiest 1,000 each hold under 0.1% of the rows, and are processed the ordinary way.
-MAX_HOT_KEYS = 1_000
+# The busiest so many keys are split, or one per shuffle partition if those are more. Any further key then
+# holds fewer rows than an average task.
+MIN_SPLIT_KEYS = 1_000
 PROBE_FRACTION = 0.01
 
 
@@ -20,7 +21,17 @@ def hot_key_test(rows: DataFrame, keys: Sequence[str]) -> Column | None:
     The counts are estimated. That is enough, because the answer decides where rows are processed and has no
     bearing on any result.
     """
-    key_hash = f"xxhash64({', '.join(keys)})"
-    counts = rows.selectExpr(f"{key_hash} AS hash").sample(PROBE_FRACTION, seed=0).groupBy("hash").count()
-    hot = counts.where(f"count >= {HOT_KEY_ROWS * PROBE_FRACTION}").orderBy(F.desc("count")).take(MAX_HOT_KEYS)
-    return F.expr(f"{key_hash} IN ({', '.join(f'{row.hash}L' for row in hot)})") if hot else None
+    return hot_key_tests(rows, [keys])[0]
+
+
+def hot_key_tests(rows: DataFrame, key_sets: Sequence[Sequence[str]]) -> list[Column | None]:
+    """The `hot_key_test` of each set of keys, from a single pass over `rows`."""
+    if not key_sets:
+        return []
+    hashes = [f"xxhash64({', '.join(keys)})" for keys in key_sets]
+    sample = rows.selectExpr(f"array({', '.join(hashes)}) AS hashes").sample(PROBE_FRACTION, seed=0)
+    counts = sample.selectExpr("posexplode(hashes) AS (key_set, hash)").groupBy("key_set", "hash").count()
+    most = max(MIN_SPLIT_KEYS, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))) * len(key_sets)
+    hot = counts.where(f"count >= {HOT_KEY_ROWS * PROBE_FRACTION}").orderBy(F.desc("count")).take(most)
+    listed = [", ".join(f"{row.hash}L" for row in hot if row.key_set == number) for number in range(len(hashes))]
+    return [F.expr(f"{key_hash} IN ({values})") if values else None for key_hash, values in zip(hashes, listed)]
