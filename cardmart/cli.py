@@ -6,6 +6,7 @@ import argparse
 import logging
 import time
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 from datetime import date, datetime, timedelta
 from functools import partial
 
@@ -18,11 +19,11 @@ from cardmart.periods import REPORT_YEAR, Period
 from cardmart.plans import build, flat, replay, reports, staging, star
 from cardmart.quality.integrity import constraint_report
 from cardmart.session import build_session
-from cardmart.sources.csv_feeds import CsvFormat
+from cardmart.sources.csv_feeds import ENCODING
 from cardmart.sources.database import Database, export_table
 from cardmart.sources.warehouse import Warehouse
 from cardmart.streaming import bursts, loads, summaries
-from cardmart.streaming.arrivals import Arrivals
+from cardmart.streaming.arrivals import Arrivals, OtherPeriod
 
 logger = logging.getLogger("cardmart")
 
@@ -57,7 +58,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     try:
         spark = build_session(options.master, dict(setting.split("=", 1) for setting in options.conf))
         options.run(Warehouse(spark, options.warehouse), options)
-    except (FileNotFoundError, staging.ConstraintViolation, staging.DeliveryConflict) as error:
+    except (FileNotFoundError, staging.ConstraintViolation, staging.DeliveryConflict, OtherPeriod) as error:
         logger.error("%s failed: %s", options.command, error)
         return 1
     except Exception:
@@ -69,9 +70,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def run_load(warehouse: Warehouse, options: Options) -> None:
     """Load one delivery of CSV files into staging."""
-    paths = _feed_paths(options)
-    delivery = options.delivery or staging.delivery_date(warehouse.spark, paths)
-    staging.load_csv_delivery(warehouse, paths, delivery, options.quarantine)
+    build.load_files(warehouse, _feed_paths(options), options.delivery, options.quarantine)
 
 
 def run_flat(warehouse: Warehouse, options: Options) -> None:
@@ -87,11 +86,10 @@ def run_star(warehouse: Warehouse, options: Options) -> None:
 
 def run_build(warehouse: Warehouse, options: Options) -> None:
     """Run load, flat, star and both reports, and show the control totals."""
-    paths = _feed_paths(options)
     totals = build.build_warehouse(
         warehouse,
-        paths,
-        delivery=options.delivery or staging.delivery_date(warehouse.spark, paths),
+        _feed_paths(options),
+        delivery=options.delivery,
         as_of=options.as_of,
         calendar=_calendar(options),
         run_time=options.run_time,
@@ -126,10 +124,11 @@ def run_compact(warehouse: Warehouse, options: Options) -> None:
 
 
 def run_export(warehouse: Warehouse, options: Options) -> None:
-    """Insert new rows into the database that the DB_ environment variables name."""
+    """Bring tables up to date in the database that the DB_ environment variables name."""
     database = Database.from_environment()
     if database is None:
         raise ValueError("set DB_URL, or DB_HOST and DB_NAME")
+    database = replace(database, connections=options.connections or database.connections)
     for name in options.tables:
         export_table(warehouse.read(TABLES[name]), TABLES[name], database)
 
@@ -159,8 +158,7 @@ def run_query(warehouse: Warehouse, options: Options) -> None:
 
 
 def _feed_paths(options: Options) -> staging.FeedPaths:
-    csv_format = CsvFormat(options.encoding, options.multiline)
-    return staging.FeedPaths(options.members, options.branches, options.transactions, csv_format)
+    return staging.FeedPaths(options.members, options.branches, options.transactions, options.encoding)
 
 
 def _calendar(options: Options) -> Period:
@@ -184,10 +182,9 @@ def _parser() -> argparse.ArgumentParser:
     common.add_argument("--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting")
     for feed in ("members", "branches", "transactions"):
         feeds.add_argument(f"--{feed}", required=True, metavar="PATH", help="CSV file, folder or glob")
-    feeds.add_argument("--delivery", type=day, help="date of the delivery (default: that of its newest file)")
+    feeds.add_argument("--delivery", type=day, help="date that names the delivery; without it, its contents do")
     feeds.add_argument("--quarantine", action="store_true", help="set bad rows aside instead of failing")
-    feeds.add_argument("--encoding", default=CsvFormat.encoding)
-    feeds.add_argument("--multiline", action="store_true", help="allow line breaks in quoted fields")
+    feeds.add_argument("--encoding", default=ENCODING)
     as_of.add_argument("--as-of", type=day, default=date.today(), help="count activity up to this day's month")
     clock.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now(), help="stamp for written rows")
     calendar.add_argument(
@@ -216,7 +213,9 @@ def _parser() -> argparse.ArgumentParser:
     command("check", run_check)
     command("compact", run_compact).add_argument("tables", nargs="+", choices=TABLES, metavar="TABLE")
     keyed_tables = [name for name, table in TABLES.items() if table.primary_key]
-    command("export", run_export).add_argument("tables", nargs="+", choices=keyed_tables, metavar="TABLE")
+    export = command("export", run_export)
+    export.add_argument("tables", nargs="+", choices=keyed_tables, metavar="TABLE")
+    export.add_argument("--connections", type=int, help="how many to open at once (default: DB_CONNECTIONS, or 8)")
     stream = command("stream", run_stream, as_of, calendar)
     stream.add_argument("job", choices=STREAMS)
     stream.add_argument("--arrivals", required=True, metavar="PATH", help="folder in which the files arrive")

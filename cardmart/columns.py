@@ -32,6 +32,7 @@ LOAD_TIME = "dat_carga"
 DELIVERY = "dat_lote"
 FIRST_DELIVERY = "dat_primeiro_lote"
 LAST_DELIVERY = "dat_ultimo_lote"
+SUBMISSION = "dat_remessa"
 FILE = "nom_arquivo"
 LINE = "id_linha"
 REASONS = "reasons"

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from cardmart.sources.scratch import materialize
 
-POSITION = "_position"
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
 
@@ -20,25 +19,19 @@ def numbered(rows: DataFrame, name: str, after: int = 0, order: Sequence[str] =
     The rows are materialized, so each one keeps its number however often the result is read.
     """
     arranged = rows.orderBy(*order) if order else rows
-    placed = arranged.withColumns({"_task": F.spark_partition_id(), POSITION: F.monotonically_increasing_id()})
-    return number_chunks(materialize(placed), ["_task"], name, after).drop("_task")
-
-
-def number_chunks(stored: DataFrame, chunk: Sequence[str], name: str, after: int = 0) -> DataFrame:
-    """Turn a `_position` that is consecutive within each chunk into one sequence, in chunk order.
-
-    A chunk is what one task read or wrote, so the offsets collected here are no more than the job had tasks
-    or file splits.
-    """
-    sizes = stored.groupBy(*chunk).agg(F.min(POSITION).alias("first"), F.count("*").alias("size")).toArrow()
-    sizes = sizes.sort_by([(column, "ascending") for column in chunk])
+    stored = materialize(
+        arranged.withColumns({"_task": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
+    )
+    # Positions are consecutive within what one task wrote, so one offset per task is all that is collected.
+    sizes = stored.groupBy("_task").agg(F.min("_position").alias("first"), F.count("*").alias("size")).toArrow()
+    sizes = sizes.sort_by("_task")
     size, first = sizes["size"].to_numpy(), sizes["first"].to_numpy()
-    shifts = sizes.select(list(chunk)).append_column("_shift", pa.array(after + 1 + size.cumsum() - size - first))
+    shifts = sizes.select(["_task"]).append_column("_shift", pa.array(after + 1 + size.cumsum() - size - first))
     offsets = stored.sparkSession.createDataFrame(shifts)
     if shifts.nbytes <= MAX_BROADCAST_BYTES:
         offsets = F.broadcast(offsets)
-    number = F.col(POSITION) + F.col("_shift")
-    return stored.join(offsets, list(chunk)).withColumn(name, number).drop(POSITION, "_shift")
+    number = F.expr("_position + _shift")
+    return stored.join(offsets, "_task").withColumn(name, number).drop("_task", "_position", "_shift")
 
 
 def highest(rows: DataFrame, column: str) -> int:

@@ -16,6 +16,7 @@ from cardmart.plans.flat import refresh_flat_table
 from cardmart.plans.reports import REPORTS
 from cardmart.plans.staging import FeedPaths, load_csv_delivery
 from cardmart.plans.star import load_star
+from cardmart.plans.submissions import load_submission
 from cardmart.session import run_together
 from cardmart.sources.warehouse import Warehouse
 
@@ -32,7 +33,7 @@ def build_warehouse(
     warehouse: Warehouse,
     paths: FeedPaths,
     *,
-    delivery: date,
+    delivery: date | None,
     as_of: date,
     calendar: Period,
     run_time: datetime,
@@ -45,11 +46,19 @@ def build_warehouse(
         load_star(warehouse, calendar, run_time, locale)
         write_reports(warehouse)
 
-    load_csv_delivery(warehouse, paths, delivery, quarantine)
+    load_files(warehouse, paths, delivery, quarantine)
     run_together(warehouse.spark, partial(refresh_flat_table, warehouse, as_of, run_time), star_and_reports)
     return control_totals(warehouse)
 
 
+def load_files(warehouse: Warehouse, paths: FeedPaths, delivery: date | None, quarantine: bool) -> None:
+    """Load the delivery of a given date, or else files that are known only by their contents."""
+    if delivery:
+        load_csv_delivery(warehouse, paths, delivery, quarantine)
+    else:
+        load_submission(warehouse, paths, quarantine=quarantine)
+
+
 def write_reports(warehouse: Warehouse) -> None:
     writes = [partial(warehouse.replace, table, report(warehouse)) for table, report in REPORTS.items()]
     run_together(warehouse.spark, *writes)

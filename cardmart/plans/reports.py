@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from cardmart import columns as c
 from cardmart import schema as s
 from cardmart.functions.measures import MONEY_TOTAL, count_and_volume, mean_amount, summed_count_and_volume
-from cardmart.operators.joins import lookup
+from cardmart.operators.joins import Lookup, lookups
 from cardmart.plans.flat import with_band_text
 from cardmart.sources.warehouse import Warehouse
 
@@ -94,12 +94,11 @@ def mode_totals(warehouse: Warehouse) -> DataFrame:
     return modes.select(*s.DIM_MODE.columns, c.TRANSACTION_COUNT, c.VOLUME)
 
 
-def described_transactions(warehouse: Warehouse) -> DataFrame:
-    """The staged transactions with the attributes of their member, band and branch."""
-    transactions = warehouse.published(s.TRANSACTIONS)
-    rows = lookup(transactions, warehouse.published(s.MEMBERS), s.MEMBERS.key, "left")
-    rows = with_band_text(rows, warehouse.read(s.BANDS))
-    rows = lookup(rows, warehouse.published(s.BRANCHES), c.BRANCH, "left", probe=transactions)
+def described_transactions(warehouse: Warehouse, *lineage: str) -> DataFrame:
+    """The staged transactions with some `lineage` columns and the attributes of their member, band and branch."""
+    transactions = warehouse.read(s.TRANSACTIONS).select(c.TRANSACTION_ID, *lineage, *c.TRANSACTION_VALUES)
+    members = Lookup(with_band_text(warehouse.published(s.MEMBERS), warehouse.read(s.BANDS)), s.MEMBERS.key, "left")
+    rows = lookups(transactions, [members, Lookup(warehouse.published(s.BRANCHES), c.BRANCH, "left")])
     return rows.select(*dict.fromkeys(transactions.columns + rows.columns))
 
 

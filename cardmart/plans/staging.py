@@ -26,7 +26,7 @@ from cardmart.plans import validation
 from cardmart.plans.cleaning import Feeds
 from cardmart.plans.validation import ACCEPTED, REFUSED, Parents
 from cardmart.session import run_together
-from cardmart.sources.csv_feeds import CsvFormat, Extract, last_modified, read_feed
+from cardmart.sources.csv_feeds import ENCODING, Extract, read_feed
 from cardmart.sources.scratch import scratch_scope
 from cardmart.sources.warehouse import Step, Warehouse, in_even_files
 
@@ -41,7 +41,7 @@ class ConstraintViolation(Exception):
 
 
 class DeliveryConflict(Exception):
-    """A feed was submitted under the date of a loaded delivery with other contents. Nothing was loaded."""
+    """A delivery clashes with one that is loaded under its date, or with one that stopped. Nothing was loaded."""
 
 
 @dataclass(frozen=True)
@@ -51,7 +51,11 @@ class FeedPaths:
     members: str
     branches: str
     transactions: str
-    csv_format: CsvFormat = CsvFormat()
+    encoding: str = ENCODING
+
+    @property
+    def all(self) -> tuple[str, str, str]:
+        return self.members, self.branches, self.transactions
 
 
 class Fingerprint(NamedTuple):
@@ -90,43 +94,50 @@ class PreparedLoad:
 
 def extract_feeds(spark: SparkSession, paths: FeedPaths) -> dict[str, Extract]:
     """Read the three feeds, under their names."""
-    located = zip((paths.members, paths.branches, paths.transactions), s.FEEDS.values())
-    reads = [
-        partial(read_feed, spark, path, table.columns, paths.csv_format, ordered=c.LINE in table.stored_columns)
-        for path, table in located
-    ]
+    located = zip(paths.all, s.FEEDS.values())
+    reads = [partial(read_feed, spark, path, table.columns, paths.encoding) for path, table in located]
     return dict(zip(s.FEEDS, run_together(spark, *reads)))
 
 
-def delivery_date(spark: SparkSession, paths: FeedPaths) -> date:
-    """The day on which the newest file was written. Unlike today's date, it is the same for a repeated run."""
-    return max(last_modified(spark, path) for path in (paths.members, paths.branches, paths.transactions))
+def digest_of(spark: SparkSession, extracts: dict[str, Extract]) -> str:
+    """What identifies a set of files: their bytes, feed by feed."""
+    return " ".join(run_together(spark, *[extract.digest for extract in extracts.values()]))
+
+
+def raw_feeds(extracts: dict[str, Extract], delivery: date, quarantine: bool) -> Feeds:
+    """The extracted rows as one delivery. Malformed lines count as violations, like rejected rows."""
+    malformed = sum(extract.set_aside_count for extract in extracts.values())
+    if malformed and not quarantine:
+        raise ConstraintViolation(f"{malformed} line(s) have surplus fields or an open quote")
+    dated = {name: extract.rows.withColumn(c.DELIVERY, F.lit(delivery)) for name, extract in extracts.items()}
+    return Feeds.named({name: rows.select(s.FEEDS[name].stored_columns) for name, rows in dated.items()})
 
 
 def load_csv_delivery(
     warehouse: Warehouse, paths: FeedPaths, delivery: date, quarantine: bool = False
 ) -> list[LedgerEntry]:
-    """Load the CSV files of one delivery. Malformed lines count as violations, like rejected rows."""
+    """Load the CSV files of the delivery with this date, even if another one had the same."""
     with scratch_scope(warehouse.spark):
         extracts = extract_feeds(warehouse.spark, paths)
-        malformed = sum(extract.set_aside_count for extract in extracts.values())
-        if malformed and not quarantine:
-            raise ConstraintViolation(f"{malformed} line(s) have surplus fields or an open quote")
-        raw = [extract.rows.drop(c.FILE).withColumn(c.DELIVERY, F.lit(delivery)) for extract in extracts.values()]
-        entries = load_deliveries(warehouse, Feeds(*raw), quarantine)
-        if malformed:
-            keep_malformed_lines(warehouse, extracts, delivery)
+        raw = raw_feeds(extracts, delivery, quarantine)
+        entries = load_deliveries(warehouse, raw, quarantine, digest_of(warehouse.spark, extracts))
+        keep_malformed_lines(warehouse, extracts, delivery)
         return entries
 
 
-def keep_malformed_lines(warehouse: Warehouse, extracts: dict[str, Extract], delivery: date) -> None:
+def keep_malformed_lines(
+    warehouse: Warehouse, extracts: dict[str, Extract], delivery: date, step: Step | None = None
+) -> None:
     """Store the lines that couldn't be split into fields in `rej_linhas`."""
-    set_aside = Feeds.named({name: extract.set_aside for name, extract in extracts.items()})
-    lines = set_aside.report(lambda _, rows: rows.withColumn(c.DELIVERY, F.lit(delivery)))
-    _append_new_deliveries(warehouse, s.REJECTED_LINES, lines)
+    set_aside = Feeds.named({name: extract.set_aside for name, extract in extracts.items() if extract.set_aside_count})
+    if set_aside.items():
+        lines = set_aside.report(lambda _, rows: rows.withColumn(c.DELIVERY, F.lit(delivery)))
+        _append_once(warehouse, s.REJECTED_LINES, lines, step)
 
 
-def load_deliveries(warehouse: Warehouse, raw: Feeds, quarantine: bool = False) -> list[LedgerEntry]:
+def load_deliveries(
+    warehouse: Warehouse, raw: Feeds, quarantine: bool = False, digest: str | None = None
+) -> list[LedgerEntry]:
     """Load any number of raw deliveries, as if one by one in date order, and return their ledger entries.
 
     Rejected rows fail the load unless `quarantine` is set, in which case they go to the `rej_` tables.
@@ -136,18 +147,32 @@ def load_deliveries(warehouse: Warehouse, raw: Feeds, quarantine: bool = False)
         load = prepare_load(warehouse, raw)
         _require_same_staged_rows(warehouse, load)
         if not quarantine:
-            _require_no_rejects(load)
+            require_no_rejects(load)
         store_parents(warehouse, load.parents)
         if load.transactions is not None:
             store_transactions(warehouse, load.transactions)
         if load.entries:
-            warehouse.record(s.LEDGER, [entry._asdict() for entry in load.entries])
+            warehouse.record(s.LEDGER, [{**entry._asdict(), "digest": digest} for entry in load.entries])
         return load.entries
 
 
 def prepare_load(warehouse: Warehouse, raw: Feeds) -> PreparedLoad:
-    """Assess the deliveries that aren't in the ledger, and log what was found."""
-    fingerprints = _unloaded(warehouse, raw)
+    """Assess the deliveries that aren't in the ledger."""
+    return assess(warehouse, raw, _unloaded(warehouse, raw))
+
+
+def fingerprints_of(raw: Feeds) -> Fingerprints:
+    """There are at most three per calendar day."""
+
+    def fingerprint(feed: s.Table, rows: DataFrame) -> DataFrame:
+        row_hash = f"CAST(xxhash64({', '.join(feed.columns)}) AS decimal(28,0))"
+        return rows.groupBy(c.DELIVERY).agg(F.expr("count(*) AS rows_read"), F.expr(f"sum({row_hash}) AS checksum"))
+
+    return _collected(raw.report(fingerprint))
+
+
+def assess(warehouse: Warehouse, raw: Feeds, fingerprints: Fingerprints) -> PreparedLoad:
+    """Assess the deliveries and feeds that `fingerprints` lists, and log what was found."""
     days = {name: [day for day, feed in fingerprints if feed == name] for name in s.FEEDS}
     pending = Feeds.named(
         {name: rows.where(F.col(c.DELIVERY).isin(days[name])) for name, rows in raw.items() if days[name]}
@@ -162,18 +187,27 @@ def prepare_load(warehouse: Warehouse, raw: Feeds) -> PreparedLoad:
     return PreparedLoad(parents, transactions, sorted(chain.from_iterable(entries)))
 
 
-def store_parents(warehouse: Warehouse, parents: Parents) -> None:
+def require_no_rejects(load: PreparedLoad) -> None:
+    faulty = [entry for entry in load.entries if entry.rows_rejected]
+    rejected = [f"{entry.rows_rejected} in {entry.feed} of {entry.dat_lote}" for entry in faulty]
+    if s.BANDS in load.parents and (bands := load.parents[s.BANDS].where(REFUSED).count()):
+        rejected.append(f"{bands} in the income bands")
+    if rejected:
+        raise ConstraintViolation(f"rows break the staging constraints: {', '.join(rejected)}")
+
+
+def store_parents(warehouse: Warehouse, parents: Parents, step: Step | None = None) -> None:
     """Store the assessed branches, and alongside them the bands and then the members."""
 
     def store_in_order(*tables: s.Table) -> None:
         for table in tables:
             if table in parents:
-                store_parent(warehouse, table, parents[table])
+                store_parent(warehouse, table, parents[table], step)
 
     run_together(warehouse.spark, partial(store_in_order, s.BANDS, s.MEMBERS), partial(store_in_order, s.BRANCHES))
 
 
-def store_parent(warehouse: Warehouse, table: s.Table, assessed: DataFrame) -> None:
+def store_parent(warehouse: Warehouse, table: s.Table, assessed: DataFrame, step: Step | None = None) -> None:
     """Upsert the accepted bands, branches or members, and quarantine the others.
 
     The latest delivery wins, also against a stored row. Within a delivery only a band can occur twice, and
@@ -191,7 +225,7 @@ def store_parent(warehouse: Warehouse, table: s.Table, assessed: DataFrame) -> N
     run_together(
         warehouse.spark,
         partial(warehouse.replace, table, merged),
-        partial(_append_new_deliveries, warehouse, QUARANTINES[table], assessed.where(REFUSED)),
+        partial(_append_once, warehouse, QUARANTINES[table], assessed.where(REFUSED), step),
     )
 
 
@@ -221,28 +255,25 @@ def quarantine_transactions(warehouse: Warehouse, assessed: DataFrame, step: Ste
 
 def _append_with_ids(warehouse: Warehouse, table: s.Table, id_column: str, rows: DataFrame, step: Step | None) -> None:
     new_id = F.col(ROW_NUMBER) + warehouse.last_number(table, id_column)
-    rows = in_even_files(rows.withColumn(id_column, new_id), table)
-    if step:
-        warehouse.append(table, rows, step)
-    else:
-        _append_new_deliveries(warehouse, table, rows)
+    _append_once(warehouse, table, in_even_files(rows.withColumn(id_column, new_id), table), step)
 
 
-def _append_new_deliveries(warehouse: Warehouse, table: s.Table, rows: DataFrame) -> None:
-    warehouse.append(table, rows.where(~F.col(c.DELIVERY).isin(warehouse.deliveries(table))))
+def _append_once(warehouse: Warehouse, table: s.Table, rows: DataFrame, step: Step | None) -> None:
+    warehouse.append(table, rows if step else rows.where(~F.col(c.DELIVERY).isin(warehouse.deliveries(table))), step)
 
 
-def _unloaded(warehouse: Warehouse, raw: Feeds) -> Fingerprints:
-    """The submitted deliveries and feeds that the ledger lacks. There are at most three per calendar day."""
+def _collected(rows: DataFrame) -> Fingerprints:
+    return {(row[c.DELIVERY], row.feed): Fingerprint(row.rows_read, row.checksum) for row in rows.collect()}
 
-    def fingerprint(feed: s.Table, rows: DataFrame) -> DataFrame:
-        row_hash = f"CAST(xxhash64({', '.join(feed.columns)}) AS decimal(28,0))"
-        return rows.groupBy(c.DELIVERY).agg(F.expr("count(*) AS rows_read"), F.expr(f"sum({row_hash}) AS checksum"))
 
-    def collected(rows: DataFrame) -> Fingerprints:
-        return {(row[c.DELIVERY], row.feed): Fingerprint(row.rows_read, row.checksum) for row in rows.collect()}
-
-    submitted, loaded = collected(raw.report(fingerprint)), collected(warehouse.read(s.LEDGER))
+def _unloaded(warehouse: Warehouse, raw: Feeds) -> Fingerprints:
+    """The submitted deliveries and feeds that the ledger lacks."""
+    undated = warehouse.read(s.SUBMISSIONS).where("status != 'skipped'").select(F.to_date(c.SUBMISSION)).distinct()
+    submitted, loaded, taken = run_together(
+        warehouse.spark, partial(fingerprints_of, raw), partial(_collected, warehouse.read(s.LEDGER)), undated.collect
+    )
+    if clashes := {day for day, _ in submitted.keys() - loaded.keys()} & {day for (day,) in taken}:
+        raise DeliveryConflict(f"files of {min(clashes)} were loaded without a date; submit these without one too")
     for day, feed in sorted(submitted.keys() & loaded.keys()):
         if submitted.pop((day, feed)) != loaded[day, feed]:
             raise DeliveryConflict(f"{feed} of {day} was loaded before with different rows")
@@ -273,12 +304,3 @@ def _require_same_staged_rows(warehouse: Warehouse, load: PreparedLoad) -> None:
             staged = warehouse.read(s.TRANSACTIONS).where(F.col(c.DELIVERY) == entry.dat_lote).count()
             if staged != entry.rows_loaded:
                 raise DeliveryConflict(f"{staged} transactions of {entry.dat_lote} are staged, not {entry.rows_loaded}")
-
-
-def _require_no_rejects(load: PreparedLoad) -> None:
-    faulty = [entry for entry in load.entries if entry.rows_rejected]
-    rejected = [f"{entry.rows_rejected} in {entry.feed} of {entry.dat_lote}" for entry in faulty]
-    if s.BANDS in load.parents and (bands := load.parents[s.BANDS].where(REFUSED).count()):
-        rejected.append(f"{bands} in the income bands")
-    if rejected:
-        raise ConstraintViolation(f"rows break the staging constraints: {', '.join(rejected)}")

@@ -31,7 +31,8 @@ class Table:
 
     `key` is the natural key and `surrogate` the generated one. `parents` are the tables that it refers to,
     by their primary key under the same column names. `lineage` columns let loads resume and run
-    incrementally; they are null in rows that came from elsewhere.
+    incrementally; they are null in rows that came from elsewhere. With `newest_by`, a changed row is appended
+    as a new version, and readers get the one of each key that sorts highest on those columns.
     """
 
     name: str
@@ -42,6 +43,7 @@ class Table:
     lineage: tuple[Field, ...] = ()
     by_delivery: bool = False
     by_month_of: str | None = None
+    newest_by: tuple[str, ...] = ()
 
     @property
     def columns(self) -> list[str]:
@@ -104,6 +106,8 @@ _load_time = Field(c.LOAD_TIME, "timestamp_ntz")
 _line = Field(c.LINE, "bigint")
 _delivery = Field(c.DELIVERY, "date")
 _delivery_span = (Field(c.FIRST_DELIVERY, "date"), Field(c.LAST_DELIVERY, "date"))
+_submission = Field(c.SUBMISSION, "timestamp_ntz")
+_digest = Field("digest", "string")
 _reasons = Field(c.REASONS, "string")
 
 # The three feeds once they are cleaned.
@@ -143,7 +147,7 @@ TRANSACTIONS = Table(
     (_integer(c.TRANSACTION_ID), *TRANSACTION_FIELDS),
     surrogate=c.TRANSACTION_ID,
     parents=(MEMBERS, BRANCHES),
-    lineage=(_delivery,),
+    lineage=(_delivery, _submission),
     by_delivery=True,
     by_month_of=c.MOMENT,
 )
@@ -211,6 +215,7 @@ DIM_CARD = Table(
     key=(c.CARD,),
     surrogate="sk_cartao",
     lineage=(_last_moment,),
+    newest_by=(c.LAST_MOMENT, c.ACCOUNT),
 )
 DIM_MODE = Table("dim_modalidade", (_integer("sk_modalidade"), _mode), key=(c.MODE,), surrogate="sk_modalidade")
 DIM_CITY = Table("dim_localidade", (_integer("sk_localidade"), _city), key=(c.CITY,), surrogate="sk_localidade")
@@ -262,13 +267,19 @@ RELEASED_TRANSACTIONS = Table(
     lineage=(Field(QUARANTINE_ID, "bigint"), Field("release_no", "bigint")),
 )
 
-# One row per feed of every delivery that was loaded to the end.
+# One row per feed of every dated delivery that was loaded to the end. One that came as files has their digest.
 AUDIT_COUNTS = ("rows_read", "duplicates_removed", "rows_dropped", "rows_rejected", "rows_loaded", "invalid_modes")
 LEDGER = Table(
     "ctl_cargas",
     (_delivery, Field("feed", "string"), *(Field(name, "bigint") for name in AUDIT_COUNTS)),
     key=(c.DELIVERY, "feed"),
-    lineage=(Field("checksum", "decimal(38,0)"),),
+    lineage=(Field("checksum", "decimal(38,0)"), _digest),
+)
+
+# One row for each set of files that was started, and one when it was loaded or skipped.
+SUBMISSIONS = Table(
+    "ctl_remessas",
+    (_integer("num_remessa"), _submission, _digest, _text("status", 7), _integer("rows_read"), _integer("rows_loaded")),
 )
 
 # One row per attempt to load the star: the highest staged id and dimension keys that it covers.
@@ -276,6 +287,9 @@ STAR_RUNS = Table(
     "ctl_estrela", tuple(map(_integer, ("run_no", c.TRANSACTION_ID, "sk_tempo", "sk_agencia", "sk_associado")))
 )
 
+# The staged rows that a star load has left out because their member or branch was unknown.
+WAITING_TRANSACTIONS = Table("pen_transacoes", TRANSACTIONS.fields)
+
 LOAD_RECORDS = (
     REJECTED_LINES,
     REJECTED_BANDS,
@@ -284,5 +298,7 @@ LOAD_RECORDS = (
     REJECTED_TRANSACTIONS,
     RELEASED_TRANSACTIONS,
     LEDGER,
+    SUBMISSIONS,
     STAR_RUNS,
+    WAITING_TRANSACTIONS,
 )

@@ -1,159 +1,102 @@
 """Reading a feed from CSV files that differ in delimiter, quoting and column order.
 
-Files with the same header are scanned together, in splits, and parsed by Spark's CSV parser. Every field
-is read as text; typing is left to the cleaning step.
+All files are scanned together, in splits, and each record is parsed by Spark's CSV parser according to its
+file's header. Every field is read as text; typing is left to the cleaning step.
 """
 
 from __future__ import annotations
 
-import codecs
 import csv
 import logging
-from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from datetime import date
-from functools import partial, reduce
-from urllib.parse import unquote
+from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.columns import FILE, LINE
 from cardmart.functions.text import null_if_missing
-from cardmart.operators.keys import POSITION, number_chunks
-from cardmart.session import run_together
+from cardmart.sources.csv_records import CsvFiles, delimiter_of
 from cardmart.sources.files import Files, escape_glob
 from cardmart.sources.scratch import materialize
 
 logger = logging.getLogger(__name__)
 
-# A file's delimiter is the one that its header has most often; a tie goes to the earlier one.
-DELIMITERS = (";", ",", "\t", "|")
-# Added to every line as one more field, to see where the line's own fields end. It is a noncharacter.
+ENCODING = "ISO-8859-1"
+# Added to every record as one more field, to see where the record's own fields end. It is a noncharacter.
 END_MARK = chr(0xFDD0)
 
 
-@dataclass(frozen=True)
-class CsvFormat:
-    """What can't be told from a header. `multiline` allows quoted line breaks, but then no file is split."""
-
-    encoding: str = "ISO-8859-1"
-    multiline: bool = False
-
-
 @dataclass(frozen=True)
 class Extract:
     """A feed as read.
 
-    `rows` has the wanted columns and the file in `nom_arquivo`. `set_aside` has the file and the `line` for
-    lines with surplus fields or an open quote.
+    `rows` has the wanted columns, the file in `nom_arquivo` and an `id_linha` that grows by file name and then
+    by line. `set_aside` has the file and the `line` for records with surplus fields or an open quote. `digest`
+    computes a checksum of the files' bytes.
     """
 
     rows: DataFrame
     set_aside: DataFrame
     set_aside_count: int
+    digest: Callable[[], str]
 
 
-def read_feed(
-    spark: SparkSession, path: str, columns: Sequence[str], csv_format: CsvFormat = CsvFormat(), ordered: bool = True
-) -> Extract:
+def read_feed(spark: SparkSession, path: str, columns: Sequence[str], encoding: str = ENCODING) -> Extract:
     """Read the file, folder or glob at `path`; it is an error if no file is there.
 
     Empty lines are skipped and unknown columns ignored. Absent columns, the fields that a short line lacks
-    and missing markers become null. The files are parsed once, into scratch space. If `ordered`, the rows get
-    an `id_linha` that grows by file name and then by line.
+    and missing markers become null. Line breaks inside quotes stay in the value. Only executors open the files,
+    which are parsed once, into scratch space.
     """
-    groups = _files_by_header(spark, path, csv_format.encoding)
-    parsed = [_parse(spark, files, header, columns, csv_format) for header, files in groups.items()]
-    lines = materialize(reduce(DataFrame.union, parsed).withColumns({name: null_if_missing(name) for name in columns}))
-    set_aside, malformed = lines.where("_kind = 'malformed'").select(FILE, "line"), _log_files(lines)
+    files = CsvFiles(_scan(spark, path, "text", lineSep="\n"), encoding)
+    records = files.records()
+    parsed = reduce(DataFrame.union, [_parse(records, header, columns) for header in files.headers or [""]])
+    parsed = materialize(parsed.withColumns({name: null_if_missing(name) for name in columns}))
+    rows, set_aside = parsed.where("line IS NULL").drop("line"), parsed.where("line IS NOT NULL").select(FILE, "line")
+    if logger.isEnabledFor(logging.INFO):
+        _log_files(files.files(), parsed)
+    return Extract(rows, set_aside, set_aside.count(), files.digest)
 
-    # Of the lines that read like their file's header, only the first one is the header.
-    lines = lines.withColumn("_place", F.struct("_split", POSITION))
-    headers = lines.where("_kind = 'header'").groupBy(FILE).agg(F.min("_place").alias("_place"))
-    if ordered:
-        lines = number_chunks(lines, [FILE, "_split"], LINE)
-    lookalikes = lines.where("_kind = 'header'").join(headers, [FILE, "_place"], "left_anti")
-    rows = lines.where("_kind = 'row'").unionByName(lookalikes)
-    return Extract(rows.select(FILE, *([LINE] if ordered else []), *columns), set_aside, malformed)
 
+def last_modified(spark: SparkSession, path: str) -> datetime:
+    """The wall-clock time at which the newest file at `path` was written."""
+    newest = F.max("modificationTime").cast("timestamp_ntz")
+    return _scan(spark, path, "binaryFile").agg(newest).first()[0] or datetime.min
 
-def last_modified(spark: SparkSession, path: str) -> date:
-    """The day on which the newest file at `path` was written."""
-    return _listing(spark, path).agg(F.max(F.to_date("modificationTime"))).first()[0] or date.min
 
-
-def _listing(spark: SparkSession, path: str) -> DataFrame:
-    """One row per file at `path`. No file is opened unless its `content` is asked for."""
+def _scan(spark: SparkSession, path: str, file_format: str, **options: str) -> DataFrame:
     if matches := [escape_glob(match) for match in Files(spark).glob(str(path))]:
-        files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(matches)
-        if files.inputFiles():
+        files = spark.read.load(matches, file_format, recursiveFileLookup=True, **options)
+        # Asked for their number only, the names stay in the JVM.
+        if len(files._jdf.inputFiles()):
             return files
     raise FileNotFoundError(f"no feed file at {path}")
 
 
-def _files_by_header(spark: SparkSession, path: str, encoding: str) -> dict[str, list[str]]:
-    """Only the first line of each file is fetched, which is far cheaper than a scan that finds it."""
-    files, system = sorted(map(unquote, _listing(spark, path).inputFiles())), Files(spark)
-    headers = run_together(spark, *[partial(system.first_line, file, encoding) for file in files])
-    groups = defaultdict(list)
-    for file, header in zip(files, headers):
-        groups[(header or "").removeprefix(codecs.BOM_UTF8.decode(encoding))].append(escape_glob(file))
-    return groups
+def _column_names(header: str) -> list[str]:
+    return next(csv.reader([header], delimiter=delimiter_of(header)))
 
 
-def _parse(
-    spark: SparkSession, files: list[str], header: str, columns: Sequence[str], csv_format: CsvFormat
-) -> DataFrame:
-    """Every line of the files with its place, its `_kind` and its values."""
-    delimiter = max(DELIMITERS, key=header.count)
-    names = next(csv.reader([header], delimiter=delimiter))
-    options = {"sep": delimiter, "escape": '"'}
+def _parse(records: DataFrame, header: str, columns: Sequence[str]) -> DataFrame:
+    """The values of the records under one header. Only a malformed record keeps its `line`."""
+    delimiter, names = delimiter_of(header), _column_names(header)
     slots = [f"_field{position}" for position in range(len(names) + 1)]
-
     marked = F.concat("line", F.lit(delimiter + END_MARK))
-    fields = F.from_csv(marked, ", ".join(f"{slot} string" for slot in slots), options)
-    lines = _lines(spark, files, options, csv_format).withColumn("_fields", fields)
-    kind = (
-        F.when(F.expr("line = ''"), "empty")
-        .when(F.col("line") == header, "header")
-        .when(F.array_contains(F.expr("array(_fields.*)"), END_MARK), "row")
-        .otherwise("malformed")
-    )
+    fields = F.from_csv(marked, ", ".join(f"{slot} string" for slot in slots), {"sep": delimiter, "escape": '"'})
     values = [
         f"nullif(_fields.{slots[names.index(name)]}, '{END_MARK}') AS {name}"
         if name in names
         else f"CAST(NULL AS string) AS {name}"
         for name in columns
     ]
-    return lines.withColumns({"_kind": kind, "_width": F.lit(len(names))}).selectExpr(
-        FILE, "_split", POSITION, "_kind", "_width", "IF(_kind = 'malformed', line, NULL) AS line", *values
-    )
-
-
-def _lines(spark: SparkSession, files: list[str], options: dict[str, str], csv_format: CsvFormat) -> DataFrame:
-    """The text of every record in `line`, with the file, split and position that it was read at."""
-    if csv_format.multiline:
-        # Asked for a single field, the parser hands back the whole text of every record that has more.
-        reader = spark.read.options(**options, multiLine=True, columnNameOfCorruptRecord="record")
-        records = reader.csv(files, schema="field string, record string", encoding=csv_format.encoding)
-        text = F.coalesce("record", F.expr("""concat('"', replace(field, '"', '""'), '"')"""), F.lit(""))
-    else:
-        records = spark.read.text(files)
-        text = F.decode(F.col("value").cast("binary"), csv_format.encoding)
-    return records.select(
-        text.alias("line"),
-        F.expr(f"url_decode(replace(_metadata.file_path, '+', '%2B')) AS {FILE}"),
-        F.expr("_metadata.file_block_start AS _split"),
-        F.monotonically_increasing_id().alias(POSITION),
-    )
-
-
-def _log_files(lines: DataFrame) -> int:
-    """Log what each file held, and return the total number of malformed lines."""
-    counts = [F.expr(f"count_if(_kind = '{kind}') AS {kind}") for kind in ("row", "malformed")]
-    files = sorted(lines.groupBy(FILE).agg(F.max("_width"), *counts).collect())
-    for summary in files:
-        logger.info("%s: %d columns, %d rows, %d lines set aside", *summary)
-    return sum(summary.malformed for summary in files)
+    line = f"IF(_whole AND array_contains(array(_fields.*), '{END_MARK}'), NULL, line) AS line"
+    return records.where(F.col("_header") == header).withColumn("_fields", fields).selectExpr(FILE, LINE, line, *values)
+
+
+def _log_files(files: DataFrame, parsed: DataFrame) -> None:
+    counts = parsed.groupBy(FILE).agg(F.count_if(F.isnull("line")).alias("rows"), F.count("line").alias("malformed"))
+    for file, header, *sizes in files.join(counts, FILE, "left").fillna(0).orderBy(FILE).toLocalIterator():
+        logger.info("%s: %d columns, %d rows, %d lines set aside", file, len(_column_names(header or "")), *sizes)

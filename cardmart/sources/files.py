@@ -33,21 +33,21 @@ class Files:
     def glob(self, pattern: str) -> list[str]:
         """The files and folders that match a pattern."""
         system, location = self._locate(pattern)
-        return sorted(status.getPath().toString() for status in system.globStatus(location) or ())
+        # Joined inside the JVM, any number of paths crosses over in one call.
+        paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths(system.globStatus(location))
+        joined = paths and getattr(self._jvm, "scala.runtime.ScalaRunTime").genericWrapArray(paths).mkString("\0")
+        return sorted(joined.split("\0")) if joined else []
 
     def find(self, folder: str, pattern: str) -> list[str]:
         """The paths below `folder` that match a pattern, relative to `folder`."""
         depth = pattern.count("/") + 1
         return ["/".join(path.split("/")[-depth:]) for path in self.glob(f"{escape_glob(folder)}/{pattern}")]
 
-    def first_line(self, path: str, encoding: str = "UTF-8") -> str | None:
-        """The first line that isn't empty, without reading the rest of the file."""
+    def first_line(self, path: str) -> str | None:
         system, location = self._locate(path)
-        codec = self._jvm.org.apache.hadoop.io.compress.CompressionCodecFactory(self._settings).getCodec(location)
-        stream = codec.createInputStream(system.open(location)) if codec else system.open(location)
         io = self._jvm.java.io
-        with closing(io.BufferedReader(io.InputStreamReader(stream, encoding))) as reader:
-            return next(filter(None, iter(reader.readLine, None)), None)
+        with closing(io.BufferedReader(io.InputStreamReader(system.open(location), "UTF-8"))) as reader:
+            return reader.readLine()
 
     def create(self, path: str, line: str) -> None:
         """Write a new one-line file."""

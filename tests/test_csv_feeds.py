@@ -2,17 +2,23 @@
 
 from __future__ import annotations
 
+import csv
 import gzip
 import logging
+import random
 
 import pytest
 
-from cardmart.sources.csv_feeds import CsvFormat, read_feed
+from cardmart.sources import csv_records
+from cardmart.sources.csv_feeds import read_feed
+from cardmart.sources.files import Files
 from tests.support import session_settings, tuples
 
+SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}
 
-def read(spark, path, **csv_format) -> tuple[list[tuple], list[str]]:
-    extract = read_feed(spark, str(path), ["a", "b", "c"], CsvFormat(**csv_format))
+
+def read(spark, path, **options) -> tuple[list[tuple], list[str]]:
+    extract = read_feed(spark, str(path), ["a", "b", "c"], **options)
     lines = sorted(line for _, line in tuples(extract.set_aside))
     assert len(lines) == extract.set_aside_count
     return tuples(extract.rows.orderBy("id_linha").select("a", "b", "c")), lines
@@ -33,7 +39,7 @@ def test_files_differ_in_delimiter_order_and_columns(spark, tmp_path, caplog):
 
 
 def test_short_lines_are_filled_and_long_ones_set_aside(spark, tmp_path):
-    (tmp_path / "f.csv").write_text('a;b;c\n1\n\n1;2;3;\n1;2;3;4;5\n1;"2;3\n1;"2;x";"null"\na;b;c\n#N/A;\\;x\n  \n')
+    (tmp_path / "f.csv").write_text('a;b;c\n1\n\n1;2;3;\n1;2;3;4;5\n1;"2;x";"null"\na;b;c\n#N/A;\\;x\n  \n1;"2;3\n')
     rows, set_aside = read(spark, tmp_path / "f.csv")
     assert rows == [("1", None, None), ("1", "2;x", None), ("a", "b", "c"), (None, "\\", "x"), ("  ", None, None)]
     assert set_aside == ['1;"2;3', "1;2;3;", "1;2;3;4;5"]
@@ -47,18 +53,34 @@ def test_a_tie_between_delimiters_goes_to_the_semicolon(spark, tmp_path):
 def test_source_order_survives_splitting(spark, tmp_path):
     for name, numbers in (("b.csv", range(3000, 3100)), ("a.csv", range(3000))):
         (tmp_path / name).write_text("a;b\n" + "".join(f"{number};x\n" for number in numbers))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.openCostInBytes": "1"}):
+    with session_settings(spark, SMALL_SPLITS):
         rows, _ = read(spark, tmp_path / "*.csv")
     assert [int(row[0]) for row in rows] == list(range(3100))
 
 
-def test_quoted_line_breaks_and_other_encodings_on_request(spark, tmp_path):
+def test_quoted_line_breaks_in_another_encoding(spark, tmp_path):
     (tmp_path / "f.csv").write_text('a;b;c\n1;"two\nlines €";3\n\n4\n5;6;7;8\n', encoding="utf-8")
-    rows, set_aside = read(spark, tmp_path, multiline=True, encoding="UTF-8")
+    rows, set_aside = read(spark, tmp_path, encoding="UTF-8")
     assert rows == [("1", "two\nlines €", "3"), ("4", None, None)]
     assert set_aside == ["5;6;7;8"]
 
 
+def test_quoted_line_breaks_survive_splitting_and_stray_quotes(spark, tmp_path, as_if_large, monkeypatch):
+    monkeypatch.delattr(Files, "first_line")
+    rng = random.Random(3)
+    fields = ['"x\ny"', '"\r\n\n1;2;3\n"', '""";\n"""', '"a;"', '12" pizza', 'b"', "plain", '"\r"', '";""\n"']
+    text = "a;b;c\n" + "".join(";".join(rng.choices(fields, k=3)) + rng.choice(["\n", "\r\n"]) for _ in range(150))
+    (tmp_path / "f.csv").write_bytes(text.encode())
+    with session_settings(spark, SMALL_SPLITS), open(tmp_path / "f.csv", newline="") as file:
+        assert read(spark, tmp_path) == (list(map(tuple, csv.reader(file, delimiter=";")))[1:], [])
+
+
+def test_nothing_after_an_unclosed_quote_becomes_a_row(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(csv_records, "MAX_RECORD_LINES", 2)
+    (tmp_path / "f.csv").write_text('a;b;c\n1;2;3\n4;"5\n6;7;8\n9;9;9\n')
+    assert read(spark, tmp_path) == ([("1", "2", "3")], ['4;"5\n6;7;8', "9;9;9"])
+
+
 @pytest.mark.parametrize("name", ["absent.csv", "*.csv", ""])
 def test_no_file_is_an_error(spark, tmp_path, name):
     with pytest.raises(FileNotFoundError):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from cardmart import cli
 from cardmart import schema as s
 from cardmart.periods import Period
-from cardmart.plans import build, flat, replay, reports, staging, star
+from cardmart.plans import build, flat, replay, reports, staging, star, submissions
 from cardmart.quality.integrity import constraint_report
 from cardmart.sources.database import embedded_database, import_table
 from cardmart.sources.warehouse import Warehouse
@@ -153,11 +153,35 @@ def test_the_export_command_needs_a_database(spark, built, monkeypatch):
         assert_same_rows(import_table(spark, s.FLAT, database), built.published(s.FLAT))
 
 
-def test_a_delivery_is_dated_by_its_newest_file(spark, tmp_path):
-    paths = golden.first_delivery(tmp_path)
-    for path, day in ((paths.members, 3), (paths.branches, 9), (paths.transactions, 5)):
-        os.utime(path, (0, datetime(2026, 1, day, 12).timestamp()))
-    assert staging.delivery_date(spark, paths) == date(2026, 1, 9)
+def test_undated_files_are_known_by_their_contents(warehouse, tmp_path):
+    def submit(paths: staging.FeedPaths, written_at: datetime) -> int:
+        for path in paths.all:
+            os.utime(path, (0, written_at.timestamp()))
+        assert cli.main(["load", "--warehouse", warehouse.root, *feed_options(paths)]) == 0
+        return warehouse.read(s.TRANSACTIONS).count()
+
+    line = "a1;101;1;10;5001;01/10/2025 00:00:00;1;DEBITO;x\n"
+    assert submit(golden.first_delivery(tmp_path / "again"), datetime(2026, 1, 16, 8)) == 9
+    assert submit(golden.later_delivery(tmp_path / "morning", transactions=line), datetime(2026, 1, 16, 9)) == 10
+    assert submit(golden.later_delivery(tmp_path / "noon", transactions=line * 2), datetime(2026, 1, 16, 12)) == 12
+    assert submit(golden.later_delivery(tmp_path / "next", transactions=line), datetime(2026, 1, 17, 9)) == 12
+    outcomes = warehouse.read(s.SUBMISSIONS).where("status != 'started'").orderBy("dat_remessa")
+    wanted = [("skipped", 20, 0), ("loaded", 1, 1), ("loaded", 2, 2), ("skipped", 1, 0)]
+    assert tuples(outcomes.select("status", "rows_read", "rows_loaded")) == wanted
+    assert warehouse.deliveries(s.TRANSACTIONS) == {golden.DAY, NEXT_DAY}
+
+
+def test_a_stopped_submission_is_finished_before_any_other(warehouse, tmp_path, stop_at):
+    lines = "a1;101;1;10;5001;01/10/2025 00:00:00;1;DEBITO;x\nzz;101;1;10;5001;01/10/2025 00:00:00;1;DEBITO;x"
+    paths = golden.later_delivery(tmp_path, transactions=lines)
+    other = golden.later_delivery(tmp_path / "other", members="e5;Eva;;;")
+    with stop_at(s.REJECTED_TRANSACTIONS):
+        submissions.load_submission(warehouse, paths, NEXT_RUN, quarantine=True)
+    for delivery in (None, NEXT_DAY):
+        with pytest.raises(staging.DeliveryConflict):
+            build.load_files(warehouse, other, delivery, quarantine=True)
+    assert submissions.load_submission(warehouse, paths, quarantine=True).dat_remessa == NEXT_RUN
+    assert [warehouse.read(table).count() for table in (s.TRANSACTIONS, s.REJECTED_TRANSACTIONS)] == [10, 2]
 
 
 def test_a_missing_file_fails_the_run(tmp_path, spark):
