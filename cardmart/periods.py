@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date, datetime, time, timedelta
 
@@ -25,6 +26,13 @@ def midnight(day: date) -> datetime:
     return datetime.combine(day, time())
 
 
+def any_of(conditions: Sequence[Column]) -> Column:
+    """Whether any of the conditions holds, as an expression that stays shallow however many there are."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return any_of(conditions[::2]) | any_of(conditions[1::2])
+
+
 @dataclass(frozen=True)
 class Period:
     """The days from `start`, included, to `end`, excluded."""
@@ -45,6 +53,13 @@ class Period:
         """The complete calendar months before the month of `day`."""
         return cls(shift_month(day, -months), shift_month(day, 0))
 
+    @classmethod
+    def runs(cls, days: Iterable[date]) -> list[Period]:
+        """The fewest periods that cover exactly these days, in order."""
+        days, one = set(days), timedelta(days=1)
+        ends = {day + one for day in days}
+        return list(map(cls, sorted(days - ends), sorted(ends - days)))
+
     @property
     def last_day(self) -> date:
         return self.end - timedelta(days=1)

@@ -59,35 +59,33 @@ def calendar_rows(days: DataFrame, locale: str = "en") -> DataFrame:
 def newest_accounts(transactions: DataFrame) -> DataFrame:
     """Each card with the account and time of its latest transaction; a tie goes to the highest account."""
     uses = transactions.selectExpr(c.CARD, c.ACCOUNT, f"{c.MOMENT} AS {c.LAST_MOMENT}")
+    # Comparing pairs takes a sort, so a batch is first cut down to one row per account. A stream can't do both.
+    if not uses.isStreaming:
+        uses = uses.groupBy(c.CARD, c.ACCOUNT).agg(F.max(c.LAST_MOMENT).alias(c.LAST_MOMENT))
     return last_per_key(uses, [c.CARD], [c.LAST_MOMENT, c.ACCOUNT])
 
 
-def merge_dimension(
-    warehouse: Warehouse,
-    table: s.Table,
-    rows: DataFrame,
-    update: Sequence[str] = (),
-    newest_by: Sequence[str] = (),
-) -> None:
+def merge_dimension(warehouse: Warehouse, table: s.Table, rows: DataFrame, update: Sequence[str] = ()) -> None:
     """Insert the rows with an unseen natural key, and overwrite the `update` columns of the others.
 
     New keys follow the stored ones in natural-key order, so builds are repeatable. The table is only
-    rewritten if a stored row changes.
+    rewritten if a stored row changes, and not even then if it takes versions.
     """
     if warehouse.is_new(table):
         warehouse.append(table, numbered(rows, table.surrogate, order=table.key))
         return
 
     stored = warehouse.read(table)
-    changes = materialize(upsert(stored, rows, table.key, update, newest_by, changes_only=True))
+    changes = materialize(upsert(stored, rows, table.key, update, table.newest_by, changes_only=True))
     change_count, update_count = changes.agg(F.count("*"), F.count(table.surrogate)).first()
     updated, inserted = changes.where(F.isnotnull(table.surrogate)), changes.where(F.isnull(table.surrogate))
     if change_count > update_count:
         changes = updated.unionByName(numbered(inserted, table.surrogate, warehouse.last_number(table), table.key))
-    if update_count:
+    if update_count and not table.newest_by:
         warehouse.replace(table, unseen(updated, stored, [table.surrogate]).unionByName(changes))
     elif change_count:
         warehouse.append(table, changes)
+        warehouse.merge_recent(table)
 
 
 def load_calendar(warehouse: Warehouse, days: DataFrame, locale: str = "en") -> None:
@@ -109,9 +107,8 @@ def load_branches(warehouse: Warehouse, run_time: datetime) -> None:
 
 def load_cards(warehouse: Warehouse, transactions: DataFrame, run_time: datetime) -> None:
     """Merge in the cards of `transactions`, which may be any part of staging, seen before or not."""
-    latest_use = [c.LAST_MOMENT, c.ACCOUNT]
     cards = stamped(newest_accounts(transactions), run_time)
-    merge_dimension(warehouse, s.DIM_CARD, cards, update=latest_use, newest_by=latest_use)
+    merge_dimension(warehouse, s.DIM_CARD, cards, update=s.DIM_CARD.newest_by)
 
 
 def load_cities(warehouse: Warehouse, transactions: DataFrame) -> None:

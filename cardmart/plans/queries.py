@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardmart import columns as c
 from cardmart import schema as s
 from cardmart.periods import REPORT_DAY, REPORT_YEAR, Period, midnight, shift_month
-from cardmart.plans import cleaning, dimensions, flat, replay, reports, staging, star, validation
+from cardmart.plans import cleaning, dimensions, flat, history, replay, reports, staging, star, validation
 from cardmart.plans.cleaning import Feeds
 from cardmart.sources.scratch import materialize
 from cardmart.sources.warehouse import Warehouse, read_tables
@@ -131,6 +131,16 @@ def member_activity_refresh(spark: SparkSession, data_dir: str, as_of: date = RE
     return warehouse.published(s.FLAT)
 
 
+def member_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction that is staged after the deliveries, with its member's version of that time."""
+    warehouse, deliver = _rehearsal(spark, data_dir)
+    initial = warehouse.published(s.MEMBERS)
+    assessed = validation.assess_parents(warehouse, Feeds.raw(Warehouse(spark, data_dir), s.RAW_MEMBERS))
+    deliver()
+    history.load_member_history(warehouse, initial, assessed[s.MEMBERS].where(validation.ACCEPTED))
+    return history.described_history(warehouse)
+
+
 def star_schema_load(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """The facts of a new star, with what their keys find in its dimensions."""
     return star.described_facts(_new_star(spark, data_dir, year)).select(*DESCRIBED_FACT_COLUMNS)

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import datetime
 from functools import partial
 
@@ -10,8 +11,7 @@ from pyspark.sql import functions as F
 
 from cardmart import columns as c
 from cardmart import schema as s
-from cardmart.functions.calendar import month_index
-from cardmart.operators.joins import lookup
+from cardmart.operators.joins import Lookup, lookup, lookups
 from cardmart.operators.keys import highest
 from cardmart.periods import Period
 from cardmart.plans import dimensions
@@ -19,6 +19,8 @@ from cardmart.session import run_together
 from cardmart.sources.scratch import materialize, scratch_scope
 from cardmart.sources.warehouse import Step, Warehouse, in_even_files
 
+logger = logging.getLogger(__name__)
+
 # Small dimensions first, so that rows are fewer and narrower by the time they have to be shuffled.
 JOIN_ORDER = (s.DIM_MODE, s.DIM_CALENDAR, s.DIM_BRANCH, s.DIM_CITY, s.DIM_MEMBER, s.DIM_CARD)
 # A staged row can be left out for want of a row in one of these, and qualify in a later load.
@@ -33,27 +35,52 @@ def load_star(warehouse: Warehouse, period: Period, run_time: datetime, locale:
     run reads only what lies beyond them. The note counts once the run's facts are stored, which happens last
     and at once; so a run that stops can simply be repeated.
     """
-    spark, pending = warehouse.spark, warehouse.read(s.TRANSACTIONS)
+    spark = warehouse.spark
     warehouse.create_tables()
     run_no, covered = _last_run(warehouse)
-    if covered:
-        pending = pending.where(F.col(c.TRANSACTION_ID) > covered[c.TRANSACTION_ID])
+    is_new = F.col(c.TRANSACTION_ID) > covered[c.TRANSACTION_ID] if covered else F.lit(True)
+    new = warehouse.read(s.TRANSACTIONS).where(is_new)
 
-    def load_master_data() -> dict[str, int]:
+    def load_master_data() -> tuple[dict[str, int], DataFrame | None]:
         loads = dimensions.master_loads(warehouse, period, run_time, locale)
-        last_id, *_ = run_together(spark, partial(highest, pending, c.TRANSACTION_ID), *loads)
-        keys = run_together(spark, *[partial(warehouse.last_number, table) for table in GATING_DIMENSIONS])
+        last_id, *_ = run_together(spark, partial(highest, new, c.TRANSACTION_ID), *loads)
+        numbers = [partial(warehouse.last_number, table) for table in GATING_DIMENSIONS]
+        calendar = warehouse.read(s.DIM_CALENDAR)
+        in_calendar, *keys = run_together(spark, partial(_staged_on, warehouse, calendar), *numbers)
         reached = {table.surrogate: key for table, key in zip(GATING_DIMENSIONS, keys)}
-        return {c.TRANSACTION_ID: max(last_id, covered.get(c.TRANSACTION_ID, 0)), **reached}
-
-    with scratch_scope(spark):
-        *_, reached = run_together(spark, *dimensions.transaction_loads(warehouse, pending, run_time), load_master_data)
+        reached = {c.TRANSACTION_ID: max(last_id, covered.get(c.TRANSACTION_ID, 0)), **reached}
         if reached == covered:
-            return
+            return reached, None
+        pending = in_calendar.where(is_new)
         if covered:
-            pending = pending.unionByName(_admitted_since(warehouse, covered))
-        warehouse.record(s.STAR_RUNS, [{"run_no": run_no + 1, **reached}])
-        append_facts(warehouse, pending, run_time, Step(JOB, run_no + 1))
+            pending = pending.unionByName(materialize(_admitted_since(warehouse, covered)))
+        # Rows that came with a delivery were checked against their parents then.
+        hold_orphans(warehouse, pending.where(F.isnull(c.DELIVERY)))
+        return reached, pending
+
+    with scratch_scope(spark):
+        loads = dimensions.transaction_loads(warehouse, new, run_time)
+        (reached, pending), *_ = run_together(spark, load_master_data, *loads)
+        if pending is not None:
+            warehouse.record(s.STAR_RUNS, [{"run_no": run_no + 1, **reached}])
+            append_facts(warehouse, pending, run_time, Step(JOB, run_no + 1))
+
+
+def hold_orphans(warehouse: Warehouse, transactions: DataFrame) -> None:
+    """Copy the rows whose member or branch the dimensions lack to `pen_transacoes`, where later runs retry them.
+
+    The distinct references are checked first, so whole rows are only read if one of those is unknown.
+    """
+    parents, references = (s.DIM_BRANCH, s.DIM_MEMBER), [c.MEMBER, *c.BRANCH]
+    wanted = transactions.where(F.col(c.MODE).isin(*c.MODES))
+    found = wanted.groupBy(*references).count()
+    for table in parents:
+        found = found.join(_keys(warehouse, table), list(table.key), "left")
+    unknown = materialize(found.where(" OR ".join(f"{table.surrogate} IS NULL" for table in parents)))
+    if count := unknown.agg(F.sum("count")).first()[0]:
+        logger.warning("%d transactions wait for their member or branch in %s", count, s.WAITING_TRANSACTIONS.name)
+        warehouse.append(s.WAITING_TRANSACTIONS, lookup(wanted, unknown, references, "left_semi"))
+        warehouse.merge_recent(s.WAITING_TRANSACTIONS, DataFrame.distinct)
 
 
 def append_facts(warehouse: Warehouse, transactions: DataFrame, run_time: datetime, step: Step) -> None:
@@ -67,23 +94,32 @@ def append_facts(warehouse: Warehouse, transactions: DataFrame, run_time: dateti
 
 def resolve_keys(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
     """Add the stored surrogate keys. Rows that find none, except for the city, are left out."""
-    dated = rows = transactions.withColumn(c.DAY, F.to_date(c.MOMENT))
-    for table in JOIN_ORDER:
-        keys = warehouse.read(table).selectExpr(*table.key, table.surrogate)
-        how = "inner" if s.FACTS.field(table.surrogate).required else "left"
-        rows = lookup(rows, keys, table.key, how, probe=dated)
-    return rows.withColumnRenamed(c.MOMENT, "dat_hora_transacao")
+    steps = [
+        Lookup(_keys(warehouse, table), table.key, "inner" if s.FACTS.field(table.surrogate).required else "left")
+        for table in JOIN_ORDER
+    ]
+    dated = transactions.withColumn(c.DAY, F.to_date(c.MOMENT))
+    return lookups(dated, steps).withColumnRenamed(c.MOMENT, "dat_hora_transacao")
 
 
 def described_facts(warehouse: Warehouse) -> DataFrame:
     """The facts with the natural keys of their dimensions, their band text, branch name and card account."""
     extras = {s.DIM_MEMBER: [c.BAND_TEXT], s.DIM_BRANCH: [c.BRANCH_NAME], s.DIM_CARD: [c.ACCOUNT]}
-    facts = rows = warehouse.read(s.FACTS)
     # Here the joins widen the rows, so those that may need a shuffle come first.
-    for table in reversed(JOIN_ORDER):
-        dimension = warehouse.read(table).selectExpr(table.surrogate, *table.key, *extras.get(table, []))
-        rows = lookup(rows, dimension, [table.surrogate], "left", probe=facts)
-    return rows
+    steps = [
+        Lookup(_keys(warehouse, table, *extras.get(table, [])), [table.surrogate], "left")
+        for table in reversed(JOIN_ORDER)
+    ]
+    return lookups(warehouse.read(s.FACTS), steps)
+
+
+def _keys(warehouse: Warehouse, table: s.Table, *attributes: str) -> DataFrame:
+    return warehouse.read(table).selectExpr(table.surrogate, *table.key, *attributes)
+
+
+def _staged_on(warehouse: Warehouse, days: DataFrame) -> DataFrame:
+    """The staged rows of some calendar days. The dates reach the scan, so other months' files stay closed."""
+    return warehouse.read_periods(s.TRANSACTIONS, Period.runs(day for (day,) in days.select(c.DAY).collect()))
 
 
 def _last_run(warehouse: Warehouse) -> tuple[int, dict[str, int]]:
@@ -101,21 +137,15 @@ def _last_run(warehouse: Warehouse) -> tuple[int, dict[str, int]]:
 def _admitted_since(warehouse: Warehouse, covered: dict[str, int]) -> DataFrame:
     """The rows that earlier runs saw, but whose day, branch or member has only now entered its dimension.
 
-    A row that came with a delivery was validated, so it can only have lacked its day, and only the months with
-    new days are read. Rows from elsewhere may have lacked a member or branch too.
+    Of staging, only the new days are read. A row that lacked anything else is among the waiting ones.
     """
-
-    def newcomers(table: s.Table) -> DataFrame:
-        keys = warehouse.read(table).selectExpr(*table.key, table.surrogate)
-        return materialize(keys.where(f"{table.surrogate} > {covered[table.surrogate]}"))
-
-    days, *_ = additions = run_together(warehouse.spark, *[partial(newcomers, table) for table in GATING_DIMENSIONS])
-    months = [month for (month,) in days.select(month_index(c.DAY)).distinct().collect()]
-    delivered = warehouse.read_months(s.TRANSACTIONS, months).where(F.isnotnull(c.DELIVERY))
-    adopted = warehouse.read(s.TRANSACTIONS).where(F.isnull(c.DELIVERY))
-    earlier = delivered.union(adopted).where(F.col(c.TRANSACTION_ID) <= covered[c.TRANSACTION_ID])
-
-    dated = rows = earlier.withColumn(c.DAY, F.to_date(c.MOMENT))
-    for table, added in zip(GATING_DIMENSIONS, additions):
-        rows = lookup(rows, added, table.key, "left", probe=dated)
-    return rows.dropna("all", subset=[table.surrogate for table in GATING_DIMENSIONS]).select(earlier.columns)
+    days, *parents = (
+        _keys(warehouse, table).where(f"{table.surrogate} > {covered[table.surrogate]}") for table in GATING_DIMENSIONS
+    )
+    on_new_days = _staged_on(warehouse, days)
+    waiting = warehouse.read(s.WAITING_TRANSACTIONS).distinct().withColumn(c.DAY, F.to_date(c.MOMENT))
+    arrivals = [Lookup(added, table.key, "left") for table, added in zip(GATING_DIMENSIONS[1:], parents)]
+    released = lookups(waiting, [Lookup(days, [c.DAY], "left_anti"), *arrivals])
+    released = released.dropna("all", subset=[table.surrogate for table in GATING_DIMENSIONS[1:]])
+    admitted = on_new_days.unionByName(released.select(s.TRANSACTIONS.columns), allowMissingColumns=True)
+    return admitted.where(F.col(c.TRANSACTION_ID) <= covered[c.TRANSACTION_ID])

@@ -5,8 +5,9 @@ Every write goes to a new numbered folder and counts once Spark has put `_SUCCES
     <root>/stg_associados/load=000001-full/
     <root>/stg_transacoes/load=000001-add/dat_lote=2026-01-02/dat_mes=2025-12-01/
 
-A table is its last `full` load plus the `add` loads after it. Nothing is overwritten or removed, so a job
-that stops midway leaves the previous contents readable. There must be one writer per table at a time.
+A table is its last `full` load plus the `add` loads after it; a load such as `from7` stands in for those from
+number 7 up to itself. Nothing is overwritten or removed, so a job that stops midway leaves the previous contents
+readable. There must be one writer per table at a time.
 
 Before its first `full` load, a table also has the rows that it started with: those of a plain
 `<root>/<table>.parquet`, or those of the warehouse that it was forked from.
@@ -14,7 +15,7 @@ Before its first `full` load, a table also has the rows that it started with: th
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from datetime import date
 from functools import partial, reduce
 from typing import NamedTuple
@@ -24,18 +25,20 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cardmart.columns import DELIVERY, MODE, MODES
-from cardmart.functions.calendar import month_index, month_of
+from cardmart.functions.calendar import month_of
+from cardmart.operators.dedup import last_per_key
 from cardmart.operators.keys import highest
-from cardmart.periods import Period, shift_month
+from cardmart.periods import Period, any_of, shift_month
 from cardmart.schema import DIM_MODE, LOAD_RECORDS, WAREHOUSE_TABLES, Table
 from cardmart.session import run_together
 from cardmart.sources.files import Files, escape_glob
 from cardmart.sources.scratch import scratch_path
 
 MONTH_PARTITION = "dat_mes"
-FULL, ADD = "full", "add"
+FULL, ADD, FROM = "full", "add", "from"
 # Adaptive execution merges a partition's writers where they have little to do, and splits them where much.
 WRITERS_PER_PARTITION = 8
+LOADS_PER_MERGE = 8
 
 
 class Step(NamedTuple):
@@ -55,6 +58,11 @@ class _Load(NamedTuple):
         number, kind, *step = path.split("/")[0].removeprefix("load=").split("-")
         return cls(int(number), kind, Step(step[0], int(step[1])) if step else None)
 
+    @property
+    def first(self) -> int:
+        """The number of the first load that this one stands for."""
+        return 0 if self.kind == FULL else self.number if self.kind == ADD else int(self.kind.removeprefix(FROM))
+
     @property
     def folder(self) -> str:
         return "-".join(map(str, (f"load={self.number:06d}", self.kind, *(self.step or ()))))
@@ -80,6 +88,15 @@ def _partition_columns(table: Table) -> list[str]:
     return [name for name, used in ((DELIVERY, table.by_delivery), (MONTH_PARTITION, table.by_month_of)) if used]
 
 
+def _is_due(spans: Sequence[int]) -> bool:
+    """Whether merging these loads would make the oldest of them several times larger."""
+    return sum(spans) >= LOADS_PER_MERGE * spans[0]
+
+
+def _newest(rows: DataFrame, table: Table) -> DataFrame:
+    return last_per_key(rows, table.key, table.newest_by) if table.newest_by else rows
+
+
 def empty(spark: SparkSession, table: Table) -> DataFrame:
     """The table's columns without rows, in a form that the optimizer knows to be empty."""
     return spark.sql(f"SELECT inline(CAST(array() AS array<struct<{table.ddl}>>)) LIMIT 0")
@@ -127,10 +144,16 @@ class Warehouse:
         months = f"{MONTH_PARTITION} BETWEEN DATE '{shift_month(period.start, 0)}' AND DATE '{period.last_day}'"
         return self._read(table, F.expr(months)).where(period.covers(table.by_month_of))
 
-    def read_months(self, table: Table, months: Sequence[int]) -> DataFrame:
-        """The table's rows in scattered months, given by their `month_index`."""
-        wanted = self._read(table, month_index(MONTH_PARTITION).isin(list(months)))
-        return wanted.where(month_index(table.by_month_of).isin(list(months)))
+    def read_since(self, table: Table, day: date) -> DataFrame:
+        """The table's rows from the month of `day` on."""
+        month = shift_month(day, 0)
+        return self._read(table, F.col(MONTH_PARTITION) >= month).where(month_of(table.by_month_of) >= month)
+
+    def read_periods(self, table: Table, periods: Sequence[Period]) -> DataFrame:
+        """The table's rows in any of the periods. Within their months, scans can skip the other days."""
+        months = sorted({shift_month(period.start, later) for period in periods for later in range(period.month_count)})
+        inside = any_of([period.covers(table.by_month_of) for period in periods])
+        return self._read(table, F.col(MONTH_PARTITION).isin(months)).where(inside)
 
     def published(self, table: Table) -> DataFrame:
         """The table without its lineage columns."""
@@ -152,17 +175,31 @@ class Warehouse:
         """Rewrite a table that has had many small appends as one load."""
         self.replace(table, in_even_files(self.read(table), table))
 
+    def merge_recent(self, table: Table, keep: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite the newest loads as one, once there are several that stand for similarly many appends.
+
+        Called after each of n appends, this leaves about log n loads and rewrites a row about log n times.
+        `keep` may leave out rows that others among them have made obsolete.
+        """
+        loads = [load for load in self._current(table) if load.kind != FULL]
+        spans = [load.number - load.first + 1 for load in loads]
+        count = max((count for count in range(LOADS_PER_MERGE, len(loads) + 1) if _is_due(spans[-count:])), default=0)
+        if count:
+            rows = keep(_newest(self._read_loads(table, loads[-count:], None), table))
+            self._write(table, in_even_files(rows, table), f"{FROM}{loads[-count].first}", None)
+
     def is_new(self, table: Table) -> bool:
         """Whether nothing was ever stored in the table. This looks at folders only."""
-        return not (self._completed(table) or self._origin(table) or self._files.exists(self.plain_path(table)))
+        return not (self._current(table) or self._origin(table) or self._files.exists(self.plain_path(table)))
 
     def last_number(self, table: Table, column: str | None = None) -> int:
         """The highest value of a column that grows with every load, by default the surrogate key; at least 0.
 
-        Only the newest load is read, unless it is empty, so the cost doesn't grow with the table.
+        Only the newest load is read, so the cost doesn't grow with the table, unless that load is empty or may
+        hold versions of old rows.
         """
         column, loads, newest = column or table.surrogate, self._current(table), 1
-        while loads:
+        while loads and not table.newest_by:
             if number := highest(self._read_loads(table, loads[-newest:], None), column):
                 return number
             loads, newest = loads[:-newest], newest * 8
@@ -170,10 +207,11 @@ class Warehouse:
 
     def last_step(self, table: Table, job: str) -> int:
         """The number of the job's last completed write to the table, or -1."""
-        numbers = [load.step.number for load in self._completed(table) if load.step and load.step.job == job]
-        if not numbers and (origin := self._origin(table)):
-            return origin.last_step(table, job)
-        return max(numbers, default=-1)
+        for load in reversed(self._started(table)):
+            if load.step and load.step.job == job and self._is_complete(table, load):
+                return load.step.number
+        origin = self._origin(table)
+        return origin.last_step(table, job) if origin else -1
 
     def deliveries(self, table: Table) -> set[date]:
         """The deliveries that have rows in a table partitioned by delivery. This looks at folders only."""
@@ -188,7 +226,8 @@ class Warehouse:
 
         Each job's last step isn't among them, since it is how the job knows where it was.
         """
-        last_steps = {load.step.job: load for load in self._completed(table) if load.step}
+        steps = [load for load in self._started(table) if load.step and self._is_complete(table, load)]
+        last_steps = {load.step.job: load for load in steps}
         needed = {*self._current(table), *last_steps.values()}
         return [f"{self._folder(table)}/{load.folder}" for load in self._started(table) if load not in needed]
 
@@ -210,13 +249,16 @@ class Warehouse:
     def _started(self, table: Table) -> list[_Load]:
         return sorted(map(_Load.of, self._files.find(self._folder(table), "load=*")))
 
-    def _completed(self, table: Table) -> list[_Load]:
-        return sorted(map(_Load.of, self._files.find(self._folder(table), "load=*/_SUCCESS")))
+    def _is_complete(self, table: Table, load: _Load) -> bool:
+        return self._files.exists(f"{self._folder(table)}/{load.folder}/_SUCCESS")
 
     def _current(self, table: Table) -> list[_Load]:
-        completed = self._completed(table)
-        last_full = max((load.number for load in completed if load.kind == FULL), default=0)
-        return [load for load in completed if load.number >= last_full]
+        """The loads that make up the table. Those that a later one stands for aren't looked into."""
+        current: list[_Load] = []
+        for load in reversed(self._started(table)):
+            if (not current or load.number < current[0].first) and self._is_complete(table, load):
+                current.insert(0, load)
+        return current
 
     def _origin(self, table: Table) -> Warehouse | None:
         pointer = f"{self._folder(table)}/_origin"
@@ -239,7 +281,8 @@ class Warehouse:
         if not parts:
             self._require_declared(table)
             return empty(self.spark, table)
-        return reduce(DataFrame.union, parts)
+        rows = reduce(DataFrame.union, parts)
+        return _newest(rows, table) if len(parts) > 1 or len(loads) > 1 else rows
 
     def _read_loads(self, table: Table, loads: list[_Load], partitions: Column | None) -> DataFrame:
         folder = self._folder(table)

@@ -5,7 +5,8 @@ arrive arbitrarily late and extend a burst or unite two, so a session window wou
 in executor state. Here the history is a table instead: per card, one summary for each ten-minute slot. All
 rows of a slot belong together anyway, so even the busiest card adds at most 144 slots a day.
 
-Both tables are only appended to. A burst that grows is stored again, and covers its earlier versions.
+Both tables are only appended to. A burst that grows is stored again, and covers its earlier versions until a
+merge drops them. A batch reads only the days within reach of its rows from either table.
 """
 
 from __future__ import annotations
@@ -17,8 +18,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cardmart import columns as c
-from cardmart.functions.calendar import epoch_seconds, month_index
+from cardmart.functions.calendar import epoch_seconds, wall_clock
 from cardmart.functions.measures import MONEY_TOTAL, count_and_volume, summed_count_and_volume
+from cardmart.periods import Period, any_of
 from cardmart.schema import TRANSACTIONS, Field, Table
 from cardmart.sources.scratch import materialize
 from cardmart.sources.warehouse import Warehouse, in_even_files
@@ -38,7 +40,7 @@ _SPAN_FIELDS = (
     Field(c.VOLUME, MONEY_TOTAL),
 )
 CARD_SLOTS = Table("mov_cartoes", (*_SPAN_FIELDS, Field("slot", "bigint")), by_month_of=START)
-CARD_BURSTS = Table("ind_rajadas", _SPAN_FIELDS)
+CARD_BURSTS = Table("ind_rajadas", _SPAN_FIELDS, by_month_of=END)
 
 
 def detect_bursts(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
@@ -53,23 +55,32 @@ def current_bursts(warehouse: Warehouse) -> DataFrame:
     return _uncovered(warehouse.read(CARD_BURSTS))
 
 
+def bursts_during(warehouse: Warehouse, periods: list[Period]) -> DataFrame:
+    """All stored versions of the bursts that reach into one of the periods, which must be in order."""
+    touches = [(F.col(END) >= wall_clock(period.start)) & (F.col(START) < wall_clock(period.end)) for period in periods]
+    return warehouse.read_since(CARD_BURSTS, periods[0].start).where(any_of(touches))
+
+
 def _absorb(warehouse: Warehouse, batch: Batch) -> None:
     slot = F.floor(epoch_seconds(c.MOMENT) / GAP_SECONDS).cast("bigint").alias("slot")
     span = [F.min(c.MOMENT).alias(START), F.max(c.MOMENT).alias(END)]
     new = materialize(batch.rows.groupBy(c.CARD, slot).agg(*span, *count_and_volume()))
-    known = _uncovered(warehouse.read(CARD_BURSTS).join(new.select(c.CARD).distinct(), c.CARD, "left_semi"))
+    if not (days := _days_within_reach(new)):
+        return
+    known = _uncovered(bursts_during(warehouse, days).join(new.select(c.CARD).distinct(), c.CARD, "left_semi"))
+    wanted = new.selectExpr(c.CARD, f"explode(sequence(slot - {REACH}, slot + {REACH})) AS slot")
+    near = warehouse.read_periods(CARD_SLOTS, days).join(wanted, [c.CARD, "slot"], "left_semi")
     # Bursts go first: they have to be computed from the slots as they were before this batch.
-    warehouse.append(CARD_BURSTS, _grown_bursts(known, _slots_near(warehouse, new), new), batch.step)
+    warehouse.append(CARD_BURSTS, in_even_files(_grown_bursts(known, near, new), CARD_BURSTS), batch.step)
     warehouse.append(CARD_SLOTS, in_even_files(new, CARD_SLOTS), batch.step)
+    warehouse.merge_recent(CARD_BURSTS, _uncovered)
+    warehouse.merge_recent(CARD_SLOTS)
 
 
-def _slots_near(warehouse: Warehouse, new: DataFrame) -> DataFrame:
-    """The stored slots within reach of the new ones. Only the months concerned are read."""
+def _days_within_reach(new: DataFrame) -> list[Period]:
     margin = F.expr(f"INTERVAL {(REACH + 1) * GAP_SECONDS} SECONDS")
-    edges = F.array(month_index(F.col(START) - margin), month_index(F.col(END) + margin))
-    months = [month for (month,) in new.select(F.explode(edges)).distinct().collect()]
-    wanted = new.selectExpr(c.CARD, f"explode(sequence(slot - {REACH}, slot + {REACH})) AS slot")
-    return warehouse.read_months(CARD_SLOTS, months).join(wanted, [c.CARD, "slot"], "left_semi")
+    edges = F.array(F.to_date(F.col(START) - margin), F.to_date(F.col(END) + margin))
+    return Period.runs(day for (day,) in new.select(F.explode(edges)).distinct().collect())
 
 
 def _grown_bursts(known: DataFrame, near: DataFrame, new: DataFrame) -> DataFrame:

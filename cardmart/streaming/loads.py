@@ -6,6 +6,7 @@ A table takes one writer, so feed it either by its stream or by the batch job.
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql.streaming import StreamingQuery
 
@@ -25,6 +26,8 @@ def stage_transactions(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQue
     def handle(batch: Batch) -> None:
         assessed = assess_transactions(warehouse, batch.rows, parents={})
         staging.store_transactions(warehouse, staging.with_row_numbers(assessed), batch.step)
+        for table in (s.TRANSACTIONS, s.REJECTED_TRANSACTIONS):
+            warehouse.merge_recent(table)
 
     warehouse.declare(s.TRANSACTIONS)
     return arrivals.start(arrivals.read(warehouse.spark, s.RAW_TRANSACTIONS), warehouse, "stage_transactions", handle)
@@ -46,13 +49,16 @@ def upsert_members(warehouse: Warehouse, arrivals: Arrivals) -> StreamingQuery:
 def load_facts(warehouse: Warehouse, arrivals: Arrivals, period: Period, locale: str = "en") -> StreamingQuery:
     """Append a fact for each arriving staged transaction, after storing its card and city.
 
-    The calendar for `period`, the members and the branches are loaded from staging when the job starts.
+    The calendar for `period`, the members and the branches are loaded from staging when the job starts. Rows
+    of other members or branches are counted in the log and kept in `pen_transacoes`.
     """
 
     def handle(batch: Batch) -> None:
         run_time = datetime.now()
-        run_together(warehouse.spark, *dimensions.transaction_loads(warehouse, batch.rows, run_time))
+        loads = dimensions.transaction_loads(warehouse, batch.rows, run_time)
+        run_together(warehouse.spark, *loads, partial(star.hold_orphans, warehouse, batch.rows))
         star.append_facts(warehouse, batch.rows, run_time, batch.step)
+        warehouse.merge_recent(s.FACTS)
 
     warehouse.create_tables()
     run_together(warehouse.spark, *dimensions.master_loads(warehouse, period, datetime.now(), locale))

@@ -30,6 +30,7 @@ STATEMENTS = {
     "star_schema_load": "described_facts",
     "star_schema_reload": "described_facts_after_load",
     "stream_fact_load": "streamed_facts",
+    "member_history_load": "transactions_by_member_version",
 }
 STATED = [name for name in all_queries() if STATEMENTS.get(name, name) in statements()]
 
@@ -71,6 +72,9 @@ def check_generated_key(result: pa.Table, column: str, data_dir: str) -> None:
     assert all(key is None or key > 0 for key in keys)
     if column in (s.TRANSACTIONS.surrogate, s.FACTS.surrogate):
         assert len(set(keys) - {None}) == len(keys)
+    elif column == "sk_versao":
+        versions = set(tuples(result.select([column, "num_cpf_cnpj", "version_no"]).drop_null()))
+        assert len(versions) == len(set(keys) - {None}) == len({version[1:] for version in versions})
     else:
         dimension = next(table for table in s.DIMENSIONS if table.surrogate == column)
         pairs = set(zip(keys, tuples(result.select(dimension.key))))

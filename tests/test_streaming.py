@@ -19,9 +19,9 @@ from cardmart.plans import star
 from cardmart.plans.reports import MONTHLY_VOLUME
 from cardmart.sources.warehouse import Warehouse
 from cardmart.streaming import bursts, loads, queries, summaries
-from cardmart.streaming.arrivals import Arrivals
+from cardmart.streaming.arrivals import Arrivals, OtherPeriod
 from tests.awkward import DELIVERIES
-from tests.support import arrow_table, assert_same_rows, expected, purchase, tuples
+from tests.support import arrow_table, assert_same_rows, expected, plan_of, purchase, tuples
 
 
 @pytest.fixture
@@ -95,6 +95,7 @@ def test_fact_load(warehouse, awkward_dir, feed):
     wanted = expected(awkward_dir, "described_facts")
     assert_same_rows(star.described_facts(warehouse).select(wanted.column_names), wanted)
     assert warehouse.read(s.FACTS).select("sk_transacao").distinct().count() == len(wanted)
+    assert ("nobody",) in tuples(warehouse.read(s.WAITING_TRANSACTIONS).select("num_cpf_cnpj"))
     with pytest.raises(RuntimeError, match="another job"):
         star.load_star(warehouse, Period.year(2025), datetime(2026, 1, 1))
 
@@ -104,6 +105,8 @@ def test_member_activity_across_a_compaction(warehouse, awkward_dir, feed, monke
     table = summaries.MEMBER_INDICATORS
     feed(summaries.track_member_activity, dealt(awkward_dir, s.TRANSACTIONS, 3), table, date(2026, 1, 15))
     assert_same_rows(summaries.current_rows(warehouse, table), expected(awkward_dir, "member_indicators"))
+    with pytest.raises(OtherPeriod, match="2025-10-01 to 2025-12-31"):
+        summaries.track_member_activity(warehouse, Arrivals(f"{awkward_dir}/stg_transacoes.parquet"), date(2026, 2, 1))
 
 
 def test_card_accounts(warehouse, awkward_dir, feed):
@@ -117,7 +120,8 @@ def test_monthly_volume(warehouse, awkward_dir, feed):
     assert_same_rows(warehouse.published(MONTHLY_VOLUME), expected(awkward_dir, "monthly_volume"))
 
 
-def test_late_rows_extend_and_unite_bursts(warehouse, feed):
+def test_late_rows_extend_and_unite_bursts(warehouse, feed, monkeypatch):
+    monkeypatch.setattr("cardmart.sources.warehouse.LOADS_PER_MERGE", 2)
     rng = random.Random(5)
     nights = [datetime(2025, 10, 31, 22), datetime(2025, 3, 9, 1)]
     rows = [
@@ -130,6 +134,12 @@ def test_late_rows_extend_and_unite_bursts(warehouse, feed):
     ]
     feed(bursts.detect_bursts, [arrow_table(s.TRANSACTIONS, rows[part::4]) for part in range(4)], bursts.CARD_SLOTS)
     assert_same_rows(bursts.current_bursts(warehouse), brute_force_bursts(arrow_table(s.TRANSACTIONS, rows)))
+    assert warehouse.unused_folders(bursts.CARD_BURSTS)
+
+    nearby = bursts.bursts_during(warehouse, Period.runs([date(2025, 11, 1)]))
+    plan = plan_of(nearby)
+    assert "PartitionFilters: [isnotnull(dat_mes" in plan and "GreaterThanOrEqual(burst_end" in plan
+    assert {end.date() for _, _, end, *_ in tuples(nearby)} == {date(2025, 11, 1)}
 
 
 def test_bursts_on_sample_data(spark, sample_dir):

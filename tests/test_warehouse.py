@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import re
 from datetime import date, datetime
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from cardmart import schema as s
+from cardmart.operators import joins
 from cardmart.periods import Period
-from cardmart.plans import flat, staging, star
+from cardmart.plans import dimensions, flat, history, staging, star
 from cardmart.plans.cleaning import Feeds
 from cardmart.sources import scratch
 from cardmart.sources.warehouse import Step, Warehouse
@@ -138,3 +141,85 @@ def test_a_stopped_star_load_is_finished_by_the_next(spark, tmp_path, stop_at):
     star.load_star(warehouse, Period.year(2025), datetime(2026, 1, 3))
     assert_same_rows(warehouse.read(s.FACTS).select("id_transacao"), [row[:1] for row in old[:2] + new])
     assert_same_rows(warehouse.published(s.DIM_CARD).drop("dat_carga"), [(1, 1, 1), (2, 2, 1)])
+
+
+def test_a_reload_reads_only_new_rows_new_days_and_waiting_rows(spark, tmp_path, monkeypatch):
+    rows = [purchase("m1"), purchase("late"), purchase("m1", "2024-12-31"), purchase("later", "2024-12-31")]
+    tables = {s.TRANSACTIONS: rows, s.MEMBERS: [("m1", "A", None, None)], s.BRANCHES: [("0001", "C", 1, "B")]}
+    warehouse, filters = Warehouse(spark, write_dataset(tmp_path, tables)), []
+
+    def watch(name: str) -> None:
+        def watched(*arguments):
+            result = original(*arguments)
+            filters.extend(re.findall(r"stg_transacoes.parquet\]\s+PushedFilters: (.*)", plan_of(result)))
+            return result
+
+        original = getattr(star, name)
+        monkeypatch.setattr(star, name, watched)
+
+    def reload(member: str | None, first_day: date) -> list[int]:
+        filters.clear()
+        if member:
+            warehouse.append(s.MEMBERS, frame(spark, s.MEMBERS, [(member, "B", None, None)]))
+        star.load_star(warehouse, Period(first_day, date(2026, 1, 1)), datetime(2026, 1, 1))
+        return sorted(number - rows[0][0] for (number,) in tuples(warehouse.read(s.FACTS).select("id_transacao")))
+
+    watch("resolve_keys")
+    watch("_admitted_since")
+    assert reload(None, date(2025, 1, 1)) == [0]
+    [facts] = filters
+    assert "GreaterThanOrEqual(dat_transacao,2025-01-01" in facts and "LessThan(dat_transacao,2026-01-01" in facts
+    assert reload("late", date(2024, 12, 31)) == [0, 1, 2]
+    assert "LessThan(dat_transacao,2025-01-01" in filters[0]
+    assert reload("later", date(2024, 12, 31)) == [0, 1, 2, 3]
+    [facts] = filters
+    assert f"GreaterThan(id_transacao,{rows[-1][0]})" in facts
+
+
+def test_the_hot_keys_of_all_dimensions_are_found_in_one_pass(spark, warehouse, as_if_large, monkeypatch):
+    passes = []
+    monkeypatch.setattr(joins, "hot_key_tests", lambda _, key_sets: passes.append(len(key_sets)) or [])
+    star.resolve_keys(warehouse, frame(spark, s.TRANSACTIONS, [purchase()]))
+    assert passes == [6]
+
+
+def test_a_purchase_on_a_known_card_writes_only_that_card(spark, warehouse):
+    first_run, second_run = datetime(2026, 1, 1), datetime(2026, 1, 2)
+    dimensions.load_cards(warehouse, frame(spark, s.TRANSACTIONS, [purchase(card=1), purchase(card=2)]), first_run)
+    for use in (purchase(at="2025-12-01", card=1, account=7), purchase(card=3)):
+        dimensions.load_cards(warehouse, frame(spark, s.TRANSACTIONS, [use]), second_run)
+    cards = [(1, 1, 7, first_run), (2, 2, 1, first_run), (3, 3, 1, second_run)]
+    assert_same_rows(warehouse.published(s.DIM_CARD), cards)
+    assert sum(len(pq.read_table(file)) for file in Path(warehouse.root).glob("dim_cartao/*/*.parquet")) == 4
+
+
+def test_many_appends_are_merged_into_few_loads(spark, warehouse, monkeypatch, stop_at):
+    monkeypatch.setattr("cardmart.sources.warehouse.LOADS_PER_MERGE", 3)
+    for number in range(11):
+        warehouse.append(s.BANDS, frame(spark, s.BANDS, [(number, "A")]), Step("batch", number))
+        if number == 2:
+            with stop_at(s.BANDS):
+                warehouse.merge_recent(s.BANDS)
+        warehouse.merge_recent(s.BANDS)
+        assert len({Path(file).parent for file in warehouse.read(s.BANDS).inputFiles()}) <= 5
+    warehouse.append(s.BANDS, frame(spark, s.BANDS, [(10, "A")]), Step("batch", 10))
+    assert_same_rows(warehouse.published(s.BANDS), [(number, "A") for number in range(11)])
+    assert sum(len(pq.read_table(file)) for file in Path(warehouse.root).glob("dim_faixa_renda/*/*.parquet")) < 4 * 11
+
+
+def test_member_versions_keep_their_keys_and_take_over_stored_transactions(spark, warehouse):
+    def delivered(day: date, band: int):
+        return frame(spark, s.MEMBERS, [("m1", "A", None, band)]).withColumn("dat_lote", F.lit(day))
+
+    def load(*purchase_days: str) -> list[tuple]:
+        warehouse.append(s.TRANSACTIONS, frame(spark, s.TRANSACTIONS, [purchase(at=day) for day in purchase_days]))
+        history.load_member_history(warehouse, initial, deliveries)
+        described = history.described_history(warehouse).orderBy("dat_transacao")
+        return tuples(described.select("sk_versao", "cod_faixa_renda", "current_band"))
+
+    initial = frame(spark, s.MEMBERS, [("m1", "A", None, 1), ("quiet", "Q", None, 1)])
+    deliveries = delivered(date(2025, 6, 1), 2)
+    assert load("2025-05-31 23:59:59", "2025-06-01", "2025-09-01") == load() == [(1, 1, 2), (2, 2, 2), (2, 2, 2)]
+    deliveries = delivered(date(2025, 7, 1), 2).union(delivered(date(2025, 8, 1), 1))
+    assert load("2025-07-15") == [(1, 1, 1), (2, 2, 1), (2, 2, 1), (4, 1, 1)]
+    assert warehouse.read(history.MEMBER_VERSIONS).count() == 4
