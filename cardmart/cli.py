@@ -16,7 +16,7 @@ from cardmart import schema as s
 from cardmart.catalog import all_queries
 from cardmart.functions.calendar import MONTH_NAMES
 from cardmart.periods import REPORT_YEAR, Period
-from cardmart.plans import build, flat, replay, reports, staging, star
+from cardmart.plans import build, flat, history, replay, reports, staging, star, withdrawal
 from cardmart.quality.integrity import constraint_report
 from cardmart.session import build_session
 from cardmart.sources.csv_feeds import ENCODING
@@ -41,8 +41,10 @@ STREAMS = {
     "accounts": (summaries.track_card_accounts, ()),
     "bursts": (bursts.detect_bursts, ()),
 }
-# What the summary streams keep, and how to read it without outdated versions.
-STREAMED_TABLES = {
+# Tables that not every warehouse has, and how to present them.
+OPTIONAL_VIEWS = {
+    history.MEMBER_VERSIONS: history.dated_versions,
+    history.VERSIONED_TRANSACTIONS: history.described_history,
     summaries.MEMBER_INDICATORS: partial(summaries.current_rows, table=summaries.MEMBER_INDICATORS),
     summaries.CARD_ACCOUNTS: partial(summaries.current_rows, table=summaries.CARD_ACCOUNTS),
     reports.MONTHLY_VOLUME: partial(Warehouse.published, table=reports.MONTHLY_VOLUME),
@@ -109,6 +111,16 @@ def run_replay(warehouse: Warehouse, _: Options) -> None:
     replay.replay_quarantine(warehouse)
 
 
+def run_withdraw(warehouse: Warehouse, options: Options) -> None:
+    """Take a delivery out of staging and the star, restoring what it overwrote."""
+    withdrawal.withdraw_delivery(warehouse, options.delivery, options.run_time)
+
+
+def run_history(warehouse: Warehouse, _: Options) -> None:
+    """Keep dated versions of the members, and tie each transaction to the version of its time."""
+    history.load_member_history(warehouse)
+
+
 def run_check(warehouse: Warehouse, _: Options) -> None:
     """Verify the keys and constraints of all tables, and fail if any is broken."""
     broken = constraint_report(warehouse).where("row_count > 0").collect()
@@ -144,7 +156,7 @@ def run_stream(warehouse: Warehouse, options: Options) -> None:
 def run_sql(warehouse: Warehouse, options: Options) -> None:
     """Run a Spark SQL query over the warehouse tables."""
     warehouse.register_views()
-    for table, current in STREAMED_TABLES.items():
+    for table, current in OPTIONAL_VIEWS.items():
         if not warehouse.is_new(table):
             current(warehouse).createOrReplaceTempView(table.name)
     _emit(warehouse.spark.sql(options.statement), options)
@@ -210,6 +222,8 @@ def _parser() -> argparse.ArgumentParser:
     command("star", run_star, clock, calendar)
     command("report", run_report, output).add_argument("name", choices=REPORTS)
     command("replay", run_replay)
+    command("withdraw", run_withdraw, clock).add_argument("delivery", type=day, help="date of the delivery")
+    command("history", run_history)
     command("check", run_check)
     command("compact", run_compact).add_argument("tables", nargs="+", choices=TABLES, metavar="TABLE")
     keyed_tables = [name for name, table in TABLES.items() if table.primary_key]

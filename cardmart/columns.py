@@ -33,6 +33,7 @@ DELIVERY = "dat_lote"
 FIRST_DELIVERY = "dat_primeiro_lote"
 LAST_DELIVERY = "dat_ultimo_lote"
 SUBMISSION = "dat_remessa"
+SUBMISSION_NO = "num_remessa"
 FILE = "nom_arquivo"
 LINE = "id_linha"
 REASONS = "reasons"

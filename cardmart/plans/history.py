@@ -7,17 +7,16 @@ before transactions that are already stored.
 
 from __future__ import annotations
 
-from datetime import date
-
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cardmart import columns as c
 from cardmart import schema as s
-from cardmart.functions.calendar import wall_clock
+from cardmart.operators.dedup import last_per_key
 from cardmart.operators.joins import lookup
 from cardmart.operators.keys import numbered
 from cardmart.operators.merge import unseen
+from cardmart.plans.validation import ALWAYS
 from cardmart.sources.scratch import scratch_scope
 from cardmart.sources.warehouse import Step, Warehouse, in_even_files
 
@@ -38,15 +37,15 @@ VERSIONED_TRANSACTIONS = s.Table(
 JOB = "versions"
 
 
-def load_member_history(warehouse: Warehouse, initial: DataFrame, delivered: DataFrame) -> None:
-    """Bring both tables up to date. A repeated run adds nothing, and version keys never change.
+def load_member_history(warehouse: Warehouse) -> None:
+    """Bring both tables up to date from staging and the member archive.
 
-    `initial` are the members as they were before any delivery, and `delivered` the accepted member rows with
-    their `dat_lote`. Those of a member's deliveries up to their last stored version are passed over.
+    A repeated run adds nothing, and version keys never change. So a delivery that is dated before a member's
+    last stored version is passed over.
     """
     warehouse.declare(MEMBER_VERSIONS, VERSIONED_TRANSACTIONS)
     with scratch_scope(warehouse.spark):
-        changes = _new_versions(warehouse.read(MEMBER_VERSIONS), initial, delivered)
+        changes = _new_versions(warehouse.read(MEMBER_VERSIONS), _daily_states(warehouse))
         added = numbered(changes, VERSION_KEY, warehouse.last_number(MEMBER_VERSIONS), [c.MEMBER, c.DELIVERY])
         if not added.isEmpty():
             warehouse.append(MEMBER_VERSIONS, added)
@@ -74,10 +73,17 @@ def described_history(warehouse: Warehouse) -> DataFrame:
     return rows.select(c.MEMBER, c.CARD, c.MOMENT, c.AMOUNT, *version)
 
 
-def _new_versions(stored: DataFrame, initial: DataFrame, delivered: DataFrame) -> DataFrame:
+def _daily_states(warehouse: Warehouse) -> DataFrame:
+    """Each member as they were before any delivery, and after each day that delivered them."""
+    untouched = warehouse.read(s.MEMBERS).where(F.isnull(c.LAST_DELIVERY)).select(s.MEMBERS.columns)
+    states = warehouse.read(s.ARCHIVES[s.MEMBERS]).unionByName(untouched, allowMissingColumns=True)
+    dated = states.withColumn(c.DELIVERY, F.expr(f"coalesce({c.DELIVERY}, {ALWAYS})"))
+    return last_per_key(dated, [c.MEMBER, c.DELIVERY], [c.SUBMISSION_NO]).drop(c.SUBMISSION_NO)
+
+
+def _new_versions(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """The states that differ from the one before. A member's first one also holds for all earlier time."""
-    columns = [c.MEMBER, *ATTRIBUTES, c.DELIVERY]
-    offered = initial.withColumn(c.DELIVERY, F.lit(date(1900, 1, 1))).select(columns).union(delivered.select(columns))
+    valid_from = F.when(F.isnotnull("before"), F.col(c.DELIVERY).cast("timestamp_ntz"))
     member = Window.partitionBy(c.MEMBER)
     last_stored = F.max(F.when(F.isnotnull(VERSION_KEY), F.col(c.DELIVERY))).over(member)
     return (
@@ -86,7 +92,7 @@ def _new_versions(stored: DataFrame, initial: DataFrame, delivered: DataFrame) -
         .where(f"{VERSION_KEY} IS NOT NULL OR is_later IS NOT FALSE")
         .withColumn("before", F.lag(F.struct(*ATTRIBUTES)).over(member.orderBy(c.DELIVERY)))
         .where(F.isnull(VERSION_KEY) & ~F.struct(*ATTRIBUTES).eqNullSafe(F.col("before")))
-        .select(*columns, F.when(F.isnotnull("before"), F.col(c.DELIVERY).cast("timestamp_ntz")).alias("valid_from"))
+        .select(*offered.columns, valid_from.alias("valid_from"))
     )
 
 
@@ -105,8 +111,8 @@ def _tie_transactions(warehouse: Warehouse) -> None:
     stored = warehouse.read(table)
     if step.number > checked:
         unchecked = versions.where(F.col(VERSION_KEY) > checked)
-        [(earliest,)] = unchecked.agg(F.min(F.coalesce("valid_from", wall_clock(date.min)))).collect()
-        affected = lookup(warehouse.read_since(table, earliest.date()), unchecked, [c.MEMBER], "left_semi")
+        [(earliest,)] = unchecked.agg(F.expr(f"min(coalesce(date(valid_from), {ALWAYS}))")).collect()
+        affected = lookup(warehouse.read_since(table, earliest), unchecked, [c.MEMBER], "left_semi")
         retied = _with_version_keys(affected.withColumnRenamed(VERSION_KEY, "before"), versions)
         moved = retied.where(f"NOT before <=> {VERSION_KEY}").drop("before")
         if moved.isEmpty():

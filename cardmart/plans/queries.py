@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from cardmart import columns as c
 from cardmart import schema as s
 from cardmart.periods import REPORT_DAY, REPORT_YEAR, Period, midnight, shift_month
-from cardmart.plans import cleaning, dimensions, flat, history, replay, reports, staging, star, validation
+from cardmart.plans import cleaning, dimensions, flat, history, replay, reports, staging, star, validation, withdrawal
 from cardmart.plans.cleaning import Feeds
 from cardmart.sources.scratch import materialize
 from cardmart.sources.warehouse import Warehouse, read_tables
@@ -54,7 +54,7 @@ def derive_income_bands(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_income_bands(spark: SparkSession, data_dir: str) -> DataFrame:
     """The income band table after all deliveries."""
     warehouse = Warehouse(spark, data_dir).fork([s.BANDS])
-    staging.store_parent(warehouse, s.BANDS, materialize(validation.assess_bands(clean_members(spark, data_dir))))
+    staging.store_parents(warehouse, {s.BANDS: materialize(validation.assess_bands(clean_members(spark, data_dir)))})
     return warehouse.published(s.BANDS)
 
 
@@ -134,10 +134,8 @@ def member_activity_refresh(spark: SparkSession, data_dir: str, as_of: date = RE
 def member_history_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every transaction that is staged after the deliveries, with its member's version of that time."""
     warehouse, deliver = _rehearsal(spark, data_dir)
-    initial = warehouse.published(s.MEMBERS)
-    assessed = validation.assess_parents(warehouse, Feeds.raw(Warehouse(spark, data_dir), s.RAW_MEMBERS))
     deliver()
-    history.load_member_history(warehouse, initial, assessed[s.MEMBERS].where(validation.ACCEPTED))
+    history.load_member_history(warehouse)
     return history.described_history(warehouse)
 
 
@@ -162,6 +160,18 @@ def star_schema_reload(spark: SparkSession, data_dir: str, year: int = REPORT_YE
     return star.described_facts(warehouse).select(*DESCRIBED_FACT_COLUMNS)
 
 
+def delivery_rollback(
+    spark: SparkSession, data_dir: str, delivery: date = date(2025, 12, 2), year: int = REPORT_YEAR
+) -> DataFrame:
+    """What it does to each member to withdraw one `delivery`, once all of them are in staging and the star."""
+    warehouse, deliver = _rehearsal(spark, data_dir)
+    deliver()
+    star.load_star(warehouse, Period.year(year), midnight(REPORT_DAY))
+    members, staged = warehouse.read(s.MEMBERS), warehouse.read(s.TRANSACTIONS)
+    withdrawal.withdraw_delivery(warehouse, delivery, midnight(REPORT_DAY))
+    return withdrawal.effect_on_members(warehouse, members, staged)
+
+
 def monthly_volume(spark: SparkSession, data_dir: str, year: int = REPORT_YEAR) -> DataFrame:
     """Transactions and volume per cooperative and month, from a new star."""
     return reports.monthly_volume(_new_star(spark, data_dir, year))
@@ -242,7 +252,7 @@ def _rehearsal(spark: SparkSession, data_dir: str, *feeds: s.Table) -> tuple[War
     stored = Warehouse(spark, data_dir)
     targets = {s.RAW_MEMBERS: (s.BANDS, s.MEMBERS), s.RAW_BRANCHES: (s.BRANCHES,)}
     tables = [table for feed in feeds for table in targets[feed]] or s.STAGING_TABLES
-    warehouse = stored.fork(tables if stored.is_new(s.LEDGER) else [*tables, s.LEDGER])
+    warehouse = stored.fork(tables if stored.is_new(s.LEDGER) else [*tables, s.LEDGER, *s.ARCHIVES.values()])
     return warehouse, partial(staging.load_deliveries, warehouse, Feeds.raw(stored, *feeds), quarantine=True)
 
 

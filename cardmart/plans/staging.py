@@ -197,36 +197,41 @@ def require_no_rejects(load: PreparedLoad) -> None:
 
 
 def store_parents(warehouse: Warehouse, parents: Parents, step: Step | None = None) -> None:
-    """Store the assessed branches, and alongside them the bands and then the members."""
+    """Archive and upsert the accepted bands, branches and members, and quarantine the others.
 
-    def store_in_order(*tables: s.Table) -> None:
-        for table in tables:
-            if table in parents:
-                store_parent(warehouse, table, parents[table], step)
+    The latest delivery wins, also against a stored row. Bands are stored before the members that refer to them.
+    """
+
+    def upsert_in_order(*tables: s.Table) -> None:
+        for table in [table for table in tables if table in parents]:
+            incoming = newest_versions(parents[table].where(ACCEPTED), table)
+            update = [*table.columns, c.LAST_DELIVERY]
+            warehouse.replace(table, upsert(warehouse.read(table), incoming, table.key, update, [c.LAST_DELIVERY]))
+
+    def quarantine(table: s.Table) -> None:
+        _append_once(warehouse, QUARANTINES[table], parents[table].where(REFUSED), step)
 
-    run_together(warehouse.spark, partial(store_in_order, s.BANDS, s.MEMBERS), partial(store_in_order, s.BRANCHES))
+    run_together(warehouse.spark, *[partial(_archive, warehouse, *parent, step) for parent in parents.items()])
+    upserts = [partial(upsert_in_order, s.BANDS, s.MEMBERS), partial(upsert_in_order, s.BRANCHES)]
+    run_together(warehouse.spark, *upserts, *[partial(quarantine, table) for table in parents])
 
 
-def store_parent(warehouse: Warehouse, table: s.Table, assessed: DataFrame, step: Step | None = None) -> None:
-    """Upsert the accepted bands, branches or members, and quarantine the others.
+def newest_versions(versions: DataFrame, table: s.Table) -> DataFrame:
+    """The row that counts for each key, with the key's first and last delivery; null stands for before all.
 
-    The latest delivery wins, also against a stored row. Within a delivery only a band can occur twice, and
-    then its greatest text counts.
+    Within a delivery only a band can occur twice, and then its greatest text counts.
     """
-    attributes = [name for name in table.columns if name not in table.key]
-    newest = F.max(F.struct(F.col(c.DELIVERY).alias(c.LAST_DELIVERY), *attributes))
-    incoming = (
-        assessed.where(ACCEPTED)
-        .groupBy(*table.key)
-        .agg(F.min(c.DELIVERY).alias(c.FIRST_DELIVERY), newest.alias("newest"))
-        .select(*table.key, c.FIRST_DELIVERY, "newest.*")
-    )
-    merged = upsert(warehouse.read(table), incoming, table.key, [*attributes, c.LAST_DELIVERY], [c.LAST_DELIVERY])
-    run_together(
-        warehouse.spark,
-        partial(warehouse.replace, table, merged),
-        partial(_append_once, warehouse, QUARANTINES[table], assessed.where(REFUSED), step),
-    )
+    order = [name for name in (c.SUBMISSION_NO, *table.columns) if name in versions.columns and name not in table.key]
+    first = F.min(F.struct(F.col(c.DELIVERY).alias(c.FIRST_DELIVERY)))
+    newest = F.max(F.struct(F.col(c.DELIVERY).alias(c.LAST_DELIVERY), *order))
+    spans = versions.groupBy(*table.key).agg(first.alias("first"), newest.alias("newest"))
+    return spans.select(*table.key, "first.*", "newest.*").drop(c.SUBMISSION_NO)
+
+
+def days_of_submissions(warehouse: Warehouse) -> set[date]:
+    """The days on which files were loaded without a delivery date."""
+    started = warehouse.read(s.SUBMISSIONS).where("status != 'skipped'")
+    return {day for (day,) in started.select(F.to_date(c.SUBMISSION)).distinct().collect()}
 
 
 def with_row_numbers(assessed: DataFrame) -> DataFrame:
@@ -253,6 +258,13 @@ def quarantine_transactions(warehouse: Warehouse, assessed: DataFrame, step: Ste
     _append_with_ids(warehouse, s.REJECTED_TRANSACTIONS, s.QUARANTINE_ID, refused, step)
 
 
+def _archive(warehouse: Warehouse, table: s.Table, assessed: DataFrame, step: Step | None) -> None:
+    """Keep the accepted rows, and those from elsewhere that they overwrite. A repeated load only repeats them."""
+    accepted = assessed.where(ACCEPTED).withColumn(c.SUBMISSION_NO, F.lit(step and step.number))
+    originals = warehouse.read(table).where(F.isnull(c.LAST_DELIVERY)).join(accepted, list(table.key), "left_semi")
+    warehouse.append(s.ARCHIVES[table], accepted.unionByName(originals, allowMissingColumns=True))
+
+
 def _append_with_ids(warehouse: Warehouse, table: s.Table, id_column: str, rows: DataFrame, step: Step | None) -> None:
     new_id = F.col(ROW_NUMBER) + warehouse.last_number(table, id_column)
     _append_once(warehouse, table, in_even_files(rows.withColumn(id_column, new_id), table), step)
@@ -268,11 +280,8 @@ def _collected(rows: DataFrame) -> Fingerprints:
 
 def _unloaded(warehouse: Warehouse, raw: Feeds) -> Fingerprints:
     """The submitted deliveries and feeds that the ledger lacks."""
-    undated = warehouse.read(s.SUBMISSIONS).where("status != 'skipped'").select(F.to_date(c.SUBMISSION)).distinct()
-    submitted, loaded, taken = run_together(
-        warehouse.spark, partial(fingerprints_of, raw), partial(_collected, warehouse.read(s.LEDGER)), undated.collect
-    )
-    if clashes := {day for day, _ in submitted.keys() - loaded.keys()} & {day for (day,) in taken}:
+    submitted, loaded = fingerprints_of(raw), _collected(warehouse.read(s.LEDGER))
+    if clashes := {day for day, _ in submitted.keys() - loaded.keys()} & days_of_submissions(warehouse):
         raise DeliveryConflict(f"files of {min(clashes)} were loaded without a date; submit these without one too")
     for day, feed in sorted(submitted.keys() & loaded.keys()):
         if submitted.pop((day, feed)) != loaded[day, feed]:

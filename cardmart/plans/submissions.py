@@ -61,7 +61,8 @@ def load_submission(
             if record.status != STARTED and record.dat_remessa == fetched_at:
                 return record
 
-        submission = Submission(warehouse.last_number(s.SUBMISSIONS, "num_remessa") + 1, fetched_at, digest, STARTED)
+        number = warehouse.last_number(s.SUBMISSIONS, c.SUBMISSION_NO) + 1
+        submission = Submission(number, fetched_at, digest, STARTED)
         if unfinished := _unfinished(warehouse):
             if unfinished.digest != digest:
                 raise DeliveryConflict(f"the submission of {unfinished.dat_remessa} stopped; submit it again first")
@@ -77,7 +78,7 @@ def load_submission(
 
 
 def _unfinished(warehouse: Warehouse) -> Submission | None:
-    last = warehouse.read(s.SUBMISSIONS).orderBy(F.desc("num_remessa"), F.col("status") == STARTED).first()
+    last = warehouse.read(s.SUBMISSIONS).orderBy(F.desc(c.SUBMISSION_NO), F.col("status") == STARTED).first()
     return Submission(*last) if last and last.status == STARTED else None
 
 

@@ -32,6 +32,8 @@ REFUSED = f"{c.REASONS} != ''"
 DROPPED = f"startswith({c.REASONS}, '{NULL_KEY}')"
 
 SINCE = "known_since"
+# Since when a parent is known that came with no delivery.
+ALWAYS = "DATE '1600-01-01'"
 
 # The assessed rows of bands, branches and members, under the tables that they are meant for.
 Parents = Mapping[Table, DataFrame]
@@ -39,8 +41,7 @@ Parents = Mapping[Table, DataFrame]
 
 def known_keys(warehouse: Warehouse, table: Table, parents: Parents) -> DataFrame:
     """A table's stored keys and those accepted in `parents`, each with its first day in `known_since`."""
-    always = "DATE '0001-01-01'"
-    stored = warehouse.read(table).selectExpr(*table.key, f"coalesce({c.FIRST_DELIVERY}, {always}) AS {SINCE}")
+    stored = warehouse.read(table).selectExpr(*table.key, f"coalesce({c.FIRST_DELIVERY}, {ALWAYS}) AS {SINCE}")
     if table not in parents:
         return stored
     accepted = parents[table].where(ACCEPTED).select(*table.key, c.DELIVERY)

@@ -267,6 +267,12 @@ RELEASED_TRANSACTIONS = Table(
     lineage=(Field(QUARANTINE_ID, "bigint"), Field("release_no", "bigint")),
 )
 
+# Every accepted band, branch and member, and with a null delivery the rows from elsewhere that they overwrote.
+ARCHIVES = {
+    table: Table(name, (_delivery, *table.fields), lineage=(Field(c.SUBMISSION_NO, "bigint"),))
+    for table, name in ((BANDS, "arq_faixas_renda"), (BRANCHES, "arq_agencias"), (MEMBERS, "arq_associados"))
+}
+
 # One row per feed of every dated delivery that was loaded to the end. One that came as files has their digest.
 AUDIT_COUNTS = ("rows_read", "duplicates_removed", "rows_dropped", "rows_rejected", "rows_loaded", "invalid_modes")
 LEDGER = Table(
@@ -279,7 +285,7 @@ LEDGER = Table(
 # One row for each set of files that was started, and one when it was loaded or skipped.
 SUBMISSIONS = Table(
     "ctl_remessas",
-    (_integer("num_remessa"), _submission, _digest, _text("status", 7), _integer("rows_read"), _integer("rows_loaded")),
+    (_integer(c.SUBMISSION_NO), _submission, _digest, _text("status", 7), *map(_integer, ("rows_read", "rows_loaded"))),
 )
 
 # One row per attempt to load the star: the highest staged id and dimension keys that it covers.
@@ -297,6 +303,7 @@ LOAD_RECORDS = (
     REJECTED_MEMBERS,
     REJECTED_TRANSACTIONS,
     RELEASED_TRANSACTIONS,
+    *ARCHIVES.values(),
     LEDGER,
     SUBMISSIONS,
     STAR_RUNS,

@@ -188,6 +188,19 @@ class Warehouse:
             rows = keep(_newest(self._read_loads(table, loads[-count:], None), table))
             self._write(table, in_even_files(rows, table), f"{FROM}{loads[-count].first}", None)
 
+    def rewrite(self, table: Table, concerned: Column, keep: Callable[[DataFrame], DataFrame] | None = None) -> None:
+        """Remove the `concerned` rows, or those of them that `keep` leaves out. Earlier loads aren't rewritten."""
+        keep = keep or (lambda rows: rows.where(~concerned.eqNullSafe(True)))
+        loads = self._current(table)
+        if not all(rows.where(concerned).isEmpty() for rows in self._first_rows(table, loads, None)):
+            self.replace(table, in_even_files(keep(self.read(table)), table))
+            return
+        while loads and self._read_loads(table, loads[:1], None).where(concerned).isEmpty():
+            del loads[0]
+        if loads:
+            kind = f"{FROM}{loads[0].first}" if loads[0].first else FULL
+            self._write(table, in_even_files(keep(self._read_loads(table, loads, None)), table), kind, None)
+
     def is_new(self, table: Table) -> bool:
         """Whether nothing was ever stored in the table. This looks at folders only."""
         return not (self._current(table) or self._origin(table) or self._files.exists(self.plain_path(table)))
@@ -199,11 +212,18 @@ class Warehouse:
         hold versions of old rows.
         """
         column, loads, newest = column or table.surrogate, self._current(table), 1
+        retired = max(map(int, self._files.find(f"{self._folder(table)}/_retired/{column}", "*")), default=0)
         while loads and not table.newest_by:
             if number := highest(self._read_loads(table, loads[-newest:], None), column):
-                return number
+                return max(number, retired)
             loads, newest = loads[:-newest], newest * 8
-        return 0 if self.is_new(table) else highest(self.read(table), column)
+        return 0 if self.is_new(table) else max(highest(self.read(table), column), retired)
+
+    def retire_numbers(self, table: Table, column: str | None = None) -> None:
+        """Keep `last_number` from going back when rows are removed, so that no key is handed out twice."""
+        marker = f"{self._folder(table)}/_retired/{column or table.surrogate}/{self.last_number(table, column)}"
+        if not self._files.exists(marker):
+            self._files.create(marker, "")
 
     def last_step(self, table: Table, job: str) -> int:
         """The number of the job's last completed write to the table, or -1."""
@@ -272,18 +292,24 @@ class Warehouse:
     def _read(self, table: Table, partitions: Column | None = None) -> DataFrame:
         loads = self._current(table)
         parts = [self._read_loads(table, loads, partitions)] if loads else []
-        if not loads or loads[0].kind != FULL:
-            if origin := self._origin(table):
-                parts.append(origin._read(table, partitions))
-            elif self._files.exists(self.plain_path(table)):
-                plain = self.spark.read.schema(table.ddl).parquet(escape_glob(self.plain_path(table)))
-                parts.append(plain.selectExpr(*table.stored_columns))
+        parts += self._first_rows(table, loads, partitions)
         if not parts:
             self._require_declared(table)
             return empty(self.spark, table)
         rows = reduce(DataFrame.union, parts)
         return _newest(rows, table) if len(parts) > 1 or len(loads) > 1 else rows
 
+    def _first_rows(self, table: Table, loads: list[_Load], partitions: Column | None) -> list[DataFrame]:
+        """The rows that the table started with, if it has any and no load has replaced them."""
+        if loads and loads[0].kind == FULL:
+            return []
+        if origin := self._origin(table):
+            return [origin._read(table, partitions)]
+        if not self._files.exists(self.plain_path(table)):
+            return []
+        plain = self.spark.read.schema(table.ddl).parquet(escape_glob(self.plain_path(table)))
+        return [plain.selectExpr(*table.stored_columns)]
+
     def _read_loads(self, table: Table, loads: list[_Load], partitions: Column | None) -> DataFrame:
         folder = self._folder(table)
         ddl = f"{table.ddl}, {MONTH_PARTITION} date" if table.by_month_of else table.ddl

@@ -208,18 +208,20 @@ def test_many_appends_are_merged_into_few_loads(spark, warehouse, monkeypatch, s
 
 
 def test_member_versions_keep_their_keys_and_take_over_stored_transactions(spark, warehouse):
-    def delivered(day: date, band: int):
-        return frame(spark, s.MEMBERS, [("m1", "A", None, band)]).withColumn("dat_lote", F.lit(day))
+    def deliver(day: date, band: int) -> None:
+        member = frame(spark, s.MEMBERS, [("m1", "A", None, band)])
+        warehouse.append(s.ARCHIVES[s.MEMBERS], member.withColumn("dat_lote", F.lit(day)))
 
     def load(*purchase_days: str) -> list[tuple]:
         warehouse.append(s.TRANSACTIONS, frame(spark, s.TRANSACTIONS, [purchase(at=day) for day in purchase_days]))
-        history.load_member_history(warehouse, initial, deliveries)
+        history.load_member_history(warehouse)
         described = history.described_history(warehouse).orderBy("dat_transacao")
         return tuples(described.select("sk_versao", "cod_faixa_renda", "current_band"))
 
-    initial = frame(spark, s.MEMBERS, [("m1", "A", None, 1), ("quiet", "Q", None, 1)])
-    deliveries = delivered(date(2025, 6, 1), 2)
+    warehouse.append(s.MEMBERS, frame(spark, s.MEMBERS, [("m1", "A", None, 1), ("quiet", "Q", None, 1)]))
+    deliver(date(2025, 6, 1), 2)
     assert load("2025-05-31 23:59:59", "2025-06-01", "2025-09-01") == load() == [(1, 1, 2), (2, 2, 2), (2, 2, 2)]
-    deliveries = delivered(date(2025, 7, 1), 2).union(delivered(date(2025, 8, 1), 1))
+    deliver(date(2025, 7, 1), 2)
+    deliver(date(2025, 8, 1), 1)
     assert load("2025-07-15") == [(1, 1, 1), (2, 2, 1), (2, 2, 1), (4, 1, 1)]
     assert warehouse.read(history.MEMBER_VERSIONS).count() == 4
