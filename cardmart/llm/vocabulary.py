@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cache
-from itertools import batched
+from itertools import batched, islice
 from pathlib import Path
 
 import numpy as np
@@ -18,8 +18,10 @@ from cardmart.llm.corpus import WHITESPACE
 
 TOKEN_ID = np.dtype("<u4")
 MAX_CACHED_WORDS = 1_000_000
-MAX_CACHED_BYTES = 64 << 20
-WORDS_PER_CALL = 256
+MAX_CACHED_CHARS = 40
+WORDS_PER_CALL = 128
+# A word of one token that texts hardly ever hold. Words that do hold it are encoded one by one.
+WORD_MARK = "\x01"
 
 Vocabulary = Broadcast[bytes]
 
@@ -41,36 +43,49 @@ class Encoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self.highest_id: int = max(self._tokenizer.get_vocab().values())
-        self.by_word = self._drops_whitespace()
+        self._mark = self._ids(WORD_MARK)
+        self.by_word = len(self._mark) == 1 and self._drops_whitespace()
         self._known: dict[str, bytes] = {}
-        self._known_bytes = 0
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, each text's followed by `end_id`, and the bounds of the texts in it."""
         if self.by_word:
             words = Words.of(texts)
             distinct, indices = words.vocabulary()
-            ids, word_bounds = from_blobs(self._encode_words(as_objects(distinct)).take(indices), TOKEN_ID)
+            ids, word_bounds = from_blobs(self._encode_words(as_objects(distinct), indices), TOKEN_ID)
             bounds = word_bounds[words.bounds]
         else:
-            encoded = [np.array(self._ids(text), TOKEN_ID).tobytes() for text in as_objects(texts)]
-            ids, bounds = from_blobs(pa.array(encoded, pa.large_binary()), TOKEN_ID)
+            ids, bounds = from_blobs(self._encode_whole(as_objects(texts)), TOKEN_ID)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _encode_words(self, words: Sequence[str]) -> pa.Array:
-        if len(self._known) > MAX_CACHED_WORDS or self._known_bytes > MAX_CACHED_BYTES:
-            self._known, self._known_bytes = {}, 0
-        known = self._known
-        for new in batched([word for word in words if word not in known], WORDS_PER_CALL):
-            encoding = self._tokenizer.encode(new, is_pretokenized=True, add_special_tokens=False)
-            ids = np.array(encoding.ids, TOKEN_ID)
-            bounds = np.searchsorted(encoding.word_ids, np.arange(len(new) + 1))
-            known.update(zip(new, as_objects(to_blobs(ids, bounds))))
-            self._known_bytes += ids.nbytes + sum(map(len, new))
-        return pa.array([known[word] for word in words], pa.large_binary())
+    def _encode_words(self, words: np.ndarray, indices: np.ndarray) -> pa.Array:
+        """The ids of `words[index]` for each of the indices."""
+        if len(self._known) > MAX_CACHED_WORDS:
+            # The words that were met first are mostly the frequent ones.
+            self._known = dict(islice(self._known.items(), MAX_CACHED_WORDS * 3 // 4))
+        remembered = pa.array(list(map(self._known.get, words)), pa.large_binary())
+        unknown = np.flatnonzero(as_objects(remembered.is_null()))
+        encoded = [self._encode_each(some) for some in batched(words[unknown], WORDS_PER_CALL)]
+        table = pa.concat_arrays([remembered, *(part.cast(pa.large_binary()) for part in encoded)])
+        learned = zip(words[unknown], as_objects(table[len(words) :]))
+        self._known.update(entry for entry in learned if len(entry[0]) <= MAX_CACHED_CHARS)
+        rows = np.arange(len(words))
+        rows[unknown] = np.arange(len(words), len(table))
+        return table.take(rows[indices])
+
+    def _encode_each(self, words: Sequence[str]) -> pa.Array:
+        """One call for all words, with a mark after each, costs half as much as one call per word."""
+        ids = np.array(self._ids(f" {WORD_MARK} ".join([*words, ""])), TOKEN_ID)
+        marks = np.flatnonzero(ids == self._mark[0])
+        if len(marks) != len(words):
+            return self._encode_whole(words)
+        return to_blobs(np.delete(ids, marks), np.append(0, marks - np.arange(len(marks))))
+
+    def _encode_whole(self, texts: Sequence[str]) -> pa.Array:
+        return pa.array([np.array(self._ids(text), TOKEN_ID).tobytes() for text in texts], pa.large_binary())
 
     def _ids(self, text: str) -> list[int]:
-        return self._tokenizer.encode(text, add_special_tokens=False).ids
+        return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
     def _drops_whitespace(self) -> bool:
         added = "".join(token.content for token in self._tokenizer.get_added_tokens_decoder().values())
