@@ -31,8 +31,8 @@ class Vectors(NamedTuple):
     @classmethod
     def of(cls, view: pa.Array) -> Vectors:
         features, bounds = from_blobs(view, FEATURE)
-        rows = np.repeat(np.arange(len(view)), np.diff(bounds))
-        return cls(len(view), rows, features["bucket"].astype(np.intp), features["value"].astype(np.float32))
+        rows = np.repeat(np.arange(len(view), dtype=np.int32), np.diff(bounds))
+        return cls(len(view), rows, features["bucket"], features["value"])
 
     @classmethod
     def dense(cls, *columns: np.ndarray) -> Vectors:
@@ -45,7 +45,8 @@ class Vectors(NamedTuple):
         numbers[columns] = np.arange(len(columns))
         renumbered = numbers[self.columns]
         kept = np.flatnonzero(renumbered >= 0)
-        return Vectors(self.size, self.rows[kept], renumbered[kept].astype(np.intp), self.values[kept])
+        rows, columns = self.rows[kept].astype(np.intp), renumbered[kept].astype(np.intp)
+        return Vectors(self.size, rows, columns, self.values[kept].astype(float))
 
     def dot(self, weights: np.ndarray) -> np.ndarray:
         return np.bincount(self.rows, self.values * weights[self.columns], self.size)

@@ -36,7 +36,7 @@ PUPIL = {CONTENT: METADATA, METADATA: CONTENT}
 class Training:
     """`max_labeled` and `max_pseudo_labeled` bound the examples held in memory; all else covers every document."""
 
-    max_labeled: int = 12_000
+    max_labeled: int = 8_000
     max_pseudo_labeled: int = 6_000
     exchanges: int = 3
     min_confidence: float = 0.98
@@ -69,9 +69,8 @@ def score_documents(
     labels = faults.groupBy("doc_id").agg(*[F.bool_or(name).alias(name) for name in names]).dropna("all", subset=names)
     labels = materialize(labels.join(views, "doc_id", "left_semi"))
     labeled = _with_views(labels.orderBy(F.xxhash64("doc_id")).limit(training.max_labeled), views)
-    examples = {fault: labeled.filter(pc.field(fault).is_valid()) for fault in names}
 
-    models = {(fault, view): fit_view(examples[fault], view, fault) for fault in names for view in VIEWS}
+    models = {(fault, view): fit_view(labeled, view, fault) for fault in names for view in VIEWS}
     for exchange in range(1, training.exchanges + 1):
         unlabeled = _log_odds(views, models).join(labels, "doc_id", "left_anti")
         quota = training.max_pseudo_labeled * exchange // training.exchanges
@@ -79,11 +78,11 @@ def score_documents(
         for fault, view in models:
             taught = lessons.filter((pc.field("fault") == fault) & (pc.field("pupil") == view))
             if len(taught):
-                models[fault, view] = fit_view(examples[fault], view, fault, taught)
+                models[fault, view] = fit_view(labeled, view, fault, taught)
 
     scores = {}
     for fault in names:
-        blend = fit_blend([models[fault, view].held_out for view in VIEWS], _flags(examples[fault][fault]))
+        blend = fit_blend([models[fault, view].held_out for view in VIEWS], _flags(labeled[fault]))
         own = {f"{fault}_{view}": F.col(f"{fault}_{view}") for view in VIEWS}
         weighted = [log_odds * weight for log_odds, weight in zip(own.values(), blend.weights.tolist())]
         scores |= {f"{fault}_score": sum(weighted, F.lit(blend.bias)), **own}
@@ -96,8 +95,9 @@ def fit_view(examples: pa.Table, view: str, fault: str, taught: pa.Table | None
     """Fit one view on the real labels and the pseudo-labels (`label`) that it was `taught`, and calibrate it."""
     real = _flags(examples[fault])
     labels = real if taught is None else np.append(real, _flags(taught["label"]))
-    chunks = examples[view].chunks + ([] if taught is None else taught[view].chunks)
-    features = pa.chunked_array(chunks, pa.binary()).cast(pa.large_binary()).combine_chunks()
+    features = examples[view].filter(examples[fault].is_valid())
+    features = pa.chunked_array(features.chunks + ([] if taught is None else taught[view].chunks), pa.binary())
+    features = features.cast(pa.large_binary()).combine_chunks()
 
     held_out = np.zeros(len(real))
     for tested in np.array_split(np.random.default_rng(0).permutation(len(real)), FOLDS):
@@ -141,4 +141,4 @@ def _score_batch(classifiers: Mapping[tuple[str, str], Linear], batch: pa.Record
 
 
 def _flags(column: pa.ChunkedArray) -> np.ndarray:
-    return column.to_numpy().astype(bool)
+    return column.drop_null().to_numpy().astype(bool)

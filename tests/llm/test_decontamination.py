@@ -63,7 +63,8 @@ def test_odd_input(spark, odd):
 
 
 def test_an_empty_benchmark_hits_nothing(spark):
-    found = find_contamination(corpus_of(spark, [(1, "a b")]).docs, spark.createDataFrame([], "item_id long, text string"))
+    items = spark.createDataFrame([], "item_id long, text string")
+    found = find_contamination(corpus_of(spark, [(1, "a b")]).docs, items)
     assert by_id(found, "n_words", "n_hit", "spans", "item_ids") == {1: (2, 0, [], [])}
 
 

@@ -28,8 +28,8 @@ def planted_dir(spark, sample_dir, tmp_path_factory) -> str:
         f"{other} {benchmark.orderBy('item_id').first().text}",
     ]
     rows = [(doc_id, text, good[0].lang, good[0].source, len(text)) for doc_id, text in zip(PLANTED, texts)]
-    tables = {"documents": docs.union(spark.createDataFrame(rows, docs.schema)), "labels": labels, "benchmark": benchmark}
-    for name, table in tables.items():
+    docs = docs.union(spark.createDataFrame(rows, docs.schema))
+    for name, table in {"documents": docs, "labels": labels, "benchmark": benchmark}.items():
         table.write.parquet(str(folder / f"{name}.parquet"))
     return str(folder)
 

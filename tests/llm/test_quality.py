@@ -49,7 +49,7 @@ def test_one_view_teaches_the_other_what_the_labels_dont_show(spark):
 
 
 def test_odd_input(spark, odd):
-    labels = [(1, True), (1, False), (2, None), (4, False), (8, False), (8, False), (13, True), (99, True), (None, True)]
+    labels = [(1, True), (1, False), (2, None), (4, False), (8, False), (8, False), (13, True), (0, True), (None, True)]
     scored = score_documents(odd.docs, spark.createDataFrame(labels, FAULTS), training=BRIEF)
     scores = by_id(scored, "keep", "poor_score")
     assert scores.keys() == odd.texts.keys()
