@@ -120,3 +120,5 @@ def _sliced(batches: Batches, bulk: str, batch_bytes: int) -> Iterator[pa.Record
     for batch in batches:
         for first, last in grouped_runs(bounds_of(pc.binary_length(batch[bulk]).to_numpy()), batch_bytes):
             yield batch.slice(first, last - first)
+    # The worker outlives its task, and would otherwise keep its peak memory while it is idle.
+    pa.default_memory_pool().release_unused()

@@ -4,24 +4,25 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import cache
-from itertools import batched, islice
+from itertools import batched
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import Broadcast
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from cardmart.llm.batches import Words, as_objects, from_blobs, to_blobs
+from cardmart.llm.batches import Words, as_objects, enumerate_runs, from_blobs, to_blobs
 from cardmart.llm.corpus import WHITESPACE
 
 TOKEN_ID = np.dtype("<u4")
-MAX_CACHED_WORDS = 1_000_000
-MAX_CACHED_CHARS = 40
+MAX_TABLE_BYTES = 40 << 20
 WORDS_PER_CALL = 128
 # A word of one token that texts hardly ever hold. Words that do hold it are encoded one by one.
 WORD_MARK = "\x01"
+_BYTE_WEIGHTS = np.random.default_rng(0).integers(0, 2**64, 64, np.uint64)
 
 Vocabulary = Broadcast[bytes]
 
@@ -31,6 +32,48 @@ def share_vocabulary(spark: SparkSession, path: str) -> Vocabulary:
     return spark.sparkContext.broadcast(Path(path).read_bytes())
 
 
+class WordTable:
+    """Words and their `ids` in Arrow arrays, which take a quarter of the memory of a dict and are searched in bulk."""
+
+    def __init__(self) -> None:
+        self._words, self.ids = pa.array([], pa.string()), pa.array([], pa.binary())
+        self._hashes, self._rows = np.zeros(0, np.uint64), np.zeros(0, np.int32)
+
+    def find(self, words: pa.Array) -> np.ndarray:
+        """The row of each word, or -1. A hash only suggests a row; the words themselves are compared."""
+        if not len(self._rows):
+            return np.full(len(words), -1)
+        order, hashes = _sorted_hashes(words)
+        rows = np.empty(len(words), np.int32)
+        rows[order] = self._rows.take(np.searchsorted(self._hashes, hashes), mode="clip")
+        return np.where(as_objects(pc.equal(self._words.take(rows), words)), rows, -1)
+
+    def add(self, words: pa.Array, ids: list[pa.Array]) -> np.ndarray:
+        """Append words, and give their rows."""
+        order, hashes = _sorted_hashes(words)
+        rows, places = len(self._words) + np.arange(len(words)), np.searchsorted(self._hashes, hashes)
+        self._hashes, self._rows = np.insert(self._hashes, places, hashes), np.insert(self._rows, places, rows[order])
+        # Arrow's own allocator would hold on to the replaced arrays.
+        self._words = pa.concat_arrays([self._words, words], pa.system_memory_pool())
+        self.ids = pa.concat_arrays([self.ids, *ids], pa.system_memory_pool())
+        return rows
+
+    def limit_memory(self) -> None:
+        """Forget the words that were met last, which are mostly the rare ones."""
+        while self._words.nbytes + self.ids.nbytes > MAX_TABLE_BYTES:
+            size = len(self._words) * 7 // 8
+            self._words, self.ids = self._words[:size], self.ids[:size]
+            self._hashes, self._rows = self._hashes[self._rows < size], self._rows[self._rows < size]
+
+
+def _sorted_hashes(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    content, bounds = from_blobs(words, np.uint8)
+    _, places = enumerate_runs(np.diff(bounds))
+    hashes = np.add.reduceat(content * _BYTE_WEIGHTS[places % len(_BYTE_WEIGHTS)], bounds[:-1])
+    order = np.argsort(hashes)
+    return order, hashes[order]
+
+
 class Encoder:
     """Gives the ids of a `tokenizers` file, without added special tokens, truncation or padding.
 
@@ -45,33 +88,27 @@ class Encoder:
         self.highest_id: int = max(self._tokenizer.get_vocab().values())
         self._mark = self._ids(WORD_MARK)
         self.by_word = len(self._mark) == 1 and self._drops_whitespace()
-        self._known: dict[str, bytes] = {}
+        self._known = WordTable()
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, each text's followed by `end_id`, and the bounds of the texts in it."""
         if self.by_word:
             words = Words.of(texts)
             distinct, indices = words.vocabulary()
-            ids, word_bounds = from_blobs(self._encode_words(as_objects(distinct), indices), TOKEN_ID)
+            ids, word_bounds = from_blobs(self._encode_words(distinct.cast(pa.string())).take(indices), TOKEN_ID)
             bounds = word_bounds[words.bounds]
         else:
             ids, bounds = from_blobs(self._encode_whole(as_objects(texts)), TOKEN_ID)
         return np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds))
 
-    def _encode_words(self, words: np.ndarray, indices: np.ndarray) -> pa.Array:
-        """The ids of `words[index]` for each of the indices."""
-        if len(self._known) > MAX_CACHED_WORDS:
-            # The words that were met first are mostly the frequent ones.
-            self._known = dict(islice(self._known.items(), MAX_CACHED_WORDS * 3 // 4))
-        remembered = pa.array(list(map(self._known.get, words)), pa.large_binary())
-        unknown = np.flatnonzero(as_objects(remembered.is_null()))
-        encoded = [self._encode_each(some) for some in batched(words[unknown], WORDS_PER_CALL)]
-        table = pa.concat_arrays([remembered, *(part.cast(pa.large_binary()) for part in encoded)])
-        learned = zip(words[unknown], as_objects(table[len(words) :]))
-        self._known.update(entry for entry in learned if len(entry[0]) <= MAX_CACHED_CHARS)
-        rows = np.arange(len(words))
-        rows[unknown] = np.arange(len(words), len(table))
-        return table.take(rows[indices])
+    def _encode_words(self, words: pa.Array) -> pa.Array:
+        rows = self._known.find(words)
+        new = words.filter(rows < 0)
+        encoded = [self._encode_each(some) for some in batched(as_objects(new), WORDS_PER_CALL)]
+        rows[rows < 0] = self._known.add(new, encoded)
+        ids = self._known.ids.take(rows)
+        self._known.limit_memory()
+        return ids
 
     def _encode_each(self, words: Sequence[str]) -> pa.Array:
         """One call for all words, with a mark after each, costs half as much as one call per word."""
@@ -82,7 +119,7 @@ class Encoder:
         return to_blobs(np.delete(ids, marks), np.append(0, marks - np.arange(len(marks))))
 
     def _encode_whole(self, texts: Sequence[str]) -> pa.Array:
-        return pa.array([np.array(self._ids(text), TOKEN_ID).tobytes() for text in texts], pa.large_binary())
+        return pa.array([np.array(self._ids(text), TOKEN_ID).tobytes() for text in texts], pa.binary())
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids

@@ -35,7 +35,13 @@ def test_encoding_word_by_word_equals_encoding_whole_texts(encode, token_ids, te
 
 
 def test_forgetting_words_changes_nothing(encode, token_ids, monkeypatch):
-    monkeypatch.setattr(vocabulary, "MAX_CACHED_WORDS", 100)
+    monkeypatch.setattr(vocabulary, "MAX_TABLE_BYTES", 2000)
     for seed in range(4):
         text = f"{prose(seed, 400, vocabulary=500)} {vocabulary.WORD_MARK}"
         assert encode([text]) == [token_ids(text)]
+
+
+def test_words_with_equal_hashes_are_not_confused(encode, token_ids, monkeypatch):
+    monkeypatch.setattr(vocabulary, "_BYTE_WEIGHTS", np.ones(1, np.uint64))
+    for text in ("listen silent", "enlist silent tinsel listen"):
+        assert encode([text]) == [token_ids(text)]
