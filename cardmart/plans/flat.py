@@ -97,7 +97,8 @@ def combine_with_principal_branch(summaries: DataFrame, branches: DataFrame, key
     named = lookup(per_branch, branches.select(*c.BRANCH, c.BRANCH_NAME), c.BRANCH, "left", probe=summaries)
     branch = [F.col(name).alias(alias) for name, alias in zip((*c.BRANCH, c.BRANCH_NAME), PRINCIPAL_BRANCH)]
     candidate = F.struct(-F.col(COUNT), *branch, F.col(COUNT).alias("principal_count"))
-    folded = named.groupBy(*keys).agg(*combined(summaries), F.min(F.when(F.isnotnull(c.BRANCH_NAME), candidate)).alias("top"))
+    top = F.min(F.when(F.isnotnull(c.BRANCH_NAME), candidate)).alias("top")
+    folded = named.groupBy(*keys).agg(*combined(summaries), top)
     return folded.selectExpr("* EXCEPT (top)", *[f"top.{name}" for name in (*PRINCIPAL_BRANCH, "principal_count")])
 
 

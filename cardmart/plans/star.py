@@ -41,28 +41,28 @@ def load_star(warehouse: Warehouse, period: Period, run_time: datetime, locale:
     is_new = F.col(c.TRANSACTION_ID) > covered[c.TRANSACTION_ID] if covered else F.lit(True)
     new = warehouse.read(s.TRANSACTIONS).where(is_new)
 
-    def load_master_data() -> tuple[dict[str, int], DataFrame | None]:
+    def prepare_facts() -> DataFrame | None:
+        """Load the other dimensions and note the run. Gives the rows that may become facts, if anything is new."""
         loads = dimensions.master_loads(warehouse, period, run_time, locale)
         last_id, *_ = run_together(spark, partial(highest, new, c.TRANSACTION_ID), *loads)
         numbers = [partial(warehouse.last_number, table) for table in GATING_DIMENSIONS]
         calendar = warehouse.read(s.DIM_CALENDAR)
         in_calendar, *keys = run_together(spark, partial(_staged_on, warehouse, calendar), *numbers)
         reached = {table.surrogate: key for table, key in zip(GATING_DIMENSIONS, keys)}
-        reached = {c.TRANSACTION_ID: max(last_id, covered.get(c.TRANSACTION_ID, 0)), **reached}
+        reached[c.TRANSACTION_ID] = max(last_id, covered.get(c.TRANSACTION_ID, 0))
         if reached == covered:
-            return reached, None
+            return None
         pending = in_calendar.where(is_new)
         if covered:
             pending = pending.unionByName(materialize(_admitted_since(warehouse, covered)))
+        note_run = partial(warehouse.record, s.STAR_RUNS, [{"run_no": run_no + 1, **reached}])
         # Rows that came with a delivery were checked against their parents then.
-        hold_orphans(warehouse, pending.where(F.isnull(c.DELIVERY)))
-        return reached, pending
+        run_together(spark, note_run, partial(hold_orphans, warehouse, pending.where(F.isnull(c.DELIVERY))))
+        return pending
 
     with scratch_scope(spark):
-        loads = dimensions.transaction_loads(warehouse, new, run_time)
-        (reached, pending), *_ = run_together(spark, load_master_data, *loads)
+        pending, *_ = run_together(spark, prepare_facts, *dimensions.transaction_loads(warehouse, new, run_time))
         if pending is not None:
-            warehouse.record(s.STAR_RUNS, [{"run_no": run_no + 1, **reached}])
             append_facts(warehouse, pending, run_time, Step(JOB, run_no + 1))
 
 
@@ -76,10 +76,10 @@ def hold_orphans(warehouse: Warehouse, transactions: DataFrame) -> None:
     found = wanted.groupBy(*references).count()
     for table in parents:
         found = found.join(_keys(warehouse, table), list(table.key), "left")
-    unknown = materialize(found.where(" OR ".join(f"{table.surrogate} IS NULL" for table in parents)))
+    unknown = found.where(" OR ".join(f"{table.surrogate} IS NULL" for table in parents))
     if count := unknown.agg(F.sum("count")).first()[0]:
         logger.warning("%d transactions wait for their member or branch in %s", count, s.WAITING_TRANSACTIONS.name)
-        warehouse.append(s.WAITING_TRANSACTIONS, lookup(wanted, unknown, references, "left_semi"))
+        warehouse.append(s.WAITING_TRANSACTIONS, lookup(wanted, materialize(unknown), references, "left_semi"))
         warehouse.merge_recent(s.WAITING_TRANSACTIONS, DataFrame.distinct)
 
 
