@@ -73,11 +73,14 @@ def withdraw_delivery(warehouse: Warehouse, day: date, run_time: datetime) -> No
 
     with scratch_scope(spark):
         corrections = _corrections(warehouse, day)
-        leaving = materialize(_leaving_transactions(warehouse, day, corrections))
+        affected = materialize(_affected_transactions(warehouse, day, corrections))
+        # Rows from elsewhere stay in staging without their parent. They only lose their facts, and wait again.
+        leaving, stranded = affected.where(F.isnotnull(c.DELIVERY)), affected.where(F.isnull(c.DELIVERY))
         run_together(
             spark,
             partial(_quarantine, warehouse, day, leaving, corrections[s.MEMBERS].void, step),
-            partial(_remove_transactions, warehouse, s.FACTS, leaving),
+            partial(warehouse.append, s.WAITING_TRANSACTIONS, stranded, step),
+            partial(_remove_transactions, warehouse, s.FACTS, affected),
             partial(_correct_cards, warehouse, leaving),
             partial(_correct_cities, warehouse, leaving),
         )
@@ -117,7 +120,8 @@ def _corrections(warehouse: Warehouse, day: date) -> dict[s.Table, Correction]:
         archive = warehouse.read(s.ARCHIVES[table])
         is_void, judged = F.col(c.DELIVERY) == day, archive
         if bands:
-            is_void, judged = is_void | _lost_parent(s.BANDS), lookups(archive, [_delays(s.BANDS, bands)])
+            judged = lookups(archive, [_delays(s.BANDS, bands)])
+            is_void |= F.isnotnull(c.DELIVERY) & _lost_parent(s.BANDS)
         judged = judged.select(*archive.columns, is_void.eqNullSafe(True).alias("is_void"))
         void = materialize(judged.where("is_void").drop("is_void").distinct())
         versions = materialize(lookup(judged, void, table.key, "left_semi"))
@@ -141,13 +145,13 @@ def _lost_parent(parent: s.Table) -> Column:
     """Whether a row's parent is gone or now comes too late. A row released from quarantine never had it in time."""
     before, now = f"{parent.name}.known_before", f"{parent.name}.known_now"
     too_late = f"{c.DELIVERY} >= {before} AND {c.DELIVERY} < {now}"
-    return F.expr(f"({c.DELIVERY} IS NOT NULL AND {before} IS NOT NULL AND {now} IS NULL OR {too_late}) IS TRUE")
+    return F.expr(f"({before} IS NOT NULL AND {now} IS NULL OR {too_late}) IS TRUE")
 
 
-def _leaving_transactions(warehouse: Warehouse, day: date, corrections: dict[s.Table, Correction]) -> DataFrame:
-    """The staged rows of the delivery, and those of others that have `reasons` to be rejected now."""
+def _affected_transactions(warehouse: Warehouse, day: date, corrections: dict[s.Table, Correction]) -> DataFrame:
+    """The staged rows of the delivery, and all others that lose a parent, with the `reasons`."""
     parents = {"unknown_member": s.MEMBERS, "unknown_branch": s.BRANCHES}
-    staged = warehouse.read(s.TRANSACTIONS).where(F.isnotnull(c.DELIVERY))
+    staged = warehouse.read(s.TRANSACTIONS)
     judged = lookups(staged, [_delays(parent, corrections[parent]) for parent in parents.values()])
     reasons = listed_reasons({reason: _lost_parent(parent) for reason, parent in parents.items()})
     return judged.select(*staged.columns, reasons.alias(c.REASONS)).where((F.col(c.DELIVERY) == day) | F.expr(REFUSED))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import threading
 from collections import Counter
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
@@ -126,6 +127,38 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def losing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Keep making Spark forget finished shuffle output, once per shuffle."""
+    context = spark.sparkContext._jsc.sc()
+    tracker, executor = context.env().mapOutputTracker(), context.env().blockManager().blockManagerId()
+    done = threading.Event()
+
+    def forget() -> None:
+        waiting, next_shuffle = set(), context.newShuffleId() + 1
+        while not done.wait(0.002):
+            found = {shuffle for shuffle in range(next_shuffle, next_shuffle + 4) if tracker.containsShuffle(shuffle)}
+            waiting, next_shuffle = waiting | found, max(found, default=next_shuffle - 1) + 1
+            for shuffle in [shuffle for shuffle in waiting if tracker.getNumAvailableOutputs(shuffle)]:
+                tracker.unregisterMapOutput(shuffle, 0, executor)
+                waiting.remove(shuffle)
+
+    thread = threading.Thread(target=forget)
+    thread.start()
+    try:
+        yield
+    finally:
+        done.set()
+        thread.join()
+
+
+def repeated_stages(spark: SparkSession) -> set[int]:
+    status = spark.sparkContext.statusTracker()
+    jobs = filter(None, map(status.getJobInfo, sorted(status.getJobIdsForGroup())[-200:]))
+    stages = filter(None, [status.getStageInfo(stage) for job in jobs for stage in job.stageIds])
+    return {stage.stageId for stage in stages if stage.currentAttemptId}
+
+
 def run_selected_queries(request: pytest.FixtureRequest, run: Callable[[str], object]) -> dict[str, Future]:
     """Call `run` with the `name` of every selected test that uses the requesting fixture, several at a time.
 

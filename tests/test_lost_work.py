@@ -2,44 +2,12 @@
 
 from __future__ import annotations
 
-import threading
-
-import pytest
-
+from tests.support import losing_shuffles, repeated_stages
 from tests.test_against_sql import check
 
 
-@pytest.fixture
-def lost_shuffles(spark):
-    """Keep making Spark forget finished shuffle output, once per shuffle."""
-    context = spark.sparkContext._jsc.sc()
-    tracker, executor = context.env().mapOutputTracker(), context.env().blockManager().blockManagerId()
-    done = threading.Event()
-
-    def forget() -> None:
-        waiting, next_shuffle = set(), context.newShuffleId() + 1
-        while not done.wait(0.002):
-            found = {shuffle for shuffle in range(next_shuffle, next_shuffle + 4) if tracker.containsShuffle(shuffle)}
-            waiting, next_shuffle = waiting | found, max(found, default=next_shuffle - 1) + 1
-            for shuffle in [shuffle for shuffle in waiting if tracker.getNumAvailableOutputs(shuffle)]:
-                tracker.unregisterMapOutput(shuffle, 0, executor)
-                waiting.remove(shuffle)
-
-    thread = threading.Thread(target=forget)
-    thread.start()
-    yield
-    done.set()
-    thread.join()
-
-
-def repeated_stages(spark) -> set[int]:
-    status = spark.sparkContext.statusTracker()
-    jobs = filter(None, map(status.getJobInfo, sorted(status.getJobIdsForGroup())[-200:]))
-    stages = filter(None, [status.getStageInfo(stage) for job in jobs for stage in job.stageIds])
-    return {stage.stageId for stage in stages if stage.currentAttemptId}
-
-
-def test_generated_keys_salts_and_slices_survive_recomputation(spark, awkward_dir, as_if_large, lost_shuffles):
-    for name in ("rolling_member_spend", "load_transactions", "star_schema_load"):
-        check(spark, awkward_dir, name)
+def test_generated_keys_salts_and_slices_survive_recomputation(spark, awkward_dir, as_if_large):
+    with losing_shuffles(spark):
+        for name in ("rolling_member_spend", "load_transactions", "star_schema_load"):
+            check(spark, awkward_dir, name)
     assert repeated_stages(spark)

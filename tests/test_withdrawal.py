@@ -17,12 +17,13 @@ from cardmart.plans import replay, staging, star, withdrawal
 from cardmart.plans.cleaning import Feeds, clean_values
 from cardmart.sources.warehouse import Warehouse
 from tests.awkward import DELIVERIES
-from tests.support import INPUT_TABLES, assert_same_rows, expected, tuples, write_dataset
+from tests.support import INPUT_TABLES, assert_same_rows, expected, purchase, tuples, write_dataset
 
 FAULTY, LAST = DELIVERIES[1:]
 RUN_TIME = datetime(2026, 1, 15)
-# Made up so that the last delivery needs a band, a member and a branch that only the faulty one brought.
+# Made up so that other rows need a band, a member and a branch that only the faulty delivery brought.
 DEPENDENT_ROWS = {
+    s.TRANSACTIONS: [(6000, *purchase("only")[1:])],
     s.RAW_MEMBERS: [
         ("only", "a", None, "77", "nova", 900, FAULTY),
         ("bandless", "b", None, "77", None, 901, LAST),
@@ -86,5 +87,6 @@ def test_a_withdrawal_that_stops_midway(spark, data_dirs, stop_at):
 
     effects = withdrawal.effect_on_members(warehouse, before[s.MEMBERS], before[s.TRANSACTIONS]).collect()
     assert ("bandless", True, None, None, None, None, 1, 0, 0, 0) in effects
+    assert ("only", True, None, None, None, None, 2, 1, 0, 0) in effects
     fact_counts = Counter(facts["num_cpf_cnpj"].to_pylist())
     assert {row.num_cpf_cnpj: row.fact_count for row in effects if row.fact_count} == fact_counts
