@@ -8,7 +8,7 @@ the plain window's single shuffle.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
@@ -33,6 +33,9 @@ class WindowFunction:
     combine: Callable[[Column, Column], Column]
 
 
+Outputs = Mapping[str, WindowFunction]
+
+
 def sum_before(value: Column | str) -> WindowFunction:
     """Sum over the key's earlier rows, 0 without any."""
     return WindowFunction(
@@ -81,18 +84,31 @@ def over_slices(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **ou
     `order` must be unique within a key. `rows` is scanned several times, so materialize it first if it is
     expensive to compute.
     """
+    return over_slices_in_turn(rows, keys, order, [outputs])
 
-    def apply_all(frame: DataFrame, window: WindowSpec) -> DataFrame:
-        return frame.withColumns({name: output.apply(output.value, window) for name, output in outputs.items()})
 
+def over_slices_in_turn(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], steps: Sequence[Outputs]
+) -> DataFrame:
+    """`over_slices` for steps that use the outputs of earlier ones. Without hot keys they share one shuffle."""
     is_hot = hot_key_test(rows, keys)
-    if is_hot is None:
-        return apply_all(rows, Window.partitionBy(*keys).orderBy(*order))
+    for number, outputs in enumerate(steps):
+        if is_hot is None:
+            rows = _apply_all(rows, Window.partitionBy(*keys).orderBy(*order), outputs)
+        else:
+            rows = _sliced(materialize(rows) if number else rows, keys, order, outputs, is_hot)
+    return rows
+
+
+def _apply_all(rows: DataFrame, window: WindowSpec, outputs: Outputs) -> DataFrame:
+    return rows.withColumns({name: output.apply(output.value, window) for name, output in outputs.items()})
+
 
+def _sliced(rows: DataFrame, keys: Sequence[str], order: Sequence[str], outputs: Outputs, is_hot: Column) -> DataFrame:
     # Range bounds come from a sample, so the slices are stored to make all readers agree on them.
     hot = materialize(rows.where(is_hot).repartitionByRange(*keys, *order).withColumn("_slice", F.spark_partition_id()))
     sliced = hot.unionByName(rows.where(~is_hot), allowMissingColumns=True)
-    within = apply_all(sliced, Window.partitionBy(*keys, "_slice").orderBy(*order))
+    within = _apply_all(sliced, Window.partitionBy(*keys, "_slice").orderBy(*order), outputs)
 
     position = F.struct(*order)
     summaries = hot.groupBy(*keys, "_slice").agg(

@@ -26,7 +26,8 @@ from cardmart.plans import validation
 from cardmart.plans.cleaning import Feeds
 from cardmart.plans.validation import ACCEPTED, REFUSED, Parents
 from cardmart.session import run_together
-from cardmart.sources.csv_feeds import ENCODING, Extract, read_feed
+from cardmart.sources.csv_feeds import ENCODING, Extract, open_feed, parse_feed
+from cardmart.sources.csv_records import CsvFiles
 from cardmart.sources.scratch import scratch_scope
 from cardmart.sources.warehouse import Step, Warehouse, in_even_files
 
@@ -92,16 +93,27 @@ class PreparedLoad:
     entries: list[LedgerEntry]
 
 
-def extract_feeds(spark: SparkSession, paths: FeedPaths) -> dict[str, Extract]:
-    """Read the three feeds, under their names."""
-    located = zip(paths.all, s.FEEDS.values())
-    reads = [partial(read_feed, spark, path, table.columns, paths.encoding) for path, table in located]
-    return dict(zip(s.FEEDS, run_together(spark, *reads)))
+class FileSet:
+    """The files of all three feeds, read but not yet parsed."""
+
+    def __init__(self, spark: SparkSession, paths: FeedPaths) -> None:
+        self._spark = spark
+        reads = [partial(open_feed, spark, path, paths.encoding) for path in paths.all]
+        self._feeds: list[CsvFiles] = run_together(spark, *reads)
+
+    def digest(self) -> str:
+        """What identifies the set: its files' bytes, feed by feed."""
+        return " ".join(run_together(self._spark, *[files.digest for files in self._feeds]))
 
+    def extracts(self) -> dict[str, Extract]:
+        """The parsed feeds, under their names."""
+        parses = [partial(parse_feed, files, table.columns) for files, table in zip(self._feeds, s.FEEDS.values())]
+        return dict(zip(s.FEEDS, run_together(self._spark, *parses)))
 
-def digest_of(spark: SparkSession, extracts: dict[str, Extract]) -> str:
-    """What identifies a set of files: their bytes, feed by feed."""
-    return " ".join(run_together(spark, *[extract.digest for extract in extracts.values()]))
+
+def extract_feeds(spark: SparkSession, paths: FeedPaths) -> dict[str, Extract]:
+    """Read the three feeds, under their names."""
+    return FileSet(spark, paths).extracts()
 
 
 def raw_feeds(extracts: dict[str, Extract], delivery: date, quarantine: bool) -> Feeds:
@@ -118,9 +130,9 @@ def load_csv_delivery(
 ) -> list[LedgerEntry]:
     """Load the CSV files of the delivery with this date, even if another one had the same."""
     with scratch_scope(warehouse.spark):
-        extracts = extract_feeds(warehouse.spark, paths)
-        raw = raw_feeds(extracts, delivery, quarantine)
-        entries = load_deliveries(warehouse, raw, quarantine, digest_of(warehouse.spark, extracts))
+        files = FileSet(warehouse.spark, paths)
+        extracts, digest = run_together(warehouse.spark, files.extracts, files.digest)
+        entries = load_deliveries(warehouse, raw_feeds(extracts, delivery, quarantine), quarantine, digest)
         keep_malformed_lines(warehouse, extracts, delivery)
         return entries
 

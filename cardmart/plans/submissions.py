@@ -20,8 +20,8 @@ from cardmart import columns as c
 from cardmart import schema as s
 from cardmart.functions.calendar import wall_clock
 from cardmart.plans import staging
-from cardmart.plans.staging import DeliveryConflict, FeedPaths
-from cardmart.sources.csv_feeds import Extract, last_modified
+from cardmart.plans.staging import DeliveryConflict, FeedPaths, FileSet
+from cardmart.sources.csv_feeds import last_modified
 from cardmart.sources.scratch import scratch_scope
 from cardmart.sources.warehouse import Step, Warehouse
 
@@ -51,8 +51,8 @@ def load_submission(
     """
     spark = warehouse.spark
     with scratch_scope(spark):
-        extracts = staging.extract_feeds(spark, paths)
-        digest = staging.digest_of(spark, extracts)
+        files = FileSet(spark, paths)
+        digest = files.digest()
         fetched_at = fetched_at or max(last_modified(spark, path) for path in paths.all)
         warehouse.create_tables()
         records = warehouse.read(s.SUBMISSIONS)
@@ -66,12 +66,13 @@ def load_submission(
         if unfinished := _unfinished(warehouse):
             if unfinished.digest != digest:
                 raise DeliveryConflict(f"the submission of {unfinished.dat_remessa} stopped; submit it again first")
-            submission = _load(warehouse, unfinished, extracts, quarantine, noted=True)
-        elif earlier or not warehouse.read(s.LEDGER).where(F.col("digest") == digest).isEmpty():
-            rows_read = sum(extract.rows.count() for extract in extracts.values())
-            submission = submission._replace(status=SKIPPED, rows_read=rows_read)
+            submission = _load(warehouse, unfinished, files, quarantine, noted=True)
+        elif earlier:
+            submission = submission._replace(status=SKIPPED, rows_read=max(record.rows_read for record in earlier))
+        elif dated := warehouse.read(s.LEDGER).where(F.col("digest") == digest).dropDuplicates(["feed"]).collect():
+            submission = submission._replace(status=SKIPPED, rows_read=sum(feed.rows_read for feed in dated))
         else:
-            submission = _load(warehouse, submission, extracts, quarantine, noted=False)
+            submission = _load(warehouse, submission, files, quarantine, noted=False)
         warehouse.record(s.SUBMISSIONS, [submission._asdict()])
         logger.info("submission of %s: %s", fetched_at, submission.status)
         return submission
@@ -82,10 +83,9 @@ def _unfinished(warehouse: Warehouse) -> Submission | None:
     return Submission(*last) if last and last.status == STARTED else None
 
 
-def _load(
-    warehouse: Warehouse, submission: Submission, extracts: dict[str, Extract], quarantine: bool, noted: bool
-) -> Submission:
+def _load(warehouse: Warehouse, submission: Submission, files: FileSet, quarantine: bool, noted: bool) -> Submission:
     day, step = submission.dat_remessa.date(), Step("submission", submission.num_remessa)
+    extracts = files.extracts()
     raw = staging.raw_feeds(extracts, day, quarantine)
     load = staging.assess(warehouse, raw, staging.fingerprints_of(raw))
     if not quarantine:

@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import csv
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 from functools import reduce
@@ -34,31 +34,32 @@ class Extract:
     """A feed as read.
 
     `rows` has the wanted columns, the file in `nom_arquivo` and an `id_linha` that grows by file name and then
-    by line. `set_aside` has the file and the `line` for records with surplus fields or an open quote. `digest`
-    computes a checksum of the files' bytes.
+    by line. `set_aside` has the file and the `line` for records with surplus fields or an open quote.
     """
 
     rows: DataFrame
     set_aside: DataFrame
     set_aside_count: int
-    digest: Callable[[], str]
 
 
-def read_feed(spark: SparkSession, path: str, columns: Sequence[str], encoding: str = ENCODING) -> Extract:
-    """Read the file, folder or glob at `path`; it is an error if no file is there.
+def open_feed(spark: SparkSession, path: str, encoding: str = ENCODING) -> CsvFiles:
+    """Have the executors read the file, folder or glob at `path`; it is an error if no file is there."""
+    return CsvFiles(_scan(spark, path, "text", lineSep="\n"), encoding)
+
+
+def parse_feed(files: CsvFiles, columns: Sequence[str]) -> Extract:
+    """Parse the files once, into scratch space.
 
     Empty lines are skipped and unknown columns ignored. Absent columns, the fields that a short line lacks
-    and missing markers become null. Line breaks inside quotes stay in the value. Only executors open the files,
-    which are parsed once, into scratch space.
+    and missing markers become null. Line breaks inside quotes stay in the value.
     """
-    files = CsvFiles(_scan(spark, path, "text", lineSep="\n"), encoding)
     records = files.records()
     parsed = reduce(DataFrame.union, [_parse(records, header, columns) for header in files.headers or [""]])
     parsed = materialize(parsed.withColumns({name: null_if_missing(name) for name in columns}))
     rows, set_aside = parsed.where("line IS NULL").drop("line"), parsed.where("line IS NOT NULL").select(FILE, "line")
     if logger.isEnabledFor(logging.INFO):
         _log_files(files.files(), parsed)
-    return Extract(rows, set_aside, set_aside.count(), files.digest)
+    return Extract(rows, set_aside, set_aside.count())
 
 
 def last_modified(spark: SparkSession, path: str) -> datetime:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from cardmart.columns import FILE, LINE
 from cardmart.operators.joins import lookup
-from cardmart.operators.slices import latest_before, over_slices, sum_before
+from cardmart.operators.slices import latest_before, over_slices, over_slices_in_turn, sum_before
 from cardmart.sources.scratch import materialize
 
 # A file's delimiter is the one that its header has most often; a tie goes to the earlier one.
@@ -111,11 +111,11 @@ def _joined(lines: DataFrame, headers: list[str]) -> DataFrame:
     readings = {"from_outside": F.col("line"), "from_inside": F.concat(F.lit('"'), "line")}
     outcomes = {name: _ends_open(text, headers) for name, text in readings.items()}
     judged = materialize(lines.select(FILE, LINE, "_header", "line").withColumns(outcomes))
-    flipped = over_slices(judged, [FILE], [LINE], flips=sum_before(F.expr("int(from_outside AND NOT from_inside)")))
+    flips = F.expr("int(from_outside AND NOT from_inside)")
     settles = F.expr("IF(from_outside = from_inside, int(from_outside) - flips, NULL)")
-    settled = over_slices(materialize(flipped), [FILE], [LINE], settled=latest_before(settles))
     opens = F.expr(f"IF((flips + coalesce(settled, 0)) % 2 = 0, {LINE}, NULL)")
-    started = over_slices(materialize(settled), [FILE], [LINE], start=latest_before(opens))
+    steps = [{"flips": sum_before(flips)}, {"settled": latest_before(settles)}, {"start": latest_before(opens)}]
+    started = over_slices_in_turn(judged, [FILE], [LINE], steps)
 
     text = F.array_join(F.sort_array(F.collect_list(F.struct(LINE, "line")))["line"], "\n")
     return (

@@ -10,7 +10,7 @@ import random
 import pytest
 
 from cardmart.sources import csv_records
-from cardmart.sources.csv_feeds import read_feed
+from cardmart.sources.csv_feeds import open_feed, parse_feed
 from cardmart.sources.files import Files
 from tests.support import session_settings, tuples
 
@@ -18,7 +18,7 @@ SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "1500", "spark.sql.files.op
 
 
 def read(spark, path, **options) -> tuple[list[tuple], list[str]]:
-    extract = read_feed(spark, str(path), ["a", "b", "c"], **options)
+    extract = parse_feed(open_feed(spark, str(path), **options), ["a", "b", "c"])
     lines = sorted(line for _, line in tuples(extract.set_aside))
     assert len(lines) == extract.set_aside_count
     return tuples(extract.rows.orderBy("id_linha").select("a", "b", "c")), lines
