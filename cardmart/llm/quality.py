@@ -11,14 +11,15 @@ near the base rate, and gets no weight in the blend.
 from __future__ import annotations
 
 import math
+import pickle
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,7 +35,7 @@ PUPIL = {CONTENT: METADATA, METADATA: CONTENT}
 
 @dataclass(frozen=True)
 class Training:
-    """`max_labeled` and `max_pseudo_labeled` bound the examples held in memory; all else covers every document."""
+    """`max_labeled` and `max_pseudo_labeled` bound the examples that are fitted on; all else covers every document."""
 
     max_labeled: int = 8_000
     max_pseudo_labeled: int = 6_000
@@ -43,10 +44,14 @@ class Training:
 
 
 class ViewModel(NamedTuple):
-    """A calibrated classifier, and its log-odds for each labeled example when fitted without that example."""
+    """A calibrated classifier, and its log-odds for each of the real `labels` when fitted without that one."""
 
     classifier: Linear
     held_out: np.ndarray
+    labels: np.ndarray
+
+
+UNTRAINED = ViewModel(Linear(np.zeros(0, int), np.zeros(0), 0.0), np.zeros(0), np.zeros(0, bool))
 
 
 @stores_result
@@ -68,21 +73,20 @@ def score_documents(
     views = materialize(document_views(docs, [field for field in fields if field in docs.columns]))
     labels = faults.groupBy("doc_id").agg(*[F.bool_or(name).alias(name) for name in names]).dropna("all", subset=names)
     labels = materialize(labels.join(views, "doc_id", "left_semi"))
-    labeled = _with_views(labels.orderBy(F.xxhash64("doc_id")).limit(training.max_labeled), views)
+    sample = labels.orderBy(F.xxhash64("doc_id")).limit(training.max_labeled).unpivot("doc_id", names, "fault", "label")
+    for_both_views = sample.dropna().withColumn("pupil", F.explode(F.lit(list(VIEWS))))
+    examples = materialize(_examples(for_both_views, views, real=True))
 
-    models = {(fault, view): fit_view(labeled, view, fault) for fault in names for view in VIEWS}
+    models = dict.fromkeys(product(names, VIEWS), UNTRAINED) | _fit_views(examples)
     for exchange in range(1, training.exchanges + 1):
         unlabeled = _log_odds(views, models).join(labels, "doc_id", "left_anti")
         quota = training.max_pseudo_labeled * exchange // training.exchanges
-        lessons = _with_views(pseudo_labels(unlabeled, names, training.min_confidence, quota), views)
-        for fault, view in models:
-            taught = lessons.filter((pc.field("fault") == fault) & (pc.field("pupil") == view))
-            if len(taught):
-                models[fault, view] = fit_view(labeled, view, fault, taught)
+        lessons = pseudo_labels(unlabeled, names, training.min_confidence, quota)
+        models |= _fit_views(examples.unionByName(_examples(lessons, views, real=False)))
 
     scores = {}
     for fault in names:
-        blend = fit_blend([models[fault, view].held_out for view in VIEWS], _flags(labeled[fault]))
+        blend = fit_blend([models[fault, view].held_out for view in VIEWS], models[fault, CONTENT].labels)
         own = {f"{fault}_{view}": F.col(f"{fault}_{view}") for view in VIEWS}
         weighted = [log_odds * weight for log_odds, weight in zip(own.values(), blend.weights.tolist())]
         scores |= {f"{fault}_score": sum(weighted, F.lit(blend.bias)), **own}
@@ -91,13 +95,11 @@ def score_documents(
     return _log_odds(views, models).select("doc_id", keep.alias("keep"), *chances)
 
 
-def fit_view(examples: pa.Table, view: str, fault: str, taught: pa.Table | None = None) -> ViewModel:
-    """Fit one view on the real labels and the pseudo-labels (`label`) that it was `taught`, and calibrate it."""
-    real = _flags(examples[fault])
-    labels = real if taught is None else np.append(real, _flags(taught["label"]))
-    features = examples[view].filter(examples[fault].is_valid())
-    features = pa.chunked_array(features.chunks + ([] if taught is None else taught[view].chunks), pa.binary())
-    features = features.cast(pa.large_binary()).combine_chunks()
+def fit_view(examples: pa.Table) -> ViewModel:
+    """Fit one view on all its examples (`features`, `label`), and calibrate it on those that are `real`."""
+    examples = examples.sort_by([("real", "descending"), ("doc_id", "ascending")])
+    features, labels = examples["features"].combine_chunks(), examples["label"].to_numpy()
+    real = labels[examples["real"].to_numpy()]
 
     held_out = np.zeros(len(real))
     for tested in np.array_split(np.random.default_rng(0).permutation(len(real)), FOLDS):
@@ -107,7 +109,7 @@ def fit_view(examples: pa.Table, view: str, fault: str, taught: pa.Table | None
 
     _, [slope], shift = fit_blend([held_out], real)
     columns, weights, bias = fit_classifier(Vectors.of(features), labels)
-    return ViewModel(Linear(columns, slope * weights, slope * bias + shift), slope * held_out + shift)
+    return ViewModel(Linear(columns, slope * weights, slope * bias + shift), slope * held_out + shift, real)
 
 
 def pseudo_labels(log_odds: DataFrame, faults: Sequence[str], min_confidence: float, quota: int) -> DataFrame:
@@ -123,9 +125,21 @@ def pseudo_labels(log_odds: DataFrame, faults: Sequence[str], min_confidence: fl
     return drawn.selectExpr("doc_id", "fault", "pupil", "log_odds > 0 AS label")
 
 
-def _with_views(chosen: DataFrame, views: DataFrame) -> pa.Table:
-    """Fetch a limited number of rows into memory, with the views of their documents."""
-    return views.join(F.broadcast(materialize(chosen)), "doc_id").toArrow().sort_by("doc_id")
+def _examples(lessons: DataFrame, views: DataFrame, real: bool) -> DataFrame:
+    """A limited number of lessons, each with the `features` of its document in its pupil's view."""
+    features = F.when(F.col("pupil") == CONTENT, F.col(CONTENT)).otherwise(F.col(METADATA))
+    joined = views.join(F.broadcast(materialize(lessons)), "doc_id")
+    return joined.select("doc_id", "fault", "pupil", "label", F.lit(real).alias("real"), features.alias("features"))
+
+
+def _fit_views(examples: DataFrame) -> dict[tuple[str, str], ViewModel]:
+    """Fit each fault's two views side by side on the executors. Only the models come back."""
+
+    def fit(group: pa.Table) -> pa.Table:
+        return group.select(["fault", "pupil"]).take([0]).append_column("model", [[pickle.dumps(fit_view(group))]])
+
+    fitted = examples.groupBy("fault", "pupil").applyInArrow(fit, "fault string, pupil string, model binary")
+    return {(fault, view): pickle.loads(model) for fault, view, model in fitted.collect()}
 
 
 def _log_odds(views: DataFrame, models: Mapping[tuple[str, str], ViewModel]) -> DataFrame:
@@ -138,7 +152,3 @@ def _score_batch(classifiers: Mapping[tuple[str, str], Linear], batch: pa.Record
     vectors = {view: Vectors.of(batch[view]) for view in VIEWS}
     scores = {f"{fault}_{view}": model.log_odds(vectors[view]) for (fault, view), model in classifiers.items()}
     return pa.record_batch({"doc_id": batch["doc_id"], **scores})
-
-
-def _flags(column: pa.ChunkedArray) -> np.ndarray:
-    return column.drop_null().to_numpy().astype(bool)
