@@ -12,32 +12,29 @@ from cardmart import columns as c
 from cardmart.functions.measures import MONEY_TOTAL, amount_in
 from cardmart.operators.joins import lookup
 from cardmart.operators.percentiles import exact_percentiles
-from cardmart.operators.slices import following, over_slices, previous, sum_before, sum_overall
+from cardmart.operators.slices import following, over_slices, previous, running_totals, sum_before, sum_overall
 from cardmart.sources.scratch import materialize
 
 
 def rolling_spend(transactions: DataFrame, days: int = 90) -> DataFrame:
     """Each transaction with its member's count and totals over the `days` days up to and including its time.
 
-    A transaction enters the running totals at its own time and leaves them `days` later, and reads them once
-    everything at its own time has happened. That costs the same for any span, whereas a sliding frame sums
-    all rows of the span again for each row.
+    A transaction enters the running totals at its own time, where it also reads them, and leaves them `days`
+    later. That costs the same for any span, whereas a sliding frame sums all rows of the span again for each row.
     """
-    enter = f"struct({c.MOMENT} AS at, 0 AS phase, 1 AS sign)"
-    leave = f"struct({c.MOMENT} + INTERVAL {days} DAYS AS at, 1 AS phase, -1 AS sign)"
-    read = f"struct({c.MOMENT} AS at, 2 AS phase, 0 AS sign)"
-    events = transactions.selectExpr(
-        c.TRANSACTION_ID, c.MEMBER, c.AMOUNT, c.MODE, f"inline(array({enter}, {leave}, {read}))"
-    ).withColumn(c.AMOUNT, F.expr(f"CASE sign WHEN 1 THEN {c.AMOUNT} WHEN -1 THEN -{c.AMOUNT} END"))
+    enter = f"struct({c.MOMENT} AS at, 1 AS sign)"
+    leave = f"struct({c.MOMENT} + INTERVAL {days} DAYS AS at, -1 AS sign)"
+    events = transactions.selectExpr(c.TRANSACTION_ID, c.MEMBER, c.AMOUNT, c.MODE, f"inline(array({enter}, {leave}))")
+    events = events.withColumn(c.AMOUNT, F.expr(f"IF(sign = 1, {c.AMOUNT}, -{c.AMOUNT})"))
     count = f"qtd_{days}d"
     sums = {
-        f"vlr_total_{days}d": sum_before(c.AMOUNT),
-        f"vlr_credito_{days}d": sum_before(amount_in(c.CREDIT)),
-        f"vlr_debito_{days}d": sum_before(amount_in(c.DEBIT)),
+        f"vlr_total_{days}d": c.AMOUNT,
+        f"vlr_credito_{days}d": amount_in(c.CREDIT),
+        f"vlr_debito_{days}d": amount_in(c.DEBIT),
     }
-    running = over_slices(events, [c.MEMBER], ["at", "phase", c.TRANSACTION_ID], **{count: sum_before("sign")}, **sums)
+    running = running_totals(events, [c.MEMBER], "at", **{count: "sign"}, **sums)
     totals = [F.col(name).cast(MONEY_TOTAL) for name in sums]
-    return running.where("sign = 0").select(c.TRANSACTION_ID, c.MEMBER, F.col("at").alias(c.MOMENT), count, *totals)
+    return running.where("sign = 1").select(c.TRANSACTION_ID, c.MEMBER, F.col("at").alias(c.MOMENT), count, *totals)
 
 
 def card_account_spells(transactions: DataFrame) -> DataFrame:

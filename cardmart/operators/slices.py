@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from cardmart.functions.measures import or_zero
+from cardmart.operators.joins import lookup
 from cardmart.operators.skew import hot_key_test
 from cardmart.sources.scratch import materialize
 
@@ -100,6 +101,27 @@ def over_slices_in_turn(
     return rows
 
 
+def running_totals(rows: DataFrame, keys: Sequence[str], time: str, **values: Column | str) -> DataFrame:
+    """Add the sum of each of `values` over the key's rows up to and including the row's `time`, 0 without any.
+
+    Rows with equal times get equal totals, and there may be any number of them: those of a hot key are summed
+    per time before they enter a window, and then look their totals up.
+    """
+    window = Window.partitionBy(*keys).orderBy(time).rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    plain = {name: or_zero(F.sum(value).over(window)) for name, value in values.items()}
+    is_hot = hot_key_test(rows, keys)
+    if is_hot is None:
+        return rows.withColumns(plain)
+
+    hot, place = rows.where(is_hot), F.struct(*keys, time).alias("_place")
+    changes = [or_zero(F.sum(value)).alias(f"_{name}") for name, value in values.items()]
+    times = materialize(hot.groupBy(*keys, time).agg(*changes))
+    before = _sliced(times, keys, [time], {name: sum_before(f"_{name}") for name in values}, F.lit(True))
+    totals = materialize(before.select(place, *[(F.col(name) + F.col(f"_{name}")).alias(name) for name in values]))
+    totaled = lookup(hot.select("*", place), totals, ["_place"]).drop("_place")
+    return rows.where(~is_hot).withColumns(plain).unionByName(totaled)
+
+
 def _apply_all(rows: DataFrame, window: WindowSpec, outputs: Outputs) -> DataFrame:
     return rows.withColumns({name: output.apply(output.value, window) for name, output in outputs.items()})
 

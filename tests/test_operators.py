@@ -14,7 +14,15 @@ from cardmart.operators.joins import lookup
 from cardmart.operators.keys import highest, numbered
 from cardmart.operators.merge import unseen, upsert
 from cardmart.operators.percentiles import exact_percentiles
-from cardmart.operators.slices import following, latest_before, over_slices, previous, sum_before, sum_overall
+from cardmart.operators.slices import (
+    following,
+    latest_before,
+    over_slices,
+    previous,
+    running_totals,
+    sum_before,
+    sum_overall,
+)
 from tests.support import assert_same_rows, plan_of, tuples
 
 
@@ -75,6 +83,23 @@ def test_a_sliced_window_spreads_one_key(spark, as_if_large):
     assert largest_task_share(over_slices(rows, ["key"], ["id"], before=previous("id")).where("before >= 0")) <= 0.55
 
 
+def test_running_totals_include_all_rows_of_the_same_time(spark, any_size, skewed):
+    tied = [(key, position // 50 or None, value if value % 3 else None) for key, position, value in skewed]
+    wanted = []
+    for key, time, value in tied:
+        so_far = [amount for other, at, amount in tied if other == key and (at or 0) <= (time or 0)]
+        wanted.append((key, time, value, sum(filter(None, so_far)), len(so_far)))
+    totals = running_totals(table(spark, "key time value", tied), ["key"], "time", total="value", count=F.lit(1))
+    assert_same_rows(totals, wanted)
+
+
+def test_running_totals_spread_the_rows_of_one_key_and_time(spark, as_if_large):
+    rows = spark.range(4000, numPartitions=8).selectExpr("id", "id * 0 AS key", "id * 0 AS time")
+    totals = running_totals(rows, ["key"], "time", total=F.lit(1))
+    assert tuples(totals.groupBy("total").count()) == [(4000, 4000)]
+    assert largest_task_share(totals) <= 0.55
+
+
 def test_exact_percentiles(spark, any_size, skewed):
     wanted = []
     for group in by_key(skewed):
