@@ -22,12 +22,13 @@ LINE_BREAK = r"\n(?=[^\S\n]*+\S)"
 DIGEST_BYTES = 16
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 50) -> DataFrame:
+def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int = 50, min_docs: int = 3) -> DataFrame:
     """Each document's `text` without the runs of lines that also start earlier in the corpus.
 
     Earlier means a smaller `doc_id`, or further up in the same text; runs are judged on the input. A run needs
-    `min_lines` lines, unless it is one line of `min_chars` characters, so that short lines which recur by chance
-    stay. Lines are compared without surrounding whitespace, and blank ones go with the line above them.
+    `min_lines` lines, unless it is one line that has `min_chars` characters or occurs in `min_docs` documents. So
+    boilerplate goes however short it is, while short lines which recur by chance in fewer documents stay. Lines are
+    compared without surrounding whitespace, and blank ones go with the line above them.
 
     The other columns are `n_lines`, `n_removed`, the deleted `spans` of line numbers, and `longest_repeat`: the
     most consecutive lines of the document that occur in another place too, be it earlier or later.
@@ -36,7 +37,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int =
     columns are ignored.
     """
     texts = texts_of(docs)
-    repeats = _repeats(texts, min_lines, min_chars)
+    repeats = _repeats(texts, min_lines, min_chars, min_docs)
     longest = repeats.groupBy("doc_id").agg(F.max("repeat").alias("longest_repeat"))
     documents = with_merged_spans(texts, repeats.where("end > start")).join(longest, "doc_id", "left")
     return documents.withColumn("lines", _lines()).select(
@@ -50,7 +51,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 2, min_chars: int =
 
 
 @stores_result
-def _repeats(texts: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
+def _repeats(texts: DataFrame, min_lines: int, min_chars: int, min_docs: int) -> DataFrame:
     """For each repeated line, the longest `repeat` that begins there and the lines (`start`, `end`) to delete."""
     elements, symbols = _line_ids(texts)
     suffixes = sort_suffixes(elements)
@@ -62,7 +63,8 @@ def _repeats(texts: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
         .join(following, ["symbol", "next_rank"], "left")
         .withColumn("repeat", F.expr("greatest(lcp, next_lcp, IF(size > 1, length, 0))"))
     )
-    depths = F.expr(f"explode(array_distinct(array({min_lines}, IF(n_chars >= {min_chars}, 1, {min_lines}))))")
+    goes_alone = f"n_chars >= {min_chars} OR n_docs >= {min_docs}"
+    depths = F.expr(f"explode(array_distinct(array({min_lines}, IF({goes_alone}, 1, {min_lines}))))")
     measured = lookup(measured, symbols, ["symbol"], probe=places)
     measured = materialize(measured.select(*PLACE, "first", "lcp", "repeat", depths.alias("depth")))
 
@@ -72,7 +74,7 @@ def _repeats(texts: DataFrame, min_lines: int, min_chars: int) -> DataFrame:
 
 
 def _line_ids(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The `symbol` at each `position` whose line occurs more than once, and the `n_chars` of each symbol.
+    """The `symbol` at each `position` whose line occurs more than once, and each symbol's `n_chars` and `n_docs`.
 
     A line that occurs once can't be part of a repeat, so it is only a gap. Lines are identified by 128 bits of
     their SHA-256, which saves shuffling their text.
@@ -81,9 +83,10 @@ def _line_ids(texts: DataFrame) -> tuple[DataFrame, DataFrame]:
     lines = lines.withColumn("line", F.btrim("line", F.lit(WHITESPACE)))
     digest = F.unhex(F.left(F.sha2("line", 256), F.lit(2 * DIGEST_BYTES)))
     lines = materialize(lines.select("doc_id", "position", digest.alias("digest"), F.length("line").alias("n_chars")))
-    repeated = lines.where("n_chars > 0").groupBy("digest", "n_chars").count().where("count > 1")
-    symbols = materialize(repeated.select("digest", "n_chars", F.monotonically_increasing_id().alias("symbol")))
-    elements = lookup(lines.drop("n_chars"), symbols.drop("n_chars"), ["digest"])
+    counts = F.count("*").alias("count"), F.count_distinct("doc_id").alias("n_docs")
+    repeated = lines.where("n_chars > 0").groupBy("digest", "n_chars").agg(*counts).where("count > 1")
+    symbols = materialize(repeated.drop("count").withColumn("symbol", F.monotonically_increasing_id()))
+    elements = lookup(lines.drop("n_chars"), symbols.select("digest", "symbol"), ["digest"])
     return elements.drop("digest"), symbols.drop("digest")
 
 

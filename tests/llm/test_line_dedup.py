@@ -5,6 +5,8 @@ from collections import Counter, defaultdict
 from itertools import pairwise
 from os.path import commonprefix
 
+import pytest
+
 from cardmart.llm.corpus import WHITESPACE
 from cardmart.llm.line_dedup import remove_repeated_lines
 from cardmart.llm.queries import line_dedup
@@ -24,12 +26,13 @@ def lines_of(text: str) -> list[str]:
     return lines
 
 
-def brute_force(texts: dict[int, str], min_lines: int = 2, min_chars: int = 50) -> dict[int, tuple]:
+def brute_force(texts: dict[int, str], min_lines: int = 2, min_chars: int = 50, min_docs: int = 3) -> dict[int, tuple]:
     stripped = {doc_id: [line.strip(WHITESPACE) for line in lines_of(texts[doc_id])] for doc_id in sorted(texts)}
     suffixes = [(lines[at:], doc_id, at) for doc_id, lines in stripped.items() for at in range(len(lines)) if lines[at]]
     seen, removed, longest = set(), defaultdict(set), Counter()
+    n_docs = Counter(line for lines in stripped.values() for line in set(lines))
     for suffix, doc_id, start in suffixes:
-        for size in {min_lines, 1 if len(suffix[0]) >= min_chars else min_lines}:
+        for size in {min_lines, 1 if len(suffix[0]) >= min_chars or n_docs[suffix[0]] >= min_docs else min_lines}:
             if len(suffix) >= size:
                 if tuple(suffix[:size]) in seen:
                     removed[doc_id].update(range(start, start + size))
@@ -57,15 +60,27 @@ def test_odd_input(odd):
     assert by_id(remove_repeated_lines(odd.docs), *COLUMNS) == brute_force(odd.texts)
 
 
-def test_overlapping_runs_and_a_hot_line(spark, as_if_large):
+def test_a_short_footer_stays_only_once_and_chance_repeats_stay(spark):
+    pages = {number: f"page {number}" + "\nBack to top" * (number % 3 == 0) for number in range(60)}
+    in_three = {100: "Ad\nfirst", 101: "second\n Ad\nthird", 102: "Ad"}
+    in_two = {200: "Yes.\nfourth\nYes.\nfifth\nYes.", 201: "sixth\nYes."}
+    cleaned = by_id(remove_repeated_lines(corpus_of(spark, (pages | in_three | in_two).items()).docs), "text")
+    assert [cleaned[number] for number in pages] == [pages[0], *(f"page {number}" for number in range(1, 60))]
+    assert [cleaned[number] for number in in_three] == ["Ad\nfirst", "second\nthird", ""]
+    assert {number: cleaned[number] for number in in_two} == in_two
+
+
+# No line is in 1,000 documents, which leaves every decision to the lengths of runs and lines.
+@pytest.mark.parametrize("min_docs", [50, 1000])
+def test_overlapping_runs_and_a_hot_line(spark, as_if_large, min_docs):
     chance = random.Random(0)
     lines = ["a", " a\r", "b", "c", "", "a long line", "d", "e"]
     texts = ["\n".join(chance.choices(lines, [6, 2, 3, 2, 1, 1, 1, 1], k=chance.randrange(8))) for _ in range(120)]
     corpus = corpus_of(spark, enumerate(["x\ny\n\nz\nend", "start\nx\ny\nz\nx\ny", *texts]))
-    cleaned = by_id(remove_repeated_lines(corpus.docs, min_lines=3, min_chars=10), *COLUMNS)
+    cleaned = by_id(remove_repeated_lines(corpus.docs, min_lines=3, min_chars=10, min_docs=min_docs), *COLUMNS)
     assert cleaned[0] == (4, 0, 3, [], "x\ny\n\nz\nend")
     assert cleaned[1] == (6, 3, 3, [{"start": 1, "end": 4}], "start\nx\ny")
-    assert cleaned == brute_force(corpus.texts, min_lines=3, min_chars=10)
+    assert cleaned == brute_force(corpus.texts, min_lines=3, min_chars=10, min_docs=min_docs)
 
 
 def test_the_suffix_array_equals_sorting(spark):
