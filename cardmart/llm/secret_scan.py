@@ -1,6 +1,7 @@
 """Finding credentials in documents: by known formats, and by how badly they compress.
 
-Formats miss every key that looks different. So any token shortly after a sensitive word is a candidate too.
+Formats miss every key that looks different. So any token after a sensitive word is a candidate too, up to the end
+of the line and on through the key-like lines below it. A key that is wrapped over lines is reported in all its pieces.
 Zstandard is primed with the corpus's common identifiers and reads the text around the candidate; the bytes that
 it then needs for the candidate are its novelty. Names and placeholders are made of things that it has seen and
 cost little. A random key costs nearly its length, and is reported.
@@ -9,7 +10,7 @@ cost little. A random key costs nearly its length, and is reported.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from functools import partial
 from typing import NamedTuple
 
@@ -30,7 +31,7 @@ FORMATS = {
 NOVEL = "novel"
 KINDS = (*FORMATS, NOVEL)
 
-# What comes shortly before a credential: one of these words, or the user name in a URL.
+# What comes before a credential: one of these words, or the user name in a URL.
 SENSITIVE = re.compile(
     r"(?:pass(?:word|wd|phrase)?|pwd|secret|token|key|credential|auth(?:orization)?|bearer|signature|cookie)s?(?![a-z])"
     r"|://[^\s:/@]+:(?=[^\s@]{1,1024}@)"
@@ -39,6 +40,18 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_~!#$%^*-]+(?:\.[A-Za-z0-9+/_-]+)*(?:=+(?![
 PLAIN_WORD = re.compile(r"[^A-Za-z0-9]*+(?:[A-Z]?[a-z]*|[A-Z]*)[^A-Za-z0-9]*")
 # Words in snake_case, kebab-case, dotted.names or camelCase. Without digits, a leaked key is hardly ever one.
 IDENTIFIER = r"\b(?:[A-Z]?[a-z]{2,}+|[A-Z]{2,}+)(?:[_.-][a-z]{2,}+|_[A-Z]{2,}+|[A-Z][a-z]{2,}+){1,7}+\b"
+REST_OF_LINE = re.compile(r".*")
+# Lines that don't end a sensitive context: at most one token, which is no identifier, or a PEM or PGP header.
+KEY_LINES = re.compile(
+    rf"[^\w\n]*+(?:\n[^\w\n]*+(?!{IDENTIFIER}[^\w\n]*+(?!.))"
+    rf"(?:(?>{CANDIDATE.pattern})?(?:\\[rn])*+[^\w\n]*+"
+    r"|(?:Proc-Type|DEK-Info|Version|Comment|Subject|MessageID|Hash|Charset): .*+)(?!.))++"
+)
+# A line break, maybe escaped or between string literals, and then a line that is all in the alphabets of Base64.
+NEXT_PIECE = re.compile(
+    r"""(?:[ \t\r"',+]|\\r)*+(?:\\n(?:[ \t\r"',+\\]*+\n)?+|\\?\r?\n)[ \t"'#>*]*+(?P<piece>[A-Za-z0-9+/_-]++=*+)"""
+    r"""(?=[ \t\r"',;)+]*+(?:\\[rn]|\\?\r?\n|\Z))(?=(?P<closing>(?:[\s"',+#>*]|\\[rn])*+-----END)?)"""
+)
 # Words that stand in for secrets, or for the way to them, in code and documentation.
 PLACEHOLDERS = (
     "access account admin api application authentication authorization bearer change changeme client config "
@@ -51,8 +64,8 @@ PLACEHOLDERS = (
 MIN_NOVELTY = 0.85
 MAX_IDENTIFIER_CHARS = 64
 MIN_CANDIDATE_CHARS = 12
-# A candidate starts within this many characters after the sensitive word.
-REACH_CHARS = 32
+# So many characters after a sensitive word are its context even if they are on a later line of ordinary text.
+MIN_REACH_CHARS = 32
 CONTEXT_CHARS = 1024
 # A long key in a small alphabet does compress, so this many novel bytes are reported whatever the length.
 KEY_BYTES = 40
@@ -111,10 +124,12 @@ class Scanner:
         covered = bytearray(len(text))
         for finding in found:
             covered[finding.start : finding.end] = b"\1" * (finding.end - finding.start)
-        for start, end in _candidates(text):
-            novelty = self.novelty(text, start, end) if 0 in covered[start:end] else 0
-            if novelty >= min(self._min_novelty, KEY_BYTES / (end - start)):
-                found.append(Finding(NOVEL, start, end, novelty))
+        done = 0
+        for pieces in _candidates(text):
+            exposed = [(start, end) for start, end in pieces if end > done and 0 in covered[start:end]]
+            if exposed and (exposed != pieces or self._is_key(text, pieces)):
+                found += [Finding(NOVEL, *span, self.novelty(text, *span)) for span in exposed]
+                done = pieces[-1][1]
         return sorted(found, key=lambda finding: (finding.start, KINDS.index(finding.kind)))
 
     def novelty(self, text: str, start: int, end: int) -> float:
@@ -123,6 +138,14 @@ class Scanner:
         around = text[max(start - CONTEXT_CHARS, 0) : end + CONTEXT_CHARS].replace(candidate, "")
         return (self._block_bytes(around, candidate) - self._block_bytes(around, "")) / len(candidate)
 
+    def _is_key(self, text: str, pieces: list[tuple[int, int]]) -> bool:
+        """Whether the pieces are novel together, or one is alone. Amid the others, a short one may well not be."""
+        return any(
+            self.novelty(text, start, end) >= min(self._min_novelty, KEY_BYTES / (end - start))
+            for start, end in {(pieces[0][0], pieces[-1][1]), *pieces}
+            if end - start >= MIN_CANDIDATE_CHARS
+        )
+
     def _block_bytes(self, around: str, candidate: str) -> int:
         """The size of a block of its own, which can refer to what came before but doesn't change how that is coded."""
         stream = self._compressor.compressobj()
@@ -148,17 +171,50 @@ def _known_formats(text: str) -> Iterator[tuple[str, tuple[int, int]]]:
                 yield kind, match.span(pattern.groups)
 
 
-def _candidates(text: str) -> Iterator[tuple[int, int]]:
-    """The tokens that follow a sensitive word and are not ordinary words themselves."""
+def _candidates(text: str) -> Iterator[list[tuple[int, int]]]:
+    """The tokens in the context of a sensitive word, each with the pieces that continue it on the next lines."""
     # Lowering only ASCII keeps every character in its place.
-    lowered, done = text.encode().lower().decode(), 0
-    for word in SENSITIVE.finditer(lowered):
-        done, reach = max(done, word.end()), word.end() + REACH_CHARS
+    starts = [word.end() for word in SENSITIVE.finditer(text.encode().lower().decode())]
+    near = list(_tokens(text, ((start, start + MIN_REACH_CHARS) for start in starts)))
+    done = 0
+    for start, end in sorted({*near, *_tokens(text, _contexts(text, starts, [end for _, end in near]))}):
+        pieces = [(start, end), *(_next_pieces(text, end) if end > done else ())]
+        done = max(done, pieces[-1][1])
+        yield pieces
+
+
+def _contexts(text: str, word_ends: list[int], token_ends: list[int]) -> Iterator[tuple[int, int]]:
+    """The rest of each word's line, and the key-like lines below that or below a token that ends its line."""
+    words, end = set(word_ends), 0
+    for start in sorted({*words, *token_ends}):
+        if start > end:
+            end = REST_OF_LINE.match(text, start).end() if start in words else start
+            if lines := KEY_LINES.match(text, end):
+                end = lines.end()
+            yield start, end
+
+
+def _tokens(text: str, contexts: Iterable[tuple[int, int]]) -> Iterator[tuple[int, int]]:
+    """The tokens that start in one of the contexts and are not ordinary words."""
+    done = 0
+    for start, reach in contexts:
+        done = max(done, start)
         while beginning := CANDIDATE.search(text, done, reach):
             token = CANDIDATE.match(text, beginning.start())
             done = token.end()
             if len(token[0]) >= MIN_CANDIDATE_CHARS and not PLAIN_WORD.fullmatch(token[0]):
-                yield token.span()
+                # The letter of an escaped line break is not part of the token.
+                yield token.start() + text.startswith("\\n", token.start() - 1), done
+
+
+def _next_pieces(text: str, end: int) -> Iterator[tuple[int, int]]:
+    """The further lines of a wrapped token. One that reads like a word counts only if it is padded or ends a block."""
+    while line := NEXT_PIECE.match(text, end):
+        piece, end = line["piece"], line.end("piece")
+        is_word = PLAIN_WORD.fullmatch(piece) or re.fullmatch(IDENTIFIER, piece)
+        if is_word and not (piece.endswith("=") or line["closing"]):
+            return
+        yield line.span("piece")
 
 
 def _scan_batch(identifiers: list[str], min_novelty: float, batch: pa.RecordBatch) -> pa.RecordBatch:
