@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from cardmart.operators.skew import hot_key_tests
 
+DIGEST = "_digest"
+
 
 class Lookup(NamedTuple):
     table: DataFrame
@@ -54,6 +56,26 @@ def salted_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
     return salted.join(copies, [*keys, "_salt"], how).drop("_salt")
 
 
+def key_digest(key: str) -> Column:
+    """The first 128 bits of a text key's SHA-256, which stand in for it in a shuffle. Null stays null.
+
+    Among 10^10 keys, the chance that any two share them is below 10^-18.
+    """
+    return F.unhex(F.substring(F.sha2(key, 256), 1, 32)).alias(DIGEST)
+
+
+def by_digest(rows: DataFrame, step: Lookup) -> tuple[DataFrame, Lookup]:
+    """Turn a lookup on one long text key into one on its digest, if it takes a shuffle.
+
+    The rows keep the key, but Spark leaves it out of the shuffle unless it is read afterwards.
+    """
+    if fits_broadcast(step.table):
+        return rows, step
+    [key] = step.keys
+    table = step.table.withColumn(DIGEST, key_digest(key)).drop(key)
+    return rows.withColumn(DIGEST, key_digest(key)), Lookup(table, [DIGEST], step.how)
+
+
 def fits_broadcast(table: DataFrame) -> bool:
     """Whether Spark's size estimate, the one that `explain("cost")` shows, is within the threshold."""
     size = int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from cardmart.sources.scratch import materialize
+from cardmart.sources.scratch import TABLE_COMPRESSION, materialize
 
 MAX_BROADCAST_BYTES = 256 * 1024 * 1024
 
@@ -19,9 +19,8 @@ def numbered(rows: DataFrame, name: str, after: int = 0, order: Sequence[str] =
     The rows are materialized, so each one keeps its number however often the result is read.
     """
     arranged = rows.orderBy(*order) if order else rows
-    stored = materialize(
-        arranged.withColumns({"_task": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
-    )
+    placed = arranged.withColumns({"_task": F.spark_partition_id(), "_position": F.monotonically_increasing_id()})
+    stored = materialize(placed, TABLE_COMPRESSION)
     # Positions are consecutive within what one task wrote, so one offset per task is all that is collected.
     sizes = stored.groupBy("_task").agg(F.min("_position").alias("first"), F.count("*").alias("size")).toArrow()
     sizes = sizes.sort_by("_task")

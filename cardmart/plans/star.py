@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from cardmart import columns as c
 from cardmart import schema as s
-from cardmart.operators.joins import Lookup, lookup, lookups
+from cardmart.operators.joins import DIGEST, Lookup, by_digest, fits_broadcast, lookup, lookups
 from cardmart.operators.keys import highest
 from cardmart.periods import Period
 from cardmart.plans import dimensions
@@ -71,11 +71,12 @@ def hold_orphans(warehouse: Warehouse, transactions: DataFrame) -> None:
 
     The distinct references are checked first, so whole rows are only read if one of those is unknown.
     """
-    parents, references = (s.DIM_BRANCH, s.DIM_MEMBER), [c.MEMBER, *c.BRANCH]
-    wanted = transactions.where(F.col(c.MODE).isin(*c.MODES))
+    parents = {table: Lookup(_keys(warehouse, table), table.key, "left") for table in (s.DIM_BRANCH, s.DIM_MEMBER)}
+    wanted, parents[s.DIM_MEMBER] = by_digest(transactions.where(F.col(c.MODE).isin(*c.MODES)), parents[s.DIM_MEMBER])
+    references = [key for step in parents.values() for key in step.keys]
     found = wanted.groupBy(*references).count()
-    for table in parents:
-        found = found.join(_keys(warehouse, table), list(table.key), "left")
+    for step in parents.values():
+        found = found.join(step.table, list(step.keys), step.how)
     unknown = found.where(" OR ".join(f"{table.surrogate} IS NULL" for table in parents))
     if count := unknown.agg(F.sum("count")).first()[0]:
         logger.warning("%d transactions wait for their member or branch in %s", count, s.WAITING_TRANSACTIONS.name)
@@ -85,7 +86,9 @@ def hold_orphans(warehouse: Warehouse, transactions: DataFrame) -> None:
 
 def append_facts(warehouse: Warehouse, transactions: DataFrame, run_time: datetime, step: Step) -> None:
     """Append one fact for each of `transactions` that finds its dimension rows."""
-    facts = in_even_files(resolve_keys(warehouse, transactions), s.FACTS)
+    facts = resolve_keys(warehouse, transactions)
+    if not _spread_by_joins(warehouse, transactions):
+        facts = in_even_files(facts, s.FACTS)
     # Keys are drawn after the last shuffle, so that a retried task can't hand out another task's. They have
     # gaps, which saves writing the facts twice.
     key = F.monotonically_increasing_id() + (warehouse.last_number(s.FACTS) + 1)
@@ -94,12 +97,10 @@ def append_facts(warehouse: Warehouse, transactions: DataFrame, run_time: dateti
 
 def resolve_keys(warehouse: Warehouse, transactions: DataFrame) -> DataFrame:
     """Add the stored surrogate keys. Rows that find none, except for the city, are left out."""
-    steps = [
-        Lookup(_keys(warehouse, table), table.key, "inner" if s.FACTS.field(table.surrogate).required else "left")
-        for table in JOIN_ORDER
-    ]
-    dated = transactions.withColumn(c.DAY, F.to_date(c.MOMENT))
-    return lookups(dated, steps).withColumnRenamed(c.MOMENT, "dat_hora_transacao")
+    kinds = {table: "inner" if s.FACTS.field(table.surrogate).required else "left" for table in JOIN_ORDER}
+    steps = {table: Lookup(_keys(warehouse, table), table.key, how) for table, how in kinds.items()}
+    dated, steps[s.DIM_MEMBER] = by_digest(transactions.withColumn(c.DAY, F.to_date(c.MOMENT)), steps[s.DIM_MEMBER])
+    return lookups(dated, list(steps.values())).drop(DIGEST).withColumnRenamed(c.MOMENT, "dat_hora_transacao")
 
 
 def described_facts(warehouse: Warehouse) -> DataFrame:
@@ -117,6 +118,15 @@ def _keys(warehouse: Warehouse, table: s.Table, *attributes: str) -> DataFrame:
     return warehouse.read(table).selectExpr(table.surrogate, *table.key, *attributes)
 
 
+def _spread_by_joins(warehouse: Warehouse, transactions: DataFrame) -> bool:
+    """Whether resolving the keys ends in a shuffle whose tasks hold mostly transactions.
+
+    Each of those tasks then has enough rows for a file per month, and they needn't be shuffled once more.
+    """
+    shuffled = [keys for keys in (_keys(warehouse, table) for table in JOIN_ORDER[-2:]) if not fits_broadcast(keys)]
+    return bool(shuffled) and transactions.count() > shuffled[-1].count()
+
+
 def _staged_on(warehouse: Warehouse, days: DataFrame) -> DataFrame:
     """The staged rows of some calendar days. The dates reach the scan, so other months' files stay closed."""
     return warehouse.read_periods(s.TRANSACTIONS, Period.runs(day for (day,) in days.select(c.DAY).collect()))

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 
 from cardmart import columns as c
 from cardmart.operators.constraints import column_rules, listed_reasons, out_of_range, too_long
-from cardmart.operators.joins import lookup
+from cardmart.operators.joins import DIGEST, fits_broadcast, key_digest, lookup
+from cardmart.operators.sieve import Sieve
 from cardmart.plans.cleaning import Feeds, clean_branches, clean_members, clean_values, income_bands
 from cardmart.schema import AUDIT_COUNTS, BANDS, BRANCHES, MEMBERS, TRANSACTIONS, Field, Table
 from cardmart.session import run_together
@@ -102,7 +103,10 @@ def assess_transactions(warehouse: Warehouse, raw: DataFrame, parents: Parents)
         "unknown_member": is_orphan(MEMBERS, "member_since"),
         "unknown_branch": is_orphan(BRANCHES, "branch_since"),
     }
-    assessed = with_parent_dates(warehouse, cleaned, parents).withColumn(c.REASONS, listed_reasons(faults))
+    members = known_keys(warehouse, MEMBERS, parents).withColumnRenamed(SINCE, "member_since")
+    branches = known_keys(warehouse, BRANCHES, parents).withColumnRenamed(SINCE, "branch_since")
+    dated = lookup(_with_member_dates(cleaned, members), branches, BRANCHES.key, "left", probe=cleaned)
+    assessed = dated.withColumn(c.REASONS, listed_reasons(faults))
     return assessed.selectExpr(c.DELIVERY, *c.TRANSACTION_VALUES, c.REASONS, f"IF({REFUSED}, raw, NULL) AS raw")
 
 
@@ -132,5 +136,22 @@ def audit(raw: Feeds, assessed: Feeds) -> DataFrame:
     return counts.select(c.DELIVERY, "feed", *AUDIT_COUNTS)
 
 
+def _with_member_dates(transactions: DataFrame, known: DataFrame) -> DataFrame:
+    """Add `member_since` as far as `is_orphan` needs it: a member who is in time for all their rows may get `ALWAYS`.
+
+    Rows are wide here, with their original text. So where the members can't be broadcast, the distinct ones are
+    checked first, and only the rows of those who are unknown or late go through the shuffle.
+    """
+    if fits_broadcast(known):
+        return lookup(transactions, known, MEMBERS.key, "left")
+    named = transactions.groupBy(key_digest(c.MEMBER)).agg(F.min(c.DELIVERY).alias(c.DELIVERY))
+    checked = named.join(known.select(key_digest(c.MEMBER), "member_since"), DIGEST, "left")
+    late = materialize(checked.where(f"(member_since <= {c.DELIVERY}) IS NOT TRUE").drop(c.DELIVERY))
+    doubtful, in_time = Sieve(late, [DIGEST]).split(transactions.withColumn(DIGEST, key_digest(c.MEMBER)))
+    dated = lookup(doubtful, late.withColumn("is_late", F.lit(True)), [DIGEST], "left")
+    rows = dated.unionByName(in_time, allowMissingColumns=True)
+    return rows.selectExpr(*transactions.columns, f"IF(is_late, member_since, {ALWAYS}) AS member_since")
+
+
 def _column_faults(*fields: Field) -> dict[str, Column]:
     return {f"{rule.name}:{rule.column}": rule.broken for rule in column_rules(fields)}

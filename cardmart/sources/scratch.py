@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cardmart.session import is_local
 from cardmart.sources.files import Files, escape_glob
 
+# Ids and keys use few symbols but hardly repeat, which Snappy, having no entropy coding, can't make use of.
+TABLE_COMPRESSION = "zstd"
+
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 _application_folders: dict[str, str] = {}
 _lock = Lock()
@@ -56,14 +59,14 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
         folder.remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute `rows` once and read them back.
 
     This cuts the lineage and freezes generated values. Being Parquet, the result also has a known size for
     join planning, and readers pay only for the columns that they use.
     """
     path = scratch_path(rows.sparkSession, "rows")
-    rows.write.parquet(path)
+    rows.write.parquet(path, compression=compression)
     return rows.sparkSession.read.schema(rows.schema).parquet(escape_glob(path))
 
 

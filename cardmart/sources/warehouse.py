@@ -32,7 +32,7 @@ from cardmart.periods import Period, any_of, shift_month
 from cardmart.schema import DIM_MODE, LOAD_RECORDS, WAREHOUSE_TABLES, Table
 from cardmart.session import run_together
 from cardmart.sources.files import Files, escape_glob
-from cardmart.sources.scratch import scratch_path
+from cardmart.sources.scratch import TABLE_COMPRESSION, scratch_path
 
 MONTH_PARTITION = "dat_mes"
 FULL, ADD, FROM = "full", "add", "from"
@@ -325,7 +325,8 @@ class Warehouse:
             rows = rows.withColumn(MONTH_PARTITION, month_of(table.by_month_of))
         load = _Load(max((load.number for load in self._started(table)), default=0) + 1, kind, step)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.partitionBy(_partition_columns(table)).parquet(f"{self._folder(table)}/{load.folder}")
+        path = f"{self._folder(table)}/{load.folder}"
+        writer.partitionBy(_partition_columns(table)).parquet(path, compression=TABLE_COMPRESSION)
 
 
 def read_tables(spark: SparkSession, root: str, *tables: Table, period: Period | None = None) -> list[DataFrame]:
