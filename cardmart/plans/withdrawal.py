@@ -21,15 +21,16 @@ from cardmart import columns as c
 from cardmart import schema as s
 from cardmart.functions.measures import count_and_volume, or_zero
 from cardmart.operators.constraints import listed_reasons
-from cardmart.operators.joins import Lookup, lookup, lookups
+from cardmart.operators.joins import DIGEST, Lookup, key_digest, lookup, lookups
 from cardmart.operators.keys import numbered
 from cardmart.operators.merge import unseen
+from cardmart.operators.sieve import Sieve
 from cardmart.plans import dimensions, staging
 from cardmart.plans.flat import with_band_text
 from cardmart.plans.validation import ALWAYS, REFUSED
 from cardmart.session import run_together
 from cardmart.sources.scratch import materialize, scratch_scope
-from cardmart.sources.warehouse import Step, Warehouse, empty
+from cardmart.sources.warehouse import Step, Warehouse, empty, in_even_files
 
 logger = logging.getLogger(__name__)
 
@@ -56,6 +57,20 @@ class Correction(NamedTuple):
     delays: DataFrame
 
 
+class Removal:
+    """Some staged `rows` that go. They are few beside those that stay, which are therefore not shuffled."""
+
+    def __init__(self, rows: DataFrame) -> None:
+        self.rows = rows
+        self._sieve = Sieve(rows, [c.TRANSACTION_ID])
+
+    def staying(self, stored: DataFrame, table: s.Table | None = None) -> DataFrame:
+        """The `stored` rows of all other transactions; with `table`, fit to be written back to it."""
+        doubtful, others = self._sieve.split(stored)
+        cleared = unseen(self.rows, doubtful, [c.TRANSACTION_ID])
+        return others.unionByName(in_even_files(cleared, table).select(stored.columns) if table else cleared)
+
+
 def withdraw_delivery(warehouse: Warehouse, day: date, run_time: datetime) -> None:
     """Make staging and the star what they would be without the delivery of `day`, if the ledger has it.
 
@@ -76,15 +91,16 @@ def withdraw_delivery(warehouse: Warehouse, day: date, run_time: datetime) -> No
         affected = materialize(_affected_transactions(warehouse, day, corrections))
         # Rows from elsewhere stay in staging without their parent. They only lose their facts, and wait again.
         leaving, stranded = affected.where(F.isnotnull(c.DELIVERY)), affected.where(F.isnull(c.DELIVERY))
+        from_facts, from_staging = run_together(spark, partial(Removal, affected), partial(Removal, leaving))
         run_together(
             spark,
             partial(_quarantine, warehouse, day, leaving, corrections[s.MEMBERS].void, step),
             partial(warehouse.append, s.WAITING_TRANSACTIONS, stranded, step),
-            partial(_remove_transactions, warehouse, s.FACTS, affected),
-            partial(_correct_cards, warehouse, leaving),
-            partial(_correct_cities, warehouse, leaving),
+            partial(_remove_transactions, warehouse, s.FACTS, from_facts),
+            partial(_correct_cards, warehouse, from_staging),
+            partial(_correct_cities, warehouse, from_staging),
         )
-        _remove_transactions(warehouse, s.TRANSACTIONS, leaving)
+        _remove_transactions(warehouse, s.TRANSACTIONS, from_staging)
         for table in (s.MEMBERS, s.BRANCHES, s.BANDS):
             _restore(warehouse, table, corrections[table], run_time)
         set_aside = (*staging.QUARANTINES.values(), s.REJECTED_TRANSACTIONS, s.REJECTED_LINES)
@@ -95,15 +111,16 @@ def withdraw_delivery(warehouse: Warehouse, day: date, run_time: datetime) -> No
 def effect_on_members(warehouse: Warehouse, members_before: DataFrame, staged_before: DataFrame) -> DataFrame:
     """Each member of before a withdrawal as they are now, with their transactions then and now and their facts."""
     facts = warehouse.read(s.FACTS).groupBy("sk_associado").agg(*count_and_volume())
+    members, digest = with_band_text(warehouse.published(s.MEMBERS), warehouse.read(s.BANDS)), key_digest(c.MEMBER)
     totals = [
-        with_band_text(warehouse.published(s.MEMBERS), warehouse.read(s.BANDS)).withColumn("removed", F.lit(False)),
-        staged_before.groupBy(c.MEMBER).agg(F.count("*").alias("count_before")),
-        warehouse.read(s.TRANSACTIONS).groupBy(c.MEMBER).agg(F.count("*").alias("count_after")),
-        facts.join(warehouse.read(s.DIM_MEMBER).select("sk_associado", c.MEMBER), "sk_associado"),
+        members.select(digest, F.lit(False).alias("removed"), *s.RAW_MEMBERS.columns[1:]),
+        staged_before.groupBy(digest).agg(F.count("*").alias("count_before")),
+        warehouse.read(s.TRANSACTIONS).groupBy(digest).agg(F.count("*").alias("count_after")),
+        facts.join(warehouse.read(s.DIM_MEMBER).select("sk_associado", digest), "sk_associado"),
     ]
-    rows = members_before.select(c.MEMBER)
+    rows = members_before.select(c.MEMBER, digest)
     for per_member in totals:
-        rows = rows.join(per_member, c.MEMBER, "left")
+        rows = rows.join(per_member, DIGEST, "left")
     return rows.fillna({"removed": True, "count_before": 0, "count_after": 0}).select(
         c.MEMBER,
         "removed",
@@ -151,8 +168,11 @@ def _lost_parent(parent: s.Table) -> Column:
 def _affected_transactions(warehouse: Warehouse, day: date, corrections: dict[s.Table, Correction]) -> DataFrame:
     """The staged rows of the delivery, and all others that lose a parent, with the `reasons`."""
     parents = {"unknown_member": s.MEMBERS, "unknown_branch": s.BRANCHES}
-    staged = warehouse.read(s.TRANSACTIONS)
-    judged = lookups(staged, [_delays(parent, corrections[parent]) for parent in parents.values()])
+    marked = staged = warehouse.read(s.TRANSACTIONS)
+    for reason, parent in parents.items():
+        marked = Sieve(corrections[parent].delays, parent.key).marked(marked, reason)
+    doubtful = marked.where((F.col(c.DELIVERY) == day) | F.expr(" OR ".join(parents)))
+    judged = lookups(doubtful, [_delays(parent, corrections[parent]) for parent in parents.values()])
     reasons = listed_reasons({reason: _lost_parent(parent) for reason, parent in parents.items()})
     return judged.select(*staged.columns, reasons.alias(c.REASONS)).where((F.col(c.DELIVERY) == day) | F.expr(REFUSED))
 
@@ -167,28 +187,29 @@ def _quarantine(warehouse: Warehouse, day: date, transactions: DataFrame, member
     warehouse.append(s.REJECTED_MEMBERS, bandless.withColumn(c.REASONS, F.lit("unknown_band")), step)
 
 
-def _remove_transactions(warehouse: Warehouse, table: s.Table, leaving: DataFrame) -> None:
-    [(first_id,)] = leaving.agg(F.min(c.TRANSACTION_ID)).collect()
+def _remove_transactions(warehouse: Warehouse, table: s.Table, removal: Removal) -> None:
+    [(first_id,)] = removal.rows.agg(F.min(c.TRANSACTION_ID)).collect()
     warehouse.retire_numbers(table)
-    warehouse.rewrite(table, F.col(c.TRANSACTION_ID) >= first_id, partial(unseen, leaving, keys=[c.TRANSACTION_ID]))
+    warehouse.rewrite(table, F.col(c.TRANSACTION_ID) >= first_id, partial(removal.staying, table=table))
 
 
-def _staying_like(warehouse: Warehouse, leaving: DataFrame, column: str) -> DataFrame:
-    """The staged rows that stay and share their `column` with one that leaves."""
-    values = materialize(leaving.select(column).distinct())
-    return unseen(leaving, lookup(warehouse.read(s.TRANSACTIONS), values, [column], "left_semi"), [c.TRANSACTION_ID])
+def _staying_like(warehouse: Warehouse, removal: Removal, column: str) -> tuple[DataFrame, DataFrame]:
+    """The values of `column` in the rows that leave, and the staged rows that stay and may have one of them."""
+    values = materialize(removal.rows.select(column).distinct())
+    alike, _ = Sieve(values, [column]).split(warehouse.read(s.TRANSACTIONS))
+    return values, removal.staying(alike)
 
 
-def _correct_cards(warehouse: Warehouse, leaving: DataFrame) -> None:
-    cards = warehouse.read(s.DIM_CARD)
-    latest = dimensions.newest_accounts(_staying_like(warehouse, leaving, c.CARD))
-    corrected = cards.drop(*s.DIM_CARD.newest_by).join(latest, c.CARD)
-    _replace_keys(warehouse, s.DIM_CARD, leaving, corrected)
+def _correct_cards(warehouse: Warehouse, removal: Removal) -> None:
+    touched, uses = _staying_like(warehouse, removal, c.CARD)
+    cards = warehouse.read(s.DIM_CARD).drop(*s.DIM_CARD.newest_by).join(touched, c.CARD, "left_semi")
+    _replace_keys(warehouse, s.DIM_CARD, touched, cards.join(dimensions.newest_accounts(uses), c.CARD))
 
 
-def _correct_cities(warehouse: Warehouse, leaving: DataFrame) -> None:
-    used = _staying_like(warehouse, leaving, c.CITY).select(c.CITY).distinct()
-    _replace_keys(warehouse, s.DIM_CITY, leaving, warehouse.read(s.DIM_CITY).join(used, c.CITY))
+def _correct_cities(warehouse: Warehouse, removal: Removal) -> None:
+    touched, uses = _staying_like(warehouse, removal, c.CITY)
+    cities = warehouse.read(s.DIM_CITY).join(touched, c.CITY, "left_semi")
+    _replace_keys(warehouse, s.DIM_CITY, touched, cities.join(uses.select(c.CITY).distinct(), c.CITY))
 
 
 def _restore(warehouse: Warehouse, table: s.Table, correction: Correction, run_time: datetime) -> None:

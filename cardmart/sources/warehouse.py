@@ -199,7 +199,8 @@ class Warehouse:
             del loads[0]
         if loads:
             kind = f"{FROM}{loads[0].first}" if loads[0].first else FULL
-            self._write(table, in_even_files(keep(self._read_loads(table, loads, None)), table), kind, None)
+            # Loads are in their partitions already, so copying them takes no shuffle.
+            self._write(table, keep(self._read_loads(table, loads, None)), kind, None)
 
     def is_new(self, table: Table) -> bool:
         """Whether nothing was ever stored in the table. This looks at folders only."""

@@ -15,9 +15,9 @@ from cardmart import schema as s
 from cardmart.periods import Period
 from cardmart.plans import replay, staging, star, withdrawal
 from cardmart.plans.cleaning import Feeds, clean_values
-from cardmart.sources.warehouse import Warehouse
+from cardmart.sources.warehouse import Warehouse, conform
 from tests.awkward import DELIVERIES
-from tests.support import INPUT_TABLES, assert_same_rows, expected, purchase, tuples, write_dataset
+from tests.support import INPUT_TABLES, assert_same_rows, expected, frame, plan_of, purchase, tuples, write_dataset
 
 FAULTY, LAST = DELIVERIES[1:]
 RUN_TIME = datetime(2026, 1, 15)
@@ -90,3 +90,33 @@ def test_a_withdrawal_that_stops_midway(spark, data_dirs, stop_at):
     assert ("only", True, None, None, None, None, 2, 1, 0, 0) in effects
     fact_counts = Counter(facts["num_cpf_cnpj"].to_pylist())
     assert {row.num_cpf_cnpj: row.fact_count for row in effects if row.fact_count} == fact_counts
+
+
+def test_the_transactions_that_stay_are_not_joined(spark, as_if_large, monkeypatch):
+    rows, joined, unseen = [purchase() for _ in range(2000)], [], withdrawal.unseen
+
+    def counting(leaving, stored, keys):
+        joined.append(stored.count())
+        return unseen(leaving, stored, keys)
+
+    monkeypatch.setattr(withdrawal, "unseen", counting)
+    removal = withdrawal.Removal(frame(spark, s.TRANSACTIONS, rows[:100]))
+    staying = removal.staying(conform(frame(spark, s.TRANSACTIONS, rows), s.TRANSACTIONS), s.TRANSACTIONS)
+    assert_same_rows(staying.select(s.TRANSACTIONS.columns), rows[100:])
+    assert 100 <= sum(joined) < 200
+
+
+def test_a_load_is_rewritten_without_a_shuffle(spark, monkeypatch):
+    warehouse, rows = Warehouse.temporary(spark), [purchase(at=f"2025-0{month}-01") for month in (1, 2, 3)]
+    warehouse.append(s.TRANSACTIONS, frame(spark, s.TRANSACTIONS, rows))
+    plans, write = [], warehouse._write
+
+    def explaining(table, kept, *arguments):
+        plans.append(plan_of(kept))
+        write(table, kept, *arguments)
+
+    monkeypatch.setattr(warehouse, "_write", explaining)
+    warehouse.rewrite(s.TRANSACTIONS, F.col("id_transacao") == rows[0][0])
+    assert_same_rows(warehouse.published(s.TRANSACTIONS), rows[1:])
+    [plan] = plans
+    assert "Exchange" not in plan
