@@ -21,6 +21,8 @@ from cardmart.schema import FLAT, INDICATOR_FIELDS, Field, Table
 from cardmart.sources.scratch import materialize
 
 AS_OF = "as_of_month"
+# The monthly contributions and snapshots that one task is to hold, at most.
+SNAPSHOT_ROWS_PER_TASK = 1_000_000
 
 ACTIVITY_HISTORY = Table(
     "hist_associados",
@@ -38,14 +40,17 @@ def activity_behind(snapshots: Period, months: int = 3) -> Period:
 def activity_snapshots(
     transactions: DataFrame, members: DataFrame, branches: DataFrame, snapshots: Period, months: int = 3
 ) -> DataFrame:
-    """The flat table's indicators for every member as of each month of `snapshots`, from a single scan."""
+    """The flat table's indicators for every member as of each month of `snapshots`, all computed in one pass."""
     summaries = flat.as_summaries(transactions.where(activity_behind(snapshots, months).covers(c.MOMENT)), months)
     month = month_of(c.LAST_MOMENT).alias(c.MONTH)
     monthly = summaries.groupBy(c.MEMBER, *c.BRANCH, month).agg(*flat.combined(summaries))
     seen_from = F.array([F.add_months(c.MONTH, later) for later in range(1, months + 1)])
-    # Partitioned by member before the rows multiply, nothing that follows has to shuffle them again.
+    # Partitioned by member before the rows multiply, nothing that follows has to shuffle them again. Spark would
+    # size the tasks by what they read, so their number is set from what the rows can grow to.
+    most_rows = summaries.count() * months + members.count() * snapshots.month_count
+    tasks = max(most_rows // SNAPSHOT_ROWS_PER_TASK + 1, members.sparkSession.sparkContext.defaultParallelism)
     contributions = (
-        monthly.repartition(c.MEMBER)
+        monthly.repartition(tasks, c.MEMBER)
         .withColumn(AS_OF, F.explode(seen_from))
         .where(F.array_contains(snapshots.months(), F.col(AS_OF)))
     )

@@ -6,8 +6,10 @@ import random
 from collections import defaultdict
 from datetime import date, datetime, timedelta
 
+from pyspark.sql import functions as F
+
 from cardmart import schema as s
-from cardmart.analytics.members import status_transitions
+from cardmart.analytics.members import activity_snapshots, status_transitions
 from cardmart.analytics.sequences import matched_refunds
 from cardmart.periods import Period, shift_month
 from cardmart.plans import flat
@@ -53,3 +55,15 @@ def test_activity_over_more_months_than_a_word_has_bits(spark):
     assert_same_rows(activity.select("num_cpf_cnpj", "flg_associado_frequente"), [("steady", True), ("lapsed", False)])
     moves = status_transitions(transactions, members, Period(as_of, date(2026, 2, 1)), months=70)
     assert_same_rows(moves.select("from_status", "to_status"), [("frequent", "frequent"), ("frequent", "occasional")])
+
+
+def test_more_members_mean_more_snapshot_tasks_and_not_larger_ones(spark, monkeypatch):
+    monkeypatch.setattr("cardmart.analytics.members.SNAPSHOT_ROWS_PER_TASK", 1000, raising=False)
+    for count in (200, 2000):
+        members = frame(spark, s.MEMBERS, [(f"m{n}", "A", None, None) for n in range(count)])
+        transactions = frame(spark, s.TRANSACTIONS, [purchase(f"m{n}", at="2025-05-05") for n in range(count)])
+        branches = frame(spark, s.BRANCHES, [("0001", "C", 1, "B")])
+        snapshots = activity_snapshots(transactions, members, branches, Period.year(2025))
+        tasks, counts = zip(*tuples(snapshots.select(F.spark_partition_id(), flat.COUNT)))
+        assert (len(counts), sum(counts)) == (12 * count, 3 * count)
+        assert max(map(tasks.count, set(tasks))) <= 1500
