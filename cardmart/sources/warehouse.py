@@ -327,7 +327,9 @@ class Warehouse:
         load = _Load(max((load.number for load in self._started(table)), default=0) + 1, kind, step)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         path = f"{self._folder(table)}/{load.folder}"
-        writer.partitionBy(_partition_columns(table)).parquet(path, compression=TABLE_COMPRESSION)
+        # Fact keys follow the order in which a delivery's files are read, which depends on their sizes and so codec.
+        compression = None if table.by_delivery else TABLE_COMPRESSION
+        writer.partitionBy(_partition_columns(table)).parquet(path, compression=compression)
 
 
 def read_tables(spark: SparkSession, root: str, *tables: Table, period: Period | None = None) -> list[DataFrame]:
